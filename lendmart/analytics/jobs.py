@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.analytics import circulation, collection, durations, estimates, networks, patrons
 from lendmart.clock import DEFAULT_RUN_TIME
+from lendmart.operators.communities import LEVELS
 from lendmart.sources.tables import read_table, read_tables
 from lendmart.sources.warehouse import Warehouse
 
@@ -177,6 +178,14 @@ def book_influence_rank(spark: SparkSession, source: str) -> DataFrame:
     return networks.influence(read_table(spark, source, "loans"))
 
 
+def reading_communities(spark: SparkSession, source: str, levels: int = LEVELS) -> DataFrame:
+    """Groups of books that the same patrons borrow, for planning shelves and reading lists.
+
+    Fewer ``levels`` give more and smaller groups.
+    """
+    return networks.book_communities(read_table(spark, source, "loans"), levels)
+
+
 def approx_similar_readers(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of patrons with largely the same books, such as reading clubs or shared accounts."""
     return networks.similar_readers(read_table(spark, source, "loans"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.mart.facts import dated_loans
+from lendmart.operators.communities import LEVELS, find_communities
+from lendmart.operators.joins import lookup
 from lendmart.operators.ordering import OrderedGroups
 from lendmart.operators.pagerank import pagerank
 from lendmart.operators.set_similarity import nearest_sets, similar_sets
@@ -47,3 +49,15 @@ def influence(loans: DataFrame) -> DataFrame:
         .agg(F.expr("count_if(source <> target) AS weight"))
     )
     return pagerank(links, INFLUENCE_ITERATIONS, INFLUENCE_DAMPING).toDF("book_id", "score")
+
+
+def book_communities(loans: DataFrame, levels: int = LEVELS) -> DataFrame:
+    """Each borrowed book with its community, named by its first book id, and its own readers."""
+    choices = loans.selectExpr("patron_id AS user", "book_id AS item").distinct()
+    books = find_communities(choices, levels)
+    communities = books.groupBy("community").agg(
+        F.expr("min(item) AS community_id"), F.expr("count(*) AS community_size")
+    )
+    return lookup(books, communities, "community").selectExpr(
+        "item AS book_id", "community_id", "community_size", "users AS readers"
+    )

@@ -72,16 +72,19 @@ def parse_records(lines: DataFrame) -> DataFrame:
     ``total_copies``, which then takes its default. The columns of any other line are null.
     """
     names = BOOKS.schema.names
-    padded = F.concat("line_text", F.lit(f",{BOOKS.defaults['total_copies']}"))
-    whole = F.when(_has_fields(len(names)), F.col("line_text")).when(
-        _has_fields(len(names) - 1), padded
-    )
-    as_text = columns(**dict.fromkeys(names, TEXT)).simpleString()
-    records = lines.where(_IS_RECORD).withColumn("record", F.from_csv(whole, as_text, FIELD_OPTIONS))
-    fields = records.select(
-        *lines.columns,
-        F.isnotnull("record").alias("accepted"),
-        *(null_if_word(F.col(f"record.{name}")).alias(name) for name in names),
+    padded = F.expr(f"line_text || if(is_short, ',{BOOKS.defaults['total_copies']}', '')")
+    record = F.from_csv(padded, columns(**dict.fromkeys(names, TEXT)).simpleString(), FIELD_OPTIONS)
+    fields = (
+        lines.where(_IS_RECORD)
+        .withColumn("is_short", _has_fields(len(names) - 1))
+        .withColumn("accepted", F.col("is_short") | _has_fields(len(names)))
+        # The guard is outside because `from_csv` may answer a null with the previous record.
+        .withColumn("record", F.when(F.col("accepted"), record))
+        .select(
+            *lines.columns,
+            "accepted",
+            *(null_if_word(F.col(f"record.{name}")).alias(name) for name in names),
+        )
     )
     copies = F.expr(r"if(total_copies RLIKE r'\A-?[0-9]{1,9}\z', int(total_copies), NULL)")
     return typed(fields.withColumn("total_copies", copies), BOOKS)

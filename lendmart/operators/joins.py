@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendmart.operators.skew import WAYS, hot_keys, is_small
 
-SALT = "_salt"
+_SALT = "_salt"
 
 
 def join_null_safe(
@@ -22,13 +22,21 @@ def join_null_safe(
 class Salting:
     """How to join on the keys of ``probe`` so that each hot one is spread over several tasks.
 
-    Join `spread` rows to a `copied` table on `join_keys`. Without hot keys nothing changes.
+    Finding the hot keys costs a pass, so a loop keeps one instance. Without any, nothing is salted.
     """
 
     def __init__(self, probe: DataFrame | None, keys: Sequence[str]):
         self._keys = list(keys)
         self._hot = None if probe is None or is_small(probe) else hot_keys(probe, keys)
-        self.join_keys = self._keys if self._hot is None else [*keys, SALT]
+        self.join_keys = self._keys if self._hot is None else [*keys, _SALT]
+
+    def join(
+        self, rows: DataFrame, table: DataFrame, how: str = "inner", null_safe: bool = False
+    ) -> DataFrame:
+        """Join the `spread` rows to the `copied` table."""
+        left, right, on = self.spread(rows), self.copied(table), self.join_keys
+        joined = join_null_safe(left, right, on, how) if null_safe else left.join(right, on, how)
+        return joined if self._hot is None else joined.drop(_SALT)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key out over its salts."""
@@ -43,7 +51,7 @@ class Salting:
         if self._hot is None:
             return rows
         marked = join_null_safe(rows, F.broadcast(self._hot), self._keys, "left")
-        return marked.withColumn(SALT, F.expr(salt)).drop(WAYS)
+        return marked.withColumn(_SALT, F.expr(salt)).drop(WAYS)
 
 
 def lookup(
@@ -63,10 +71,7 @@ def lookup(
     """
     keys = [keys] if isinstance(keys, str) else keys
     probe = rows if probe is None else probe
-    salting = Salting(None if is_small(table) else probe, keys)
-    left, right, keys = salting.spread(rows), salting.copied(table), salting.join_keys
-    joined = join_null_safe(left, right, keys, how) if null_safe else left.join(right, keys, how)
-    return joined.drop(SALT) if SALT in keys else joined
+    return Salting(None if is_small(table) else probe, keys).join(rows, table, how, null_safe)
 
 
 def mark_known(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
