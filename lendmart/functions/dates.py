@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN_DATE_KEY = -1
 
+_WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 _SECONDS_PER_DAY = 24 * 60 * 60
@@ -43,6 +44,11 @@ def date_key(day: str) -> Column:
     return F.expr(f"coalesce({number}, {UNKNOWN_DATE_KEY})")
 
 
+def day_name(day: str) -> Column:
+    """The full English name of the weekday."""
+    return F.expr(f"elt(weekday({day}) + 1, {', '.join(map(repr, _WEEKDAYS))})")
+
+
 def is_weekend(day: str) -> Column:
     """1 on Saturday and Sunday, else 0."""
     return F.expr(f"int(weekday({day}) >= 5)")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.clock import calendar_end
-from lendmart.functions.dates import date_key, date_literal, is_weekend
+from lendmart.functions.dates import date_key, date_literal, day_name, is_weekend
 from lendmart.mart.staging import book_details, patron_details
 from lendmart.operators.dedup import keep_first
 from lendmart.operators.ordering import number_rows
@@ -39,7 +39,7 @@ def calendar(staging: DataFrame, run_time: datetime) -> DataFrame:
         "full_date",
         F.year("full_date").alias("year"),
         F.month("full_date").alias("month"),
-        F.expr("coalesce(date_format(full_date, 'EEEE'), 'Unknown') AS day_name"),
+        F.coalesce(day_name("full_date"), F.lit("Unknown")).alias("day_name"),
         is_weekend("full_date").alias("is_weekend"),
         F.expr("cast(full_date AS TIMESTAMP_NTZ) AS date"),
     )

@@ -40,7 +40,7 @@ def with_segment(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     moments = habits.selectExpr(
         *(f"(avg({axis}), if(min({axis}) < max({axis}), 1 / stddev_pop({axis}), 0))" for axis in _AXES)
     ).first()
-    if moments[0][0] is None:
+    if not any(scale for _, scale in moments):
         return habits.withColumn("segment", F.lit(0))
     point = [f"({axis} - {mean!r}D) * {scale!r}D" for axis, (mean, scale) in zip(_AXES, moments)]
     points = habits.select(array_to_vector(F.array(*map(F.expr, point))).alias("features"))
