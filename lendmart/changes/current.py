@@ -15,6 +15,8 @@ from lendmart.sources import files
 from lendmart.sources.bucketed import BucketedTable, buckets_for
 from lendmart.sources.warehouse import Warehouse
 
+BATCH_PERIODS = ("week", "month", "quarter", "year")
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -66,10 +68,12 @@ class CurrentTable:
             self._table.replace(after, after)
 
     def merge_in_batches(self, changes: DataFrame, period: str) -> None:
-        """Merge a feed one ``week``, ``month``, ``quarter`` or ``year`` of arrivals at a time.
+        """Merge a feed one calendar ``period`` of arrivals at a time.
 
         Each merged batch is recorded and is skipped from then on, unless it has since grown.
         """
+        if period not in BATCH_PERIODS:
+            raise ValueError(f"A batch spans one of {BATCH_PERIODS}, not {period!r}")
         spark = self._table.spark
         batch = f"trunc(received_at, '{period}')"
         batches = changes.groupBy(F.expr(batch)).agg(F.count("*"), F.expr("date(max(received_at))"))

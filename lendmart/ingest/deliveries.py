@@ -7,6 +7,7 @@ from lendmart.errors import DeliveryError
 from lendmart.functions.labels import first_label
 from lendmart.functions.text import is_digits
 from lendmart.operators.dedup import keep_last
+from lendmart.operators.frames import computed_once
 from lendmart.schemas import BOOKS, TEXT, columns
 from lendmart.sources.csv import FIELD_OPTIONS, null_if_word
 from lendmart.sources.tables import typed
@@ -74,17 +75,13 @@ def parse_records(lines: DataFrame) -> DataFrame:
     names = BOOKS.schema.names
     padded = F.expr(f"line_text || if(is_short, ',{BOOKS.defaults['total_copies']}', '')")
     record = F.from_csv(padded, columns(**dict.fromkeys(names, TEXT)).simpleString(), FIELD_OPTIONS)
-    fields = (
-        lines.where(_IS_RECORD)
-        .withColumn("is_short", _has_fields(len(names) - 1))
-        .withColumn("accepted", F.col("is_short") | _has_fields(len(names)))
-        # The guard is outside because `from_csv` may answer a null with the previous record.
-        .withColumn("record", F.when(F.col("accepted"), record))
-        .select(
-            *lines.columns,
-            "accepted",
-            *(null_if_word(F.col(f"record.{name}")).alias(name) for name in names),
-        )
+    rows = computed_once(lines.where(_IS_RECORD), "is_short", _has_fields(len(names) - 1))
+    rows = computed_once(rows, "accepted", F.col("is_short") | _has_fields(len(names)))
+    # The guard is outside because `from_csv` may answer a null with the previous record.
+    fields = computed_once(rows, "record", F.when(F.col("accepted"), record)).select(
+        *lines.columns,
+        "accepted",
+        *(null_if_word(F.col(f"record.{name}")).alias(name) for name in names),
     )
     copies = F.expr(r"if(total_copies RLIKE r'\A-?[0-9]{1,9}\z', int(total_copies), NULL)")
     return typed(fields.withColumn("total_copies", copies), BOOKS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.dates import date_key, date_literal
 from lendmart.functions.loans import days_loaned, is_overdue
+from lendmart.operators.frames import computed_once
 from lendmart.operators.joins import lookup
 from lendmart.schemas import LOANS
 from lendmart.sources.tables import typed
@@ -30,7 +31,8 @@ def dated_loans(loans: DataFrame, through: date | None = None) -> DataFrame:
 
     Undated loans are left out, and so are those made after the day ``through``.
     """
-    dated = typed(loans, LOANS).selectExpr(
+    parsed = computed_once(typed(loans, LOANS), "loan_timestamp", F.col("loan_timestamp"))
+    dated = parsed.selectExpr(
         "*",
         "date(loan_timestamp) AS loan_date",
         "year(loan_timestamp) AS year",
@@ -66,8 +68,8 @@ def fact_table(
     staging: DataFrame, dim_book: DataFrame, dim_patron: DataFrame, run_time: datetime
 ) -> DataFrame:
     """One row per staged loan, with two surrogate keys, three date keys and the measures."""
-    facts = attach_keys(measure_loans(staging, run_time), book=dim_book, patron=dim_patron)
-    return facts.select(*FACT_COLUMNS)
+    facts = measure_loans(staging, run_time)
+    return attach_keys(facts, book=dim_book, patron=dim_patron).select(*FACT_COLUMNS)
 
 
 def with_genre(loans: DataFrame, books: DataFrame) -> DataFrame:

@@ -57,8 +57,9 @@ def stage_loans(
 def require_valid_timestamps(loans: DataFrame) -> None:
     """Fail, naming an example, if the timestamp of any raw loan cannot be read."""
     undated = loans.where(parse_timestamp("loan_timestamp").isNull())
-    example = undated.select("loan_id", "loan_timestamp").first()
-    if example is not None:
+    count, example = undated.selectExpr("count(*)", "min((loan_id, loan_timestamp))").first()
+    if count:
         raise InvalidTimestampError(
-            f"Loan {example.loan_id} has the invalid timestamp {example.loan_timestamp!r}"
+            f"{count} loan(s) have an invalid timestamp,"
+            f" the first being {example.loan_id}: {example.loan_timestamp!r}"
         )

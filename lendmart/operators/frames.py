@@ -5,7 +5,8 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,15 @@ def local_rows(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a costly value that will be filtered on.
+
+    Spark would copy the expression into every filter that mentions it. It leaves the output of a
+    generator alone, so the value is passed through one.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost blocks are recomputed from lineage."""

@@ -1,6 +1,7 @@
 """Small bookkeeping files on whichever file system Spark itself would use for a path."""
 
 import json
+import uuid
 from collections.abc import Iterable
 from typing import Any
 
@@ -24,6 +25,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent``. It alone is removed again when the application ends."""
+    path = f"{parent.rstrip('/')}/lendmart-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def write_records(spark: SparkSession, path: str, records: Iterable[Record]) -> None:
     """Write a few records as one JSON Lines file, which ``spark.read.json`` can read too."""
     text = "".join(json.dumps(record, default=str) + "\n" for record in records)

@@ -6,9 +6,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.errors import LendmartError
+from lendmart.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder that this process has made inside each shared folder.
+_own_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -28,8 +32,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/lendmart/{uuid.uuid4().hex}"
+    """An unused path inside the shared folder, whose contents last until the application ends."""
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = files.make_temporary_folder(spark, shared)
+    return f"{_own_folders[shared]}/{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
