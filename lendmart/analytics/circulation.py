@@ -58,7 +58,7 @@ def backlog_by_day(loans: DataFrame, today: date) -> DataFrame:
     steps = spans.selectExpr(
         "stack(3, loan_date, 1, 0, past_due, 0, 1, back, -1, -1) AS (snapshot_date, out, late)"
     )
-    daily = steps.groupBy("snapshot_date").agg(F.expr("sum(out) AS out"), F.expr("sum(late) AS late"))
+    daily = steps.groupBy("snapshot_date").sum("out", "late").toDF(*steps.columns)
     so_far = Window.orderBy("snapshot_date")
     return fill_days(daily, "snapshot_date", through=today).select(
         "snapshot_date",

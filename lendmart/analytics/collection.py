@@ -84,7 +84,7 @@ def peak_demand(books: DataFrame, loans: DataFrame, today: date) -> DataFrame:
 
 
 def unborrowed_for_a_year(books: DataFrame, loans: DataFrame, today: date) -> DataFrame:
-    """The books without a loan in the past year, with their lifetime loans and days since the last."""
+    """The books without a loan in the past year, with their lifetime loans and idle days."""
     usage = (
         dated_loans(loans, today)
         .groupBy("book_id")

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.clock import calendar_end
@@ -36,14 +36,7 @@ def duration_percentiles(books: DataFrame, loans: DataFrame, run_time: datetime)
         .withColumn("so_far", F.sum("count").over(group.orderBy("days_loaned")))
         .withColumn("total_loans", F.sum("count").over(group))
         .groupBy("genre", "year", "total_loans")
-        .agg(
-            *(
-                F.expr(f"min(days_loaned) FILTER (WHERE so_far * 100 >= total_loans * {percent})")
-                .alias(f"p{percent}_days")
-                for percent in PERCENTILES
-            ),
-            F.expr("max(days_loaned) AS max_days"),
-        )
+        .agg(*map(_percentile, PERCENTILES), F.expr("max(days_loaned) AS max_days"))
     )
 
 
@@ -98,3 +91,8 @@ def lateness_crosstab(loans: DataFrame, run_time: datetime) -> DataFrame:
             F.expr("count_if(duration_days <> days_loaned) AS duration_mismatches"),
         )
     )
+
+
+def _percentile(percent: int) -> Column:
+    reached = f"so_far * 100 >= total_loans * {percent}"
+    return F.expr(f"min(days_loaned) FILTER (WHERE {reached}) AS p{percent}_days")

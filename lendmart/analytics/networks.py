@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lendmart.mart.facts import dated_loans
 from lendmart.operators.communities import LEVELS, find_communities
 from lendmart.operators.joins import lookup
+from lendmart.operators.nearest_sets import nearest_sets
 from lendmart.operators.ordering import OrderedGroups
 from lendmart.operators.pagerank import pagerank
-from lendmart.operators.set_similarity import nearest_sets, similar_sets
+from lendmart.operators.set_similarity import similar_sets
 
 PARTNER_BOOKS = 5
 

@@ -14,7 +14,6 @@ from lendmart.operators.intervals import merge_intervals
 from lendmart.operators.joins import lookup
 from lendmart.operators.ordering import OrderedGroups
 from lendmart.schemas import LOANS, PATRONS
-from lendmart.sources.scratch import checkpoint
 from lendmart.sources.tables import typed
 
 # A book that never came back is taken to have been in use for this long.
@@ -27,7 +26,7 @@ MIN_PHONE_DIGITS = 7
 def profiles(
     books: DataFrame, patrons: DataFrame, loans: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """For every member: loans, distinct books, lateness, mean days, last loan and favourite genre."""
+    """Per member: loans, distinct books, lateness, mean days, last loan and favourite genre."""
     by_genre = (
         measure_loans(with_genre(loans, books), run_time)
         .groupBy("patron_id", "genre")
@@ -105,12 +104,12 @@ def spells(loans: DataFrame, today: date) -> DataFrame:
         "1 AS total_loans",
     )
     return merge_intervals(
-        covered, "patron_id", "spell_start", "spell_end", "total_loans", slot=F.col("spell_start")
+        covered, ["patron_id"], "spell_start", "spell_end", "total_loans", slot=F.col("spell_start")
     )
 
 
 def renewals(loans: DataFrame) -> DataFrame:
-    """Chains of loans of one book to one patron, each made within a day of the last one's return."""
+    """Chains of loans of one book to one patron, each within a day of the last one's return."""
     in_order = OrderedGroups(["patron_id", "book_id"], ["loan_timestamp", "loan_id"])
     rows = dated_loans(loans).select(*in_order.keys, *in_order.order, "loan_date", "return_date")
     # Inside a struct a missing return date is not skipped over.
@@ -133,9 +132,9 @@ def renewals(loans: DataFrame) -> DataFrame:
 def linked_records(patrons: DataFrame) -> DataFrame:
     """For every patron: the first id and the size of the group that shared contacts connect."""
     email, phone = F.lower(strip("email")), F.regexp_replace("phone", "[^0-9]", "")
-    contacts = checkpoint(
-        patrons.select("patron_id", F.posexplode(F.array(email, phone)).alias("kind", "contact"))
-        .where(f"length(contact) >= if(kind = 0, 1, {MIN_PHONE_DIGITS})")
+    given = F.create_map(F.lit("email"), email, F.lit("phone"), phone)
+    contacts = patrons.select("patron_id", F.explode(given).alias("kind", "contact")).where(
+        f"length(contact) >= if(kind = 'phone', {MIN_PHONE_DIGITS}, 1)"
     )
     # Everyone is linked to the first holder of a contact, not to all of its holders.
     holders = contacts.groupBy("kind", "contact").agg(F.expr("min(patron_id) AS first_holder"))

@@ -8,7 +8,8 @@ WITH RECURSIVE contacts AS (
     WHERE length(digits) >= 7
 ),
 links AS (
-    SELECT a.patron_id, b.patron_id AS other_id FROM contacts AS a JOIN contacts AS b USING (contact)
+    SELECT a.patron_id, b.patron_id AS other_id
+    FROM contacts AS a JOIN contacts AS b USING (contact)
 ),
 reached AS (
     SELECT patron_id, patron_id AS other_id FROM patrons

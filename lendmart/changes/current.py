@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 from lendmart.changes.feed import CHANGE_ORDER, as_versions, first_versions
 from lendmart.functions.dates import date_literal
 from lendmart.operators.dedup import keep_last
-from lendmart.operators.frames import cached
 from lendmart.operators.joins import lookup
+from lendmart.operators.skew import estimated_bytes
 from lendmart.sources import files
 from lendmart.sources.bucketed import BucketedTable, buckets_for
+from lendmart.sources.scratch import materialize
 from lendmart.sources.warehouse import Warehouse
 
 BATCH_PERIODS = ("week", "month", "quarter", "year")
 
+# Recent rows are moved among the settled ones once they reach this share of them, and this size.
+_SETTLE_SHARE = 0.25
+_SETTLE_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -29,14 +34,14 @@ class Summary:
     prepare: Callable[[DataFrame], DataFrame]
     aggregate: Callable[[DataFrame], DataFrame]
 
-    def rebuild(self, rows: DataFrame, **notes: str) -> None:
-        """Store the summary of all ``rows``."""
-        self.table.create(self.aggregate(self.prepare(rows)), buckets_for(rows), **notes)
-
 
 class CurrentTable:
     """The latest version of every row.
 
+    Corrections strike anywhere, so merging each batch among all rows would rewrite nearly every
+    file. A batch is merged into the table's small ``recent`` part instead, whose rows overrule
+    those of the large ``settled`` part, and only now and then is the latter rewritten.
+
     Each row remembers the change that made it, and a deleted row stays behind as a tombstone. So
     merging changes again, or in another order, leads to the same table.
     """
@@ -45,27 +50,37 @@ class CurrentTable:
         """Open the named table, which starts as ``snapshot`` if it is not stored yet."""
         self._key = key
         self._columns = snapshot.columns
-        self._table = BucketedTable(warehouse, name, [key])
-        if not self._table.exists():
-            self._table.create(first_versions(snapshot), buckets_for(snapshot))
+        self._batch_log = warehouse.path(f"{name}/batches")
+        self._settled = BucketedTable(warehouse, f"{name}/settled", [key])
+        self._recent = BucketedTable(warehouse, f"{name}/recent", [key])
+        versions = first_versions(snapshot)
+        if not self._settled.exists():
+            self._settled.create(versions, buckets_for(snapshot))
+        if not self._recent.exists():
+            self._recent.declare(versions.schema, self._settled.buckets)
 
     def rows(self) -> DataFrame:
         """The rows that are not deleted, each with the ``change_id`` that made it, if any."""
-        return self._table.read().where("NOT deleted").select(*self._columns, "change_id")
+        return self._versions().where("NOT deleted").select(*self._columns, "change_id")
+
+    def summarize(self, summary: Summary, **notes: str) -> None:
+        """Store a summary of all rows afresh."""
+        groups = summary.aggregate(summary.prepare(self.rows()))
+        summary.table.create(groups, self._settled.buckets, **notes)
 
     def merge(self, changes: DataFrame, summary: Summary | None = None) -> None:
         """Merge changes into the table, and bring the groups they touch in a summary up to date."""
+        arrived = as_versions(changes, self._columns)
         if summary is None:
-            self._table.merge(as_versions(changes, self._columns), self._latest)
-            return
-        with (
-            cached(self._table.rows_of(changes)) as before,
-            cached(self._latest(before, as_versions(changes, self._columns))) as after,
-        ):
-            # The summary goes first: once the table has changed, it no longer shows which groups
-            # the rows have left, and a run that stopped in between could not find out.
-            self._update(summary, before, after)
-            self._table.replace(after, after)
+            # Only a settled row that a change made can be newer than an arriving one.
+            rivals = self._settled.read().where("change_id IS NOT NULL")
+            rivals = rivals.join(arrived.select(self._key).distinct(), self._key, "left_semi")
+            self._recent.merge(arrived.unionByName(rivals), self._latest)
+        else:
+            self._merge_with_summary(arrived, summary)
+        settled_bytes = estimated_bytes(self._settled.read())
+        if estimated_bytes(self._recent.read()) > max(_SETTLE_SHARE * settled_bytes, _SETTLE_BYTES):
+            self.settle()
 
     def merge_in_batches(self, changes: DataFrame, period: str) -> None:
         """Merge a feed one calendar ``period`` of arrivals at a time.
@@ -74,31 +89,42 @@ class CurrentTable:
         """
         if period not in BATCH_PERIODS:
             raise ValueError(f"A batch spans one of {BATCH_PERIODS}, not {period!r}")
-        spark = self._table.spark
-        batch = f"trunc(received_at, '{period}')"
-        batches = changes.groupBy(F.expr(batch)).agg(F.count("*"), F.expr("date(max(received_at))"))
-        for first_day, size, last_day in sorted(batches.collect()):
+        batches = changes.groupBy(F.trunc("received_at", period)).agg(
+            F.expr("date(max(received_at))"), F.count("*")
+        )
+        for first_day, last_day, size in sorted(batches.collect()):
             record = {"batch": first_day.isoformat(), "changes": size}
-            path = f"{self._table.path}/_batches/{period}-{first_day}.json"
-            if files.read_records(spark, path) != [record]:
-                self.merge(
-                    changes.where(
-                        f"received_at >= {date_literal(first_day)}"
-                        f" AND received_at < {date_literal(last_day)} + 1"
-                    )
-                )
-                files.write_records(spark, path, [record])
+            path = f"{self._batch_log}/{period}-{first_day}.json"
+            if files.read_records(changes.sparkSession, path) != [record]:
+                start, end = date_literal(first_day), f"{date_literal(last_day)} + 1"
+                self.merge(changes.where(f"received_at >= {start} AND received_at < {end}"))
+                files.write_records(changes.sparkSession, path, [record])
+
+    def settle(self) -> None:
+        """Move the recent rows among the settled ones. A stop halfway changes no row's value."""
+        recent = self._recent.read()
+        self._settled.replace(recent, recent)
+        self._recent.create(recent.limit(0), self._recent.buckets)
+
+    def _versions(self) -> DataFrame:
+        recent = self._recent.read()
+        return self._settled.read().join(recent, self._key, "left_anti").unionByName(recent)
 
     def _latest(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return keep_last(stored.unionByName(arrived), [self._key], CHANGE_ORDER)
 
-    def _update(self, summary: Summary, before: DataFrame, after: DataFrame) -> None:
-        keys = summary.table.keys
-        left, joined = (summary.prepare(rows.where("NOT deleted")) for rows in (before, after))
-        with cached(left.unionByName(joined).select(*keys).distinct()) as touched:
-            if touched.count() == 0:
-                return
-            stored = summary.prepare(self._table.read().where("NOT deleted"))
-            members = lookup(stored, touched, keys, "left_semi", null_safe=True)
-            unchanged = members.join(after.select(self._key), self._key, "left_anti")
-            summary.table.replace(touched, summary.aggregate(unchanged.unionByName(joined)))
+    def _merge_with_summary(self, arrived: DataFrame, summary: Summary) -> None:
+        def counted(versions: DataFrame) -> DataFrame:
+            return summary.prepare(versions.where("NOT deleted"))
+
+        stored, keys = self._versions(), summary.table.keys
+        before = stored.join(arrived.select(self._key).distinct(), self._key, "left_semi")
+        involved = materialize(before.unionByName(arrived))
+        after = keep_last(involved, [self._key], CHANGE_ORDER)
+        touched = counted(involved).select(*keys).distinct()
+        members = lookup(counted(stored), touched, keys, "left_semi", null_safe=True)
+        unchanged = members.join(after.select(self._key), self._key, "left_anti")
+        # The summary goes first: once the table has changed, it no longer shows which groups the
+        # rows have left, and a run that stopped in between could not find out.
+        summary.table.replace(touched, summary.aggregate(unchanged.unionByName(counted(after))))
+        self._recent.replace(involved, after)

@@ -49,14 +49,15 @@ def loan_performance_incremental(
     warehouse = Warehouse(spark, target)
     snapshot = read_table(spark, source, "loans").drop("patron_id")
     loans = CurrentTable(warehouse, PERFORMANCE_LOANS, "loan_id", snapshot)
+    month = ["year", "month"]
     mart = Summary(
-        BucketedTable(warehouse, CURRENT_PERFORMANCE, ["book_id", "year", "month"]),
+        BucketedTable(warehouse, CURRENT_PERFORMANCE, ["book_id", *month], bucket_by=month),
         prepare=lambda rows: measure_loans(dated_loans(rows, calendar_end(run_time)), run_time),
         aggregate=lambda facts: loan_performance(facts, "book_id"),
     )
     run_date = run_time.date().isoformat()
     if mart.table.notes.get("run_date") != run_date:
-        mart.rebuild(loans.rows(), run_date=run_date)
+        loans.summarize(mart, run_date=run_date)
     loans.merge(read_table(spark, source, "loan_changes"), mart)
     return mart.table.read()
 

@@ -5,7 +5,8 @@ SELECT *,
        month(loan_timestamp)::INT AS month,
        whole_days(loan_timestamp, return_date, '2025-10-20 00:00:00') AS days_loaned,
        whole_days(loan_timestamp, return_date, '2025-10-20 12:00:00') AS duration_days,
-       coalesce(coalesce(return_date, TIMESTAMP '2025-10-20 12:00:00') > due_date, false) AS is_late,
+       coalesce(coalesce(return_date, TIMESTAMP '2025-10-20 12:00:00') > due_date, false)
+           AS is_late,
        overdue(status, return_date, due_date) AS is_overdue
 FROM (
     SELECT * REPLACE (

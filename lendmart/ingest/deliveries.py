@@ -8,8 +8,8 @@ from lendmart.functions.labels import first_label
 from lendmart.functions.text import is_digits
 from lendmart.operators.dedup import keep_last
 from lendmart.operators.frames import computed_once
-from lendmart.schemas import BOOKS, TEXT, columns
-from lendmart.sources.csv import FIELD_OPTIONS, null_if_word
+from lendmart.schemas import BOOKS
+from lendmart.sources.csv import null_if_word
 from lendmart.sources.tables import typed
 
 FAILED_VERDICTS = ("missing", "empty", "count_mismatch")
@@ -73,18 +73,18 @@ def parse_records(lines: DataFrame) -> DataFrame:
     ``total_copies``, which then takes its default. The columns of any other line are null.
     """
     names = BOOKS.schema.names
-    padded = F.expr(f"line_text || if(is_short, ',{BOOKS.defaults['total_copies']}', '')")
-    record = F.from_csv(padded, columns(**dict.fromkeys(names, TEXT)).simpleString(), FIELD_OPTIONS)
-    rows = computed_once(lines.where(_IS_RECORD), "is_short", _has_fields(len(names) - 1))
-    rows = computed_once(rows, "accepted", F.col("is_short") | _has_fields(len(names)))
-    # The guard is outside because `from_csv` may answer a null with the previous record.
-    fields = computed_once(rows, "record", F.when(F.col("accepted"), record)).select(
+    fields = F.regexp_extract_all(F.expr("line_text || ','"), F.lit(rf"\G({_FIELD}),"))
+    # The pattern stops at the first malformed field, so the fields then fall short of the line.
+    complete = f"size(fields) IN ({len(names) - 1}, {len(names)})"
+    records = computed_once(lines.where(_IS_RECORD), "fields", fields).selectExpr(
         *lines.columns,
-        "accepted",
-        *(null_if_word(F.col(f"record.{name}")).alias(name) for name in names),
+        f"{complete} AND array_join(fields, ',') = line_text AS accepted",
+        f"if(accepted, array_append(fields, '{BOOKS.defaults['total_copies']}'), NULL) AS record",
     )
+    values = {name: null_if_word(_unquoted(f"record[{at}]")) for at, name in enumerate(names)}
     copies = F.expr(r"if(total_copies RLIKE r'\A-?[0-9]{1,9}\z', int(total_copies), NULL)")
-    return typed(fields.withColumn("total_copies", copies), BOOKS)
+    books = records.withColumns(values).withColumn("total_copies", copies)
+    return typed(books.drop("record"), BOOKS)
 
 
 def with_problem(records: DataFrame) -> DataFrame:
@@ -116,5 +116,6 @@ def with_action(catalogue: DataFrame, before: DataFrame) -> DataFrame:
     return compared.select(*BOOKS.schema.names, action.alias("action"))
 
 
-def _has_fields(count: int) -> Column:
-    return F.col("line_text").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+def _unquoted(field: str) -> Column:
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""if(startswith({field}, '"'), {inner}, {field})""")

@@ -17,7 +17,7 @@ def reconcile(
     """
     staging_count = staging.agg(F.count("*")).scalar()
 
-    def judge(tables: Mapping[str, DataFrame], verdict: str, passed: str) -> DataFrame:
+    def counted(tables: Mapping[str, DataFrame], verdict: str, passed: str) -> DataFrame:
         counts = union_all(
             rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
             for name, rows in tables.items()
@@ -26,13 +26,10 @@ def reconcile(
             "*", f"{verdict} AS verdict", f"{passed} AS passed"
         )
 
-    return judge(
-        dimensions, verdict="if(row_count > 0, 'TABLE OK', 'TABLE EMPTY')", passed="row_count > 0"
-    ).unionByName(
-        judge(
-            facts,
-            verdict="if(row_count <= staging_count,"
-            " 'Row count is valid', 'Unexpectedly larger than staging')",
-            passed="row_count > 0 AND row_count = staging_count",
-        )
+    filled = counted(dimensions, "if(row_count > 0, 'TABLE OK', 'TABLE EMPTY')", "row_count > 0")
+    complete = counted(
+        facts,
+        "if(row_count <= staging_count, 'Row count is valid', 'Unexpectedly larger than staging')",
+        "row_count > 0 AND row_count = staging_count",
     )
+    return filled.unionByName(complete)

@@ -23,7 +23,7 @@ _PRIOR_LOANS = 20
 
 
 def forecast_genres(books: DataFrame, loans: DataFrame, first_day: date) -> DataFrame:
-    """Forecast and actual loans per genre and day, learning only from loans before ``first_day``."""
+    """Forecast and actual loans per genre and day, learned from loans before ``first_day``."""
     days, level_days = 7 * FORECAST_WEEKS, 7 * LEVEL_WEEKS
     start = date_literal(first_day)
     daily = checkpoint(

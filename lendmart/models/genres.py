@@ -28,7 +28,7 @@ _BOOK = "book:"
 
 
 def with_split(books: DataFrame) -> DataFrame:
-    """Add ``split``: a fifth of the books with a known genre are for ``test``, the rest ``train``."""
+    """Add ``split``: of the books with a known genre a fifth is ``test``, the rest ``train``."""
     held_out = F.expr("right(book_id, 1) IN ('0', '5')")
     labelled = F.when(held_out, "test").otherwise("train")
     split = F.when(F.col("genre").isin(*GENRES), labelled).otherwise("unlabelled")

@@ -50,7 +50,8 @@ def missing_genre_model(spark: SparkSession, source: str, target: str | None = N
     warehouse = Warehouse(spark, target)
     books = genres.with_split(read_table(spark, source, "books"))
     model = genres.GenreModel(warehouse, GENRE_MODEL).fit(books.where("split = 'train'"))
-    predicted = materialize(model.predict(books).select("book_id", "genre", "split", "predicted_genre"))
+    predicted = model.predict(books).select("book_id", "genre", "split", "predicted_genre")
+    predicted = warehouse.write(f"{GENRE_MODEL}/predictions", predicted)
     _report(genres.accuracy(predicted), warehouse, GENRE_MODEL)
     return predicted
 

@@ -102,13 +102,13 @@ def checkouts(books: DataFrame, loans: DataFrame, periods: Periods = DEFAULT_PER
         otherwise="score",
     )
     days = elapsed_days("loan_timestamp", "cast(return_date AS TIMESTAMP_NTZ)")
-    period, (shortest, longest) = "datediff(due_date, loan_date)", PLAUSIBLE_PERIODS
+    period = F.datediff("due_date", "loan_date")
     return dated_loans(with_genre(loans, books)).select(
         "loan_id",
         *TRACKED,
         "loan_date",
         "due_date",
-        F.expr(f"if({period} BETWEEN {shortest} AND {longest}, {period}, {USUAL_PERIOD}) AS period"),
+        F.when(period.between(*PLAUSIBLE_PERIODS), period).otherwise(USUAL_PERIOD).alias("period"),
         split.alias("split"),
         F.expr(f"if(split = 'train', year * 12 + month, {_AFTER_TRAINING}) AS record_month"),
         is_overdue().alias("is_overdue"),
@@ -193,7 +193,8 @@ def risk_quality(scored: DataFrame) -> DataFrame:
     )
     return steps.withColumn("beaten", F.sum("punctual").over(Window.orderBy("step"))).selectExpr(
         "coalesce(sum(loans), 0) AS test_loans",
-        "try_divide(sum(overdue * (beaten - punctual / 2)), sum(overdue) * sum(punctual)) AS roc_auc",
+        "try_divide(sum(overdue * (beaten - punctual / 2)), sum(overdue) * sum(punctual))"
+        " AS roc_auc",
         "sum(risk) / sum(loans) AS mean_risk",
         "sum(overdue) / sum(loans) AS overdue_share",
     )
@@ -214,7 +215,7 @@ def duration_quality(scored: DataFrame) -> DataFrame:
 
 
 def _track_records(training: DataFrame, key: str) -> DataFrame:
-    """Per key and month with a loan, and once more after training: the loans of earlier months."""
+    """Per key: its earlier loans as of each month in which it has one, and after training."""
     months = training.groupBy(key, "record_month").agg(
         F.expr("sum(tendency) AS total"), F.expr("count(tendency) AS loans")
     )

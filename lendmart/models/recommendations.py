@@ -84,7 +84,8 @@ def association_rules(history: DataFrame) -> DataFrame:
     )
     together = materialize(
         ahead.join(history, ["patron_id", "position"])
-        .groupBy(F.expr("least(earlier, book_id) AS one"), F.expr("greatest(earlier, book_id) AS two"))
+        .selectExpr("least(earlier, book_id) AS one", "greatest(earlier, book_id) AS two")
+        .groupBy("one", "two")
         .agg(F.expr("count(*) AS support"))
     ).selectExpr("stack(2, one, two, two, one) AS (book_id, then_book_id)", "support")
     evidence = together.groupBy("book_id").agg(F.expr("sum(support) AS evidence"))

@@ -37,9 +37,7 @@ def borrower_habits(loans: DataFrame, today: date) -> DataFrame:
 def with_segment(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add each borrower's ``segment``, numbered from 0 in the order of rising volume."""
     habits = checkpoint(habits)
-    moments = habits.selectExpr(
-        *(f"(avg({axis}), if(min({axis}) < max({axis}), 1 / stddev_pop({axis}), 0))" for axis in _AXES)
-    ).first()
+    moments = habits.selectExpr(*map(_mean_and_scale, _AXES)).first()
     if not any(scale for _, scale in moments):
         return habits.withColumn("segment", F.lit(0))
     point = [f"({axis} - {mean!r}D) * {scale!r}D" for axis, (mean, scale) in zip(_AXES, moments)]
@@ -52,3 +50,7 @@ def with_segment(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     return habits.withColumn("distances", F.expr(f"array({distances})")).selectExpr(
         *habits.columns, "int(array_position(distances, array_min(distances))) - 1 AS segment"
     )
+
+
+def _mean_and_scale(axis: str) -> str:
+    return f"(avg({axis}), if(min({axis}) < max({axis}), 1 / stddev_pop({axis}), 0))"

@@ -5,7 +5,7 @@ links each two of them with weight 1 / (n - 1). That graph is never built. Each
 their items towards their own few favourite communities, so a step costs a fixed amount per choice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.operators.joins import Salting, lookup
@@ -14,6 +14,10 @@ from lendmart.sources.scratch import materialize
 
 LEVELS = 3
 
+# A user with more items than this is dealt out into several, each with a random share of them.
+# Every choice still counts, and every link keeps its expected weight.
+_MAX_BREADTH = 1000
+
 _FAVOURITES = 3
 # Among communities that a user likes equally, the larger goes first, so that users agree early.
 _SIZE_BIAS = 0.1
@@ -22,8 +26,7 @@ _SIZE_BIAS = 0.1
 def find_communities(choices: DataFrame, levels: int = LEVELS) -> DataFrame:
     """For distinct rows of ``user`` and ``item``: each item, its ``users`` and its ``community``.
 
-    A community is named after one of the items. Each level makes the communities coarser, until
-    no merge raises modularity any more.
+    Each level makes the communities coarser, until no merge raises modularity any more.
     """
     graph = _ChoiceGraph(choices)
     labels = graph.move_items(graph.singletons())
@@ -37,23 +40,27 @@ class _ChoiceGraph:
 
     def __init__(self, choices: DataFrame):
         choices = materialize(choices)
-        self._by_user, self._by_item = Salting(choices, ["user"]), Salting(choices, ["item"])
-        breadths = choices.groupBy("user").agg(F.expr("count(*) AS breadth"))
-        self._choices = materialize(self._by_user.join(choices, breadths))
+        parts = choices.groupBy("user").agg(F.expr(f"ceil(count(*) / {_MAX_BREADTH}) AS parts"))
+        dealt = lookup(choices, parts, "user").selectExpr(
+            "xxhash64(user, pmod(xxhash64(item), parts)) AS user", "item"
+        )
+        breadth = F.count("*").over(Window.partitionBy("user"))
+        self._choices = materialize(dealt.withColumn("breadth", breadth))
+        self._by_item = Salting(choices, ["item"])
         self._total = max(choices.count(), 1)
 
     def singletons(self) -> DataFrame:
         """Every item in a community of its own."""
         items = self._choices.groupBy("item").agg(F.expr("count(*) AS users"))
-        return materialize(items.selectExpr("*", "item AS community", "users AS volume"))
+        return materialize(items.selectExpr("*", "xxhash64(item) AS community", "users AS volume"))
 
     def move_items(self, labels: DataFrame) -> DataFrame:
         """Move every item to the community that pulls it the most beyond what chance would."""
-        choices = self._by_item.join(self._choices, labels)
+        choices = self._labelled(labels)
         at_home = "int(favourite = community)"
         chance = f"double(users) * (favourite_volume - users * {at_home}) / {self._total}"
         moved = (
-            self._by_user.join(choices, self._favourites(self._tastes(choices)))
+            choices.join(self._favourites(_tastes(choices)), "user")
             .groupBy("item", "users", "community", "favourite", "favourite_volume")
             .agg(F.expr(f"sum((favourite_items - {at_home}) / greatest(breadth - 1, 1)) AS pull"))
             .groupBy("item", "users")
@@ -62,12 +69,12 @@ class _ChoiceGraph:
         return _with_volumes(moved)
 
     def merge_communities(self, labels: DataFrame) -> DataFrame:
-        """Merge every community into the larger one that pulls it the most beyond chance, if any."""
-        tastes = self._tastes(self._by_item.join(self._choices, labels))
+        """Merge every community into the larger one that pulls it most beyond chance, if any."""
+        tastes = _tastes(self._labelled(labels))
         gain = f"pull - double(volume) * favourite_volume / {self._total}"
         merges = materialize(
-            self._by_user.join(tastes, self._favourites(tastes))
-            .where("favourite_volume > volume OR favourite_volume = volume AND favourite > community")
+            tastes.join(self._favourites(tastes), "user")
+            .where("array(favourite_volume, favourite) > array(volume, community)")
             .groupBy("community", "volume", "favourite", "favourite_volume")
             .agg(F.expr("sum(items / (breadth - 1) * favourite_items) AS pull"))
             .where(f"{gain} > 0")
@@ -82,22 +89,29 @@ class _ChoiceGraph:
             )
         )
 
-    @staticmethod
-    def _tastes(choices: DataFrame) -> DataFrame:
-        taste = ["user", "breadth", "community", "volume"]
-        return choices.groupBy(*taste).agg(F.expr("count(*) AS items"))
+    def _labelled(self, labels: DataFrame) -> DataFrame:
+        """The choices with their labels. All work per user then shares this one shuffle."""
+        return self._by_item.join(self._choices, labels).repartition("user")
 
     def _favourites(self, tastes: DataFrame) -> DataFrame:
-        liking = F.expr(f"items - 2D * breadth * volume / {self._total} + {_SIZE_BIAS} * ln(volume)")
-        order = [liking.desc(), F.xxhash64("community")]
+        liking = f"items - 2D * breadth * volume / {self._total} + {_SIZE_BIAS} * ln(volume)"
+        order = [F.expr(liking).desc(), "community"]
         return top_per_group(tastes, ["user"], order, _FAVOURITES).selectExpr(
-            "user", "community AS favourite", "volume AS favourite_volume", "items AS favourite_items"
+            "user",
+            "community AS favourite",
+            "volume AS favourite_volume",
+            "items AS favourite_items",
         )
 
 
+def _tastes(choices: DataFrame) -> DataFrame:
+    per_community = choices.groupBy("user", "breadth", "community", "volume")
+    return per_community.agg(F.expr("count(*) AS items"))
+
+
 def _best_favourite(gain: str) -> str:
     # Rounding keeps the order in which tasks add up their floats from deciding ties.
-    return f"max_by(favourite, (rint(({gain}) * 1e9), xxhash64(favourite)))"
+    return f"max_by(favourite, (rint(({gain}) * 1e9), favourite))"
 
 
 def _with_volumes(labels: DataFrame) -> DataFrame:

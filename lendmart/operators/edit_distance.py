@@ -37,7 +37,8 @@ def close_texts(texts: DataFrame, limit: int, crowded_above: int = CROWDED_ABOVE
         .join(distinct, "text_id")
         .join(other, "other_text_id")
         .where("block = other_block")
-        .selectExpr("text_id", "other_text_id", f"levenshtein(text, other_text, {limit}) AS distance")
+        .withColumn("distance", F.levenshtein("text", "other_text", limit))
+        .select("text_id", "other_text_id", "distance")
         .where("distance >= 0")
     )
     equal = distinct.selectExpr("text_id", "text_id AS other_text_id", "0 AS distance")
@@ -62,27 +63,27 @@ def _candidates(texts: DataFrame, limit: int, crowded_above: int) -> DataFrame:
     settled = []
     for _ in range(_MAX_SPLITS):
         anchors = rows.where(f"anchor AND length > {limit}").groupBy("bucket").count()
-        crowded = anchors.where(f"count > {crowded_above}").select("bucket")
+        crowded = materialize(anchors.where(f"count > {crowded_above}").select("bucket"))
         if crowded.isEmpty():
             break
         settled.append(lookup(rows, crowded, "bucket", "left_anti"))
-        rows = materialize(_split(_trimmed(lookup(rows, crowded, "bucket", "left_semi"), rows), limit))
+        rows = materialize(_split(_trimmed(lookup(rows, crowded, "bucket", "left_semi")), limit))
     return _compare(union_all([*settled, rows]), limit)
 
 
-def _trimmed(rows: DataFrame, probe: DataFrame) -> DataFrame:
+def _trimmed(rows: DataFrame) -> DataFrame:
     """Cut off the start and the end that all rows of a bucket share, which alters no distance."""
 
-    def shared(low: str, high: str) -> str:
-        same = f"zip_with(split({low}, ''), split({high}, ''), (a, b) -> a <=> b)"
+    def shared(text: str) -> str:
+        same = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b)"
         return f"int(array_position(array_append({same}, false), false)) - 1"
 
     margins = rows.groupBy("bucket").agg(
-        F.expr(f"least({shared('min(rest)', 'max(rest)')}, min(length)) AS head"),
-        F.expr(f"{shared('min(reverse(rest))', 'max(reverse(rest))')} AS tail"),
+        F.expr(f"least({shared('rest')}, min(length)) AS head"),
+        F.expr(f"{shared('reverse(rest)')} AS tail"),
     )
     return (
-        lookup(rows, margins, "bucket", "inner", probe=probe)
+        lookup(rows, materialize(margins), "bucket", "inner")
         .withColumn("cut", F.expr("least(head + tail, length)"))
         .selectExpr(
             "bucket",

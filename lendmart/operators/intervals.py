@@ -1,12 +1,14 @@
 """Merging of overlapping time intervals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def merge_intervals(
     intervals: DataFrame,
-    key: str,
+    keys: Sequence[str],
     start: str,
     end: str,
     weight: str,
@@ -24,15 +26,15 @@ def merge_intervals(
         F.expr(f"max({end}) AS {end}"),
         F.expr(f"sum({weight}) AS {weight}"),
     ]
-    in_order = Window.partitionBy(key).orderBy(start)
+    in_order = Window.partitionBy(*keys).orderBy(start)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        intervals.groupBy(key, slot.alias("_slot"))
+        intervals.groupBy(*keys, slot.alias("_slot"))
         .agg(*spanned)
         .withColumn("_reach", F.max(end).over(earlier))
         .withColumn("_run", F.expr(f"count_if({start} > _reach + {gap})").over(so_far))
-        .groupBy(key, "_run")
+        .groupBy(*keys, "_run")
         .agg(*spanned)
         .drop("_run")
     )

@@ -25,11 +25,8 @@ def number_rows(
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # Range bounds are sampled anew by each evaluation, so they are frozen before being counted.
-    placed = checkpoint(
-        ranges.selectExpr(
-            "*", f"spark_partition_id() AS {_SLICE}", f"monotonically_increasing_id() AS {_POSITION}"
-        )
-    )
+    places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    placed = checkpoint(ranges.withColumns(places))
     spans = sorted(placed.groupBy(_SLICE).agg(F.min(_POSITION), F.count("*")).collect())
     shifts = [0] * (spans[-1][_SLICE] + 1 if spans else 1)
     for index, lowest, size in spans:

@@ -8,17 +8,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.operators.dedup import keep_last
 from lendmart.operators.joins import lookup
-from lendmart.operators.ordering import OrderedGroups, top_per_group
+from lendmart.operators.ordering import OrderedGroups
 from lendmart.sources.scratch import materialize
 
-# A member of more sets than this is common, and its sets are never paired with each other.
-COMMON_MEMBER_SETS = 512
-
-# Neighbours share at least this many members.
-MIN_SHARED = 2
-
 _SIGNATURE_WORDS = 2
 
 
@@ -36,7 +29,7 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int) ->
         *(F.expr(f"bit_xor(shiftleft(1L, hash('{word}', member))) AS {word}") for word in words),
     )
     rows = lookup(memberships, sets.where(f"size >= {min_size}"), "owner", "inner")
-    rows = materialize(lookup(rows, _frequencies(memberships), "member", probe=memberships))
+    rows = materialize(lookup(rows, member_frequencies(memberships), "member", probe=memberships))
     rarest_first = OrderedGroups(["owner"], ["frequency", "member"])
     rows = rarest_first.running_total(rarest_first.split(rows), "position", F.lit(1))
     rows = rows.where("frequency > 1").selectExpr(
@@ -58,7 +51,7 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int) ->
         .distinct()
     )
     return (
-        _count_shared(materialize(candidates), memberships)
+        count_shared(materialize(candidates), memberships)
         .where(f"shared * {part + whole} >= sizes * {part}")
         .selectExpr(
             "least(small, large) AS owner",
@@ -69,140 +62,12 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int) ->
     )
 
 
-def nearest_sets(
-    memberships: DataFrame, count: int, common_above: int = COMMON_MEMBER_SETS
-) -> DataFrame:
-    """For each set, the ``count`` most similar among those that share two or more of its members.
-
-    Gives ``owner``, ``place``, ``other``, ``shared`` and ``similarity``; ties go to the lower
-    ``other``. Overlaps in rare members are counted directly, at a cost of at most ``common_above``
-    per row. `_CommonMembers` accounts for the rest exactly, so the limit never alters the result.
-    """
-    memberships = materialize(memberships)
-    sizes = memberships.groupBy("owner").agg(F.expr("count(*) AS size"))
-    rows = lookup(memberships, _frequencies(memberships), "member")
-    rare, common = (rows.where(f"frequency {test} {common_above}") for test in ("<=", ">"))
-    if common.isEmpty():
-        overlaps = _both_ways(_overlaps(rare).where(f"shared >= {MIN_SHARED}"))
-    else:
-        overlaps = _CommonMembers(common, sizes).complete(rare, count)
-    overlaps = materialize(overlaps)
-    sized = lookup(overlaps, sizes, "owner")
-    sized = lookup(sized, sizes.toDF("other", "other_size"), "other", probe=overlaps)
-    scored = sized.withColumn("similarity", F.expr("shared / (size + other_size - shared)"))
-    best = top_per_group(scored, ["owner"], [F.desc("similarity"), "other"], count)
-    return best.select("owner", "place", "other", "shared", "similarity")
-
-
-class _CommonMembers:
-    """Overlaps in the members that very many sets have.
-
-    Sets with the same common members are of one kind, and overlaps are counted between kinds. Of
-    all sets that have the same overlap with a kind, only the smallest few can be its nearest.
-    """
-
-    def __init__(self, common: DataFrame, sizes: DataFrame):
-        # A kind is named by the sum of its members' SHA-256 digests, taken in three 60-bit parts.
-        parts = (f"bigint(conv(substr(digest, {start}, 15), 16, 10))" for start in (1, 16, 31))
-        kind = f"concat_ws(':', {', '.join(f'bit_xor({part})' for part in parts)})"
-        common = materialize(common)
-        self._sets = materialize(
-            common.withColumn("digest", F.sha2(F.col("member").cast("string"), 256))
-            .groupBy("owner")
-            .agg(F.expr(f"{kind} AS kind"), F.expr("count(*) AS kind_size"))
-            .join(sizes, "owner")
-        )
-        examples = self._sets.groupBy("kind", "kind_size").agg(F.expr("min(owner) AS owner"))
-        self._kinds = materialize(
-            lookup(common, examples, "owner", "inner").selectExpr(
-                "kind AS owner", "kind_size", "member", "frequency"
-            )
-        )
-
-    def complete(self, rare: DataFrame, count: int) -> DataFrame:
-        """Overlaps that include, in full, those of each set with its ``count`` nearest."""
-        return (
-            _both_ways(self._with_rare_members(rare))
-            .unionByName(self._without_rare_members(count))
-            .groupBy("owner", "other")
-            .agg(F.expr("max(shared) AS shared"))
-        )
-
-    def _with_rare_members(self, rare: DataFrame) -> DataFrame:
-        """The whole overlap of the sets that share a rare member."""
-        rare = lookup(rare, self._sets, "owner").selectExpr(
-            "struct(kind_size, kind, owner AS id) AS owner", "member"
-        )
-        pairs = materialize(
-            _overlaps(rare)
-            .where(f"shared >= {MIN_SHARED} OR owner.kind IS NOT NULL")
-            .selectExpr(
-                "owner.id AS owner",
-                "other.id AS other",
-                "owner.kind AS small",
-                "other.kind AS large",
-                "shared AS rare",
-            )
-        )
-        kinds = _count_shared(pairs.select("small", "large").dropna().distinct(), self._kinds)
-        return (
-            lookup(pairs, kinds, ["small", "large"])
-            .selectExpr("owner", "other", "rare + coalesce(shared, 0) AS shared")
-            .where(f"shared >= {MIN_SHARED}")
-        )
-
-    def _without_rare_members(self, count: int) -> DataFrame:
-        """The best partners of each set by common members alone."""
-        # Kinds that share two members share one that is the commonest of neither.
-        commonest = keep_last(self._kinds, ["owner"], ["frequency", "member"])
-        rest = self._kinds.join(commonest, ["owner", "member"], "left_anti").selectExpr(
-            "member", "struct(kind_size, owner AS id) AS kind"
-        )
-        met = (
-            lookup(rest, rest.toDF("member", "other"), "member", "inner")
-            .where("kind <= other")
-            .selectExpr("kind.id AS small", "other.id AS large")
-            .distinct()
-        )
-        kinds = _count_shared(met, self._kinds).selectExpr(
-            "small AS owner", "large AS other", "shared"
-        )
-        kinds = materialize(_both_ways(kinds).distinct().toDF("kind", "other_kind", "shared"))
-
-        # One more than asked for is kept, because a set may find itself among them.
-        members = self._sets.selectExpr("kind AS other_kind", "size", "owner AS other")
-        smallest = top_per_group(members, ["other_kind"], ["size", "other"], count + 1)
-        offers = lookup(kinds, smallest.drop("place"), "other_kind", "inner")
-        best = top_per_group(offers, ["kind", "shared"], ["size", "other"], count + 1)
-        partners = lookup(self._sets.select("owner", "kind"), best, "kind", "inner")
-        return partners.where("owner <> other").select("owner", "other", "shared").where(
-            f"shared >= {MIN_SHARED}"
-        )
-
-
-def _frequencies(memberships: DataFrame) -> DataFrame:
+def member_frequencies(memberships: DataFrame) -> DataFrame:
+    """Each member's ``frequency``: the number of sets that have it."""
     return memberships.groupBy("member").agg(F.expr("count(*) AS frequency"))
 
 
-def _overlaps(rare: DataFrame) -> DataFrame:
-    """The number of members that each ``owner`` shares with each higher ``other``."""
-    owners = rare.groupBy("member").agg(F.expr("sort_array(collect_list(owner)) AS owners"))
-    # Rows fan out from here on, which Spark's choice of partitions would not foresee.
-    partitions = int(rare.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        owners.repartition(partitions, "member")
-        .selectExpr("owners", "posexplode(owners) AS (index, owner)")
-        .selectExpr("owner", "explode(slice(owners, index + 2, size(owners))) AS other")
-        .groupBy("owner", "other")
-        .agg(F.expr("count(*) AS shared"))
-    )
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("stack(2, owner, other, other, owner) AS (owner, other)", "shared")
-
-
-def _count_shared(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+def count_shared(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     """Add how many members of set ``small`` are in set ``large``; pairs with none drop out."""
     of_small, of_large = (
         memberships.selectExpr(f"owner AS {side}", "member") for side in ("small", "large")

@@ -27,6 +27,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would fill more than half an average shuffle partition, or None.
 
@@ -34,8 +39,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     number of shuffle partitions, so the result is safe to broadcast. It is frozen, so both sides
     of a join see the same keys.
     """
-    spark = rows.sparkSession
-    shares = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = 2 * shuffle_partitions(rows)
     counts = rows.sample(_PROBE_FRACTION, _PROBE_SEED).groupBy(*keys).count()
     total = counts.agg(F.sum("count")).scalar()
     hot = (
@@ -44,4 +48,4 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .where(F.col(WAYS) > 1)
         .toArrow()
     )
-    return spark.createDataFrame(hot) if hot.num_rows else None
+    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None

@@ -1,6 +1,7 @@
 WITH parsed AS (
     SELECT table_name, column_name, value,
-           if(column_name = 'loan_timestamp', valid_timestamp(value)::DATE, valid_date(value)) AS day
+           if(column_name = 'loan_timestamp', valid_timestamp(value)::DATE, valid_date(value))
+               AS day
     FROM landed_cells
     WHERE column_name LIKE '%_date' OR column_name = 'loan_timestamp'
 )

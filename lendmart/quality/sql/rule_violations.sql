@@ -17,7 +17,8 @@ required (table_name, names) AS (
            ('loans', ['loan_id', 'book_id', 'patron_id', 'loan_timestamp', 'due_date', 'status'])
 ),
 records AS (
-    SELECT data_set, 'books' AS table_name, [book_id, title, author, total_copies::VARCHAR] AS fields
+    SELECT data_set, 'books' AS table_name,
+           [book_id, title, author, total_copies::VARCHAR] AS fields
     FROM all_books
     UNION ALL SELECT data_set, 'patrons', [patron_id, name, membership_date] FROM all_patrons
     UNION ALL

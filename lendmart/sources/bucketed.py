@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from lendmart.errors import MissingTableError
 from lendmart.operators.frames import cached
-from lendmart.operators.joins import join_null_safe, lookup
+from lendmart.operators.joins import join_null_safe
 from lendmart.operators.skew import estimated_bytes
 from lendmart.sources import files
 from lendmart.sources.warehouse import Warehouse
@@ -26,23 +26,33 @@ def buckets_for(source: DataFrame) -> int:
 
 
 class BucketedTable:
-    """A table partitioned by a hash of ``keys``; an update rewrites only the buckets it touches.
+    """A table that is partitioned by a hash; an update rewrites only the buckets it touches.
 
-    Spark swaps the new buckets in only after all tasks have succeeded, so a failed or stopped
-    update leaves the table as it was. Set ``skewed`` if one key may have any number of rows.
+    The hash is of ``bucket_by``, by default all of the ``keys``. Where the keys include a period,
+    bucketing by that alone keeps updates away from old rows.
+
+    Spark swaps the new buckets in only after all tasks have succeeded, so an update that fails
+    before then leaves the table as it was.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], skewed: bool = False):
-        self.spark = warehouse.spark
-        self.path = warehouse.path(name)
+    def __init__(
+        self, warehouse: Warehouse, name: str, keys: Sequence[str], bucket_by: Sequence[str] = ()
+    ):
         self.keys = list(keys)
-        self._join = partial(lookup, null_safe=True) if skewed else join_null_safe
-        self._notes_path = f"{self.path}/_table.json"
+        self._bucket_by = bucket_by or keys
+        self._spark = warehouse.spark
+        self._path = warehouse.path(name)
+        self._notes_path = f"{self._path}/_table.json"
 
     @cached_property
     def notes(self) -> files.Record:
         """The table's layout and whatever `create` was asked to note; empty if it is absent."""
-        return next(iter(files.read_records(self.spark, self._notes_path)), {})
+        return next(iter(files.read_records(self._spark, self._notes_path)), {})
+
+    @property
+    def buckets(self) -> int:
+        """How many buckets the table has."""
+        return self.notes["buckets"]
 
     def exists(self) -> bool:
         """Whether the table was created in full."""
@@ -50,25 +60,25 @@ class BucketedTable:
 
     def create(self, rows: DataFrame, buckets: int, **notes: str) -> None:
         """Store ``rows`` as the whole table, replacing any earlier one."""
-        self._clustered(rows, buckets).write.parquet(self.path, "overwrite", _BUCKET)
+        writer = self._clustered(rows, buckets).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._path, "overwrite", _BUCKET)
         self.declare(rows.schema, buckets, **notes)
 
     def declare(self, schema: StructType, buckets: int, **notes: str) -> None:
         """Record the table's layout. For a new table this is all it takes to start it empty."""
         self.notes = {"schema": schema.jsonValue(), "buckets": buckets, **notes}
-        files.write_records(self.spark, self._notes_path, [self.notes])
+        files.write_records(self._spark, self._notes_path, [self.notes])
 
     def read(self) -> DataFrame:
         """The whole table."""
         return self._scan().drop(_BUCKET)
 
-    def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``keys``."""
-        return self._matching(keys, self._buckets_of(keys), "left_semi")
-
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows whose key is in ``keys`` and add ``rows``, which have such keys."""
-        self._rewrite(keys, self._buckets_of(keys), rows)
+        gone = keys.select(*self.keys).distinct()
+        self._rewrite(
+            keys, lambda old: join_null_safe(old, gone, self.keys, "left_anti").unionByName(rows)
+        )
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` in place of any stored rows with their keys."""
@@ -76,42 +86,39 @@ class BucketedTable:
             self.replace(rows, rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Store ``combine(stored, rows)`` in place of the stored rows with the keys of ``rows``."""
+        """Store ``combine(stored, rows)`` in place of the buckets that ``rows`` fall into."""
         with cached(rows):
-            buckets = self._buckets_of(rows)
-            self._rewrite(rows, buckets, combine(self._matching(rows, buckets, "left_semi"), rows))
+            self._rewrite(rows, lambda stored: combine(stored, rows))
 
-    def _rewrite(self, keys: DataFrame, buckets: list[int], rows: DataFrame) -> None:
-        if not buckets:
+    def _rewrite(self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
+        touched = self._buckets_of(keys)
+        if not touched:
             return
-        contents = self._matching(keys, buckets, "left_anti").unionByName(rows)
+        stored = self._scan().where(f"{_BUCKET} IN ({', '.join(map(str, touched))})").drop(_BUCKET)
         written = Observation()
         (
-            self._clustered(contents, self.notes["buckets"])
+            self._clustered(revise(stored).select(*stored.columns), self.buckets)
             .observe(written, F.collect_set(_BUCKET).alias("buckets"))
             .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, "overwrite", _BUCKET)
+            .parquet(self._path, "overwrite", _BUCKET)
         )
         # A dynamic overwrite passes over a bucket for which no row is left.
-        for bucket in set(buckets) - set(written.get["buckets"]):
-            contents.limit(0).write.parquet(f"{self.path}/{_BUCKET}={bucket}", "overwrite")
+        for bucket in set(touched) - set(written.get["buckets"]):
+            stored.limit(0).write.parquet(f"{self._path}/{_BUCKET}={bucket}", "overwrite")
 
     def _scan(self) -> DataFrame:
         if not self.exists():
-            raise MissingTableError(f"There is no finished table at {self.path}")
+            raise MissingTableError(f"There is no finished table at {self._path}")
         schema = StructType.fromJson(self.notes["schema"]).add(_BUCKET, "integer")
-        return self.spark.read.schema(schema).parquet(self.path)
-
-    def _matching(self, keys: DataFrame, buckets: list[int], how: str) -> DataFrame:
-        touched = f"{_BUCKET} IN ({', '.join(map(str, buckets))})" if buckets else "false"
-        stored = self._scan().where(touched).drop(_BUCKET)
-        return self._join(stored, keys.select(*self.keys).distinct(), self.keys, how)
+        return self._spark.read.schema(schema).parquet(self._path)
 
     def _buckets_of(self, keys: DataFrame) -> list[int]:
-        return keys.agg(F.collect_set(self._bucket(self.notes["buckets"]))).first()[0]
+        if self.buckets == 1:
+            return [0]
+        return keys.agg(F.collect_set(self._bucket(self.buckets))).first()[0]
 
     def _bucket(self, count: int) -> Column:
-        return F.expr(f"int(pmod(xxhash64({', '.join(self.keys)}), {count}))")
+        return F.expr(f"int(pmod(xxhash64({', '.join(self._bucket_by)}), {count}))")
 
     def _clustered(self, rows: DataFrame, count: int) -> DataFrame:
         """Gather each bucket's rows, so that not every task writes a file into every bucket."""

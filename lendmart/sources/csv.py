@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 # Spark's defaults escape with a backslash and trim values on writing.
-FIELD_OPTIONS = {
+_FILE_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -17,7 +19,7 @@ FIELD_OPTIONS = {
 NULL_WORDS = ("NA", "N/A", "NULL", "null", "None", "NaN")
 
 # A fixed line end keeps carriage returns inside values as they are.
-_FILE_OPTIONS = {**FIELD_OPTIONS, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
+_LINE_END = "\n"
 
 # A file whose records may span lines is read by one task, so its size is bounded on writing.
 _RECORDS_PER_FILE = 1_000_000
@@ -25,8 +27,9 @@ _RECORDS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV folder at ``path``, creating it if absent. Null is an empty field."""
-    writer = rows.selectExpr(*map(_as_text, rows.schema)).write.mode("overwrite")
-    writer.options(**_FILE_OPTIONS, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+    text = rows.selectExpr(*map(_as_text, rows.schema))
+    writer = text.write.options(**_FILE_OPTIONS, maxRecordsPerFile=_RECORDS_PER_FILE)
+    writer.csv(path, mode="overwrite", emptyValue="", lineSep=_LINE_END)
 
 
 def read_csv(
@@ -36,17 +39,18 @@ def read_csv(
     *,
     null_words: Sequence[str] = (),
     multiline: bool = True,
+    line_end: str | None = _LINE_END,
 ) -> DataFrame:
     """Read CSV files, failing on a header or record that does not fit ``schema``.
 
     Without a schema the types are inferred, at the price of a second scan. Only empty fields and
     ``null_words`` are null. Turn ``multiline`` off for large files whose records never span lines,
-    so that Spark can split them.
+    so that Spark can split them. Without a ``line_end`` it is guessed for each file.
     """
-    reader = spark.read.options(
-        **_FILE_OPTIONS, multiLine=multiline, mode="FAILFAST", enforceSchema=False
+    reader = spark.read.options(**_FILE_OPTIONS, mode="FAILFAST", enforceSchema=False)
+    rows = reader.csv(
+        path, schema, inferSchema=schema is None, multiLine=multiline, lineSep=line_end
     )
-    rows = reader.csv(path, schema=schema, inferSchema=schema is None)
     if not null_words:
         return rows
     text = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]

@@ -32,7 +32,7 @@ class Database:
         return int(self._value(f"SELECT COUNT(*) AS row_count FROM {table}"))
 
     def read(self, table: str, key: str, slices: int = DEFAULT_SLICES) -> DataFrame:
-        """Read a whole table as up to ``slices`` concurrent ranges of ``key``, which may be text."""
+        """Read a whole table as up to ``slices`` concurrent ranges of a text or number ``key``."""
         return self._reader().jdbc(self.url, table, predicates=self._ranges(table, key, slices))
 
     def write(self, table: str, rows: DataFrame, mode: WriteMode = "replace") -> None:

@@ -5,19 +5,28 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendmart.functions.dates import parse_date, parse_timestamp
-from lendmart.schemas import DATE, ENTITIES, INPUT_SCHEMAS, TEXT, Entity
+from lendmart.operators.ordering import number_rows
+from lendmart.schemas import DATE, ENTITIES, INPUT_SCHEMAS, ROW_NO, TEXT, Entity
+from lendmart.sources.csv import read_csv
 from lendmart.sources.jdbc import Database
 
 Tables = dict[Entity, DataFrame]
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read an input table from a folder that holds ``<name>.parquet``, or from a JDBC URL."""
+    """Read an input table with its declared schema.
+
+    ``source`` is a folder that holds ``<name>.parquet``, or ``csv:`` and a folder that holds
+    ``<name>.csv``, or a JDBC URL. The rows of a landed CSV extract are numbered in file order.
+    """
     schema = INPUT_SCHEMAS[name]
     if source.startswith("jdbc:"):
         return Database(spark, source).read(name, key=schema.names[0]).to(schema)
+    if source.startswith("csv:"):
+        return _read_csv_table(spark, f"{source.removeprefix('csv:')}/{name}.csv", schema)
     return spark.read.schema(schema).parquet(f"{source}/{name}.parquet")
 
 
@@ -53,3 +62,13 @@ def has_invalid_time(entity: Entity) -> Column:
     """Whether any of a raw row's date and timestamp columns holds text that cannot be read."""
     names = entity.time_columns
     return reduce(or_, (F.isnotnull(name) & F.isnull(parse_column(entity, name)) for name in names))
+
+
+def _read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    delivered = StructType([column for column in schema if column.name != ROW_NO])
+    rows = read_csv(spark, path, delivered, line_end=None)
+    if ROW_NO not in schema.names:
+        return rows
+    # One task reads a whole file, so the position rises from line to line.
+    order = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
+    return number_rows(rows.withColumns(order), list(order), ROW_NO).select(*schema.names)

@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from lendmart.changes.feed import CHANGE_ORDER
 from lendmart.functions.dates import elapsed_seconds, parse_date
 from lendmart.operators.as_of import as_of_join
+from lendmart.schemas import BIGINT, BOOLEAN, TEXT, TIMESTAMP, columns
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 RETURN_WITHIN = "INTERVAL 30 DAYS"
 
+EVENT_SCHEMA = columns(
+    loan_id=TEXT, changed_at=TIMESTAMP, change_id=BIGINT, is_checkout=BOOLEAN, returned_at=TIMESTAMP
+)
+
 
 def open_loans(loans: DataFrame) -> DataFrame:
     """The raw loans without a valid return date."""
@@ -40,8 +45,9 @@ def hourly_activity(changes: DataFrame) -> DataFrame:
 
 def desk_events(changes: DataFrame) -> DataFrame:
     """The checkouts and returns among the changes."""
-    events = changes.where("change_type = 'insert' OR change_type = 'update' AND status = 'Returned'")
-    return events.selectExpr("loan_id", *CHANGE_ORDER, "change_type = 'insert' AS is_checkout")
+    is_checkout = "change_type = 'insert'"
+    events = changes.where(f"{is_checkout} OR change_type = 'update' AND status = 'Returned'")
+    return events.selectExpr("loan_id", *CHANGE_ORDER, f"{is_checkout} AS is_checkout")
 
 
 def paired_events(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from lendmart.changes.current import CurrentTable, Summary
 from lendmart.clock import DEFAULT_RUN_TIME, calendar_end
@@ -39,14 +38,6 @@ OPEN_LOANS = "live/open_loans"
 HOURLY_CHANGES = "live/hourly_changes"
 DESK_EVENTS = "live/desk_events"
 
-_KEYED_SCHEMAS = {
-    VISITS: "patron_id string, visit_start timestamp_ntz, visit_end timestamp_ntz,"
-    f" total_loans bigint, {BATCH_ID} bigint",
-    TRENDING: "window_start date, place int, book_id string, total_loans bigint",
-    DESK_EVENTS: "loan_id string, changed_at timestamp_ntz, change_id bigint,"
-    " is_checkout boolean, returned_at timestamp_ntz",
-}
-
 
 def stream_staging_loans(
     spark: SparkSession,
@@ -60,9 +51,9 @@ def stream_staging_loans(
     books, patrons = read_table(spark, source, "books"), read_table(spark, source, "patrons")
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        undated = parse_timestamp("loan_timestamp").isNull()
-        staged = stage_loans(books, patrons, batch.where(~undated), run_time)
-        append_batch(warehouse, batch_id, {STAGING: staged, UNDATED_LOANS: batch.where(undated)})
+        staged = stage_loans(books, patrons, dated_loans(batch), run_time)
+        undated = batch.where(parse_timestamp("loan_timestamp").isNull())
+        append_batch(warehouse, batch_id, {STAGING: staged, UNDATED_LOANS: undated})
 
     run_stream(read_stream(spark, source, "loans", pace), stage, warehouse, STAGING, pace)
     return warehouse.read_partitions(STAGING).drop(BATCH_ID)
@@ -112,13 +103,15 @@ def stream_patron_visits(
 ) -> DataFrame:
     """Group arriving loans into visits; a late loan may extend a visit or join two."""
     warehouse = Warehouse(spark, target)
-    visits = _keyed_table(warehouse, VISITS, buckets_for(read_table(spark, source, "loans")))
+    visits = BucketedTable(warehouse, VISITS, loans.VISIT_KEYS, bucket_by=["month_start"])
+    if not visits.exists():
+        visits.declare(loans.VISIT_SCHEMA, buckets_for(read_table(spark, source, "loans")))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        visits.merge(loans.visits(batch), partial(loans.add_visits, batch_id=batch_id))
+        visits.merge(loans.visits_by_month(batch), partial(loans.add_visits, batch_id=batch_id))
 
     run_stream(read_stream(spark, source, "loans", pace), add, warehouse, VISITS, pace)
-    return visits.read().drop(BATCH_ID)
+    return loans.whole_visits(visits.read())
 
 
 def stream_trending_books(
@@ -130,7 +123,9 @@ def stream_trending_books(
 ) -> DataFrame:
     """Keep the five most borrowed books of every four-week window, counting late loans too."""
     warehouse = Warehouse(spark, target)
-    leaders = _keyed_table(warehouse, TRENDING, buckets=1)
+    leaders = BucketedTable(warehouse, TRENDING, ["window_start"])
+    if not leaders.exists():
+        leaders.declare(loans.LEADER_SCHEMA, buckets=1)
 
     def rank(changed: DataFrame, _: int) -> None:
         leaders.merge(loans.leading_books(changed), loans.updated_leaders)
@@ -153,7 +148,7 @@ def stream_open_loans(
         BucketedTable(warehouse, OPEN_LOANS, ["book_id"]), feed.open_loans, feed.open_loan_counts
     )
     if not counts.table.exists():
-        counts.rebuild(tracked.rows())
+        tracked.summarize(counts)
     changes = read_stream(spark, source, "loan_changes", pace)
     run_stream(changes, lambda batch, _: tracked.merge(batch, counts), warehouse, OPEN_LOANS, pace)
     return counts.table.read()
@@ -178,23 +173,13 @@ def stream_checkout_returns(
 ) -> DataFrame:
     """Pair each checkout in the feed with its return within thirty days, in any arrival order."""
     warehouse = Warehouse(spark, target)
-    buckets = buckets_for(read_table(spark, source, "loan_changes"))
-    events = _keyed_table(warehouse, DESK_EVENTS, buckets, skewed=True)
+    events = BucketedTable(warehouse, DESK_EVENTS, ["loan_id"])
+    if not events.exists():
+        events.declare(feed.EVENT_SCHEMA, buckets_for(read_table(spark, source, "loan_changes")))
 
     def pair(batch: DataFrame, _: int) -> None:
         events.merge(feed.desk_events(batch), feed.paired_events)
 
     run_stream(read_stream(spark, source, "loan_changes", pace), pair, warehouse, DESK_EVENTS, pace)
-    checkouts = events.read().where("is_checkout")
-    return checkouts.selectExpr("change_id", "loan_id", "changed_at AS checked_out_at", "returned_at")
-
-
-def _keyed_table(
-    warehouse: Warehouse, name: str, buckets: int, skewed: bool = False
-) -> BucketedTable:
-    """Open a table that is keyed by its first column and starts empty."""
-    schema = StructType.fromDDL(_KEYED_SCHEMAS[name])
-    table = BucketedTable(warehouse, name, schema.names[:1], skewed)
-    if not table.exists():
-        table.declare(schema, buckets)
-    return table
+    checkouts = events.read().where("is_checkout").withColumnRenamed("changed_at", "checked_out_at")
+    return checkouts.select("change_id", "loan_id", "checked_out_at", "returned_at")

@@ -1,5 +1,6 @@
 """What the streaming jobs compute from arriving loans."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,25 @@ from lendmart.mart.facts import dated_loans
 from lendmart.operators.intervals import merge_intervals
 from lendmart.operators.joins import mark_known
 from lendmart.operators.ordering import top_per_group
-from lendmart.schemas import LOAN_STATUSES, LOANS
+from lendmart.schemas import BIGINT, DATE, INT, LOAN_STATUSES, LOANS, TEXT, TIMESTAMP, columns
 from lendmart.sources.tables import has_invalid_time
 from lendmart.streaming.runner import BATCH_ID
 
 VISIT_GAP_SECONDS = 30 * 60
+VISIT_KEYS = ("patron_id", "month_start")
+VISIT_SCHEMA = columns(
+    patron_id=TEXT,
+    month_start=DATE,
+    visit_start=TIMESTAMP,
+    visit_end=TIMESTAMP,
+    total_loans=BIGINT,
+    batch_id=BIGINT,
+)
+
 TRENDING_BOOKS = 5
+LEADER_SCHEMA = columns(window_start=DATE, place=INT, book_id=TEXT, total_loans=BIGINT)
+
+_VISIT_GAP = f"INTERVAL {VISIT_GAP_SECONDS} SECONDS"
 
 
 def with_problems(loans: DataFrame, books: DataFrame, patrons: DataFrame) -> DataFrame:
@@ -38,35 +52,50 @@ def with_problems(loans: DataFrame, books: DataFrame, patrons: DataFrame) -> Dat
     )
 
 
-def visits(loans: DataFrame) -> DataFrame:
-    """Each patron's dated loans, grouped into visits in which no pause exceeds half an hour."""
-    return _joined_visits(
-        dated_loans(loans).selectExpr(
-            "patron_id",
-            "loan_timestamp AS visit_start",
-            "loan_timestamp AS visit_end",
-            "1L AS total_loans",
-        )
+def visits_by_month(loans: DataFrame) -> DataFrame:
+    """Each patron's dated loans, grouped into visits in which no pause exceeds half an hour.
+
+    Visits are cut at the turn of a month, so that a new loan can only alter those of its own.
+    """
+    pieces = dated_loans(loans).selectExpr(
+        "patron_id",
+        "trunc(loan_date, 'month') AS month_start",
+        "loan_timestamp AS visit_start",
+        "loan_timestamp AS visit_end",
+        "1L AS total_loans",
     )
+    return _joined_visits(pieces, VISIT_KEYS)
 
 
 def add_visits(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
-    """Join a batch's visits with the stored ones of the same patrons, which it may bridge.
+    """Join a batch's visits with the stored ones, which it may extend or bridge.
 
-    Loan counts add up, so the result is stamped with the batch, and a patron whose stored visits
-    bear that stamp does not get them twice.
+    Loan counts add up, so the result is stamped with the batch, and stored visits that bear this
+    stamp already do not get its loans twice.
     """
-    served = stored.where(f"{BATCH_ID} = {batch_id}").select("patron_id")
-    pieces = stored.drop(BATCH_ID).unionByName(arrived.join(served, "patron_id", "left_anti"))
-    return _joined_visits(pieces).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+    served = stored.where(f"{BATCH_ID} = {batch_id}").select(*VISIT_KEYS)
+    pieces = stored.drop(BATCH_ID).unionByName(arrived.join(served, served.columns, "left_anti"))
+    return _joined_visits(pieces, VISIT_KEYS).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+
+
+def whole_visits(by_month: DataFrame) -> DataFrame:
+    """Mend the visits that the turn of a month has cut. Only those close to one are shuffled."""
+    near_turn = F.expr(f"month(visit_start - {_VISIT_GAP}) <> month(visit_end + {_VISIT_GAP})")
+    visits = by_month.drop("month_start", BATCH_ID)
+    mended = _joined_visits(visits.where(near_turn), ["patron_id"])
+    return visits.where(~near_turn).unionByName(mended)
 
 
 def windowed_loan_counts(loans: DataFrame, through: date) -> DataFrame:
     """Loans per book in the four-week windows that start on each Monday."""
     # Windows are aligned to 1970-01-01, which was a Thursday.
     window = F.window("loan_timestamp", "28 days", "7 days", startTime="4 days")
-    counts = dated_loans(loans, through).groupBy(window, "book_id").count()
-    return counts.selectExpr("date(window.start) AS window_start", "book_id", "count AS total_loans")
+    return (
+        dated_loans(loans, through)
+        .groupBy(window, "book_id")
+        .count()
+        .selectExpr("date(window.start) AS window_start", "book_id", "count AS total_loans")
+    )
 
 
 def leading_books(counts: DataFrame) -> DataFrame:
@@ -84,14 +113,14 @@ def updated_leaders(leaders: DataFrame, challengers: DataFrame) -> DataFrame:
     return leading_books(books.agg(F.max("total_loans").alias("total_loans")))
 
 
-def _joined_visits(pieces: DataFrame) -> DataFrame:
+def _joined_visits(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     seconds = elapsed_seconds("TIMESTAMP_NTZ '1970-01-01'", "visit_start")
     return merge_intervals(
         pieces,
-        key="patron_id",
+        keys,
         start="visit_start",
         end="visit_end",
         weight="total_loans",
         slot=F.floor(seconds / VISIT_GAP_SECONDS),
-        gap=f"INTERVAL {VISIT_GAP_SECONDS} SECONDS",
+        gap=_VISIT_GAP,
     )

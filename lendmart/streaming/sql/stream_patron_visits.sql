@@ -1,6 +1,7 @@
 WITH paused AS (
     SELECT patron_id, loan_timestamp,
-           loan_timestamp - lag(loan_timestamp) OVER (PARTITION BY patron_id ORDER BY loan_timestamp)
+           loan_timestamp
+               - lag(loan_timestamp) OVER (PARTITION BY patron_id ORDER BY loan_timestamp)
                > INTERVAL 30 MINUTE AS after_pause
     FROM typed_loans
     WHERE loan_timestamp IS NOT NULL

@@ -14,8 +14,8 @@ BOOKS, PATRONS, LOANS, CHANGES = 700, 300, 9000, 8000
 
 _TEXTS = [
     *["", " ", "NA", "null", "007", "#1", "a,b", 'say "hi"', '"', "back\\slash\\", '\\"', "..."],
-    *["\ttabbed ", "two\nlines", "dos\r\nline", "cr\r", "　wide  gap.", "x" * 5000],
-    *["Éa", "Éa", "éa", "📘 tale", "📗 tale", "￮", "ΟΔΟΣ", "οδος", "İz", "iz", "a", "ab"],
+    *["\ttabbed\u00a0", "two\nlines", "dos\r\nline", "cr\r", "\u3000wide\u2003 gap.", "x" * 5000],
+    *["Éa", "E\u0301a", "éa", "📘 tale", "📗 tale", "\uffee", "ΟΔΟΣ", "οδος", "İz", "iz", "a", "ab"],
 ]
 _GENRES = ["Fiction", "Fiction", "Art", "Science", "Science ", "fiction", "", None]
 _BAD_DATES = [
@@ -32,7 +32,7 @@ _EDGE_TIMES = [
     *["2026-10-20 23:59:59", "2026-10-21 00:00:00", "2026-12-01 09:00:00", "2024-10-20 08:00:00"],
     *["2025-03-09 02:30:00", "2025-03-09 01:45:00", "2024-11-03 01:30:00", "2024-02-29 00:00:00"],
 ]
-_CSV_FIELDS = ["x", "", '""', '"a,b"', '"a""b"', '""""', " p ", "NA", '"None"', "\\", '"\\"', "#", "é"]
+_CSV_FIELDS = ["#é", "", '""', '"a,b"', '"a""b"', '""""', " p ", "NA", '"None"', "\\", '"\\"']
 _BAD_CSV_FIELDS = ['"open', 'in"side', '"a"b', ' "a"', '"a" ']
 
 
@@ -71,11 +71,12 @@ class _Maker(random.Random):
         joined = self.mostly(self.day(datetime(2024, 1, 1), (0, 700)), ["2025-04-23", "2025-04-24"])
         # Sharing an email with one neighbour and a phone with the other makes a long chain.
         link = number * 37 % PATRONS
+        email = self.choice(["m{}@x.example", " M{}@X.example\t"]).format(link // 2)
         return [
             f"P{number:05d}",
             self.mostly(f"Name {number % 3}", _TEXTS[1:], 0.2),
             self.mostly("1 Made-up Lane,\nTown", [*_TEXTS, None], 0.2),
-            self.mostly(self.choice(["m{}@x.example", " M{}@X.example\t"]).format(link // 2), ["", None]),
+            self.mostly(email, ["", None]),
             self.mostly(f"+999 {(link + 1) // 2:04d}", ["-", "123456", "(999) 555-0100", None]),
             self.mostly(joined, [*_BAD_DATES[1:], "1969-12-31"]),
         ]
@@ -85,12 +86,13 @@ class _Maker(random.Random):
         lent = self.mostly(str(moment), _EDGE_TIMES, 0.03)
         status = self.choice(["Returned", "Returned", "On Loan", "Overdue"])
         if self.undated_loans:
-            lent, status = self.mostly(lent, _BAD_TIMES), self.mostly(status, ["Lost", "", "overdue"])
+            lent = self.mostly(lent, _BAD_TIMES)
+            status = self.mostly(status, ["Lost", "", "overdue"])
         ids = self.hot_id("B", BOOKS - 40), self.hot_id("P", PATRONS - 30)
-        club = self.randrange(6)
+        club_ids = f"B{self.randint(2, 8):05d}", f"C{self.randrange(6)}"
         return [
             loan_id,
-            *self.mostly(ids, [(f"B{self.randint(2, 8):05d}", f"C{club}"), ("B00001", "P00001")], 0.3),
+            *self.mostly(ids, [club_ids, ("B00001", "P00001")], 0.3),
             lent,
             self.mostly(self.day(moment, (-2, 25)), _BAD_DATES[1:]),
             self.mostly(self.day(moment, (-1, 20)), [*_BAD_DATES, *[None] * 20], 0.15),
@@ -105,7 +107,7 @@ class _Maker(random.Random):
     def changes(self, make_row):
         changes = []
         for change_id in self.sample(range(CHANGES), CHANGES):
-            kind = self.choice(["insert", "insert", "update", "update", "update", "delete", "DELETE"])
+            kind = self.choice(["insert"] * 2 + ["update"] * 3 + ["delete", "DELETE"])
             happened = datetime(2025, 2, 20) + timedelta(minutes=30 * self.randrange(2400))
             delay = timedelta(seconds=self.choice([0, 5, 3600, 3600.5, -0.5, 400_000]))
             key, *values = make_row()
@@ -118,7 +120,8 @@ class _Maker(random.Random):
         book_id = self.choice([f"B{self.randint(BOOKS - 30, BOOKS + 30):05d}"] * 4 + ["123", ""])
         day = self.choice(["2020-02-29", '"2021-01-01"', "2021-02-29", "NaN"])
         copies = self.choice(["2", "-1", "007", "+1", " 1", "two", "1234567890", "", '"3"', "-0"])
-        line = ",".join([book_id, *fields, day, copies, "extra"][: self.choice([1, 5, 6, 7, 7, 7, 8])])
+        count = self.choice([1, 5, 6, 7, 7, 7, 8])
+        line = ",".join([book_id, *fields, day, copies, "extra"][:count])
         return self.mostly(line, ["", " ", "book_id,title", "book_id", ",,,,,", ",,,,,,"], 0.1)
 
 
@@ -127,7 +130,7 @@ def write_awkward_library(folder: Path, undated_loans: bool) -> str:
     make = _Maker(undated_loans)
     loan_ids = [f"L{999_000 + number}" for number in make.sample(range(LOANS), LOANS)]
     books = [make.book(number) for number in range(1, BOOKS + 1)]
-    odd_ids = ["b7", " B0012 ", "000", "B", "BB1", "B12345678901234567890", "B1 2", "B１"]
+    odd_ids = ["b7", " B0012\u00a0", "000", "B", "BB1", "B12345678901234567890", "B1 2", "B１"]
     odd_books = [[book_id, *make.book(0)[1:6], -1] for book_id in odd_ids]
     patrons = [make.patron(number) for number in range(1, PATRONS + 1)]
     changed_loans = [loan_ids[0]] * 800 + loan_ids[:1200] + [f"N{number}" for number in range(400)]

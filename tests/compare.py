@@ -23,8 +23,7 @@ def run_sql(statement: str, source: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples, in its own order."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return list(zip(*(column.to_pylist() for column in _as_table(result).columns), strict=True))
 
 
 def sorted_rows(result: DataFrame | pa.Table) -> list[tuple]:
@@ -36,7 +35,7 @@ def assert_same(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ordered: bool = False
 ) -> None:
     """Both results have the same columns, types and rows; floats may differ in the last digits."""
-    tables = [each.toArrow() if isinstance(each, DataFrame) else each for each in (actual, expected)]
+    tables = _as_table(actual), _as_table(expected)
     assert _columns(tables[0]) == _columns(tables[1])
     got, wanted = map(rows_of if ordered else sorted_rows, tables)
     for got_row, wanted_row in zip(got, wanted, strict=False):
@@ -44,6 +43,10 @@ def assert_same(
     assert len(got) == len(wanted)
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, f"[{field.type.value_type}]" if pa.types.is_list(field.type) else field.type)

@@ -9,7 +9,7 @@ import pytest
 
 @contextmanager
 def failing(owner: type, method: str, after_call: int) -> Iterator[None]:
-    """Expect the block to be stopped by a fault right after a method's nth call has done its work."""
+    """Expect the block to be stopped by a fault right after the nth call of a method."""
     original, calls = getattr(owner, method), itertools.count(1)
 
     def faulty(*arguments, **options):

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from lendmart.changes import jobs
+from lendmart.changes import current, jobs
 from lendmart.changes.current import CurrentTable
 from lendmart.changes.feed import apply_changes
 from lendmart.definitions import definition
@@ -18,6 +18,12 @@ from tests.small_library import change, loan
 from tests.tables import add_files
 
 
+@pytest.fixture
+def settling_at_once(monkeypatch):
+    monkeypatch.setattr(current, "_SETTLE_BYTES", 0)
+
+
+@pytest.mark.usefixtures("settling_at_once")
 def test_an_older_change_that_arrives_late_neither_undoes_nor_revives(spark, tmp_path, target):
     newer = [
         change(8, "update", "2025-11-02", loan("L1", book="newer")),
@@ -35,6 +41,7 @@ def test_an_older_change_that_arrives_late_neither_undoes_nor_revives(spark, tmp
         ("L3", "B1", None),
         ("L4", "older", 4),
     ]
+    assert all("/settled/" in file for file in merged.inputFiles())
 
 
 def test_a_stopped_merge_resumes_and_skips_recorded_batches(spark, awkward, target, monkeypatch):
@@ -43,7 +50,7 @@ def test_a_stopped_merge_resumes_and_skips_recorded_batches(spark, awkward, targ
         jobs.merge_loan_changes(spark, awkward, target)
     merged = jobs.merge_loan_changes(spark, awkward, target)
     assert_same(merged, run_sql(definition("merge_loan_changes"), awkward))
-    assert len(list(Path(target, jobs.CURRENT_LOANS).glob("bucket=*"))) > 1
+    assert len(list(Path(target, jobs.CURRENT_LOANS).glob("recent/bucket=*"))) > 1
     again = jobs.merge_loan_changes(spark, awkward, target)
     assert set(again.inputFiles()) == set(merged.inputFiles())
 
@@ -77,7 +84,8 @@ def test_applying_the_patron_feed_again_changes_nothing(spark, awkward, target):
 
 def test_snapshots_differ_by_exact_text_with_null_equal_to_null(spark, tmp_path):
     old = add_files(tmp_path / "old", loans=[loan("L1"), loan("L2"), loan("L3")])
-    new = add_files(tmp_path / "new", loans=[loan("L1"), loan("L2", book=None, back=""), loan("L4")])
+    edited = loan("L2", book=None, back="")
+    new = add_files(tmp_path / "new", loans=[loan("L1"), edited, loan("L4")])
     assert sorted_rows(jobs.loan_snapshot_diff(spark, old, new)) == [
         ("L2", "changed", ["book_id", "return_date"]),
         ("L3", "removed", []),

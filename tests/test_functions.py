@@ -5,7 +5,6 @@ import re
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from lendmart.clock import calendar_end
 from lendmart.functions import dates, text

@@ -145,7 +145,8 @@ def test_reconciliation_verdicts(spark):
 def test_an_invalid_timestamp_fails_staging_and_spares_the_stored_one(spark, tmp_path, target, job):
     stored = job(spark, write_small_library(tmp_path / "good"), target)
     before = stored.toArrow()
-    bad = write_small_library(tmp_path / "bad", loans=[*LOANS, loan("L7", lent="2024-02-30 10:00:00")])
+    undated = loan("L7", lent="2024-02-30 10:00:00")
+    bad = write_small_library(tmp_path / "bad", loans=[*LOANS, undated])
     with pytest.raises(InvalidTimestampError, match="L7"):
         job(spark, bad, target)
     assert_same(stored.select("*"), before)

@@ -9,8 +9,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lendmart.analytics.jobs import approx_active_patrons, approx_duration_quantiles
-from lendmart.analytics.jobs import reading_communities
+from lendmart.analytics.jobs import (
+    approx_active_patrons,
+    approx_duration_quantiles,
+    reading_communities,
+)
 from lendmart.definitions import self_contained
 from lendmart.models import jobs, outcomes
 from lendmart.models.genres import GenreModel
@@ -40,14 +43,19 @@ def altered(source, folder, table, alter):
     return str(folder)
 
 
-def run_on_both(spark, job, source, other, key, **options):
+def run_on_both(spark, job, source, other, *options):
     """The job's results for two sources, sorted alike; ``options`` apply to the first."""
     results = run_together(
-        spark, lambda: job(spark, source, **options).toArrow(), lambda: job(spark, other).toArrow()
+        spark, lambda: job(spark, source, *options).toArrow(), lambda: job(spark, other).toArrow()
     )
+    key = results[0].column_names[:2]
     return [each.to_pandas().sort_values(key, ignore_index=True) for each in results]
 
 
+def made_before(day):
+    return lambda loans: loans[loans.loan_timestamp < day]
+
+
 def without_later_outcomes(loans):
     loans.loc[loans.loan_timestamp >= "2025-04-01", ["return_date", "status"]] = [None, "Overdue"]
     return loans
@@ -55,12 +63,13 @@ def without_later_outcomes(loans):
 
 def test_overdue_risk(spark, source, tmp_path, target):
     other = altered(source, tmp_path, "loans", without_later_outcomes)
-    scored, blind = run_on_both(spark, jobs.overdue_risk_model, source, other, "loan_id", target=target)
+    scored, blind = run_on_both(spark, jobs.overdue_risk_model, source, other, target)
     assert scored.risk.between(0, 1).all()
     np.testing.assert_allclose(scored.risk, blind.risk, atol=2e-6)
     expected = query("SELECT * FROM typed_loans ORDER BY loan_id", source)
     assert scored.is_overdue.equals(expected.is_overdue)
-    assert (scored.split == "test").equals(expected.loan_date.between(date(2025, 4, 1), date(2025, 8, 31)))
+    held_out = expected.loan_date.between(date(2025, 4, 1), date(2025, 8, 31))
+    assert (scored.split == "test").equals(held_out)
 
     test = scored[scored.split == "test"]
     overdue, punctual = test.is_overdue.sum(), (1 - test.is_overdue).sum()
@@ -79,12 +88,14 @@ def test_overdue_risk(spark, source, tmp_path, target):
 
 def test_loan_duration(spark, source, tmp_path):
     other = altered(source, tmp_path, "loans", without_later_outcomes)
-    scored, blind = run_on_both(spark, jobs.loan_duration_model, source, other, "loan_id")
+    scored, blind = run_on_both(spark, jobs.loan_duration_model, source, other)
     assert np.isfinite(scored.predicted_days).all()
     np.testing.assert_allclose(scored.predicted_days, blind.predicted_days, atol=2e-6)
-    days = "SELECT if(return_date >= loan_date, days_loaned, NULL) FROM typed_loans ORDER BY loan_id"
-    np.testing.assert_array_equal(scored.actual_days, query(days, source).iloc[:, 0])
-    test, median = scored[scored.split == "test"], scored.actual_days[scored.split == "train"].median()
+    days = "if(return_date >= loan_date, days_loaned, NULL) AS days"
+    expected = query(f"SELECT {days} FROM typed_loans ORDER BY loan_id", source)
+    np.testing.assert_array_equal(scored.actual_days, expected.days)
+    test = scored[scored.split == "test"]
+    median = scored.actual_days[scored.split == "train"].median()
     error = (test.predicted_days - test.actual_days).abs().mean()
     assert error <= 0.75 * (median - test.actual_days).abs().mean()
 
@@ -95,7 +106,7 @@ def test_genres(spark, source, tmp_path, target):
         return books
 
     other = altered(source, tmp_path, "books", relabel)
-    books, blind = run_on_both(spark, jobs.missing_genre_model, source, other, "book_id", target=target)
+    books, blind = run_on_both(spark, jobs.missing_genre_model, source, other, target)
     assert len(books) == len(pd.read_parquet(f"{source}/books.parquet"))
     assert books.predicted_genre.isin(GENRES).all()
     assert books.predicted_genre.equals(blind.predicted_genre)
@@ -110,9 +121,8 @@ def test_genres(spark, source, tmp_path, target):
 
 def test_forecast(spark, samples, tmp_path):
     source = str(samples / "sf0.1")
-    other = altered(source, tmp_path, "loans", lambda rows: rows[rows.loan_timestamp < "2025-09-22"])
-    key = ["genre", "forecast_date"]
-    days, blind = run_on_both(spark, jobs.genre_demand_forecast, source, other, key)
+    other = altered(source, tmp_path, "loans", made_before("2025-09-22"))
+    days, blind = run_on_both(spark, jobs.genre_demand_forecast, source, other)
     assert days.forecast_loans.equals(blind.forecast_loans) and (days.forecast_loans >= 0).all()
     genres = query(
         """
@@ -141,8 +151,8 @@ def test_segments(spark, samples, scale):
 
 
 def test_recommendations(spark, source, tmp_path):
-    other = altered(source, tmp_path, "loans", lambda rows: rows[rows.loan_timestamp < "2025-07-01"])
-    picks, blind = run_on_both(spark, jobs.book_recommendations, source, other, ["patron_id", "place"])
+    other = altered(source, tmp_path, "loans", made_before("2025-07-01"))
+    picks, blind = run_on_both(spark, jobs.book_recommendations, source, other)
     pd.testing.assert_frame_equal(picks, blind)
 
     loans = pd.read_parquet(f"{source}/loans.parquet")
@@ -195,8 +205,8 @@ def test_distinct_counts_are_within_five_percent(spark, source, awkward):
         FROM loans_in_calendar AS this GROUP BY year, month ORDER BY year, month
     """
     for tables in (source, awkward):
-        estimated = approx_active_patrons(spark, tables).orderBy("year", "month").toArrow().to_pandas()
-        expected = query(exact, tables)
+        months = approx_active_patrons(spark, tables).orderBy("year", "month")
+        estimated, expected = months.toArrow().to_pandas(), query(exact, tables)
         pd.testing.assert_frame_equal(estimated.iloc[:, :3], expected.iloc[:, :3])
         assert ((estimated - expected).abs() <= np.maximum(2, 0.05 * expected)).all(axis=None)
 
@@ -212,5 +222,6 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, source, awkward):
             hours = months.pop((year, month))
             assert count == len(hours)
             for share, quantile in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-                assert (hours < quantile).mean() - 0.005 <= share <= (hours <= quantile).mean() + 0.005
+                assert (hours < quantile).mean() <= share + 0.005
+                assert (hours <= quantile).mean() >= share - 0.005
         assert not months

@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from lendmart.operators.components import connected_components
 from lendmart.operators.edit_distance import close_texts
 from lendmart.operators.frames import local_rows
 from lendmart.operators.joins import join_null_safe, lookup
+from lendmart.operators.nearest_sets import nearest_sets
 from lendmart.operators.ordering import OrderedGroups, number_rows
-from lendmart.operators.set_similarity import nearest_sets, similar_sets
+from lendmart.operators.set_similarity import similar_sets
 from lendmart.operators.skew import hot_keys
 from tests.compare import assert_same, rows_of, sorted_rows
 
@@ -45,7 +47,8 @@ def test_hot_keys_are_found_null_included(skewed):
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_salting_changes_no_join_result(harsh, skewed, how, null_safe):
     table = local_rows(harsh, [(-1, "a"), (-1, "b"), (None, "c"), (3, "d")], "key long, tag string")
-    plain = join_null_safe(skewed, table, ["key"], how) if null_safe else skewed.join(table, "key", how)
+    plain_join = partial(join_null_safe, skewed) if null_safe else skewed.join
+    plain = plain_join(table, ["key"], how)
     assert_same(lookup(skewed, table, "key", how, null_safe=null_safe), plain)
 
 
@@ -148,7 +151,8 @@ def edits(one: str, other: str) -> int:
     for row, letter in enumerate(one, 1):
         above, costs = costs, [row]
         for column, target in enumerate(other):
-            costs.append(min(above[column] + (letter != target), above[column + 1] + 1, costs[-1] + 1))
+            replaced = above[column] + (letter != target)
+            costs.append(min(replaced, above[column + 1] + 1, costs[-1] + 1))
     return costs[-1]
 
 

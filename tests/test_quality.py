@@ -1,6 +1,7 @@
 """The gate, and what the cleaning and loading jobs leave in storage."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -112,6 +113,20 @@ def test_malformed_lines_are_quarantined_as_they_came(spark, tmp_path, target):
     assert rows_of(imported.select("book_id", "total_copies")) == [("B1", 1)]
 
 
+def test_delivered_lines_of_random_characters_are_parsed_by_the_grammar(spark, tmp_path):
+    chance = random.Random(6)
+
+    def field():
+        # Made-up noise from the characters that a CSV parser might treat specially.
+        text = "".join(chance.choices('a ",\\#\t\r\n\0\ufeff\uffff', k=chance.randint(0, 3)))
+        return chance.choice([text, '"' + text.replace('"', '""') + '"'])
+
+    lines = [(line, "f", ",".join(field() for _ in range(7))) for line in range(5000)]
+    source = add_files(tmp_path, book_csv_lines=lines)
+    expected = run_sql(definition("import_books_csv"), source)
+    assert_same(ingest.import_books_csv(spark, source), expected)
+
+
 def test_merging_the_same_deliveries_again_changes_nothing(spark, awkward, target):
     once = ingest.merge_catalogue_deliveries(spark, awkward, target).toArrow()
     assert_same(ingest.merge_catalogue_deliveries(spark, awkward, target), once)

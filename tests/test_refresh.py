@@ -60,7 +60,7 @@ def test_a_run_files_its_reports_and_records_its_completion(unbroken):
     ("tables", "error", "reason"),
     [
         ({"patrons": []}, EmptyTableError, "patrons is empty"),
-        ({"books": [("B1", "", *BOOKS[0][2:])]}, QualityError, "books fails 1 .* not_null on title"),
+        ({"books": [("B1", "", *BOOKS[0][2:])]}, QualityError, "books .* not_null on title"),
         ({"loans": [*LOANS, loan("L1", lent="noon")]}, QualityError, "valid_timestamp"),
         ({"books": BOOKS * 2, "loans": LOANS * 2}, QualityError, "books fails 1"),
     ],

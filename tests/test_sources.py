@@ -14,6 +14,7 @@ from lendmart.ingest.jobs import extract_loans_from_database
 from lendmart.operators.frames import local_rows
 from lendmart.quality.audits import constraint_violations, inconsistent_loans
 from lendmart.quality.gate import pass_gate
+from lendmart.quality.jobs import clean_books
 from lendmart.schemas import BOOKS, LOANS
 from lendmart.sources.bucketed import BucketedTable
 from lendmart.sources.csv import NULL_WORDS, read_csv, write_csv
@@ -27,10 +28,11 @@ from tests.compare import assert_same, rows_of, sorted_rows
 
 def test_csv_keeps_every_value_but_empty_text(spark, target):
     values = [
-        *[" pad ", "a,b", '"', '""', '\\"', "end\\", "#", "NA", "null", "0812", "é📘", "﻿x"],
+        *[" pad ", "a,b", '"', '""', '\\"', "end\\", "#", "NA", "null", "0812", "é📘", "\ufeffx"],
         *["a\nb", "a\r\nb", "\r", "\n\n", "\x00", "\t", "x" * 100_000, "", None],
     ]
-    rows = local_rows(spark, [(v, at, v) for at, v in enumerate(values)], "a string, n int, z string")
+    records = [(value, at, value) for at, value in enumerate(values)]
+    rows = local_rows(spark, records, "a string, n int, z string")
     for _ in range(2):
         write_csv(rows, target)
     read = read_csv(spark, target, rows.schema).orderBy("n")
@@ -51,11 +53,20 @@ def test_csv_with_other_columns_is_refused(spark, target):
         read_csv(spark, target, wanted).collect()
 
 
+def test_a_csv_extract_is_cleaned_in_file_order(spark, tmp_path):
+    extract = tmp_path / "landed_books.csv"
+    extract.mkdir()
+    deliveries = {"1.csv": ['B1,"z\nz",a,,,,1', "B1,second,a,,,,1"], "2.csv": ["B1,a,a,,,,1"] * 9}
+    for name, lines in deliveries.items():
+        (extract / name).write_bytes("\r\n".join([",".join(BOOKS.schema.names), *lines]).encode())
+    assert rows_of(clean_books(spark, f"csv:{tmp_path}").select("title")) == [("z\nz",)]
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     """An in-memory database of this process alone, with loans whose ids are hard to cut between."""
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    ids = ["", " ", "it's", "it''s", "L1 ", "l1", "é", "\\", *(f"L{number}" for number in range(12))]
+    ids = ["", " ", "it's", "it''s", "L1 ", "l1", "é", "\\", *(f"L{n}" for n in range(12))]
     rows = [(each, "B1", " P1", "", "soon", None, "On Loan") for each in [*ids, None, "L1", "L1"]]
     connection = spark._jvm.java.sql.DriverManager.getConnection(url)
     names = ", ".join(f"{name} VARCHAR(20)" for name in LOANS.schema.names)
@@ -71,7 +82,8 @@ def database(spark):
 
 @pytest.mark.parametrize("slices", [1, 4, 40])
 def test_no_row_is_lost_or_doubled_between_slices(spark, database, target, slices):
-    assert_same(extract_loans_from_database(spark, database.url, target, slices=slices), database.loans)
+    snapshot = extract_loans_from_database(spark, database.url, target, slices=slices)
+    assert_same(snapshot, database.loans)
 
 
 def test_slices_are_of_similar_size(spark, database):
@@ -98,10 +110,14 @@ def test_a_refused_write_names_the_table_and_changes_nothing(spark, target):
     assert Warehouse(spark, target).read("numbers").count() == 3
 
 
+def failing_rows(spark):
+    return spark.range(9).selectExpr("id", "if(id < 8, 0L, raise_error('made-up fault')) AS square")
+
+
 def test_a_half_written_table_is_not_read(spark, target):
     warehouse = Warehouse(spark, target)
     with pytest.raises(Exception, match="made-up fault"):
-        warehouse.write("numbers", spark.range(9).where("assert_true(id < 8, 'made-up fault') IS NULL"))
+        warehouse.write("numbers", failing_rows(spark))
     with pytest.raises(MissingTableError, match="numbers"):
         warehouse.read("numbers")
 
@@ -131,9 +147,8 @@ def test_buckets_can_be_left_empty(spark, squares):
 
 def test_a_failed_update_leaves_the_table_as_it_was(spark, squares):
     before = squares.read().toArrow()
-    broken = spark.range(9).selectExpr("id", "if(id < 8, 0L, raise_error('made-up fault')) AS square")
     with pytest.raises(Exception, match="made-up fault"):
-        squares.replace(spark.range(9), broken)
+        squares.replace(spark.range(9), failing_rows(spark))
     assert_same(squares.read(), before)
 
 
