@@ -60,6 +60,7 @@ STANDARD_REPORTS = {
                sum(monthly_loan_volume) AS total_volume,
                round(sum(monthly_loan_volume) / count(*)) AS avg_daily_loans
         FROM dim_date LEFT JOIN monthly_kpi_summary USING (year, month)
+        WHERE is_weekend IS NOT NULL
         GROUP BY day_type
         HAVING total_volume > 0
         ORDER BY day_type DESC

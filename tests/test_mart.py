@@ -3,13 +3,14 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendmart.errors import EmptyTableError, InvalidTimestampError, MissingTableError
 from lendmart.mart import jobs, reports, store
 from lendmart.mart.dimensions import book_dimension, calendar, patron_dimension
 from lendmart.mart.facts import fact_table
 from lendmart.mart.reconciliation import reconcile
-from lendmart.mart.sql_reports import run_reports
+from lendmart.mart.sql_reports import STANDARD_REPORTS, run_reports
 from lendmart.mart.staging import stage_loans
 from lendmart.mart.store import Mart
 from lendmart.operators.frames import local_rows
@@ -17,7 +18,7 @@ from lendmart.sources.tables import read_sources
 from tests.compare import assert_same, rows_of, sorted_rows
 from tests.small_library import LOANS, RUN_TIME, loan, write_small_library
 
-STANDARD_REPORTS = {
+REPORTED = {
     "top_books": [("Alpha", 4), ("Gamma", 1)],
     "monthly_trend": [(2024, 2, 3, 66.67, 11.7), (2024, 3, 2, 0.0, 2.5)],
     "member_tenure": [("established", 3, 5.0), ("new", 2, 12.5)],
@@ -91,7 +92,17 @@ def test_reports_in_sql_and_as_functions(mart):
     }
     for name, rows in run_reports(mart, RUN_TIME).items():
         listed = sorted_rows if name == "member_tenure" else rows_of
-        assert listed(rows) == listed(as_functions[name]) == STANDARD_REPORTS[name]
+        assert listed(rows) == listed(as_functions[name]) == REPORTED[name]
+
+
+def test_the_unknown_day_is_not_counted_as_a_weekday(spark, mart):
+    # Only a large volume shows one day too many in the rounded mean.
+    run_reports(mart, RUN_TIME)
+    busy = mart.read(store.KPIS).withColumn("monthly_loan_volume", F.lit(39_000))
+    busy.createOrReplaceTempView(store.KPIS)
+    expected = [("weekend", 702_000, 4500.0), ("weekday", 1_638_000, 4200.0)]
+    assert rows_of(spark.sql(STANDARD_REPORTS["weekend_usage"])) == expected
+    assert rows_of(reports.monthly_volume_by_day_type(busy, mart.read(store.DIM_DATE))) == expected
 
 
 def test_own_statements_see_the_tables_and_the_run_date(mart):
