@@ -73,7 +73,7 @@ def count_shared(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
         memberships.selectExpr(f"owner AS {side}", "member") for side in ("small", "large")
     )
     return (
-        lookup(pairs, of_small, "small", "inner")
+        lookup(of_small, pairs, "small", "inner")
         .join(of_large, ["large", "member"], "left_semi")
         .groupBy(*pairs.columns)
         .agg(F.expr("count(*) AS shared"))
