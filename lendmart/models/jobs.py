@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmart.clock import DEFAULT_RUN_TIME
 from lendmart.models import genres, outcomes, segments
 from lendmart.models.forecast import forecast_genres
-from lendmart.models.outcomes import DEFAULT_PERIODS, Outcome, OutcomeModel, Periods
+from lendmart.models.outcomes import DEFAULT_PERIODS, OutcomeModel, Periods
 from lendmart.models.recommendations import recommend
 from lendmart.sources import files
-from lendmart.sources.scratch import materialize
 from lendmart.sources.tables import read_table, read_tables
 from lendmart.sources.warehouse import Warehouse
 
@@ -30,7 +29,8 @@ def overdue_risk_model(
 ) -> DataFrame:
     """Store a model of whether a loan will become overdue, to aim reminders; score every loan."""
     warehouse = Warehouse(spark, target)
-    scored = _fit_and_score(source, periods, outcomes.OVERDUE_RISK, warehouse, RISK_MODEL)
+    loans = outcomes.checkouts(*read_tables(spark, source, "books", "loans"), periods)
+    scored = OutcomeModel(outcomes.OVERDUE_RISK, warehouse, RISK_MODEL).fit_and_predict(loans)
     _report(outcomes.risk_quality(scored), warehouse, RISK_MODEL)
     return scored.select("loan_id", "split", "is_overdue", "risk")
 
@@ -40,7 +40,8 @@ def loan_duration_model(
 ) -> DataFrame:
     """Store a model of how long a book will be kept, for those who wait; score every loan."""
     warehouse = Warehouse(spark, target)
-    scored = _fit_and_score(source, periods, outcomes.DAYS_KEPT, warehouse, DURATION_MODEL)
+    loans = outcomes.checkouts(*read_tables(spark, source, "books", "loans"), periods)
+    scored = OutcomeModel(outcomes.DAYS_KEPT, warehouse, DURATION_MODEL).fit_and_predict(loans)
     _report(outcomes.duration_quality(scored), warehouse, DURATION_MODEL)
     return scored.select("loan_id", "split", "actual_days", "predicted_days")
 
@@ -78,14 +79,6 @@ def book_recommendations(
     return recommend(read_table(spark, source, "loans"), learn_before)
 
 
-def _fit_and_score(
-    source: str, periods: Periods, outcome: Outcome, warehouse: Warehouse, folder: str
-) -> DataFrame:
-    books, loans = read_tables(warehouse.spark, source, "books", "loans")
-    checkouts = materialize(outcomes.checkouts(books, loans, periods))
-    return OutcomeModel(outcome, warehouse, folder).fit(checkouts).predict(checkouts)
-
-
 def _report(quality: DataFrame, warehouse: Warehouse, folder: str) -> None:
     """Log a model's one row of test figures and store it beside the model."""
     figures = quality.first().asDict()

@@ -4,8 +4,6 @@ Both models are linear in the lending period and in the track records of the pat
 A track record covers only training loans of earlier months, so no loan sees its own outcome.
 """
 
-from __future__ import annotations
-
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -26,6 +24,7 @@ from lendmart.mart.facts import dated_loans, with_genre
 from lendmart.operators.joins import lookup
 from lendmart.session import run_together
 from lendmart.sources import files
+from lendmart.sources.scratch import materialize
 from lendmart.sources.warehouse import Warehouse
 
 # Lending periods outside this range, and unknown ones, are taken for slips of the usual one.
@@ -41,11 +40,15 @@ _PERIOD_FEATURES = {
     "due_unknown": "int(due_date IS NULL)",
     "due_before_loan": "if(due_date < loan_date, 1, 0)",
 }
+_FEATURES = (*_PERIOD_FEATURES, *(f"{key}_record" for key in TRACKED))
+_REPORTED = ("loan_id", "split", "is_overdue", "actual_days")
+_IS_TRAINING = "split = 'train'"
 
 # The month under which a loan after the training period finds the whole track record.
 _AFTER_TRAINING = 10_000 * 12 + 1
 
 _REGULARIZATION = 1e-4
+_TOLERANCE = 1e-5
 _RISK_STEPS = 10_000
 
 
@@ -110,7 +113,7 @@ def checkouts(books: DataFrame, loans: DataFrame, periods: Periods = DEFAULT_PER
         "due_date",
         F.when(period.between(*PLAUSIBLE_PERIODS), period).otherwise(USUAL_PERIOD).alias("period"),
         split.alias("split"),
-        F.expr(f"if(split = 'train', year * 12 + month, {_AFTER_TRAINING}) AS record_month"),
+        F.expr(f"if({_IS_TRAINING}, year * 12 + month, {_AFTER_TRAINING}) AS record_month"),
         is_overdue().alias("is_overdue"),
         F.when(F.expr("return_date >= loan_date"), days).alias("actual_days"),
     )
@@ -124,47 +127,53 @@ class OutcomeModel:
         self._store = Warehouse(warehouse.spark, warehouse.path(folder))
         self._parameters_path = self._store.path("parameters.json")
 
-    def fit(self, loans: DataFrame) -> OutcomeModel:
-        """Learn from the training split of `checkouts`, replacing the stored model."""
-        training = loans.where("split = 'train'").selectExpr(
-            "*", f"double({self._outcome.label}) AS label", f"{self._outcome.tendency} AS tendency"
-        )
-        totals = training.selectExpr(
-            "coalesce(avg(tendency), 0) AS usual", "min(label) AS lowest", "max(label) AS highest"
-        )
-        overall, *_ = run_together(
+    def fit_and_predict(self, loans: DataFrame) -> DataFrame:
+        """Replace the stored model by one learned from the training split, and `predict` all loans.
+
+        Doing both at once joins the loans to the track records only once.
+        """
+        loans = materialize(loans)
+        training = loans.where(_IS_TRAINING).withColumn("tendency", F.expr(self._outcome.tendency))
+        (usual,), *_ = run_together(
             loans.sparkSession,
-            totals.first,
+            training.agg(F.avg("tendency")).first,
             *(partial(self._store.write, key, _track_records(training, key)) for key in TRACKED),
         )
-        weights = dict.fromkeys([*_PERIOD_FEATURES, *(f"{key}_record" for key in TRACKED)], 0.0)
-        intercept = 0.0
-        if overall.lowest is not None:
-            examples = self._with_features(training.where("label IS NOT NULL"), overall.usual)
-            fitted = self._outcome.estimator(regParam=_REGULARIZATION, tol=1e-5).fit(
-                examples.select("label", array_to_vector(F.array(*weights)).alias("features"))
-            )
-            weights = dict(zip(weights, fitted.coefficients.toArray().tolist(), strict=True))
-            intercept = fitted.intercept
-        parameters = {"usual_tendency": overall.usual, "intercept": intercept, "weights": weights}
+        examples = materialize(self._with_features(loans, usual or 0.0))
+        intercept, weights = 0.0, [0.0] * len(_FEATURES)
+        if usual is not None:
+            intercept, weights = self._coefficients(examples.where(_IS_TRAINING))
+        parameters = {
+            "usual_tendency": usual or 0.0,
+            "intercept": intercept,
+            "weights": dict(zip(_FEATURES, weights, strict=True)),
+        }
         files.write_records(loans.sparkSession, self._parameters_path, [parameters])
-        return self
+        return self._scored(examples, parameters)
 
     def predict(self, loans: DataFrame) -> DataFrame:
-        """Add the stored model's prediction to `checkouts`, for unknown patrons and genres too."""
+        """The stored model's prediction for `checkouts`, of unknown patrons and genres too.
+
+        Each comes with the loan's id, its split and how it really turned out.
+        """
         stored = files.read_records(loans.sparkSession, self._parameters_path)
         if not stored:
             raise MissingTableError(f"There is no fitted model at {self._store.root}")
-        parameters = stored[0]
-        terms = (f"{weight!r}D * {feature}" for feature, weight in parameters["weights"].items())
-        return (
-            self._with_features(loans, parameters["usual_tendency"])
-            .withColumn("score", F.lit(parameters["intercept"]) + F.expr(" + ".join(terms)))
-            .selectExpr(
-                *loans.columns,
-                f"rint(({self._outcome.prediction}) * 1e6) / 1e6 AS {self._outcome.name}",
-            )
+        return self._scored(self._with_features(loans, stored[0]["usual_tendency"]), stored[0])
+
+    def _coefficients(self, examples: DataFrame) -> tuple[float, list[float]]:
+        labelled = examples.withColumn("label", F.expr(self._outcome.label)).dropna(subset="label")
+        fitted = self._outcome.estimator(regParam=_REGULARIZATION, tol=_TOLERANCE).fit(
+            labelled.select("label", array_to_vector(F.array(*_FEATURES)).alias("features"))
         )
+        return fitted.intercept, fitted.coefficients.toArray().tolist()
+
+    def _scored(self, examples: DataFrame, parameters: files.Record) -> DataFrame:
+        terms = (f"{weight!r}D * {feature}" for feature, weight in parameters["weights"].items())
+        score = F.lit(parameters["intercept"]) + F.expr(" + ".join(terms))
+        # The last digits depend on the order in which tasks add up, so they are not reported.
+        prediction = f"rint(({self._outcome.prediction}) * 1e6) / 1e6 AS {self._outcome.name}"
+        return examples.withColumn("score", score).selectExpr(*_REPORTED, prediction)
 
     def _with_features(self, loans: DataFrame, usual: float) -> DataFrame:
         rows = loans.withColumns({name: F.expr(sql) for name, sql in _PERIOD_FEATURES.items()})
@@ -176,7 +185,7 @@ class OutcomeModel:
                 .withColumn(f"{key}_record", F.expr(record))
                 .drop("total", "loans")
             )
-        return rows
+        return rows.select(*_REPORTED, *_FEATURES)
 
 
 def risk_quality(scored: DataFrame) -> DataFrame:
@@ -202,7 +211,7 @@ def risk_quality(scored: DataFrame) -> DataFrame:
 
 def duration_quality(scored: DataFrame) -> DataFrame:
     """On the returned test loans: the mean absolute error, and that of the training median."""
-    median = scored.where("split = 'train'").agg(F.percentile_approx("actual_days", 0.5)).scalar()
+    median = scored.where(_IS_TRAINING).agg(F.percentile_approx("actual_days", 0.5)).scalar()
     return (
         scored.where("split = 'test'")
         .withColumn("median_days", median)

@@ -25,7 +25,7 @@ MIN_SUPPORT = 2
 MIN_CONFIDENCE = 0.005
 
 # Added to a book's evidence, so that a rarely borrowed one yields only weak rules.
-_DOUBT = 20
+DOUBT = 20
 
 
 def recommend(loans: DataFrame, learn_before: date, count: int = RECOMMENDED_BOOKS) -> DataFrame:
@@ -91,7 +91,7 @@ def association_rules(history: DataFrame) -> DataFrame:
     evidence = together.groupBy("book_id").agg(F.expr("sum(support) AS evidence"))
     return (
         lookup(together.where(f"support >= {MIN_SUPPORT}"), evidence, "book_id", "inner")
-        .selectExpr("book_id", "then_book_id", f"support / (evidence + {_DOUBT}) AS confidence")
+        .selectExpr("book_id", "then_book_id", f"support / (evidence + {DOUBT}) AS confidence")
         .where(f"confidence >= {MIN_CONFIDENCE}")
     )
 

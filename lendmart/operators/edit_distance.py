@@ -29,7 +29,6 @@ def close_texts(texts: DataFrame, limit: int, crowded_above: int = CROWDED_ABOVE
     Gives ``id`` < ``other_id`` and their ``distance`` in code points. Equal texts are searched for
     once, and only the result is multiplied by their copies.
     """
-    texts = materialize(texts)
     distinct = materialize(texts.groupBy("block", "text").agg(F.expr("min(id) AS text_id")))
     other = distinct.toDF("other_block", "other_text", "other_text_id")
     close = (
@@ -42,10 +41,11 @@ def close_texts(texts: DataFrame, limit: int, crowded_above: int = CROWDED_ABOVE
         .where("distance >= 0")
     )
     equal = distinct.selectExpr("text_id", "text_id AS other_text_id", "0 AS distance")
-    copies = lookup(texts, distinct, ["block", "text"], "inner").select("text_id", "id")
+    copies = materialize(lookup(texts, distinct, ["block", "text"]).select("text_id", "id"))
+    other_copies = copies.toDF("other_text_id", "other_id")
     halves = lookup(copies, materialize(close).unionByName(equal), "text_id", "inner")
     return (
-        lookup(halves, copies.toDF("other_text_id", "other_id"), "other_text_id", "inner")
+        lookup(halves, other_copies, "other_text_id", "inner")
         .where("distance > 0 OR id < other_id")
         .selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id", "distance")
     )

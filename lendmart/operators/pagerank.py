@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendmart.operators.frames import cached
 from lendmart.operators.joins import Salting
+from lendmart.operators.skew import shuffle_partitions
 from lendmart.sources.scratch import checkpoint, materialize
 
 
@@ -20,12 +21,13 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     outflow = links.groupBy("source").agg(F.expr("sum(weight) AS outflow"))
     shares = (
         salting.spread(links)
-        .repartition(*salting.join_keys)
+        .repartition(shuffle_partitions(links), *salting.join_keys)
         .join(salting.copied(outflow), salting.join_keys)
         .selectExpr(*salting.join_keys, "target", "if(weight = 0, 0, weight / outflow) AS share")
+        .sortWithinPartitions(*salting.join_keys)
     )
     received = checkpoint(links.selectExpr("target AS node", "0D AS inflow").distinct())
-    # The links are partitioned once; an iteration shuffles only scores and partial sums.
+    # The links are partitioned and sorted once; an iteration shuffles only scores and partial sums.
     with cached(shares):
         for _ in range(iterations):
             scores = _scores(received, damping).withColumnRenamed("node", "source")

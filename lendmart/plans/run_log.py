@@ -1,5 +1,6 @@
 """The record of each run: what its stages did, and how it ended."""
 
+import fnmatch
 from datetime import UTC, datetime
 
 from lendmart.sources import files
@@ -24,7 +25,7 @@ class RunLog:
         self._run_time = run_time.isoformat(" ")
         self._events: list[files.Record] = []
         folder = warehouse.path(RUN_LOG)
-        names = files.list_names(self._spark, folder)
+        names = fnmatch.filter(files.list_names(self._spark, folder), "[0-9]*.json")
         self._number = int(names[-1].removesuffix(".json")) + 1 if names else 1
         self._path = f"{folder}/{self._number:08d}.json"
         self._before = files.read_records(self._spark, f"{folder}/{names[-1]}") if names else []

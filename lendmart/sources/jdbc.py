@@ -10,7 +10,7 @@ from lendmart.sources.warehouse import SAVE_MODES, WriteMode
 
 DEFAULT_SLICES = 8
 
-_TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
+_TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
 # How to ask for the one row after `skip` others: in standard SQL, and in the systems that differ.
 _STANDARD_PAGING = "OFFSET {skip} ROWS FETCH NEXT 1 ROWS ONLY"

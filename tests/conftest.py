@@ -22,9 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # The tests' small jobs are over before the JVM's optimizing compiler pays off.
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}"
-            " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
