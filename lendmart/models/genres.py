@@ -56,10 +56,9 @@ class GenreModel:
 
     def predict(self, books: DataFrame) -> DataFrame:
         """Add ``predicted_genre``. A book without a known word gets the commonest genre."""
-        stored = files.read_records(books.sparkSession, self._totals_path)
-        if not stored:
+        totals = files.read_record(books.sparkSession, self._totals_path)
+        if not totals:
             raise MissingTableError(f"There is no fitted model at {self._store.root}")
-        totals = stored[0]
         scores = []
         for at, words in enumerate(totals["words"]):
             prior = math.log((totals["books"][at] if totals["books"] else 0) + _SMOOTHING)

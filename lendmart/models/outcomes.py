@@ -24,7 +24,7 @@ from lendmart.mart.facts import dated_loans, with_genre
 from lendmart.operators.joins import lookup
 from lendmart.session import run_together
 from lendmart.sources import files
-from lendmart.sources.scratch import materialize
+from lendmart.sources.scratch import checkpoint, materialize
 from lendmart.sources.warehouse import Warehouse
 
 # Lending periods outside this range, and unknown ones, are taken for slips of the usual one.
@@ -47,6 +47,9 @@ _IS_TRAINING = "split = 'train'"
 # The month under which a loan after the training period finds the whole track record.
 _AFTER_TRAINING = 10_000 * 12 + 1
 
+# Track records are rounded to hundredths, so that the features take a bounded number of values.
+_RECORD_STEPS = 100
+
 _REGULARIZATION = 1e-4
 _TOLERANCE = 1e-5
 _RISK_STEPS = 10_000
@@ -156,16 +159,15 @@ class OutcomeModel:
 
         Each comes with the loan's id, its split and how it really turned out.
         """
-        stored = files.read_records(loans.sparkSession, self._parameters_path)
-        if not stored:
+        parameters = files.read_record(loans.sparkSession, self._parameters_path)
+        if not parameters:
             raise MissingTableError(f"There is no fitted model at {self._store.root}")
-        return self._scored(self._with_features(loans, stored[0]["usual_tendency"]), stored[0])
+        return self._scored(self._with_features(loans, parameters["usual_tendency"]), parameters)
 
     def _coefficients(self, examples: DataFrame) -> tuple[float, list[float]]:
         labelled = examples.withColumn("label", F.expr(self._outcome.label)).dropna(subset="label")
-        fitted = self._outcome.estimator(regParam=_REGULARIZATION, tol=_TOLERANCE).fit(
-            labelled.select("label", array_to_vector(F.array(*_FEATURES)).alias("features"))
-        )
+        settings = {"weightCol": "loans", "regParam": _REGULARIZATION, "tol": _TOLERANCE}
+        fitted = self._outcome.estimator(**settings).fit(checkpoint(_condensed(labelled)))
         return fitted.intercept, fitted.coefficients.toArray().tolist()
 
     def _scored(self, examples: DataFrame, parameters: files.Record) -> DataFrame:
@@ -182,7 +184,7 @@ class OutcomeModel:
             record = f"(coalesce(total, 0) + {prior * usual!r}D) / (coalesce(loans, 0) + {prior})"
             rows = (
                 lookup(rows, records, [key, "record_month"], null_safe=True, probe=loans)
-                .withColumn(f"{key}_record", F.expr(record))
+                .withColumn(f"{key}_record", F.rint(F.expr(record) * _RECORD_STEPS) / _RECORD_STEPS)
                 .drop("total", "loans")
             )
         return rows.select(*_REPORTED, *_FEATURES)
@@ -223,6 +225,19 @@ def duration_quality(scored: DataFrame) -> DataFrame:
     )
 
 
+def _condensed(labelled: DataFrame) -> DataFrame:
+    """Loans with equal features as one weighted example, so the fit iterates over few rows.
+
+    Their mean label gives the same least squares. Zero labels are kept apart from the others, which
+    leaves the two classes of a logistic fit unmixed.
+    """
+    return (
+        labelled.groupBy(*_FEATURES, F.col("label") == 0)
+        .agg(F.avg("label").alias("label"), F.count("*").alias("loans"))
+        .select("label", "loans", array_to_vector(F.array(*_FEATURES)).alias("features"))
+    )
+
+
 def _track_records(training: DataFrame, key: str) -> DataFrame:
     """Per key: its earlier loans as of each month in which it has one, and after training."""
     months = training.groupBy(key, "record_month").agg(

@@ -58,6 +58,11 @@ def read_records(spark: SparkSession, path: str) -> list[Record]:
     return [json.loads(line) for line in lines]
 
 
+def read_record(spark: SparkSession, path: str) -> Record:
+    """The first record of a file made by `write_records`; empty if there is none."""
+    return next(iter(read_records(spark, path)), {})
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
