@@ -51,13 +51,14 @@ class CurrentTable:
         self._key = key
         self._columns = snapshot.columns
         self._batch_log = warehouse.path(f"{name}/batches")
-        self._settled = BucketedTable(warehouse, f"{name}/settled", [key])
-        self._recent = BucketedTable(warehouse, f"{name}/recent", [key])
+        buckets = buckets_for(snapshot)
+        self._settled = BucketedTable(warehouse, f"{name}/settled", [key], buckets)
+        self._recent = BucketedTable(warehouse, f"{name}/recent", [key], buckets)
         versions = first_versions(snapshot)
         if not self._settled.exists():
-            self._settled.create(versions, buckets_for(snapshot))
+            self._settled.create(versions)
         if not self._recent.exists():
-            self._recent.declare(versions.schema, self._settled.buckets)
+            self._recent.declare(versions.schema)
 
     def rows(self) -> DataFrame:
         """The rows that are not deleted, each with the ``change_id`` that made it, if any."""
@@ -65,8 +66,7 @@ class CurrentTable:
 
     def summarize(self, summary: Summary, **notes: str) -> None:
         """Store a summary of all rows afresh."""
-        groups = summary.aggregate(summary.prepare(self.rows()))
-        summary.table.create(groups, self._settled.buckets, **notes)
+        summary.table.create(summary.aggregate(summary.prepare(self.rows())), **notes)
 
     def merge(self, changes: DataFrame, summary: Summary | None = None) -> None:
         """Merge changes into the table, and bring the groups they touch in a summary up to date."""
@@ -95,7 +95,7 @@ class CurrentTable:
         for first_day, last_day, size in sorted(batches.collect()):
             record = {"batch": first_day.isoformat(), "changes": size}
             path = f"{self._batch_log}/{period}-{first_day}.json"
-            if files.read_records(changes.sparkSession, path) != [record]:
+            if files.read_record(changes.sparkSession, path) != record:
                 start, end = date_literal(first_day), f"{date_literal(last_day)} + 1"
                 self.merge(changes.where(f"received_at >= {start} AND received_at < {end}"))
                 files.write_records(changes.sparkSession, path, [record])
@@ -104,7 +104,7 @@ class CurrentTable:
         """Move the recent rows among the settled ones. A stop halfway changes no row's value."""
         recent = self._recent.read()
         self._settled.replace(recent, recent)
-        self._recent.create(recent.limit(0), self._recent.buckets)
+        self._recent.create(recent.limit(0))
 
     def _versions(self) -> DataFrame:
         recent = self._recent.read()

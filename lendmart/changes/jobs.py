@@ -49,9 +49,9 @@ def loan_performance_incremental(
     warehouse = Warehouse(spark, target)
     snapshot = read_table(spark, source, "loans").drop("patron_id")
     loans = CurrentTable(warehouse, PERFORMANCE_LOANS, "loan_id", snapshot)
-    month = ["year", "month"]
+    month = F.expr("year * 100 + month")
     mart = Summary(
-        BucketedTable(warehouse, CURRENT_PERFORMANCE, ["book_id", *month], bucket_by=month),
+        BucketedTable(warehouse, CURRENT_PERFORMANCE, ["book_id", "year", "month"], period=month),
         prepare=lambda rows: measure_loans(dated_loans(rows, calendar_end(run_time)), run_time),
         aggregate=lambda facts: loan_performance(facts, "book_id"),
     )
@@ -70,11 +70,12 @@ def loan_snapshot_diff(spark: SparkSession, source: str, newer_source: str) -> D
 
 def dim_patron_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Overwrite the stored patron dimension from the patron feed, keeping its surrogate keys."""
-    dimension = BucketedTable(Warehouse(spark, target), CURRENT_PATRONS, ["patron_id"])
+    warehouse = Warehouse(spark, target)
+    patrons = read_table(spark, source, "patrons")
+    dimension = BucketedTable(warehouse, CURRENT_PATRONS, ["patron_id"], buckets_for(patrons))
     if not dimension.exists():
-        patrons = read_table(spark, source, "patrons")
         members = borrowers(patrons, read_table(spark, source, "loans"))
-        dimension.create(members.withColumn("is_deleted", F.lit(False)), buckets_for(patrons))
+        dimension.create(members.withColumn("is_deleted", F.lit(False)))
     dimension.upsert(revised_members(dimension.read(), read_table(spark, source, "patron_changes")))
     return dimension.read()
 

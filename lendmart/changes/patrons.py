@@ -80,7 +80,7 @@ def with_patron_as_of(rows: DataFrame, patrons: DataFrame, changes: DataFrame) -
     """
     states = _states(patrons, changes)
     state = first_label({"unknown": "state IS NULL", "closed": "state.details IS NULL"}, "active")
-    return as_of_join(rows, states, "patron_id", *CHANGE_ORDER, "state").select(
+    return as_of_join(rows, states, ["patron_id"], *CHANGE_ORDER, "state").select(
         *rows.columns,
         state.alias("patron_state"),
         F.col("state.details.name").alias("patron_name"),

@@ -1,5 +1,7 @@
 """Joining each row to the event that is nearest to it in time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from lendmart.operators.ordering import OrderedGroups
 def as_of_join(
     rows: DataFrame,
     events: DataFrame,
-    key: str,
+    keys: Sequence[str],
     time: str,
     sequence: str,
     value: str,
@@ -19,17 +21,17 @@ def as_of_join(
     """Add ``value`` from the key's last event at or before each row; null if there is none.
 
     With ``forward`` it is the first event at or after the row. Both inputs have the columns
-    ``key``, ``time`` and ``sequence``; the last orders the rows of one instant. The inputs are
+    ``keys``, ``time`` and ``sequence``; the last orders the rows of one instant. The inputs are
     merged into one timeline and scanned, so rows are never paired with all events of their key.
     """
     event_side = 1 if forward else -1
     timeline = rows.withColumn("_side", F.lit(0)).unionByName(
-        events.where(f"{key} IS NOT NULL").selectExpr(
-            key, time, sequence, f"{event_side} AS _side", f"{value} AS _event"
+        events.dropna(subset=list(keys)).selectExpr(
+            *keys, time, sequence, f"{event_side} AS _side", f"{value} AS _event"
         ),
         allowMissingColumns=True,
     )
-    groups = OrderedGroups([key], [time, "_side", sequence])
+    groups = OrderedGroups(keys, [time, "_side", sequence])
     scan = groups.following if forward else groups.previous
     matched = scan(groups.split(timeline), value, F.col("_event"))
     return matched.where("_side = 0").select(*rows.columns, value)

@@ -2,9 +2,8 @@
 
 import math
 from collections.abc import Callable, Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,57 +25,61 @@ def buckets_for(source: DataFrame) -> int:
 
 
 class BucketedTable:
-    """A table that is partitioned by a hash; an update rewrites only the buckets it touches.
+    """A partitioned table of which an update rewrites only the buckets it touches.
 
-    The hash is of ``bucket_by``, by default all of the ``keys``. Where the keys include a period,
-    bucketing by that alone keeps updates away from old rows.
+    A row's bucket is a hash of its ``keys``. A new table gets ``buckets`` of them, and a stored one
+    keeps its number. Where the keys include a time, give its month as ``period``, a whole number,
+    instead. Each period is then a bucket, so updates leave old rows alone as the table grows.
 
-    Spark swaps the new buckets in only after all tasks have succeeded, so an update that fails
-    before then leaves the table as it was.
+    The new buckets are written beside the table in full before they replace the old ones. An update
+    that stops before then changes nothing, and one that stops later is finished by the next job to
+    open the table.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, keys: Sequence[str], bucket_by: Sequence[str] = ()
+        self,
+        warehouse: Warehouse,
+        name: str,
+        keys: Sequence[str],
+        buckets: int = 1,
+        period: Column | None = None,
     ):
         self.keys = list(keys)
-        self._bucket_by = bucket_by or keys
         self._spark = warehouse.spark
         self._path = warehouse.path(name)
         self._notes_path = f"{self._path}/_table.json"
-
-    @cached_property
-    def notes(self) -> files.Record:
-        """The table's layout and whatever `create` was asked to note; empty if it is absent."""
-        return next(iter(files.read_records(self._spark, self._notes_path)), {})
-
-    @property
-    def buckets(self) -> int:
-        """How many buckets the table has."""
-        return self.notes["buckets"]
+        self._update_path = f"{self._path}_update"
+        self._pending_path = f"{self._update_path}/_pending.json"
+        # The table's layout and whatever `create` was asked to note; empty if it is absent.
+        self.notes = files.read_record(self._spark, self._notes_path)
+        self._buckets = self.notes.get("buckets", buckets)
+        self._has_one_bucket = period is None and self._buckets == 1
+        by_hash = F.pmod(F.xxhash64(*keys), F.lit(self._buckets))
+        self._bucket = (by_hash if period is None else period).cast("int")
+        self._finish_update()
 
     def exists(self) -> bool:
         """Whether the table was created in full."""
         return bool(self.notes)
 
-    def create(self, rows: DataFrame, buckets: int, **notes: str) -> None:
+    def create(self, rows: DataFrame, **notes: str) -> None:
         """Store ``rows`` as the whole table, replacing any earlier one."""
-        writer = self._clustered(rows, buckets).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._path, "overwrite", _BUCKET)
-        self.declare(rows.schema, buckets, **notes)
+        _overwrite(self._clustered(rows), self._path, "static")
+        self.declare(rows.schema, **notes)
 
-    def declare(self, schema: StructType, buckets: int, **notes: str) -> None:
+    def declare(self, schema: StructType, **notes: str) -> None:
         """Record the table's layout. For a new table this is all it takes to start it empty."""
-        self.notes = {"schema": schema.jsonValue(), "buckets": buckets, **notes}
+        self.notes = {"schema": schema.jsonValue(), "buckets": self._buckets, **notes}
         files.write_records(self._spark, self._notes_path, [self.notes])
 
     def read(self) -> DataFrame:
         """The whole table."""
-        return self._scan().drop(_BUCKET)
+        return self._scan(self._path).drop(_BUCKET)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows whose key is in ``keys`` and add ``rows``, which have such keys."""
         gone = keys.select(*self.keys).distinct()
-        self._rewrite(
+        self._update(
             keys, lambda old: join_null_safe(old, gone, self.keys, "left_anti").unionByName(rows)
         )
 
@@ -88,39 +91,46 @@ class BucketedTable:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``combine(stored, rows)`` in place of the buckets that ``rows`` fall into."""
         with cached(rows):
-            self._rewrite(rows, lambda stored: combine(stored, rows))
+            self._update(rows, lambda stored: combine(stored, rows))
 
-    def _rewrite(self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
-        touched = self._buckets_of(keys)
+    def _update(self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
+        touched = [0] if self._has_one_bucket else keys.agg(F.collect_set(self._bucket)).first()[0]
         if not touched:
             return
-        stored = self._scan().where(f"{_BUCKET} IN ({', '.join(map(str, touched))})").drop(_BUCKET)
-        written = Observation()
-        (
-            self._clustered(revise(stored).select(*stored.columns), self.buckets)
-            .observe(written, F.collect_set(_BUCKET).alias("buckets"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self._path, "overwrite", _BUCKET)
-        )
+        is_touched = f"{_BUCKET} IN ({', '.join(map(str, touched))})"
+        stored = self._scan(self._path).where(is_touched).drop(_BUCKET)
+        revised = revise(stored).select(*stored.columns)
+        _overwrite(self._clustered(revised), self._update_path, "static")
+        files.write_records(self._spark, self._pending_path, [{"touched": touched}])
+        self._finish_update()
+
+    def _finish_update(self) -> None:
+        """Copy a complete update, if one is pending, into the table. This can be repeated."""
+        pending = files.read_record(self._spark, self._pending_path)
+        if not pending:
+            return
+        revised = self._scan(self._update_path)
+        _overwrite(revised, self._path, "dynamic")
         # A dynamic overwrite passes over a bucket for which no row is left.
-        for bucket in set(touched) - set(written.get["buckets"]):
-            stored.limit(0).write.parquet(f"{self._path}/{_BUCKET}={bucket}", "overwrite")
+        touched = {f"{_BUCKET}={bucket}" for bucket in pending["touched"]}
+        for emptied in touched.difference(files.list_names(self._spark, self._update_path)):
+            revised.drop(_BUCKET).limit(0).write.parquet(f"{self._path}/{emptied}", "overwrite")
+        files.write_records(self._spark, self._pending_path, [])
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, path: str) -> DataFrame:
         if not self.exists():
             raise MissingTableError(f"There is no finished table at {self._path}")
         schema = StructType.fromJson(self.notes["schema"]).add(_BUCKET, "integer")
-        return self._spark.read.schema(schema).parquet(self._path)
+        return self._spark.read.schema(schema).parquet(path)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Gather each bucket's rows, so that not every task writes a file into every bucket.
 
-    def _buckets_of(self, keys: DataFrame) -> list[int]:
-        if self.buckets == 1:
-            return [0]
-        return keys.agg(F.collect_set(self._bucket(self.buckets))).first()[0]
+        Unlike a repartition, a rebalance splits a large bucket over several tasks.
+        """
+        tagged = rows.withColumn(_BUCKET, self._bucket)
+        return tagged if self._has_one_bucket else tagged.hint("rebalance", _BUCKET)
 
-    def _bucket(self, count: int) -> Column:
-        return F.expr(f"int(pmod(xxhash64({', '.join(self._bucket_by)}), {count}))")
 
-    def _clustered(self, rows: DataFrame, count: int) -> DataFrame:
-        """Gather each bucket's rows, so that not every task writes a file into every bucket."""
-        tagged = rows.withColumn(_BUCKET, self._bucket(count))
-        return tagged.hint("rebalance", _BUCKET) if count > 1 else tagged
+def _overwrite(rows: DataFrame, path: str, mode: str) -> None:
+    rows.write.option("partitionOverwriteMode", mode).parquet(path, "overwrite", _BUCKET)

@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from lendmart.changes.feed import CHANGE_ORDER
 from lendmart.functions.dates import elapsed_seconds, parse_date
 from lendmart.operators.as_of import as_of_join
-from lendmart.schemas import BIGINT, BOOLEAN, TEXT, TIMESTAMP, columns
+from lendmart.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIMESTAMP, columns
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 RETURN_WITHIN = "INTERVAL 30 DAYS"
 
+EVENT_KEYS = ("loan_id", "month_start")
 EVENT_SCHEMA = columns(
-    loan_id=TEXT, changed_at=TIMESTAMP, change_id=BIGINT, is_checkout=BOOLEAN, returned_at=TIMESTAMP
+    loan_id=TEXT,
+    month_start=DATE,
+    changed_at=TIMESTAMP,
+    change_id=BIGINT,
+    is_checkout=BOOLEAN,
+    returned_at=TIMESTAMP,
 )
 
 
@@ -44,21 +50,31 @@ def hourly_activity(changes: DataFrame) -> DataFrame:
 
 
 def desk_events(changes: DataFrame) -> DataFrame:
-    """The checkouts and returns among the changes."""
+    """The checkouts and returns among the changes, filed by month.
+
+    A checkout is filed under its own month, and a return under each month whose checkouts it may
+    be in time for. So a month can be paired without looking at any other.
+    """
     is_checkout = "change_type = 'insert'"
     events = changes.where(f"{is_checkout} OR change_type = 'update' AND status = 'Returned'")
-    return events.selectExpr("loan_id", *CHANGE_ORDER, f"{is_checkout} AS is_checkout")
+    first_month = f"trunc(if({is_checkout}, changed_at, changed_at - {RETURN_WITHIN}), 'month')"
+    return events.selectExpr(
+        "loan_id",
+        f"explode(sequence({first_month}, date(changed_at), INTERVAL 1 MONTH)) AS month_start",
+        *CHANGE_ORDER,
+        f"{is_checkout} AS is_checkout",
+    )
 
 
 def paired_events(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """All distinct desk events of some loans, each checkout with its first timely return.
+    """All distinct desk events of some months, each checkout with its first timely return.
 
     Returns stay in the result, because the checkout that one belongs to may be yet to arrive.
     """
     events = stored.drop("returned_at").unionByName(arrived).distinct()
     returns = events.where("NOT is_checkout").withColumn("returned_at", F.col("changed_at"))
     checkouts = as_of_join(
-        events.where("is_checkout"), returns, "loan_id", *CHANGE_ORDER, "returned_at", forward=True
+        events.where("is_checkout"), returns, EVENT_KEYS, *CHANGE_ORDER, "returned_at", forward=True
     )
     timely = F.expr(f"if(returned_at - changed_at <= {RETURN_WITHIN}, returned_at, NULL)")
     return checkouts.withColumn("returned_at", timely).unionByName(returns)

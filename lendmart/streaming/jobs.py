@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.changes.current import CurrentTable, Summary
 from lendmart.clock import DEFAULT_RUN_TIME, calendar_end
-from lendmart.functions.dates import parse_timestamp
+from lendmart.functions.dates import date_key, parse_timestamp
 from lendmart.mart.aggregates import monthly_kpis
 from lendmart.mart.facts import dated_loans, measure_loans
 from lendmart.mart.staging import stage_loans
@@ -103,9 +103,9 @@ def stream_patron_visits(
 ) -> DataFrame:
     """Group arriving loans into visits; a late loan may extend a visit or join two."""
     warehouse = Warehouse(spark, target)
-    visits = BucketedTable(warehouse, VISITS, loans.VISIT_KEYS, bucket_by=["month_start"])
+    visits = BucketedTable(warehouse, VISITS, loans.VISIT_KEYS, period=date_key("month_start"))
     if not visits.exists():
-        visits.declare(loans.VISIT_SCHEMA, buckets_for(read_table(spark, source, "loans")))
+        visits.declare(loans.VISIT_SCHEMA)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         visits.merge(loans.visits_by_month(batch), partial(loans.add_visits, batch_id=batch_id))
@@ -125,7 +125,7 @@ def stream_trending_books(
     warehouse = Warehouse(spark, target)
     leaders = BucketedTable(warehouse, TRENDING, ["window_start"])
     if not leaders.exists():
-        leaders.declare(loans.LEADER_SCHEMA, buckets=1)
+        leaders.declare(loans.LEADER_SCHEMA)
 
     def rank(changed: DataFrame, _: int) -> None:
         leaders.merge(loans.leading_books(changed), loans.updated_leaders)
@@ -145,7 +145,9 @@ def stream_open_loans(
     snapshot = snapshot.select("loan_id", "book_id", "return_date", "status")
     tracked = CurrentTable(warehouse, TRACKED_LOANS, "loan_id", snapshot)
     counts = Summary(
-        BucketedTable(warehouse, OPEN_LOANS, ["book_id"]), feed.open_loans, feed.open_loan_counts
+        BucketedTable(warehouse, OPEN_LOANS, ["book_id"], buckets_for(snapshot)),
+        prepare=feed.open_loans,
+        aggregate=feed.open_loan_counts,
     )
     if not counts.table.exists():
         tracked.summarize(counts)
@@ -173,9 +175,9 @@ def stream_checkout_returns(
 ) -> DataFrame:
     """Pair each checkout in the feed with its return within thirty days, in any arrival order."""
     warehouse = Warehouse(spark, target)
-    events = BucketedTable(warehouse, DESK_EVENTS, ["loan_id"])
+    events = BucketedTable(warehouse, DESK_EVENTS, feed.EVENT_KEYS, period=date_key("month_start"))
     if not events.exists():
-        events.declare(feed.EVENT_SCHEMA, buckets_for(read_table(spark, source, "loan_changes")))
+        events.declare(feed.EVENT_SCHEMA)
 
     def pair(batch: DataFrame, _: int) -> None:
         events.merge(feed.desk_events(batch), feed.paired_events)

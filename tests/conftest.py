@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from lendmart.session import start_session
 from tests.awkward import write_awkward_library
 
+# Jobs on small tables end before the JVM's optimizing compiler would pay off.
+SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{SHORT_JOBS} -Dderby.system.home={home}",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -16,6 +16,7 @@ from lendmart.quality.audits import constraint_violations, inconsistent_loans
 from lendmart.quality.gate import pass_gate
 from lendmart.quality.jobs import clean_books
 from lendmart.schemas import BOOKS, LOANS
+from lendmart.sources import bucketed
 from lendmart.sources.bucketed import BucketedTable
 from lendmart.sources.csv import NULL_WORDS, read_csv, write_csv
 from lendmart.sources.jdbc import Database
@@ -124,8 +125,8 @@ def test_a_half_written_table_is_not_read(spark, target):
 
 @pytest.fixture
 def squares(spark, target):
-    table = BucketedTable(Warehouse(spark, target), "squares", ["id"])
-    table.create(spark.range(40).selectExpr("nullif(id, 0) AS id", "id * id AS square"), buckets=4)
+    table = BucketedTable(Warehouse(spark, target), "squares", ["id"], buckets=4)
+    table.create(spark.range(40).selectExpr("nullif(id, 0) AS id", "id * id AS square"))
     return table
 
 
@@ -152,6 +153,31 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, squares):
     assert_same(squares.read(), before)
 
 
+def test_an_update_that_dies_amid_the_overwrite_is_finished_on_opening(spark, squares, target):
+    overwrite = bucketed._overwrite
+
+    def lose_the_rows_and_die(rows, path, mode):
+        if mode == "static":
+            return overwrite(rows, path, mode)
+        overwrite(rows.dropDuplicates(["bucket"]), path, mode)
+        raise OSError("made-up outage")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
+        patch.setattr(bucketed, "_overwrite", lose_the_rows_and_die)
+        squares.upsert(spark.range(30, 50).selectExpr("id", "id * id AS square"))
+    assert squares.read().count() < 40
+
+    reopened = BucketedTable(Warehouse(spark, target), "squares", ["id"])
+    assert sorted_rows(reopened.read()) == [(None, 0), *((n, n * n) for n in range(1, 50))]
+
+
+def test_a_stored_table_keeps_its_number_of_buckets(spark, squares, target):
+    reopened = BucketedTable(Warehouse(spark, target), "squares", ["id"], buckets=7)
+    reopened.upsert(spark.range(1, 3).selectExpr("id", "0L AS square"))
+    assert reopened.read().count() == 40
+    assert len(list(Path(target, "squares").glob("bucket=*"))) == 4
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert Path(scratch_folder(spark)).is_relative_to(shared_folder(spark))
 
