@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmart.errors import LendmartError
 from lendmart.mart.sql_reports import STANDARD_REPORTS, run_reports
 from lendmart.plans.daily import STAGES, DailyRefresh
+from lendmart.plans.status import refresh_status
 from lendmart.registry import all_jobs
 from lendmart.session import start_session
 from lendmart.sources.synthetic import SyntheticLibrary
 from lendmart.sources.warehouse import Warehouse
 
 _SHOWN_ROWS = 100
+_MART_HELP = "the mart's folder"
+_OUTPUT_HELP = "a folder for the whole result, instead of showing it"
 _CONVERTERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -53,6 +56,14 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         refresh.run(options.first, options.last)
 
 
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Say how the last refresh went, and fail unless it left the mart whole."""
+    status = refresh_status(Warehouse(spark, options.target))
+    print(status.notice)
+    if not status.is_sound:
+        raise LendmartError(f"The last refresh of {options.target} did not end with a sound mart")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the standard reports, or SQL files, on a stored mart."""
     statements = {path.stem: path.read_text(encoding="utf-8") for path in options.sql}
@@ -78,32 +89,38 @@ def _deliver(name: str, rows: DataFrame, output: str | None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    seed, refresh, report, run = parsers = [
-        commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
-        for command in _COMMANDS
-    ]
-    for each, command in zip(parsers, _COMMANDS, strict=True):
-        each.set_defaults(command=command)
 
-    for each in (seed, refresh, report):
-        each.add_argument("--target", required=True)
-    for each in (refresh, report):
-        _add_option(each, "run_time", datetime)
+    def add_command(name: str, command: Callable[..., None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        return added
+
+    seed = add_command("seed", _seed)
+    seed.add_argument("--target", required=True, help="a folder for the tables")
     _add_options(seed, SyntheticLibrary)
+
+    refresh = add_command("refresh", _refresh)
     refresh.add_argument("--source", required=True, help="a folder of tables or a JDBC URL")
+    refresh.add_argument("--target", required=True, help=_MART_HELP)
+    _add_option(refresh, "run_time", datetime)
     refresh.add_argument("--resume", action="store_true", help="needs the stopped run's --run-time")
     refresh.add_argument("--first", choices=STAGES, default=STAGES[0])
     refresh.add_argument("--last", choices=STAGES, default=STAGES[-1])
+
+    add_command("status", _status).add_argument("--target", required=True, help=_MART_HELP)
+
+    report = add_command("report", _report)
+    report.add_argument("--target", required=True, help=_MART_HELP)
+    _add_option(report, "run_time", datetime)
     report.add_argument("--sql", type=Path, nargs="+", default=[], help="one statement per file")
+    report.add_argument("--output", help=_OUTPUT_HELP)
 
-    delivering = [report]
-    jobs = run.add_subparsers(required=True, dest="job", metavar="JOB")
+    jobs = add_command("run", _run).add_subparsers(required=True, dest="job", metavar="JOB")
     for name, job in all_jobs().items():
         purpose = inspect.getdoc(job)
-        delivering.append(jobs.add_parser(name, help=purpose.splitlines()[0], description=purpose))
-        _add_options(delivering[-1], job)
-    for each in delivering:
-        each.add_argument("--output", help="a folder for the whole result, instead of showing it")
+        run_job = jobs.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        _add_options(run_job, job)
+        run_job.add_argument("--output", help=_OUTPUT_HELP)
     return parser
 
 
@@ -152,6 +169,3 @@ def _arguments(function: Callable[..., Any], options: argparse.Namespace) -> dic
         else getattr(options, name)
         for name, kind, _ in _parameters(function)
     }
-
-
-_COMMANDS = (_seed, _refresh, _report, _run)

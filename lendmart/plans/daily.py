@@ -15,7 +15,7 @@ from lendmart.ingest.landing import land_as_csv, read_landed
 from lendmart.mart import store
 from lendmart.mart.store import Mart
 from lendmart.operators.frames import union_all
-from lendmart.plans.run_log import FAILED, KEPT, SUCCEEDED, WHOLE_RUN, RunLog
+from lendmart.plans.run_log import COMPLETED, FAILED, KEPT, STARTED, SUCCEEDED, WHOLE_RUN, RunLog
 from lendmart.quality.gate import require_quality
 from lendmart.quality.rules import valid_timestamp
 from lendmart.schemas import LOANS, Entity
@@ -117,14 +117,14 @@ class DailyRefresh:
         finished = run_log.finished_before() - set(stages)
         for stage in takewhile(finished.__contains__, STAGES):
             run_log.record(stage, KEPT)
-        run_log.record(WHOLE_RUN, "started", stages=list(stages))
+        run_log.record(WHOLE_RUN, STARTED, stages=list(stages))
         try:
             for stage in stages:
                 self._attempt(run_log, stage)
         except BaseException as error:
             run_log.record(WHOLE_RUN, FAILED, reason=_reason(error))
             raise
-        run_log.record(WHOLE_RUN, "completed")
+        run_log.record(WHOLE_RUN, COMPLETED)
 
     def _attempt(self, run_log: RunLog, stage: str) -> None:
         for attempt in range(1, ATTEMPTS + 1):

@@ -8,27 +8,31 @@ from lendmart.sources.warehouse import Warehouse
 
 RUN_LOG = "run_log"
 
+# How a stage ends. If it is kept, its output stands from an earlier run.
 SUCCEEDED = "succeeded"
 FAILED = "failed"
-# The stage's output stands from an earlier run.
 KEPT = "kept"
 
-# The name under which events of the run as a whole are recorded.
+# The name under which events of the run as a whole are recorded, and those besides a failure.
 WHOLE_RUN = "run"
+STARTED = "started"
+COMPLETED = "completed"
+
+
+def last_run(warehouse: Warehouse) -> list[files.Record]:
+    """The events of the warehouse's latest run, in order; none if it has had no run."""
+    return files.read_records(warehouse.spark, _log_path(warehouse, _last_number(warehouse)))
 
 
 class RunLog:
     """A new, numbered JSON Lines file in the warehouse's run log."""
 
     def __init__(self, warehouse: Warehouse, run_time: datetime):
-        self._spark = warehouse.spark
+        self._warehouse = warehouse
         self._run_time = run_time.isoformat(" ")
+        self._number = _last_number(warehouse) + 1
+        self._before = last_run(warehouse)
         self._events: list[files.Record] = []
-        folder = warehouse.path(RUN_LOG)
-        names = fnmatch.filter(files.list_names(self._spark, folder), "[0-9]*.json")
-        self._number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        self._path = f"{folder}/{self._number:08d}.json"
-        self._before = files.read_records(self._spark, f"{folder}/{names[-1]}") if names else []
 
     def finished_before(self) -> set[str]:
         """The stages whose output for this run time stood when the previous run ended."""
@@ -50,4 +54,15 @@ class RunLog:
                 **details,
             }
         )
-        files.write_records(self._spark, self._path, self._events)
+        path = _log_path(self._warehouse, self._number)
+        files.write_records(self._warehouse.spark, path, self._events)
+
+
+def _last_number(warehouse: Warehouse) -> int:
+    names = files.list_names(warehouse.spark, warehouse.path(RUN_LOG))
+    logs = fnmatch.filter(names, "[0-9]*.json")
+    return int(logs[-1].removesuffix(".json")) if logs else 0
+
+
+def _log_path(warehouse: Warehouse, number: int) -> str:
+    return warehouse.path(f"{RUN_LOG}/{number:08d}.json")

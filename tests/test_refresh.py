@@ -9,6 +9,7 @@ import pytest
 from lendmart.errors import EmptyTableError, MissingTableError, QualityError
 from lendmart.mart import store
 from lendmart.plans.daily import STAGES, DailyRefresh
+from lendmart.plans.status import refresh_status
 from tests.compare import assert_same, rows_of
 from tests.small_library import BOOKS, LOANS, RUN_TIME, loan, write_small_library
 
@@ -106,6 +107,30 @@ def test_resuming_starts_at_the_first_unfinished_stage_however_often_it_fails(sp
         assert rehearsal.ran == expected
 
 
+def test_the_status_names_the_failed_stage_and_those_not_reached(spark, target):
+    rehearsal = Rehearsal(spark, target, faults=["fact", "fact"])
+    with pytest.raises(MissingTableError, match="No refresh"):
+        refresh_status(rehearsal.mart)
+    with pytest.raises(OSError):
+        rehearsal.run()
+    status = refresh_status(rehearsal.mart)
+    assert not status.is_sound
+    assert status.notice.startswith("Refresh 1 for 2024-03-20 12:00:00: failed")
+    assert "stage fact: failed (OSError: made-up outage)" in status.notice
+    assert "stage reports: unfinished" in status.notice
+    rehearsal.resume()
+    assert refresh_status(rehearsal.mart).is_sound
+
+
+def test_a_completed_run_that_lost_rows_is_not_sound(spark, target):
+    rehearsal = Rehearsal(spark, target)
+    verdict = {"table_name": store.FACT, "row_count": 4, "passed": False}
+    rehearsal.reports = lambda: {"validation": [verdict]}
+    rehearsal.run()
+    status = refresh_status(rehearsal.mart)
+    assert not status.is_sound and "fact_loans: 4 rows, not passed" in status.notice
+
+
 def test_a_stage_run_alone_outdates_the_later_ones(spark, target):
     Rehearsal(spark, target).run()
     rehearsal = Rehearsal(spark, target)
