@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.analytics import circulation, collection, durations, estimates, networks, patrons
+from lendmart.analytics.notices import LOANS_PER_PAGE, paged_notices, whole_notices
 from lendmart.clock import DEFAULT_RUN_TIME
 from lendmart.operators.communities import LEVELS
 from lendmart.sources.tables import read_table, read_tables
@@ -140,7 +141,18 @@ def overdue_notices(
 ) -> DataFrame:
     """One notice for each member who holds books past their due date."""
     tables = read_tables(spark, source, "patrons", "loans")
-    return patrons.notices(*tables, run_time.date())
+    return whole_notices(*tables, run_time.date())
+
+
+def overdue_notice_pages(
+    spark: SparkSession,
+    source: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    page_size: int = LOANS_PER_PAGE,
+) -> DataFrame:
+    """The same notices as numbered pages, for printing and for accounts that hold many books."""
+    tables = read_tables(spark, source, "patrons", "loans")
+    return paged_notices(*tables, run_time.date(), page_size)
 
 
 def cohort_retention(

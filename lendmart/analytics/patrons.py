@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.dates import date_literal, month_number
 from lendmart.functions.numbers import ratio
-from lendmart.functions.text import single_line, strip
+from lendmart.functions.text import strip
 from lendmart.mart.facts import dated_loans, measure_loans, with_genre
 from lendmart.operators.components import connected_components
 from lendmart.operators.intervals import merge_intervals
 from lendmart.operators.joins import lookup
 from lendmart.operators.ordering import OrderedGroups
-from lendmart.schemas import LOANS, PATRONS
+from lendmart.schemas import PATRONS
 from lendmart.sources.tables import typed
 
 # A book that never came back is taken to have been in use for this long.
@@ -52,28 +52,6 @@ def profiles(
     return members.fillna(0, ["total_loans", "unique_books", "total_overdue", "overdue_rate"])
 
 
-def notices(patrons: DataFrame, loans: DataFrame, today: date) -> DataFrame:
-    """For each member who holds books past their due date: where to write, and about which loans.
-
-    A notice lists all of those loans in one row, so each task first packs its share of them.
-    """
-    past_due = (
-        typed(loans, LOANS)
-        .where(f"return_date IS NULL AND due_date < {date_literal(today)}")
-        .groupBy("patron_id")
-        .agg(F.expr("sort_array(collect_list((due_date, loan_id))) AS held"))
-    )
-    return past_due.join(patrons, "patron_id").select(
-        "patron_id",
-        strip("name").alias("name"),
-        single_line("address").alias("address"),
-        "email",
-        F.expr("bigint(size(held)) AS past_due_loans"),
-        F.expr("string(held[0].due_date) AS oldest_due"),
-        F.expr("held.loan_id AS loan_ids"),
-    )
-
-
 def retention_by_cohort(patrons: DataFrame, loans: DataFrame, today: date) -> DataFrame:
     """Of those who joined in one month, the share who borrow in that and each later month."""
     members = typed(patrons, PATRONS).select(

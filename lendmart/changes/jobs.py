@@ -1,4 +1,4 @@
-"""Jobs that apply the loan and patron change feeds.
+"""Jobs that apply the loan and patron change feeds and the catalogue deliveries.
 
 A job that finds its tables at ``target`` goes on from them, so it can be run again as a feed grows.
 """
@@ -8,11 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmart.changes.books import revised_books
 from lendmart.changes.current import CurrentTable, Summary
 from lendmart.changes.patrons import revised_members, version_history, with_patron_as_of
 from lendmart.clock import DEFAULT_FEED_RUN_TIME, calendar_end
+from lendmart.ingest.deliveries import screen_lines
 from lendmart.mart.aggregates import loan_performance
-from lendmart.mart.dimensions import borrowers
+from lendmart.mart.dimensions import borrowed_books, borrowers
 from lendmart.mart.facts import dated_loans, measure_loans
 from lendmart.operators.snapshots import compare_snapshots
 from lendmart.sources.bucketed import BucketedTable, buckets_for
@@ -20,6 +22,7 @@ from lendmart.sources.tables import read_table
 from lendmart.sources.warehouse import Warehouse
 
 CURRENT_LOANS = "current_loans"
+CURRENT_BOOKS = "current_dim_book"
 CURRENT_PATRONS = "current_dim_patron"
 PATRON_HISTORY = "patron_history"
 CURRENT_PERFORMANCE = "current_performance/mart"
@@ -68,6 +71,18 @@ def loan_snapshot_diff(spark: SparkSession, source: str, newer_source: str) -> D
     return compare_snapshots(old, new, "loan_id")
 
 
+def dim_book_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Overwrite the stored book dimension from catalogue deliveries, keeping its surrogate keys."""
+    books = read_table(spark, source, "books")
+    warehouse = Warehouse(spark, target)
+    dimension = BucketedTable(warehouse, CURRENT_BOOKS, ["book_id"], buckets_for(books))
+    if not dimension.exists():
+        dimension.create(borrowed_books(books, read_table(spark, source, "loans")))
+    records = screen_lines(read_table(spark, source, "book_csv_lines"))
+    dimension.upsert(revised_books(dimension.read(), records.where("problem IS NULL")))
+    return dimension.read()
+
+
 def dim_patron_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Overwrite the stored patron dimension from the patron feed, keeping its surrogate keys."""
     warehouse = Warehouse(spark, target)

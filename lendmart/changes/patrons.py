@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from lendmart.changes.feed import CHANGE_ORDER, IS_DELETE, as_versions, first_versions
 from lendmart.functions.dates import parse_date
 from lendmart.functions.labels import first_label
+from lendmart.mart.dimensions import numbered_on
 from lendmart.operators.as_of import as_of_join
 from lendmart.operators.dedup import keep_last
-from lendmart.operators.ordering import OrderedGroups, number_rows
+from lendmart.operators.ordering import OrderedGroups
 
 # The details whose versions are kept.
 TRACKED_COLUMNS = ("name", "address", "membership_date")
@@ -38,13 +39,8 @@ def revised_members(dimension: DataFrame, changes: DataFrame) -> DataFrame:
         "coalesce(edit, struct(patron_name AS name, membership_date)) AS edit",
         "is_deleted",
     )
-    highest_key = dimension.agg(F.max("patron_key")).first()[0] or 0
-    added = number_rows(
-        outcomes.where("edit IS NOT NULL").join(dimension, "patron_id", "left_anti"),
-        ["first_edit"],
-        "patron_key",
-        first=highest_key + 1,
-    )
+    edited = outcomes.where("edit IS NOT NULL")
+    added = numbered_on(dimension, edited, "patron_id", "patron_key", order="first_edit")
     return known.unionByName(added.drop("first_edit")).selectExpr(
         "patron_key", "patron_id", "edit.name AS patron_name", "edit.membership_date", "is_deleted"
     )

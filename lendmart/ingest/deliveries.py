@@ -10,6 +10,7 @@ from lendmart.operators.dedup import keep_last
 from lendmart.operators.frames import computed_once
 from lendmart.schemas import BOOKS
 from lendmart.sources.csv import null_if_word
+from lendmart.sources.scratch import materialize
 from lendmart.sources.tables import typed
 
 FAILED_VERDICTS = ("missing", "empty", "count_mismatch")
@@ -87,8 +88,10 @@ def parse_records(lines: DataFrame) -> DataFrame:
     return typed(books.drop("record"), BOOKS)
 
 
-def with_problem(records: DataFrame) -> DataFrame:
-    """Add why a parsed record must not reach the catalogue; ``problem`` is null if it may."""
+def screen_lines(lines: DataFrame) -> DataFrame:
+    """The parsed records, each with the ``problem`` that keeps it from the catalogue, or null."""
+    # Stored, because every filter on the problem would otherwise parse each line many times over.
+    records = materialize(parse_records(lines))
     problem = first_label(
         {
             "malformed": "NOT accepted",

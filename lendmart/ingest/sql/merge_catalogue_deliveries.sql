@@ -1,8 +1,6 @@
 WITH delivered AS (
     SELECT * EXCLUDE (line_id, file_name, accepted)
-    FROM import_books_csv
-    WHERE title || author IS NOT NULL AND total_copies >= 0
-      AND NOT regexp_full_match(book_id, '[0-9]+')
+    FROM usable_records
     QUALIFY line_id = max(line_id) OVER (PARTITION BY book_id)
 ),
 different AS (SELECT * FROM delivered EXCEPT SELECT * FROM typed_books)

@@ -58,6 +58,15 @@ def surrogate_keys(
     return numbered.select(key_column, id_column, *attributes)
 
 
+def numbered_on(
+    dimension: DataFrame, rows: DataFrame, id_column: str, key_column: str, order: str
+) -> DataFrame:
+    """Those ``rows`` whose id the dimension lacks, with the next free keys in the given order."""
+    highest_key = dimension.agg(F.max(key_column)).first()[0] or 0
+    newcomers = rows.join(dimension, id_column, "left_anti")
+    return number_rows(newcomers, [order], key_column, first=highest_key + 1)
+
+
 def book_dimension(staging: DataFrame) -> DataFrame:
     """One row per borrowed book, whether or not the catalogue knows it."""
     return surrogate_keys(staging, "book_id", "book_key", _BOOK_ATTRIBUTES)

@@ -134,6 +134,23 @@ def mart_reconciliation(
     return mart.store_validation(run_time)
 
 
+def fact_key_audit(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Count the facts that a join to each dimension would drop or multiply.
+
+    Row counts cannot show this: a loan dated past the calendar reconciles, yet leaves every report
+    by month. The star schema at ``target`` is audited as it stands, and built only if it is absent.
+    """
+    mart = Mart(spark, target)
+    if not mart.has(store.FACT):
+        mart.build_star(read_sources(spark, source), run_time)
+    return mart.key_audit()
+
+
 def summary_report(
     spark: SparkSession,
     source: str,

@@ -1,4 +1,4 @@
-"""Checking the star schema against staging."""
+"""Checking the star schema against staging, and its fact against its dimensions."""
 
 from collections.abc import Mapping
 
@@ -33,3 +33,29 @@ def reconcile(
         "row_count > 0 AND row_count = staging_count",
     )
     return filled.unionByName(complete)
+
+
+def audit_keys(facts: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
+    """Per key column of the fact: the rows that a join to its dimension would drop or multiply.
+
+    ``members`` holds, for each such column, the one key column of its dimension. The fact is read
+    once and counted per key before the join, so a bestseller skews nothing.
+    """
+    references = facts.unpivot([], list(members), "key_column", "key")
+    used = references.groupBy("key_column", "key").count()
+    offered = union_all(
+        keys.toDF("key").withColumn("key_column", F.lit(name)) for name, keys in members.items()
+    )
+    matches = offered.groupBy("key_column", "key").agg(F.count("*").alias("matches"))
+    return (
+        used.join(matches, ["key_column", "key"], "left")
+        .groupBy("key_column")
+        .agg(
+            F.expr("sum(count) AS fact_rows"),
+            F.expr("count_if(matches IS NULL) AS unmatched_keys"),
+            F.expr("min(key) FILTER (WHERE matches IS NULL) AS first_unmatched_key"),
+            F.expr("sum(if(matches IS NULL, count, 0)) AS dropped_rows"),
+            F.expr("sum(if(matches > 1, count, 0)) AS multiplied_rows"),
+        )
+        .withColumn("passed", F.expr("dropped_rows + multiplied_rows = 0"))
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lendmart.mart.aggregates import fact_summary, loan_performance, monthly_kpis, with_loan_month
 from lendmart.mart.dimensions import book_dimension, calendar, patron_dimension
 from lendmart.mart.facts import fact_table
-from lendmart.mart.reconciliation import reconcile
+from lendmart.mart.reconciliation import audit_keys, reconcile
 from lendmart.mart.staging import stage_loans
 from lendmart.quality.gate import require_rows
 from lendmart.schemas import BIGINT, BOOKS, DATE, DOUBLE, LOANS, PATRONS, columns
@@ -28,6 +28,15 @@ PERFORMANCE = "loan_performance_mart"
 KPIS = "monthly_kpi_summary"
 MART_TABLES = (STAGING, DIM_DATE, DIM_BOOK, DIM_PATRON, FACT, PERFORMANCE, KPIS)
 
+# The dimension, and its key, that each key column of the fact refers to.
+FACT_REFERENCES = {
+    "book_key": (DIM_BOOK, "book_key"),
+    "patron_key": (DIM_PATRON, "patron_key"),
+    "loan_date_key": (DIM_DATE, "date_key"),
+    "due_date_key": (DIM_DATE, "date_key"),
+    "return_date_key": (DIM_DATE, "date_key"),
+}
+
 # Histories with one partition per run date.
 VALIDATIONS = "validation_summary"
 SUMMARIES = "summary_report"
@@ -98,6 +107,14 @@ class Mart(Warehouse):
         self.write_partition(VALIDATIONS, verdicts, RUN_DATE, run_time.date())
         return verdicts
 
+    def key_audit(self) -> DataFrame:
+        """Whether each key of the stored fact finds exactly one row of its stored dimension."""
+        members = {
+            column: self.read(dimension).select(key)
+            for column, (dimension, key) in FACT_REFERENCES.items()
+        }
+        return audit_keys(self.read(FACT), members)
+
     def store_summary(self, run_time: datetime, summary: DataFrame | None = None) -> DataFrame:
         """File a one-row summary, by default of the stored fact, as CSV under the run date.
 

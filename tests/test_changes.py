@@ -82,6 +82,19 @@ def test_applying_the_patron_feed_again_changes_nothing(spark, awkward, target):
     assert_same(jobs.dim_patron_upsert(spark, awkward, target), once)
 
 
+def test_books_keep_their_keys_as_deliveries_go_on(spark, tmp_path, target):
+    lines = [(1, "f", "B9,Ninth,a,,Art,,1"), (2, "f", "B1,First,a,,Art,,1")]
+    source = add_files(tmp_path, books=[], loans=[loan("L1", book="B1")], book_csv_lines=lines)
+    jobs.dim_book_upsert(spark, source, target)
+    later = [(3, "g", "B2,Second,a,,Art,,1"), (4, "g", "B9,Renamed,a,,,,1"), (5, "g", "B1,,a,,,,1")]
+    books = jobs.dim_book_upsert(spark, add_files(source, book_csv_lines=later), target)
+    assert sorted_rows(books) == [
+        (1, "B1", "First", "Art"),
+        (2, "B9", "Renamed", None),
+        (3, "B2", "Second", "Art"),
+    ]
+
+
 def test_snapshots_differ_by_exact_text_with_null_equal_to_null(spark, tmp_path):
     old = add_files(tmp_path / "old", loans=[loan("L1"), loan("L2"), loan("L3")])
     edited = loan("L2", book=None, back="")

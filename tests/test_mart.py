@@ -9,7 +9,7 @@ from lendmart.errors import EmptyTableError, InvalidTimestampError, MissingTable
 from lendmart.mart import jobs, reports, store
 from lendmart.mart.dimensions import book_dimension, calendar, patron_dimension
 from lendmart.mart.facts import fact_table
-from lendmart.mart.reconciliation import reconcile
+from lendmart.mart.reconciliation import audit_keys, reconcile
 from lendmart.mart.sql_reports import STANDARD_REPORTS, run_reports
 from lendmart.mart.staging import stage_loans
 from lendmart.mart.store import Mart
@@ -152,6 +152,20 @@ def test_reconciliation_verdicts(spark):
     ]
 
 
+def test_the_key_audit_finds_dropped_and_multiplied_facts(spark):
+    facts = local_rows(spark, [(1, 1), (2, 1), (2, 1), (9, 1), (None, 1)], "bad long, good long")
+    members = {"bad": local_rows(spark, [(1,), (2,), (2,)], "id long"), "good": spark.range(3)}
+    assert sorted_rows(audit_keys(facts, members)) == [
+        ("bad", 5, 2, 9, 2, 2, False),
+        ("good", 5, 0, None, 0, 0, True),
+    ]
+
+
+def test_a_stored_mart_is_audited_without_its_source(spark, mart):
+    audit = jobs.fact_key_audit(spark, "a source that has gone away", mart.root)
+    assert rows_of(audit.select("fact_rows", "passed")) == [(5, True)] * 5
+
+
 @pytest.mark.parametrize("job", [jobs.staging_loans, jobs.staging_csv_export])
 def test_an_invalid_timestamp_fails_staging_and_spares_the_stored_one(spark, tmp_path, target, job):
     stored = job(spark, write_small_library(tmp_path / "good"), target)
