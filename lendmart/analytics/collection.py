@@ -14,7 +14,7 @@ from lendmart.mart.facts import dated_loans
 from lendmart.operators.edit_distance import close_texts
 from lendmart.operators.joins import join_null_safe
 from lendmart.operators.ordering import OrderedGroups, top_per_group
-from lendmart.sources.scratch import checkpoint
+from lendmart.sources.scratch import checkpoint, materialize
 
 TOP_BOOKS = 5
 
@@ -161,5 +161,5 @@ def similar_titles(books: DataFrame) -> DataFrame:
         tidy_title(F.lower("author")).alias("block"),
         tidy_title(F.lower("title")).alias("text"),
     )
-    pairs = close_texts(folded.where("block <> '' AND text <> ''"), MAX_TITLE_EDITS)
+    pairs = close_texts(materialize(folded).where("block <> '' AND text <> ''"), MAX_TITLE_EDITS)
     return pairs.toDF("book_id_a", "book_id_b", "distance")

@@ -34,7 +34,7 @@ def paged_notices(
     """The same notices as numbered pages of at most ``page_size`` loans, the longest due first."""
     if page_size < 1:
         raise ValueError(f"A page holds at least one loan, not {page_size}")
-    held = _past_due(loans, today)
+    held = materialize(_past_due(loans, today))
     in_order = OrderedGroups(["patron_id"], _LISTED_ORDER)
     numbered = in_order.running_total(in_order.split(held), "position", F.lit(1))
     paged = numbered.withColumn("page", F.expr(f"(position - 1) DIV {page_size} + 1"))

@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 # Unicode's white space, all of which lies below U+3001. Spark's `trim` knows only U+0020.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
+# The same characters as a pattern, which need not try them one by one.
+_GAP = r"(?U)[\s\x1C-\x1F]+"
+
 _ISBN_LENGTH = 13
 
 
-def strip(text: Column | str, also: str = "") -> Column:
-    """Remove white space, and any characters in ``also``, from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE + also))
+def strip(text: Column | str) -> Column:
+    """Remove white space from both ends."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def tidy_title(text: Column | str) -> Column:
     """Remove white space and dots from both ends and make each inner gap one space."""
-    return F.regexp_replace(strip(text, also="."), f"[{WHITE_SPACE}]+", " ")
+    return F.btrim(F.regexp_replace(text, _GAP, " "), F.lit(" ."))
 
 
 def single_line(text: Column | str) -> Column:

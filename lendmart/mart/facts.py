@@ -67,9 +67,12 @@ def attach_keys(loans: DataFrame, **dimensions: DataFrame) -> DataFrame:
 def fact_table(
     staging: DataFrame, dim_book: DataFrame, dim_patron: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """One row per staged loan, with two surrogate keys, three date keys and the measures."""
-    facts = measure_loans(staging, run_time)
-    return attach_keys(facts, book=dim_book, patron=dim_patron).select(*FACT_COLUMNS)
+    """One row per staged loan, with two surrogate keys, three date keys and the measures.
+
+    Each task's rows are in date order, so a query on some days skips most of each stored file.
+    """
+    facts = attach_keys(measure_loans(staging, run_time), book=dim_book, patron=dim_patron)
+    return facts.select(*FACT_COLUMNS).sortWithinPartitions("loan_date_key")
 
 
 def with_genre(loans: DataFrame, books: DataFrame) -> DataFrame:

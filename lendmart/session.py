@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare the loans a sort when each partition of the other side has turned out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Rows are costly for their compressed size, so even a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",

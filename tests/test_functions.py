@@ -67,6 +67,12 @@ def test_strip_knows_all_white_space_and_nothing_else(spark):
     assert apply(spark, text.strip("value"), values) == [value.strip() for value in values]
 
 
+def test_titles_are_tidied_of_all_white_space_and_nothing_else(spark):
+    values = [f"{gap}.a{gap}{gap}b. {gap}" for gap in map(chr, range(1, 0x3100))]
+    expected = [" ".join(value.split()).strip(" .") for value in values]
+    assert apply(spark, text.tidy_title("value"), values) == expected
+
+
 def test_standard_ids_are_padded_but_never_cut(spark):
     values = ["b7", " 0012 ", "000", "B0123456789012345678901", "B", "B1x", "BB1", None]
     expected = ["B00007", "B00012", "B00000", "B123456789012345678901", None, None, None, None]
