@@ -2,15 +2,25 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from lendmart.sources.warehouse import SAVE_MODES, WriteMode
 
-DEFAULT_SLICES = 8
+# Session settings with this prefix are JDBC options, which keeps a password out of the URL.
+OPTION_PREFIX = "spark.lendmart.jdbc."
 
-_TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
+# The option that limits the connections open at once.
+_CONNECTIONS = "numPartitions"
+
+_DEFAULT_OPTIONS = {
+    _CONNECTIONS: "8",
+    "fetchsize": "10000",
+    "batchsize": "10000",
+    "preferTimestampNTZ": "true",
+}
 
 # How to ask for the one row after `skip` others: in standard SQL, and in the systems that differ.
 _STANDARD_PAGING = "OFFSET {skip} ROWS FETCH NEXT 1 ROWS ONLY"
@@ -21,7 +31,10 @@ _BACKSLASH_SYSTEMS = ("jdbc:mariadb:", "jdbc:mysql:")
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection. Table and key names are put into SQL as they are given."""
+    """A JDBC connection. Table and key names are put into SQL as they are given.
+
+    ``properties`` are JDBC options that overrule those in the session's settings.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -31,14 +44,26 @@ class Database:
         """The table's number of rows, counted by the database."""
         return int(self._value(f"SELECT COUNT(*) AS row_count FROM {table}"))
 
-    def read(self, table: str, key: str, slices: int = DEFAULT_SLICES) -> DataFrame:
-        """Read a whole table as up to ``slices`` concurrent ranges of a text or number ``key``."""
-        return self._reader().jdbc(self.url, table, predicates=self._ranges(table, key, slices))
+    def read(self, table: str, key: str, slices: int | None = None) -> DataFrame:
+        """Read a whole table as concurrent ranges of a text or number ``key``.
+
+        There are up to ``slices`` of them; by default, one for each connection that is allowed.
+        """
+        ranges = self._ranges(table, key, slices or int(self._options[_CONNECTIONS]))
+        return self._reader().jdbc(self.url, table, predicates=ranges)
 
     def write(self, table: str, rows: DataFrame, mode: WriteMode = "replace") -> None:
-        """Replace a table, append to it, or fail if it exists; one connection per partition."""
-        writer = rows.write.options(**{**_TRANSFER_OPTIONS, **self.properties})
-        writer.jdbc(self.url, table, mode=SAVE_MODES[mode])
+        """Replace a table, append to it, or fail if it exists."""
+        rows.write.options(**self._options).jdbc(self.url, table, mode=SAVE_MODES[mode])
+
+    @cached_property
+    def _options(self) -> dict[str, str]:
+        configured = {
+            name.removeprefix(OPTION_PREFIX): value
+            for name, value in self.spark.conf.getAll.items()
+            if name.startswith(OPTION_PREFIX)
+        }
+        return {**_DEFAULT_OPTIONS, **configured, **self.properties}
 
     def _ranges(self, table: str, key: str, slices: int) -> list[str]:
         """Conditions of which every row meets exactly one."""
@@ -80,4 +105,4 @@ class Database:
         return row[0][0] if row else None
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.options(**{**_TRANSFER_OPTIONS, **self.properties})
+        return self.spark.read.options(**self._options)

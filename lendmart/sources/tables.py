@@ -15,18 +15,26 @@ from lendmart.sources.jdbc import Database
 
 Tables = dict[Entity, DataFrame]
 
+# In a CSV source this table is no file of its own, but the lines of the files in this folder.
+_DELIVERED_LINES = "book_csv_lines"
+_DELIVERY_FOLDER = "deliveries"
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read an input table with its declared schema.
 
     ``source`` is a folder that holds ``<name>.parquet``, or ``csv:`` and a folder that holds
-    ``<name>.csv``, or a JDBC URL. The rows of a landed CSV extract are numbered in file order.
+    ``<name>.csv``, or a JDBC URL. The rows of a landed CSV extract and the lines of delivered files
+    are numbered in the order of the file names, then of the lines.
     """
     schema = INPUT_SCHEMAS[name]
     if source.startswith("jdbc:"):
         return Database(spark, source).read(name, key=schema.names[0]).to(schema)
     if source.startswith("csv:"):
-        return _read_csv_table(spark, f"{source.removeprefix('csv:')}/{name}.csv", schema)
+        folder = source.removeprefix("csv:")
+        if name == _DELIVERED_LINES:
+            return _read_lines(spark, f"{folder}/{_DELIVERY_FOLDER}").select(*schema.names)
+        return _read_csv_table(spark, f"{folder}/{name}.csv", schema)
     return spark.read.schema(schema).parquet(f"{source}/{name}.parquet")
 
 
@@ -72,3 +80,13 @@ def _read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataF
     # One task reads a whole file, so the position rises from line to line.
     order = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
     return number_rows(rows.withColumns(order), list(order), ROW_NO).select(*schema.names)
+
+
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    lines = spark.read.text(folder).selectExpr(
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS position",
+        "value AS line_text",
+    )
+    return number_rows(lines, ["file_name", "file_block_start", "position"], "line_id")

@@ -63,6 +63,19 @@ def test_a_csv_extract_is_cleaned_in_file_order(spark, tmp_path):
     assert rows_of(clean_books(spark, f"csv:{tmp_path}").select("title")) == [("z\nz",)]
 
 
+def test_delivered_files_are_read_as_numbered_lines_however_they_are_split(spark, tmp_path):
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
+    lines = ["book_id,title", "", *(f'B{number},"a, b"' for number in range(40, 0, -1))]
+    for name in ("b.csv", "a.csv"):
+        (folder / name).write_bytes("\r\n".join(lines).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "150")
+    delivered = [(name, line) for name in ("a.csv", "b.csv") for line in lines]
+    expected = [(number, *line) for number, line in enumerate(delivered, 1)]
+    assert sorted_rows(read_table(session, f"csv:{tmp_path}", "book_csv_lines")) == expected
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     """An in-memory database of this process alone, with loans whose ids are hard to cut between."""
@@ -93,6 +106,14 @@ def test_slices_are_of_similar_size(spark, database):
     assert len(sizes) == 3 and max(sizes) <= 10
 
 
+def test_jdbc_options_come_from_the_session_unless_overruled(spark, database):
+    session = spark.newSession()
+    session.conf.set("spark.lendmart.jdbc.numPartitions", "2")
+    for properties, slices in (({}, 2), ({"numPartitions": "3"}, 3)):
+        rows = Database(session, database.url, properties).read("loans", "loan_id")
+        assert len(set(rows_of(rows.select(F.spark_partition_id())))) == slices
+
+
 def test_a_database_can_be_a_source_and_a_sink(spark, database):
     assert_same(read_table(spark, database.url, "loans"), database.loans)
     sink = Database(spark, database.url)
