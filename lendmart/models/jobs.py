@@ -1,4 +1,7 @@
-"""Jobs that fit a model on the past and apply it to the present."""
+"""Jobs that fit a model on the past and apply it to the present.
+
+With ``reuse_model``, a job applies the model that an earlier run stored at ``target`` instead.
+"""
 
 import logging
 from datetime import date, datetime
@@ -25,34 +28,55 @@ log = logging.getLogger(__name__)
 
 
 def overdue_risk_model(
-    spark: SparkSession, source: str, target: str | None = None, periods: Periods = DEFAULT_PERIODS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    periods: Periods = DEFAULT_PERIODS,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Store a model of whether a loan will become overdue, to aim reminders; score every loan."""
     warehouse = Warehouse(spark, target)
     loans = outcomes.checkouts(*read_tables(spark, source, "books", "loans"), periods)
-    scored = OutcomeModel(outcomes.OVERDUE_RISK, warehouse, RISK_MODEL).fit_and_predict(loans)
-    _report(outcomes.risk_quality(scored), warehouse, RISK_MODEL)
+    model = OutcomeModel(outcomes.OVERDUE_RISK, warehouse, RISK_MODEL)
+    if reuse_model:
+        scored = model.predict(loans)
+    else:
+        scored = model.fit_and_predict(loans)
+        _report(outcomes.risk_quality(scored), warehouse, RISK_MODEL)
     return scored.select("loan_id", "split", "is_overdue", "risk")
 
 
 def loan_duration_model(
-    spark: SparkSession, source: str, target: str | None = None, periods: Periods = DEFAULT_PERIODS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    periods: Periods = DEFAULT_PERIODS,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Store a model of how long a book will be kept, for those who wait; score every loan."""
     warehouse = Warehouse(spark, target)
     loans = outcomes.checkouts(*read_tables(spark, source, "books", "loans"), periods)
-    scored = OutcomeModel(outcomes.DAYS_KEPT, warehouse, DURATION_MODEL).fit_and_predict(loans)
-    _report(outcomes.duration_quality(scored), warehouse, DURATION_MODEL)
+    model = OutcomeModel(outcomes.DAYS_KEPT, warehouse, DURATION_MODEL)
+    if reuse_model:
+        scored = model.predict(loans)
+    else:
+        scored = model.fit_and_predict(loans)
+        _report(outcomes.duration_quality(scored), warehouse, DURATION_MODEL)
     return scored.select("loan_id", "split", "actual_days", "predicted_days")
 
 
-def missing_genre_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def missing_genre_model(
+    spark: SparkSession, source: str, target: str | None = None, reuse_model: bool = False
+) -> DataFrame:
     """Store a model of genres, to fill the gaps in the catalogue; classify every book."""
     warehouse = Warehouse(spark, target)
     books = genres.with_split(read_table(spark, source, "books"))
-    model = genres.GenreModel(warehouse, GENRE_MODEL).fit(books.where("split = 'train'"))
-    predicted = model.predict(books).select("book_id", "genre", "split", "predicted_genre")
-    predicted = warehouse.write(f"{GENRE_MODEL}/predictions", predicted)
+    model = genres.GenreModel(warehouse, GENRE_MODEL)
+    reported = ["book_id", "genre", "split", "predicted_genre"]
+    if reuse_model:
+        return model.predict(books).select(reported)
+    model.fit(books.where("split = 'train'"))
+    predicted = warehouse.write(f"{GENRE_MODEL}/predictions", model.predict(books).select(reported))
     _report(genres.accuracy(predicted), warehouse, GENRE_MODEL)
     return predicted
 

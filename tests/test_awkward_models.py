@@ -10,41 +10,14 @@ import pytest
 from lendmart.definitions import self_contained
 from lendmart.models import recommendations
 from lendmart.registry import all_jobs
-from lendmart.schemas import GENRES
 from tests.compare import assert_same, rows_of, run_sql
 
-SPLIT = """
-    CASE WHEN loan_date < '2025-04-01' THEN 'train' WHEN loan_date <= '2025-08-31' THEN 'test'
-         WHEN loan_date IS NOT NULL THEN 'score' END AS split
-"""
-
 EXACT_COLUMNS = {
-    "overdue_risk_model": f"""
-        SELECT loan_id, {SPLIT}, is_overdue FROM typed_loans WHERE split IS NOT NULL
-    """,
-    "loan_duration_model": f"""
-        SELECT loan_id, {SPLIT}, if(return_date >= loan_date, days_loaned, NULL) AS actual_days
-        FROM typed_loans WHERE split IS NOT NULL
-    """,
-    "missing_genre_model": f"""
-        SELECT book_id, genre,
-               if(genre IN {GENRES}, if(book_id[-1] IN ('0', '5'), 'test', 'train'), 'unlabelled')
-                   AS split
-        FROM books
-    """,
-    "patron_segments": """
-        SELECT patron_id, count(*) AS total_loans, avg(is_overdue) AS overdue_rate,
-               (DATE '2025-10-20' - max(loan_date))::INT AS idle_days
-        FROM loans_to_date GROUP BY ALL
-    """,
-    "genre_demand_forecast": """
-        SELECT genre, forecast_date, count(*) FILTER (loan_date = forecast_date) AS actual_loans
-        FROM (
-            SELECT genre, loan_date, DATE '2025-09-22' + unnest(range(28))::INT AS forecast_date
-            FROM typed_loans LEFT JOIN books USING (book_id)
-        )
-        GROUP BY ALL HAVING min(loan_date) < DATE '2025-09-22'
-    """,
+    "overdue_risk_model": "SELECT loan_id, split, is_overdue FROM loan_outcomes",
+    "loan_duration_model": "SELECT loan_id, split, actual_days FROM loan_outcomes",
+    "missing_genre_model": "SELECT * FROM book_splits",
+    "patron_segments": "SELECT * FROM borrower_habits",
+    "genre_demand_forecast": "SELECT * FROM actual_genre_demand",
     "reading_communities": "SELECT DISTINCT book_id, readers FROM readings",
 }
 

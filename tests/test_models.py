@@ -15,12 +15,12 @@ from lendmart.analytics.jobs import (
     reading_communities,
 )
 from lendmart.definitions import self_contained
-from lendmart.models import jobs, outcomes
+from lendmart.errors import MissingTableError
+from lendmart.models import jobs
 from lendmart.models.genres import GenreModel
 from lendmart.operators.frames import local_rows
 from lendmart.schemas import GENRES
 from lendmart.session import run_together
-from lendmart.sources.tables import read_tables
 from lendmart.sources.warehouse import Warehouse
 from tests.compare import run_sql
 from tests.small_library import loan, write_small_library
@@ -81,9 +81,17 @@ def test_overdue_risk(spark, source, tmp_path, target):
     assert reported["roc_auc"] == pytest.approx(area, abs=1e-3)
 
     later = write_small_library(tmp_path / "later", loans=[loan("L1", lent="2026-01-05 10:00:00")])
-    stored = outcomes.OutcomeModel(outcomes.OVERDUE_RISK, Warehouse(spark, target), jobs.RISK_MODEL)
-    strangers = outcomes.checkouts(*read_tables(spark, later, "books", "loans"))
-    assert 0 < stored.predict(strangers).first().risk < 1
+    assert 0 < jobs.overdue_risk_model(spark, later, target, reuse_model=True).first().risk < 1
+    rescored = jobs.overdue_risk_model(spark, source, target, reuse_model=True).orderBy("loan_id")
+    pd.testing.assert_frame_equal(rescored.toArrow().to_pandas(), scored)
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.overdue_risk_model, jobs.loan_duration_model, jobs.missing_genre_model]
+)
+def test_only_a_stored_model_can_be_reused(spark, source, target, job):
+    with pytest.raises(MissingTableError, match="no fitted model"):
+        job(spark, source, target, reuse_model=True)
 
 
 def test_loan_duration(spark, source, tmp_path):
@@ -196,14 +204,7 @@ def test_communities_keep_readers_together_better_than_genres_do(spark, source):
 
 
 def test_distinct_counts_are_within_five_percent(spark, source, awkward):
-    exact = """
-        SELECT year, month, count(*) AS total_loans, count(DISTINCT patron_id) AS approx_patrons,
-               count(DISTINCT book_id) AS approx_books,
-               (SELECT count(DISTINCT patron_id) FROM loans_in_calendar
-                WHERE (this.year - year) * 12 + this.month - month BETWEEN 0 AND 11)
-                   AS approx_patrons_12m
-        FROM loans_in_calendar AS this GROUP BY year, month ORDER BY year, month
-    """
+    exact = "SELECT * FROM exact_active_patrons ORDER BY year, month"
     for tables in (source, awkward):
         months = approx_active_patrons(spark, tables).orderBy("year", "month")
         estimated, expected = months.toArrow().to_pandas(), query(exact, tables)
@@ -212,10 +213,7 @@ def test_distinct_counts_are_within_five_percent(spark, source, awkward):
 
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, source, awkward):
-    exact = """
-        SELECT year, month, (epoch(return_date) - epoch(loan_timestamp)) / 3600 AS kept
-        FROM typed_loans WHERE kept IS NOT NULL
-    """
+    exact = "SELECT * FROM hours_kept"
     for tables in (source, awkward):
         months = dict(iter(query(exact, tables).groupby(["year", "month"]).kept))
         for year, month, count, *quantiles in approx_duration_quantiles(spark, tables).collect():
