@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.clock import calendar_end
-from lendmart.functions.dates import date_literal
+from lendmart.functions.dates import date_literal, month_starts
 from lendmart.functions.labels import first_label
 from lendmart.mart.facts import dated_loans, measure_loans, with_genre
 from lendmart.operators.series import fill_days
@@ -135,7 +135,7 @@ def genre_growth(books: DataFrame, loans: DataFrame, today: date) -> DataFrame:
     until = F.coalesce(F.lead("busy_month").over(busy) - 1, F.expr(date_literal(today)))
     months = (
         monthly.withColumns({"since": since, "until": until})
-        .selectExpr("*", "explode(sequence(since, until, INTERVAL 1 MONTH)) AS month_start")
+        .withColumn("month_start", F.explode(month_starts("since", "until")))
         .selectExpr("genre", "month_start", "if(month_start = busy_month, count, 0) AS total_loans")
     )
     in_order = Window.partitionBy("genre").orderBy("month_start")

@@ -18,12 +18,13 @@ from lendmart.plans.daily import STAGES, DailyRefresh
 from lendmart.plans.status import refresh_status
 from lendmart.registry import all_jobs
 from lendmart.session import start_session
+from lendmart.sources.jdbc import Database
 from lendmart.sources.synthetic import SyntheticLibrary
 from lendmart.sources.warehouse import Warehouse
 
 _SHOWN_ROWS = 100
 _MART_HELP = "the mart's folder"
-_OUTPUT_HELP = "a folder for the whole result, instead of showing it"
+_OUTPUT_HELP = "a folder or JDBC URL for the whole result, instead of showing it"
 _CONVERTERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -82,6 +83,8 @@ def _deliver(name: str, rows: DataFrame, output: str | None) -> None:
     if output is None:
         print(name)
         rows.show(_SHOWN_ROWS, truncate=60)
+    elif output.startswith("jdbc:"):
+        Database(rows.sparkSession, output).write(name, rows, "fail")
     else:
         Warehouse(rows.sparkSession, output).write(name, rows, "fail")
 

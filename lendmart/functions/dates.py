@@ -59,6 +59,15 @@ def month_number(day: str) -> Column:
     return F.expr(f"year({day}) * 12 + month({day})")
 
 
+def month_starts(first: str, last: str) -> Column:
+    """The first days of the months from that of ``first`` through that of the later ``last``.
+
+    ``sequence`` can drop the last of them in a time zone whose clocks jump at midnight.
+    """
+    steps = F.sequence(F.lit(0), month_number(last) - month_number(first))
+    return F.transform(steps, lambda step: F.add_months(F.trunc(F.expr(first), "month"), step))
+
+
 def elapsed_seconds(start: str, end: str) -> Column:
     """The time between two timestamps in whole seconds, rounded down."""
     return F.expr(f"bigint(floor(cast(({end}) - ({start}) AS DECIMAL(18, 6))))")

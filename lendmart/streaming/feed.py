@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.changes.feed import CHANGE_ORDER
-from lendmart.functions.dates import elapsed_seconds, parse_date
+from lendmart.functions.dates import elapsed_seconds, month_starts, parse_date
 from lendmart.operators.as_of import as_of_join
 from lendmart.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIMESTAMP, columns
 
@@ -57,12 +57,12 @@ def desk_events(changes: DataFrame) -> DataFrame:
     """
     is_checkout = "change_type = 'insert'"
     events = changes.where(f"{is_checkout} OR change_type = 'update' AND status = 'Returned'")
-    first_month = f"trunc(if({is_checkout}, changed_at, changed_at - {RETURN_WITHIN}), 'month')"
-    return events.selectExpr(
+    earliest = f"if({is_checkout}, changed_at, changed_at - {RETURN_WITHIN})"
+    return events.select(
         "loan_id",
-        f"explode(sequence({first_month}, date(changed_at), INTERVAL 1 MONTH)) AS month_start",
+        F.explode(month_starts(earliest, "changed_at")).alias("month_start"),
         *CHANGE_ORDER,
-        f"{is_checkout} AS is_checkout",
+        F.expr(is_checkout).alias("is_checkout"),
     )
 
 

@@ -58,6 +58,15 @@ def test_elapsed_days_are_rounded_down(harsh):
     assert apply(harsh, days, starts) == [6, 1, -1, None]
 
 
+def test_no_month_is_lost_where_clocks_jump_at_midnight(spark):
+    session = spark.newSession()
+    # In this zone 1 October 2023 began at 01:00.
+    session.conf.set("spark.sql.session.timeZone", "America/Asuncion")
+    months = dates.month_starts("date(value)", "TIMESTAMP_NTZ '2023-11-01'")
+    expected = [[date(2023, 10, 1), date(2023, 11, 1)], [date(2023, 11, 1)], None]
+    assert apply(session, months, ["2023-10-31", "2023-11-01", None]) == expected
+
+
 def test_the_calendar_of_a_leap_day_ends_on_the_28th():
     assert calendar_end(datetime(2024, 2, 29, 12)) == date(2025, 2, 28)
 
