@@ -11,7 +11,7 @@ from lendmart.clock import DEFAULT_RUN_TIME, calendar_end
 from lendmart.mart import reports, sql_reports, store
 from lendmart.mart.aggregates import fact_summary, loan_performance, monthly_kpis, with_loan_month
 from lendmart.mart.dimensions import borrowed_books, borrowers, calendar, surrogate_keys
-from lendmart.mart.facts import attach_keys, dated_loans, fact_table, measure_loans
+from lendmart.mart.facts import dated_loans, fact_table, measure_loans
 from lendmart.mart.staging import (
     book_details,
     patron_details,
@@ -103,10 +103,12 @@ def loan_performance_mart(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Store loans, mean duration and overdue rate per book and month."""
-    loans = measure_loans(read_table(spark, source, "loans"), run_time)
-    facts = attach_keys(loans, book=materialize(surrogate_keys(loans, "book_id", "book_key")))
-    days = calendar(loans.select("loan_timestamp"), run_time)
-    performance = loan_performance(with_loan_month(facts, days))
+    facts = measure_loans(read_table(spark, source, "loans"), run_time)
+    days = calendar(facts.select("loan_timestamp"), run_time)
+    # Keys are attached last, so that only the aggregate is joined to them.
+    by_book_id = loan_performance(with_loan_month(facts, days), "book_id")
+    keys = surrogate_keys(facts, "book_id", "book_key")
+    performance = keys.join(by_book_id, "book_id").drop("book_id")
     return Mart(spark, target).write(store.PERFORMANCE, performance)
 
 
