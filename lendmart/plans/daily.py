@@ -15,7 +15,7 @@ from lendmart.ingest.landing import land_as_csv, read_landed
 from lendmart.mart import store
 from lendmart.mart.store import Mart
 from lendmart.operators.frames import union_all
-from lendmart.plans.run_log import COMPLETED, FAILED, KEPT, STARTED, SUCCEEDED, WHOLE_RUN, RunLog
+from lendmart.plans.run_log import COMPLETED, FAILED, STARTED, SUCCEEDED, WHOLE_RUN, RunLog
 from lendmart.quality.gate import require_quality
 from lendmart.quality.rules import valid_timestamp
 from lendmart.schemas import LOANS, Entity
@@ -116,7 +116,7 @@ class DailyRefresh:
         # Whatever comes after the first stage to run is out of date from here on.
         finished = run_log.finished_before() - set(stages)
         for stage in takewhile(finished.__contains__, STAGES):
-            run_log.record(stage, KEPT)
+            run_log.keep(stage)
         run_log.record(WHOLE_RUN, STARTED, stages=list(stages))
         try:
             for stage in stages:
@@ -137,7 +137,7 @@ class DailyRefresh:
                 log.warning("Stage %s failed and will be retried: %s", stage, _reason(error))
                 time.sleep(self.retry_delay)
             else:
-                run_log.record(stage, SUCCEEDED, attempt=attempt, **figures)
+                run_log.record(stage, SUCCEEDED, attempt=attempt, figures=figures)
                 log.info("Stage %s succeeded", stage)
                 return
 

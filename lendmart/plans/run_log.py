@@ -42,6 +42,11 @@ class RunLog:
             if event["run_time"] == self._run_time and event["outcome"] in (SUCCEEDED, KEPT)
         }
 
+    def keep(self, stage: str) -> None:
+        """Record that a stage's output stands from the previous run, and so do its figures."""
+        *_, earlier = (event for event in self._before if event["stage"] == stage)
+        self.record(stage, KEPT, figures=earlier["figures"])
+
     def record(self, stage: str, outcome: str, **details: object) -> None:
         """Add an event and store the log at once, so that it outlasts a crash."""
         self._events.append(

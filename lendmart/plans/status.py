@@ -26,15 +26,15 @@ def refresh_status(mart: Warehouse) -> RefreshStatus:
         raise MissingTableError(f"No refresh is recorded in {mart.root}")
     latest = {event["stage"]: event for event in events}
     stages = {stage: latest.get(stage, _UNFINISHED) for stage in STAGES}
-    verdicts = stages["reports"].get("validation", [])
-    figures = stages["reports"].get("summary", {})
+    figures = stages["reports"].get("figures", {})
+    verdicts, summary = figures.get("validation", []), figures.get("summary", {})
 
     ending = latest.get(WHOLE_RUN, _UNFINISHED)["outcome"]
     lines = [
         f"Refresh {events[0]['run']} for {events[0]['run_time']}: {ending}",
         *(f"  stage {stage}: {_outcome(event)}" for stage, event in stages.items()),
         *(f"  table {verdict['table_name']}: {_verdict(verdict)}" for verdict in verdicts),
-        *(f"  {name}: {value}" for name, value in figures.items()),
+        *(f"  {name}: {value}" for name, value in summary.items()),
     ]
     all_stand = all(event["outcome"] in (SUCCEEDED, KEPT) for event in stages.values())
     return RefreshStatus("\n".join(lines), all_stand and all(each["passed"] for each in verdicts))

@@ -50,7 +50,7 @@ def test_a_run_files_its_reports_and_records_its_completion(unbroken):
     refresh, events = unbroken
     assert [event["stage"] for event in events if event["outcome"] == "succeeded"] == list(STAGES)
     assert events[-1]["outcome"] == "completed"
-    assert events[-2]["summary"]["total_records_fact"] == 5
+    assert events[-2]["figures"]["summary"]["total_records_fact"] == 5
     verdicts = refresh.mart.read_partitions(store.VALIDATIONS).select("passed", "run_date")
     assert rows_of(verdicts) == [(True, RUN_TIME.date())] * 4
     [landed] = Path(refresh.mart.path("landing/books")).glob("*.csv")
@@ -126,9 +126,10 @@ def test_a_completed_run_that_lost_rows_is_not_sound(spark, target):
     rehearsal = Rehearsal(spark, target)
     verdict = {"table_name": store.FACT, "row_count": 4, "passed": False}
     rehearsal.reports = lambda: {"validation": [verdict]}
-    rehearsal.run()
-    status = refresh_status(rehearsal.mart)
-    assert not status.is_sound and "fact_loans: 4 rows, not passed" in status.notice
+    for start in (rehearsal.run, rehearsal.resume):
+        start()
+        status = refresh_status(rehearsal.mart)
+        assert not status.is_sound and "fact_loans: 4 rows, not passed" in status.notice
 
 
 def test_a_stage_run_alone_outdates_the_later_ones(spark, target):
