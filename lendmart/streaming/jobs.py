@@ -55,7 +55,8 @@ def stream_staging_loans(
         undated = batch.where(parse_timestamp("loan_timestamp").isNull())
         append_batch(warehouse, batch_id, {STAGING: staged, UNDATED_LOANS: undated})
 
-    run_stream(read_stream(spark, source, "loans", pace), stage, warehouse, STAGING, pace)
+    arriving = read_stream(spark, source, "loans", pace)
+    run_stream(arriving, stage, warehouse, STAGING, pace.within_day(run_time))
     return warehouse.read_partitions(STAGING).drop(BATCH_ID)
 
 
@@ -92,9 +93,13 @@ def stream_monthly_kpi(
 ) -> DataFrame:
     """Keep the monthly KPIs current, however late a loan is entered."""
     warehouse = Warehouse(spark, target)
+
+    def store(months: DataFrame, _: int) -> None:
+        warehouse.write(KPIS, months)
+
     arriving = dated_loans(read_stream(spark, source, "loans", pace), calendar_end(run_time))
     kpis = monthly_kpis(measure_loans(arriving, run_time))
-    run_stream(kpis, lambda rows, _: warehouse.write(KPIS, rows), warehouse, KPIS, pace, "complete")
+    run_stream(kpis, store, warehouse, KPIS, pace.within_day(run_time), "complete")
     return warehouse.read(KPIS)
 
 
@@ -131,7 +136,7 @@ def stream_trending_books(
         leaders.merge(loans.leading_books(changed), loans.updated_leaders)
 
     counts = loans.windowed_loan_counts(read_stream(spark, source, "loans", pace), run_time.date())
-    run_stream(counts, rank, warehouse, TRENDING, pace, "update")
+    run_stream(counts, rank, warehouse, TRENDING, pace.within_day(run_time), "update")
     return leaders.read()
 
 

@@ -1,11 +1,14 @@
 """Reading an input table as a stream and running it into stored tables."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime, time
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendmart.errors import LendmartError
 from lendmart.schemas import INPUT_SCHEMAS
 from lendmart.session import run_together
 from lendmart.sources.warehouse import Warehouse
@@ -17,13 +20,26 @@ BATCH_ID = "batch_id"
 
 @dataclass(frozen=True)
 class Pace:
-    """How many files make a batch, and how often to look for new ones.
+    """How many files make a batch, and how often and for how long to look for new ones.
 
-    Without ``poll_seconds`` a job takes what has arrived and then stops.
+    Without ``poll_seconds`` a job takes what has arrived and then stops. A batch that
+    ``stop_after_seconds`` cuts short is repeated by the next run.
     """
 
     files_per_batch: int = 10_000
     poll_seconds: int | None = None
+    stop_after_seconds: int | None = None
+
+    def within_day(self, run_time: datetime) -> Self:
+        """This pace, but polling no longer than the run date lasts.
+
+        A job that reports as of that date would take the next day's loans for misdated ones.
+        """
+        if self.poll_seconds is None:
+            return self
+        day_end = datetime.combine(run_time.date(), time.max, run_time.tzinfo)
+        left = int((day_end - run_time).total_seconds()) + 1
+        return replace(self, stop_after_seconds=min(left, self.stop_after_seconds or left))
 
 
 DEFAULT_PACE = Pace()
@@ -31,6 +47,8 @@ DEFAULT_PACE = Pace()
 
 def read_stream(spark: SparkSession, source: str, name: str, pace: Pace) -> DataFrame:
     """The files of an input table as a stream with the declared schema."""
+    if source.startswith(("csv:", "jdbc:")):
+        raise LendmartError("The source of a stream must be a folder of Parquet tables")
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     # As a pattern, the path may be a single file as well as a folder of them.
     return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(
@@ -62,7 +80,7 @@ def run_stream(
         .start()
     )
     try:
-        query.awaitTermination()
+        query.awaitTermination(pace.stop_after_seconds)
     finally:
         query.stop()
 
