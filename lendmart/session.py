@@ -9,9 +9,20 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# The jobs give the same results without these settings.
-SETTINGS = {
+# Settings that must be made before a session starts. No result depends on them.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Let iterations and micro-batches reuse generated code; the jobs add no jars to a session.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Drop the files of a checkpoint once no DataFrame uses it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression dominates the time of short jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Tuning that applies unless the cluster, `spark-submit` or the caller has chosen otherwise.
+DEFAULT_TUNING = {
     # Split a skewed join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spare the loans a sort when each partition of the other side has turned out to be small.
@@ -20,25 +31,21 @@ SETTINGS = {
     # Rows are costly for their compressed size, so even a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Let iterations and micro-batches reuse generated code; the jobs add no jars to a session.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Drop the files of a checkpoint once no DataFrame uses it.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state has no watermark to bound it, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column expression dominates the time of short jobs.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("lendmart")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name in DEFAULT_TUNING.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, DEFAULT_TUNING[name])
+    return spark
 
 
 def run_together(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:

@@ -35,7 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def harsh(spark: SparkSession) -> SparkSession:
-    """A session in which no table counts as small, clocks jump in spring and ANSI mode is off."""
+    """An untuned session: no table counts as small, clocks jump in spring and ANSI mode is off."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
