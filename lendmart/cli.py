@@ -1,4 +1,4 @@
-"""The command line: seed tables, refresh the mart, run reports on it, or run any single job."""
+"""The command line: seed tables, refresh the mart, check or report on it, or run any job."""
 
 import argparse
 import dataclasses

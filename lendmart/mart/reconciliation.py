@@ -41,8 +41,8 @@ def audit_keys(facts: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
     ``members`` holds, for each such column, the one key column of its dimension. The fact is read
     once and counted per key before the join, so a bestseller skews nothing.
     """
-    references = facts.unpivot([], list(members), "key_column", "key")
-    used = references.groupBy("key_column", "key").count()
+    foreign_keys = facts.unpivot([], list(members), "key_column", "key")
+    used = foreign_keys.groupBy("key_column", "key").count()
     offered = union_all(
         keys.toDF("key").withColumn("key_column", F.lit(name)) for name, keys in members.items()
     )

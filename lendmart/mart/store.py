@@ -29,7 +29,7 @@ KPIS = "monthly_kpi_summary"
 MART_TABLES = (STAGING, DIM_DATE, DIM_BOOK, DIM_PATRON, FACT, PERFORMANCE, KPIS)
 
 # The dimension, and its key, that each key column of the fact refers to.
-FACT_REFERENCES = {
+FOREIGN_KEYS = {
     "book_key": (DIM_BOOK, "book_key"),
     "patron_key": (DIM_PATRON, "patron_key"),
     "loan_date_key": (DIM_DATE, "date_key"),
@@ -111,7 +111,7 @@ class Mart(Warehouse):
         """Whether each key of the stored fact finds exactly one row of its stored dimension."""
         members = {
             column: self.read(dimension).select(key)
-            for column, (dimension, key) in FACT_REFERENCES.items()
+            for column, (dimension, key) in FOREIGN_KEYS.items()
         }
         return audit_keys(self.read(FACT), members)
 

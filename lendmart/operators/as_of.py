@@ -20,7 +20,7 @@ def as_of_join(
 ) -> DataFrame:
     """Add ``value`` from the key's last event at or before each row; null if there is none.
 
-    With ``forward`` it is the first event at or after the row. Both inputs have the columns
+    With ``forward`` it is the first event at or after the row. Both inputs have the
     ``keys``, ``time`` and ``sequence``; the last orders the rows of one instant. The inputs are
     merged into one timeline and scanned, so rows are never paired with all events of their key.
     """
