@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.operators.skew import WAYS, hot_keys, is_small
+from lendmart.operators.skew import WAYS, hot_keys, hot_keys_by_column, is_small
 
 _SALT = "_salt"
 
@@ -28,20 +28,44 @@ class Salting:
     def __init__(self, probe: DataFrame | None, keys: Sequence[str]):
         self._keys = list(keys)
         self._hot = None if probe is None or is_small(probe) else hot_keys(probe, keys)
-        self.join_keys = self._keys if self._hot is None else [*keys, _SALT]
+
+    @classmethod
+    def by_column(cls, probe: DataFrame | None, columns: Sequence[str]) -> dict[str, "Salting"]:
+        """A salting for each of several key columns of one type, at the cost of a single pass."""
+        saltings = {name: cls(None, [name]) for name in columns}
+        if probe is not None and not is_small(probe):
+            for name, hot in hot_keys_by_column(probe, columns).items():
+                saltings[name]._hot = hot
+        return saltings
+
+    @property
+    def join_keys(self) -> list[str]:
+        """The columns on which `spread` rows meet a `copied` table."""
+        return self._keys if self._hot is None else [*self._keys, _SALT]
 
     def join(
-        self, rows: DataFrame, table: DataFrame, how: str = "inner", null_safe: bool = False
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        how: str = "inner",
+        null_safe: bool = False,
+        by: Sequence[str] = (),
     ) -> DataFrame:
         """Join the `spread` rows to the `copied` table."""
-        left, right, on = self.spread(rows), self.copied(table), self.join_keys
+        left, right, on = self.spread(rows, by), self.copied(table), self.join_keys
         joined = join_null_safe(left, right, on, how) if null_safe else left.join(right, on, how)
         return joined if self._hot is None else joined.drop(_SALT)
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of each hot key out over its salts."""
-        # A recomputed partition holds the same rows, so this salt survives a lost executor.
-        return self._salted(rows, f"spark_partition_id() % coalesce({WAYS}, 1)")
+    def spread(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Deal the rows of each hot key out over its salts, by a hash of the columns ``by``.
+
+        By default these are all columns, which keeps Spark from pruning any. The row's partition
+        enters the hash, so that equal rows are spread too. A recomputed partition holds the same
+        rows, so the salt survives a lost executor.
+        """
+        names = by or [name.replace("`", "``") for name, kind in rows.dtypes if "map<" not in kind]
+        row_hash = f"xxhash64(spark_partition_id(), `{'`, `'.join(names)}`)"
+        return self._salted(rows, f"if({WAYS} IS NULL, 0, int(pmod({row_hash}, {WAYS})))")
 
     def copied(self, table: DataFrame) -> DataFrame:
         """Repeat the rows of each hot key once per salt."""
@@ -62,16 +86,17 @@ def lookup(
     *,
     null_safe: bool = False,
     probe: DataFrame | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to ``table`` as ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
     A table within the broadcast threshold is left to Spark. Beyond it the hot keys are salted.
     Where ``rows`` is costly to compute, pass a cheaper frame with the same keys as ``probe``, and
-    the hot keys are sought in that.
+    the hot keys are sought in that. For ``by``, see `Salting.spread`.
     """
     keys = [keys] if isinstance(keys, str) else keys
     probe = rows if probe is None else probe
-    return Salting(None if is_small(table) else probe, keys).join(rows, table, how, null_safe)
+    return Salting(None if is_small(table) else probe, keys).join(rows, table, how, null_safe, by)
 
 
 def mark_known(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

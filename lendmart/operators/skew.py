@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.sources.scratch import materialize
+
 WAYS = "_ways"
 
 _PROBE_FRACTION = 0.01
@@ -39,13 +41,32 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     number of shuffle partitions, so the result is safe to broadcast. It is frozen, so both sides
     of a join see the same keys.
     """
-    shares = 2 * shuffle_partitions(rows)
-    counts = rows.sample(_PROBE_FRACTION, _PROBE_SEED).groupBy(*keys).count()
+    probed = rows.sample(_PROBE_FRACTION, _PROBE_SEED)
+    return _unless_empty(_heavy(probed, keys, shares=2 * shuffle_partitions(rows)))
+
+
+def hot_keys_by_column(rows: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame | None]:
+    """`hot_keys` for each of several columns of one type, from a single pass over ``rows``."""
+    pairs = ", ".join(f"'{name}', {name}" for name in columns)
+    probed = rows.sample(_PROBE_FRACTION, _PROBE_SEED).selectExpr(
+        f"stack({len(columns)}, {pairs}) AS (name, value)"
+    )
+    hot = _heavy(probed, ["name", "value"], shares=2 * shuffle_partitions(rows) * len(columns))
+    return {
+        name: _unless_empty(hot.where(F.col("name") == name).selectExpr(f"value AS {name}", WAYS))
+        for name in columns
+    }
+
+
+def _heavy(probed: DataFrame, keys: Sequence[str], shares: int) -> DataFrame:
+    counts = probed.groupBy(*keys).count()
     total = counts.agg(F.sum("count")).scalar()
-    hot = (
+    return materialize(
         counts.where(F.col("count") >= _MIN_PROBED_ROWS)
         .select(*keys, F.ceil(F.col("count") * shares / total).cast("int").alias(WAYS))
         .where(F.col(WAYS) > 1)
-        .toArrow()
     )
-    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+
+
+def _unless_empty(rows: DataFrame) -> DataFrame | None:
+    return None if rows.isEmpty() else rows

@@ -45,16 +45,21 @@ def write_records(spark: SparkSession, path: str, records: Iterable[Record]) ->
         stream.close()
 
 
-def read_records(spark: SparkSession, path: str) -> list[Record]:
-    """The complete lines of a file made by `write_records`; none if it is absent."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The contents of a small file."""
     system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return []
     stream = system.open(location)
     try:
-        *lines, _unfinished = bytes(stream.readAllBytes()).decode().split("\n")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_records(spark: SparkSession, path: str) -> list[Record]:
+    """The complete lines of a file made by `write_records`; none if it is absent."""
+    if not exists(spark, path):
+        return []
+    *lines, _unfinished = read_bytes(spark, path).decode().split("\n")
     return [json.loads(line) for line in lines]
 
 
