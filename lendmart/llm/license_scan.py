@@ -90,10 +90,7 @@ class LicenseScanner:
         self._sizes = [len(wording) for wording in wordings]
         self._min_coverage = min_coverage
         self._automaton = SuffixAutomaton(wordings)
-        self._phrases_ending = [
-            [number for number, end in places if templates[number].whole and end == self._sizes[number]]
-            for places in self._automaton.places
-        ]
+        self._phrases_ending = list(map(self._whole_suffixes, range(len(self._automaton.places))))
 
     def scan(self, text: bytes) -> tuple[int, list[Finding]]:
         """The number of words in a text, and what is found in it."""
@@ -117,6 +114,15 @@ class LicenseScanner:
         findings = phrases + _best_fits(enough)
         return len(words), sorted(findings, key=lambda finding: (finding.start, finding.template))
 
+    def _whole_suffixes(self, state: int) -> set[int]:
+        """The phrases with which the longest run of a state ends."""
+        return {
+            number
+            for reach, suffix in self._automaton.suffixes(state, max(self._sizes, default=0), 1)
+            for number, end in self._automaton.places[suffix]
+            if self._templates[number].whole and end == self._sizes[number] <= reach
+        }
+
     def _reaches(self, state: int, length: int) -> dict[tuple[int, int], int]:
         """How far back the words just read agree with each place in a standard text."""
         reaches: dict[tuple[int, int], int] = {}
