@@ -33,7 +33,7 @@ _TERM = re.compile(
     re.VERBOSE | re.IGNORECASE,
 )
 _JOINER = re.compile(r"""\s*+(?:\+|\|\||\.\.?)\s*+|[ \t]*+(?:\\\n\s*+)?(?=["'])""")
-_BARE = re.compile(r"""(?:\$\{\w++\}|[^\s"'`,;&<>()\[\]{}])++(?![(\[])""")
+_BARE = re.compile(r"""(?:\$\{\w++\}|\?(?!\w++=)|[^\s"'`,;&?<>()\[\]{}])++""")
 _LINE_END = re.compile(r"[ \t\r]*+(?:[#\n]|\Z)")
 _PLACEHOLDER = re.compile(r"[$#]?\{([\w.]++)\}|\$(\w++)")
 
@@ -57,9 +57,19 @@ def assignments(text: str) -> list[Assignment]:
     """All assignments of a text in order. A name in a value means its latest assignment before."""
     found: list[Assignment] = []
     latest: dict[str, int] = {}
+    bare_end = 0
     for target in _targets(text):
+        if target.end() < bare_end:
+            continue
         name = _plain(target["element"] or target["macro"] or target["name"])
-        parts, quoted = _value(text, target, latest)
+        parts = _expression(text, target, latest)
+        quoted = bool(parts)
+        if not quoted and (bare := _BARE.match(text, target.end())):
+            if _is_value(text, target, bare.end()):
+                parts = list(_interpolated(text, *bare.span(), latest))
+            # Signs inside an unquoted value belong to it, but "note: a=b" does assign to a.
+            if not target[0].endswith(": "):
+                bare_end = bare.end()
         if parts:
             latest[name] = len(found)
             found.append(Assignment(name, parts, quoted))
@@ -77,11 +87,10 @@ def _targets(text: str) -> Iterator[re.Match[str]]:
         yield from _TARGET.finditer(text, line_start, line_end)
 
 
-def _value(
-    text: str, target: re.Match[str], latest: dict[str, int]
-) -> tuple[list[Literal | int], bool]:
+def _expression(text: str, target: re.Match[str], latest: dict[str, int]) -> list[Literal | int]:
+    """The quoted literals and known names that the right-hand side joins."""
     if target["element"]:
-        return list(_interpolated(text, *target.span("content"), latest)), True
+        return list(_interpolated(text, *target.span("content"), latest))
     parts: list[Literal | int] = []
     at = target.end()
     while term := _TERM.match(text, at):
@@ -94,13 +103,14 @@ def _value(
         if not (joiner := _JOINER.match(text, term.end())) or not (parts or "+" in joiner[0]):
             break
         at = joiner.end()
-    if parts:
-        return parts, True
-    bare = _BARE.match(text, target.end())
-    # After a colon, an unquoted value must end its line, or any sentence would be a setting.
-    if bare and (target["sign"] != ":" or _LINE_END.match(text, bare.end())):
-        return list(_interpolated(text, *bare.span(), latest)), False
-    return [], False
+    return parts
+
+
+def _is_value(text: str, target: re.Match[str], end: int) -> bool:
+    """Whether the unquoted word up to ``end`` is a value, and not a call or the start of a clause."""
+    if target["sign"] == ":":
+        return bool(_LINE_END.match(text, end))
+    return not text.startswith(("(", "["), end)
 
 
 def _interpolated(text: str, start: int, end: int, latest: dict[str, int]) -> Iterator[Literal | int]:
