@@ -155,7 +155,7 @@ class Page:
             if eligible[number] and number != headline:
                 away = 0 if headline is None else abs(distance[number] - distance[headline])
                 size = 0 if block.mostly_links else len(self._texts[number])
-                weights[block.element.slot] += size / (1 + away) ** (1 + (number < (headline or 0)))
+                weights[block.element.slot] += size / (1 + away) ** (2 + (number < (headline or 0)))
         slot = max(weights, key=weights.__getitem__, default=None)
         return [
             ok and block.element.slot == slot or number == headline
