@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmart.analytics import circulation, collection, durations, estimates, networks, patrons
 from lendmart.analytics.notices import LOANS_PER_PAGE, paged_notices, whole_notices
 from lendmart.clock import DEFAULT_RUN_TIME
-from lendmart.operators.communities import LEVELS
+from lendmart.operators.communities import MIN_GAIN
 from lendmart.sources.tables import read_table, read_tables
 from lendmart.sources.warehouse import Warehouse
 
@@ -190,12 +190,12 @@ def book_influence_rank(spark: SparkSession, source: str) -> DataFrame:
     return networks.influence(read_table(spark, source, "loans"))
 
 
-def reading_communities(spark: SparkSession, source: str, levels: int = LEVELS) -> DataFrame:
+def reading_communities(spark: SparkSession, source: str, min_gain: float = MIN_GAIN) -> DataFrame:
     """Groups of books that the same patrons borrow, for planning shelves and reading lists.
 
-    Fewer ``levels`` give more and smaller groups.
+    A higher ``min_gain`` ends the search sooner, with more and smaller groups.
     """
-    return networks.book_communities(read_table(spark, source, "loans"), levels)
+    return networks.book_communities(read_table(spark, source, "loans"), min_gain)
 
 
 def approx_similar_readers(spark: SparkSession, source: str) -> DataFrame:

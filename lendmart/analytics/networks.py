@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.mart.facts import dated_loans
-from lendmart.operators.communities import LEVELS, find_communities
+from lendmart.operators.communities import MIN_GAIN, find_communities
 from lendmart.operators.joins import lookup
 from lendmart.operators.nearest_sets import nearest_sets
 from lendmart.operators.ordering import OrderedGroups
@@ -52,10 +52,10 @@ def influence(loans: DataFrame) -> DataFrame:
     return pagerank(links, INFLUENCE_ITERATIONS, INFLUENCE_DAMPING).toDF("book_id", "score")
 
 
-def book_communities(loans: DataFrame, levels: int = LEVELS) -> DataFrame:
+def book_communities(loans: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Each borrowed book with its community, named by its first book id, and its own readers."""
     choices = loans.selectExpr("patron_id AS user", "book_id AS item").distinct()
-    books = find_communities(choices, levels)
+    books = find_communities(choices, min_gain)
     communities = books.groupBy("community").agg(
         F.expr("min(item) AS community_id"), F.expr("count(*) AS community_size")
     )

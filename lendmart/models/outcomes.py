@@ -27,8 +27,7 @@ from lendmart.sources import files
 from lendmart.sources.scratch import checkpoint, materialize
 from lendmart.sources.warehouse import Warehouse
 
-# Lending periods outside this range, and unknown ones, are taken for slips of the usual one.
-PLAUSIBLE_PERIODS = (0, 90)
+# Stands in for a lending period that is unknown or negative; a feature of its own says which.
 USUAL_PERIOD = 21
 
 # Whose track record counts, and with how many loans' weight it is drawn towards the overall mean.
@@ -114,7 +113,7 @@ def checkouts(books: DataFrame, loans: DataFrame, periods: Periods = DEFAULT_PER
         *TRACKED,
         "loan_date",
         "due_date",
-        F.when(period.between(*PLAUSIBLE_PERIODS), period).otherwise(USUAL_PERIOD).alias("period"),
+        F.when(period >= 0, period).otherwise(USUAL_PERIOD).alias("period"),
         split.alias("split"),
         F.expr(f"if({_IS_TRAINING}, year * 12 + month, {_AFTER_TRAINING}) AS record_month"),
         is_overdue().alias("is_overdue"),

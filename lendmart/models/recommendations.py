@@ -1,7 +1,9 @@
-"""Recommendations from association rules: who borrows one book tends to borrow another soon.
+"""Recommendations from reading communities: who reads within a community goes on to its favourites.
 
-A book's score for a patron is the confidence of all rules that lead to it from the patron's books,
-plus its share of all borrowing. The ten best by that score are found exactly.
+A book's score for a patron estimates the chance that it is their next: the patron's affinity to the
+book's community times the book's share of all reading in it. The affinity is the part of the
+patron's own books that lie there, drawn towards the community's part of all reading. Every loan
+counts, and the ten best by that score are found exactly.
 """
 
 from datetime import date, timedelta
@@ -10,94 +12,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.mart.facts import dated_loans
+from lendmart.operators.communities import find_communities
 from lendmart.operators.joins import lookup
-from lendmart.operators.ordering import OrderedGroups, number_rows, top_per_group
-from lendmart.session import run_together
+from lendmart.operators.ordering import number_rows, top_per_group
 from lendmart.sources.scratch import materialize
 
 RECOMMENDED_BOOKS = 10
 
-# Two books go together if a patron first borrowed them at most this many new books apart.
-NEARBY_BOOKS = 8
-
-# A rule needs this many patrons, and this share of all that goes together with its first book.
-MIN_SUPPORT = 2
-MIN_CONFIDENCE = 0.005
-
-# Added to a book's evidence, so that a rarely borrowed one yields only weak rules.
-DOUBT = 20
+# Everyone is taken to have also read this many books as the whole library reads.
+PRIOR_BOOKS = 5
 
 
 def recommend(loans: DataFrame, learn_before: date, count: int = RECOMMENDED_BOOKS) -> DataFrame:
     """For each patron with a loan before the day: the best books among those they had not read."""
     history = materialize(reading_history(loans, learn_before))
-    rules, popularity = run_together(
-        loans.sparkSession,
-        lambda: materialize(association_rules(history)),
-        lambda: materialize(_popularity(history)),
-    )
-    by_rule = lookup(history, rules, "book_id", "inner").selectExpr(
-        "patron_id", "then_book_id AS book_id", "confidence", "false AS is_read"
-    )
-    # Without a rule, a book can only be among the best if it is among the most popular; and each
-    # book that the patron has read makes room for at most one more of those.
-    ranks = f"if(position = 1, sequence(1, {count + 1}L), array(position + {count}))"
-    by_popularity = lookup(
-        history.selectExpr("patron_id", f"explode({ranks}) AS rank"), popularity, "rank", "inner"
-    ).selectExpr("patron_id", "book_id", "0D AS confidence", "false AS is_read")
-    read = history.selectExpr("patron_id", "book_id", "0D AS confidence", "true AS is_read")
-    unread = (
-        by_rule.unionByName(by_popularity)
-        .unionByName(read)
-        .groupBy("patron_id", "book_id")
-        .agg(F.expr("sum(confidence) AS confidence"), F.expr("any(is_read) AS is_read"))
-        .where("NOT is_read")
-    )
-    scored = lookup(unread, popularity, "book_id", probe=by_popularity).selectExpr(
-        "patron_id", "book_id", "rint(confidence * 1e9) / 1e9 + share AS score"
-    )
-    best = top_per_group(scored, ["patron_id"], [F.desc("score"), "book_id"], count)
-    return best.select("patron_id", "place", "book_id", "score")
+    books = find_communities(history.toDF("user", "item")).toDF("book_id", "readers", "community")
+    return best_unread(history, books, count)
 
 
 def reading_history(loans: DataFrame, learn_before: date) -> DataFrame:
-    """Each patron's distinct books, with their ``position`` in the order of first borrowing."""
-    firsts = materialize(
-        dated_loans(loans, learn_before - timedelta(days=1))
-        .groupBy("patron_id", "book_id")
-        .agg(F.expr("min(loan_timestamp) AS first_loan"))
-    )
-    in_order = OrderedGroups(["patron_id"], ["first_loan", "book_id"])
-    numbered = in_order.running_total(in_order.split(firsts), "position", F.lit(1))
-    return numbered.select("patron_id", "book_id", "position")
+    """Each patron's distinct books, of the loans made before a day."""
+    earlier = dated_loans(loans, learn_before - timedelta(days=1))
+    return earlier.select("patron_id", "book_id").distinct()
 
 
-def association_rules(history: DataFrame) -> DataFrame:
-    """Rules from ``book_id`` to ``then_book_id`` with their ``confidence``.
+def best_unread(history: DataFrame, books: DataFrame, count: int) -> DataFrame:
+    """Each patron's best unread books, given every book's ``readers`` and ``community``.
 
-    Confidences of one book add up to at most 1, which bounds its rules whatever its popularity.
+    Within a community the scores fall with the readers. So a patron who has read n of its books need
+    only be offered its first n + ``count``, and likewise the library's first for all other communities.
     """
-    ahead = history.selectExpr(
-        "patron_id",
-        "book_id AS earlier",
-        f"explode(sequence(position + 1, position + {NEARBY_BOOKS})) AS position",
+    volumes = books.groupBy("community").agg(F.expr("sum(readers) AS volume"))
+    books = materialize(lookup(books, volumes, "community"))
+    most_read = [F.desc("readers"), "book_id"]
+    shelves = materialize(number_rows(books, ["community", *most_read], "rank"))
+    library = materialize(number_rows(books, most_read, "rank"))
+
+    tastes = materialize(
+        lookup(history, books, "book_id").groupBy("patron_id", "community").agg(F.expr("count(*) own"))
     )
-    together = materialize(
-        ahead.join(history, ["patron_id", "position"])
-        .selectExpr("least(earlier, book_id) AS one", "greatest(earlier, book_id) AS two")
-        .groupBy("one", "two")
-        .agg(F.expr("count(*) AS support"))
-    ).selectExpr("stack(2, one, two, two, one) AS (book_id, then_book_id)", "support")
-    evidence = together.groupBy("book_id").agg(F.expr("sum(support) AS evidence"))
-    return (
-        lookup(together.where(f"support >= {MIN_SUPPORT}"), evidence, "book_id", "inner")
-        .selectExpr("book_id", "then_book_id", f"support / (evidence + {DOUBT}) AS confidence")
-        .where(f"confidence >= {MIN_CONFIDENCE}")
+    patrons = materialize(tastes.groupBy("patron_id").agg(F.expr("sum(own) AS books_read")))
+    firsts = shelves.groupBy("community").agg(F.expr("min(rank) AS first"))
+    by_taste = lookup(tastes, firsts, "community").selectExpr(
+        "patron_id", "own", f"explode(sequence(first, first + own + {count - 1})) AS rank", "community"
+    )
+    by_fame = patrons.selectExpr(
+        "patron_id", "0L AS own", f"explode(sequence(1L, books_read + {count})) AS rank"
+    )
+    weight = f"readers * (own / volume + {PRIOR_BOOKS} / {max(history.count(), 1)})"
+    unread = (
+        lookup(by_taste, shelves, ["community", "rank"], "inner")
+        .unionByName(lookup(by_fame, library, "rank", "inner"))
+        .groupBy("patron_id", "book_id")
+        .agg(F.expr(f"max({weight}) AS weight"))
+        .join(history, ["patron_id", "book_id"], "left_anti")
+    )
+    best = top_per_group(unread, ["patron_id"], [F.desc("weight"), "book_id"], count)
+    return best.join(patrons, "patron_id").selectExpr(
+        "patron_id", "place", "book_id", f"weight / (books_read + {PRIOR_BOOKS}) AS score"
     )
-
-
-def _popularity(history: DataFrame) -> DataFrame:
-    """Each book's ``rank`` by its number of borrowers, and its ``share`` of all of them."""
-    ranked = number_rows(history.groupBy("book_id").count(), [F.desc("count"), "book_id"], "rank")
-    everyone = ranked.agg(F.sum("count")).scalar()
-    return ranked.select("book_id", "rank", (F.col("count") / everyone).alias("share"))

@@ -1,120 +1,115 @@
-"""Communities of items that the same users choose, by local moves and merges that raise modularity.
+"""Communities of items that the same users choose, by moves and merges that raise modularity.
 
-This follows the Louvain method (Blondel et al., 2008) on the graph in which a user with n items
-links each two of them with weight 1 / (n - 1). That graph is never built. Each user instead pulls
-their items towards their own few favourite communities, so a step costs a fixed amount per choice.
+Users and items both carry a label, and the measure is the modularity of the graph between them
+(Barber, 2007). Given one side's labels, each node of the other can pick its best on its own, so the
+sides take turns. Between rounds whole communities merge, which single moves cannot achieve (Liu and
+Murata, 2010). Every step is an aggregation over all choices; no pair of items is ever formed.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.operators.frames import cached
 from lendmart.operators.joins import Salting, lookup
-from lendmart.operators.ordering import top_per_group
+from lendmart.operators.skew import shuffle_partitions
 from lendmart.sources.scratch import materialize
 
-LEVELS = 3
-
-# A user with more items than this is dealt out into several, each with a random share of them.
-# Every choice still counts, and every link keeps its expected weight.
-_MAX_BREADTH = 1000
-
-_FAVOURITES = 3
-# Among communities that a user likes equally, the larger goes first, so that users agree early.
-_SIZE_BIAS = 0.1
-
-
-def find_communities(choices: DataFrame, levels: int = LEVELS) -> DataFrame:
-    """For distinct rows of ``user`` and ``item``: each item, its ``users`` and its ``community``.
-
-    Each level makes the communities coarser, until no merge raises modularity any more.
+# The search ends with the first round that raises modularity by less than this.
+MIN_GAIN = 0.002
+
+
+def find_communities(choices: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+    """For distinct rows of ``user`` and ``item``: each item, its ``users`` and its ``community``."""
+    choices = materialize(choices)
+    users, items = (
+        materialize(choices.groupBy(side).agg(F.count("*").alias(f"{side}_degree")))
+        for side in ("user", "item")
+    )
+    edges = materialize(lookup(lookup(choices, users, "user"), items, "item", probe=choices))
+    total = max(edges.count(), 1)
+
+    best = labels = items.toDF("node", "degree").withColumn("community", F.xxhash64("node"))
+    reached = -1.0
+    with _Edges.held(edges, "item", "user") as to_users, _Edges.held(edges, "user", "item") as to_items:
+        while True:
+            user_labels = to_users.follow(labels, total)
+            labels = to_items.follow(user_labels, total)
+            modularity = (labels.agg(F.sum("gain")).first()[0] or 0) / total
+            best = labels if modularity >= reached else best
+            if modularity - reached < min_gain:
+                return best.selectExpr("node AS item", "degree AS users", "community")
+            reached = modularity
+            labels = _merged(to_users.votes(labels), labels, user_labels, total)
+
+
+class _Edges:
+    """The choices, seen from one side and partitioned by it once, so that only labels are shuffled.
+
+    Labels have ``node``, ``degree`` and ``community``.
     """
-    graph = _ChoiceGraph(choices)
-    labels = graph.move_items(graph.singletons())
-    for _ in range(levels):
-        labels = graph.merge_communities(graph.move_items(labels))
-    return graph.move_items(labels).drop("volume")
-
-
-class _ChoiceGraph:
-    """The steps work on labels: ``item``, ``users``, ``community`` and the latter's ``volume``."""
 
-    def __init__(self, choices: DataFrame):
-        choices = materialize(choices)
-        parts = choices.groupBy("user").agg(F.expr(f"ceil(count(*) / {_MAX_BREADTH}) AS parts"))
-        dealt = lookup(choices, parts, "user").selectExpr(
-            "xxhash64(user, pmod(xxhash64(item), parts)) AS user", "item"
-        )
-        breadth = F.count("*").over(Window.partitionBy("user"))
-        self._choices = materialize(dealt.withColumn("breadth", breadth))
-        self._by_item = Salting(choices, ["item"])
-        self._total = max(choices.count(), 1)
-
-    def singletons(self) -> DataFrame:
-        """Every item in a community of its own."""
-        items = self._choices.groupBy("item").agg(F.expr("count(*) AS users"))
-        return materialize(items.selectExpr("*", "xxhash64(item) AS community", "users AS volume"))
-
-    def move_items(self, labels: DataFrame) -> DataFrame:
-        """Move every item to the community that pulls it the most beyond what chance would."""
-        choices = self._labelled(labels)
-        at_home = "int(favourite = community)"
-        chance = f"double(users) * (favourite_volume - users * {at_home}) / {self._total}"
-        moved = (
-            choices.join(self._favourites(_tastes(choices)), "user")
-            .groupBy("item", "users", "community", "favourite", "favourite_volume")
-            .agg(F.expr(f"sum((favourite_items - {at_home}) / greatest(breadth - 1, 1)) AS pull"))
-            .groupBy("item", "users")
-            .agg(F.expr(f"{_best_favourite(f'pull - {chance}')} AS community"))
-        )
-        return _with_volumes(moved)
-
-    def merge_communities(self, labels: DataFrame) -> DataFrame:
-        """Merge every community into the larger one that pulls it most beyond chance, if any."""
-        tastes = _tastes(self._labelled(labels))
-        gain = f"pull - double(volume) * favourite_volume / {self._total}"
-        merges = materialize(
-            tastes.join(self._favourites(tastes), "user")
-            .where("array(favourite_volume, favourite) > array(volume, community)")
-            .groupBy("community", "volume", "favourite", "favourite_volume")
-            .agg(F.expr("sum(items / (breadth - 1) * favourite_items) AS pull"))
-            .where(f"{gain} > 0")
-            .groupBy("community")
-            .agg(F.expr(f"{_best_favourite(gain)} AS joins"))
-        )
-        # A community follows its partner one step, should that one merge as well.
-        onward = lookup(merges, merges.toDF("joins", "then_joins"), "joins")
-        return _with_volumes(
-            lookup(labels, onward, "community").selectExpr(
-                "item", "users", "coalesce(then_joins, joins, community) AS community"
-            )
+    def __init__(self, rows: DataFrame, salting: Salting):
+        self._rows, self._salting = rows, salting
+
+    @classmethod
+    @contextmanager
+    def held(cls, edges: DataFrame, voter: str, node: str) -> Iterator["_Edges"]:
+        """The edges from the side ``voter`` to the side ``node``, kept for the block."""
+        rows = edges.selectExpr(f"{voter} AS voter", f"{node} AS node", f"{node}_degree AS degree")
+        salting = Salting(rows, ["voter"])
+        spread = salting.spread(rows).repartition(shuffle_partitions(rows), *salting.join_keys)
+        with cached(spread):
+            yield cls(spread, salting)
+
+    def votes(self, labels: DataFrame) -> DataFrame:
+        """How many ``links`` each node has to each community, whose ``volume`` is its voters' links."""
+        voters = lookup(labels, _volumes(labels, "volume"), "community", "inner")
+        voters = self._salting.copied(voters.selectExpr("node AS voter", "community", "volume"))
+        return (
+            self._rows.join(voters, self._salting.join_keys)
+            .groupBy("node", "degree", "community", "volume")
+            .agg(F.expr("count(*) AS links"))
         )
 
-    def _labelled(self, labels: DataFrame) -> DataFrame:
-        """The choices with their labels. All work per user then shares this one shuffle."""
-        return self._by_item.join(self._choices, labels).repartition("user")
-
-    def _favourites(self, tastes: DataFrame) -> DataFrame:
-        liking = f"items - 2D * breadth * volume / {self._total} + {_SIZE_BIAS} * ln(volume)"
-        order = [F.expr(liking).desc(), "community"]
-        return top_per_group(tastes, ["user"], order, _FAVOURITES).selectExpr(
-            "user",
-            "community AS favourite",
-            "volume AS favourite_volume",
-            "items AS favourite_items",
+    def follow(self, labels: DataFrame, total: int) -> DataFrame:
+        """Put each node into the community to which it has most links beyond chance: its ``gain``."""
+        gain = f"links - double(degree) * volume / {total}"
+        return materialize(
+            self.votes(labels)
+            .groupBy("node", "degree")
+            .agg(F.expr(f"max(struct({gain} AS gain, community)) AS best"))
+            .select("node", "degree", "best.*")
         )
 
 
-def _tastes(choices: DataFrame) -> DataFrame:
-    per_community = choices.groupBy("user", "breadth", "community", "volume")
-    return per_community.agg(F.expr("count(*) AS items"))
-
-
-def _best_favourite(gain: str) -> str:
-    # Rounding keeps the order in which tasks add up their floats from deciding ties.
-    return f"max_by(favourite, (rint(({gain}) * 1e9), favourite))"
-
-
-def _with_volumes(labels: DataFrame) -> DataFrame:
-    labels = materialize(labels)
-    volumes = labels.groupBy("community").agg(F.expr("sum(users) AS volume"))
-    return materialize(lookup(labels, volumes, "community", "inner"))
+def _volumes(labels: DataFrame, name: str) -> DataFrame:
+    return labels.groupBy("community").agg(F.sum("degree").alias(name))
+
+
+def _merged(votes: DataFrame, items: DataFrame, users: DataFrame, total: int) -> DataFrame:
+    """The items' labels once each community has joined the one that suits it best, if that is larger."""
+    sizes = materialize(
+        _volumes(items, "items").join(_volumes(users, "users"), "community", "full").fillna(0)
+    )
+    between = materialize(
+        lookup(votes, users.selectExpr("node", "community AS partner"), "node", "inner")
+        .where("community <> partner")
+        .selectExpr("stack(2, community, partner, partner, community) AS (community, partner)", "links")
+        .groupBy("community", "partner")
+        .agg(F.expr("sum(links) AS links"))
+    )
+    partners = sizes.toDF("partner", "its_items", "its_users")
+    gain = f"links - (double(users) * its_items + double(its_users) * items) / {total}"
+    is_larger = "array(its_items + its_users, partner) > array(items + users, community)"
+    merges = materialize(
+        lookup(lookup(between, sizes, "community"), partners, "partner", probe=between)
+        .groupBy("community")
+        .agg(F.expr(f"max(struct({gain} AS gain, partner, {is_larger} AS is_larger)) AS best"))
+        .where("best.gain > 0 AND best.is_larger")
+        .select("community", "best.partner")
+    )
+    moved = lookup(items, merges, "community")
+    return materialize(moved.selectExpr("node", "degree", "coalesce(partner, community) AS community"))

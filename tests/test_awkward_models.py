@@ -2,15 +2,20 @@
 
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from itertools import permutations
 
 import numpy as np
 import pytest
 
 from lendmart.definitions import self_contained
 from lendmart.models import recommendations
+from lendmart.models.outcomes import checkouts
+from lendmart.operators.communities import find_communities
+from lendmart.operators.frames import local_rows
 from lendmart.registry import all_jobs
+from lendmart.sources.tables import read_tables
 from tests.compare import assert_same, rows_of, run_sql
+from tests.small_library import loan
+from tests.tables import add_files
 
 EXACT_COLUMNS = {
     "overdue_risk_model": "SELECT loan_id, split, is_overdue FROM loan_outcomes",
@@ -40,30 +45,32 @@ def test_every_row_gets_an_answer(results, awkward, name):
     assert np.isfinite(learned.select_dtypes("number")).all(axis=None)
 
 
-def test_recommendations_are_the_best_of_all_unread_books(results, awkward):
-    history = """
-        SELECT patron_id, book_id FROM typed_loans WHERE loan_date < '2025-07-01'
-        GROUP BY ALL ORDER BY min(loan_timestamp), book_id
-    """
+def test_recommendations_are_the_best_of_all_unread_books(spark, results, awkward):
+    history = "SELECT DISTINCT patron_id, book_id FROM typed_loans WHERE loan_date < '2025-07-01'"
+    readings = rows_of(run_sql(self_contained(history), awkward))
+    labels = find_communities(local_rows(spark, readings, "user string, item string"))
+    shelf = dict(rows_of(labels.select("item", "community")))
+    readers = Counter(book for _, book in readings)
+    volumes = Counter(shelf[book] for _, book in readings)
     lists = defaultdict(list)
-    for patron, book in rows_of(run_sql(self_contained(history), awkward)):
+    for patron, book in readings:
         lists[patron].append(book)
-    readers = Counter(book for books in lists.values() for book in books)
-    together = defaultdict(Counter)
-    for books in lists.values():
-        for (at, book), (other_at, other) in permutations(enumerate(books), 2):
-            if abs(at - other_at) <= recommendations.NEARBY_BOOKS:
-                together[book][other] += 1
 
     picks = results["book_recommendations"].result().to_pandas().sort_values("place")
+    prior = recommendations.PRIOR_BOOKS
     for patron, books in lists.items():
-        scores = {book: count / readers.total() for book, count in readers.items()}
-        for book in books:
-            evidence = together[book].total() + recommendations.DOUBT
-            least = max(recommendations.MIN_SUPPORT, recommendations.MIN_CONFIDENCE * evidence)
-            for other, support in together[book].items():
-                scores[other] += support / evidence if support >= least else 0
+        read = Counter(shelf[book] for book in books)
+        affinity = {
+            name: (read[name] + prior * volume / len(readings)) / (len(books) + prior)
+            for name, volume in volumes.items()
+        }
+        scores = {book: affinity[shelf[book]] * n / volumes[shelf[book]] for book, n in readers.items()}
         best = sorted((scores[book] for book in scores.keys() - set(books)), reverse=True)[:10]
         own = picks[picks.patron_id == patron]
         assert [scores[book] for book in own.book_id] == pytest.approx(best, abs=1e-8)
         assert list(own.score) == pytest.approx(best, abs=1e-8)
+
+
+def test_a_long_lending_period_is_kept_as_it_is(spark, tmp_path):
+    source = add_files(tmp_path, books=[], loans=[loan("L1", lent="2024-10-04 10:00:00")])
+    assert checkouts(*read_tables(spark, source, "books", "loans")).first().period == 120
