@@ -4,13 +4,16 @@ Overlaps in a *rare* member are counted directly, at a bounded cost per row. A *
 be in every set, so its sets are never paired with each other. Instead, sets with the same common
 members are of one *kind*, and those overlaps are counted once between kinds. Of all the sets that
 overlap a kind equally, only the smallest few can be its nearest, so no other is looked at.
+
+The very commonest members would still pair nearly all kinds. They are kept as bits instead, and the
+sets that are nearest by those alone come from the bounded search of `nearest_bitsets`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmart.operators.dedup import keep_last
 from lendmart.operators.joins import lookup
+from lendmart.operators.nearest_bitsets import MAX_BITS, BitsetTrie
 from lendmart.operators.ordering import top_per_group
 from lendmart.operators.set_similarity import count_shared, member_frequencies
 from lendmart.operators.skew import shuffle_partitions
@@ -42,7 +45,7 @@ def nearest_sets(memberships: DataFrame, count: int, common_above: int = COMMON_
         pairs = _both_ways(_rare_overlaps(rare, "owner", "size"))
     else:
         kinds = _Kinds(rows.where(is_common))
-        # A pair that is found both ways has its whole overlap only in the first.
+        # A pair that is found in several ways has its whole overlap in at least one.
         pairs = (
             _best(_both_ways(kinds.pairs_with_rare_members(rare)), count)
             .select(*_PAIR)
@@ -54,32 +57,46 @@ def nearest_sets(memberships: DataFrame, count: int, common_above: int = COMMON_
 
 
 class _Kinds:
-    """The kinds of the sets that have common members. A kind is named after its first set."""
+    """The kinds of the sets that have common members. A kind is named after its first set.
+
+    Its ``bits`` stand for the commonest members; the others are *listed*.
+    """
 
     def __init__(self, common: DataFrame):
         common = materialize(common)
+        order = [F.desc("frequency"), "member"]
+        commonest = materialize(
+            member_frequencies(common)
+            .orderBy(*order)
+            .limit(MAX_BITS)
+            .select("member", (F.row_number().over(Window.orderBy(*order)) - 1).alias("bit"))
+        )
+        self._width = commonest.count()
+        common = common.join(F.broadcast(commonest), "member", "left")
         # Sets are told apart by 180 bits of their members' digests, without gathering the members.
         digest = "sha2(string(member), 256)"
-        bits = (f"bit_xor(bigint(conv(substr({digest}, {at}, 15), 16, 10)))" for at in (1, 16, 31))
+        parts = (f"bit_xor(bigint(conv(substr({digest}, {at}, 15), 16, 10)))" for at in (1, 16, 31))
         sets = materialize(
             common.groupBy("owner", "size").agg(
-                F.expr(f"concat_ws(':', {', '.join(bits)}) AS fingerprint"),
-                F.expr("count(*) AS kind_size"),
+                F.expr(f"concat_ws(':', {', '.join(parts)}) AS fingerprint"),
+                F.expr("count_if(bit IS NULL) AS listed"),
+                F.expr("coalesce(bit_or(shiftleft(1L, bit)), 0) AS bits"),
             )
         )
         names = sets.groupBy("fingerprint").agg(F.expr("min(owner) AS kind"))
         self._sets = materialize(lookup(sets, names, "fingerprint").drop("fingerprint"))
-        firsts = self._sets.where("owner = kind").select("owner", "kind_size")
-        self._members = materialize(lookup(common, firsts, "owner", "inner"))
+        firsts = self._sets.where("owner = kind").select("owner", "listed", "bits")
+        self._listed = materialize(lookup(common.where("bit IS NULL"), firsts, "owner", "inner"))
 
     def pairs_with_rare_members(self, rare: DataFrame) -> DataFrame:
         """The whole overlap of each two sets that share a rare member."""
-        pairs = _rare_overlaps(
-            lookup(rare, self._sets.drop("size"), "owner"), "kind_size", "kind", "owner", "size"
+        described = lookup(rare, self._sets.drop("size"), "owner")
+        pairs = _rare_overlaps(described, "listed", "kind", "owner", "size", "bits").withColumn(
+            "shared", F.expr("shared + coalesce(bit_count(bits & other_bits), 0)")
         )
-        pairs = materialize(pairs.where(f"shared >= {_MIN_SHARED} OR kind IS NOT NULL"))
-        met = pairs.selectExpr("kind AS small", "other_kind AS large").dropna().distinct()
-        between = materialize(count_shared(met, self._members).toDF("kind", "other_kind", "common"))
+        pairs = materialize(pairs.where(f"shared >= {_MIN_SHARED} OR listed > 0"))
+        met = pairs.where("listed > 0").selectExpr("kind AS small", "other_kind AS large").distinct()
+        between = materialize(count_shared(met, self._listed).toDF("kind", "other_kind", "common"))
         return lookup(pairs, between, ["kind", "other_kind"]).withColumn(
             "shared", F.expr("shared + coalesce(common, 0)")
         )
@@ -92,22 +109,26 @@ class _Kinds:
         smallest = top_per_group(sets, ["other_kind"], smallest_first, kept)
         offers = lookup(self._overlapping_kinds(), smallest, "other_kind", "inner")
         best = top_per_group(offers, ["kind", "shared"], smallest_first, kept)
-        return lookup(self._sets, best, "kind", "inner").where("owner <> other").select(*_PAIR)
+        by_lists = lookup(self._sets, best, "kind", "inner").select(*_PAIR)
+        trie = BitsetTrie(self._sets.select("owner", "size", "bits"), self._width, _MIN_SHARED)
+        return by_lists.unionByName(trie.nearest(kept)).where("owner <> other")
 
     def _overlapping_kinds(self) -> DataFrame:
-        """The overlaps of kinds, among them all of two or more members, in both directions."""
-        # Kinds that share two members share one that is the commonest of neither.
-        commonest = keep_last(self._members, ["owner"], ["frequency", "member"])
-        rest = self._members.join(commonest, ["owner", "member"], "left_anti")
-        rest = materialize(rest.selectExpr("member", "struct(kind_size, owner) AS small"))
+        """The whole overlap of the kinds that share a listed member, in both directions."""
+        holders = self._listed.selectExpr("member", "struct(listed, owner, bits) AS small")
+        spread = holders.repartition(shuffle_partitions(holders), "small")
         met = (
-            lookup(rest, rest.toDF("member", "large"), "member", "inner")
+            lookup(spread, holders.toDF("member", "large"), "member", "inner", probe=holders)
             .where("small <= large")
-            .selectExpr("small.owner AS small", "large.owner AS large")
+            .selectExpr(
+                "small.owner AS small",
+                "large.owner AS large",
+                "bit_count(small.bits & large.bits) AS in_bits",
+            )
             .distinct()
         )
-        overlaps = count_shared(materialize(met), self._members).selectExpr(
-            "stack(2, small, large, large, small) AS (kind, other_kind)", "shared"
+        overlaps = count_shared(materialize(met), self._listed).selectExpr(
+            "stack(2, small, large, large, small) AS (kind, other_kind)", "shared + in_bits AS shared"
         )
         return materialize(overlaps.distinct())
 

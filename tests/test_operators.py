@@ -13,7 +13,8 @@ from lendmart.operators.communities import find_communities
 from lendmart.operators.components import connected_components
 from lendmart.operators.edit_distance import close_texts
 from lendmart.operators.frames import local_rows
-from lendmart.operators.joins import join_null_safe, lookup
+from lendmart.operators.joins import Salting, join_null_safe, lookup
+from lendmart.operators.nearest_bitsets import BitsetTrie
 from lendmart.operators.nearest_sets import nearest_sets
 from lendmart.operators.ordering import OrderedGroups, number_rows
 from lendmart.operators.set_similarity import similar_sets
@@ -52,6 +53,13 @@ def test_salting_changes_no_join_result(harsh, skewed, how, null_safe):
     assert_same(lookup(skewed, table, "key", how, null_safe=null_safe), plain)
 
 
+def test_a_hot_key_that_starts_in_one_partition_is_spread(harsh):
+    rows = harsh.range(0, ROWS, numPartitions=1).selectExpr("id", "if(id % 9 = 0, id, 0) AS key")
+    salted = Salting(rows, ["key"]).spread(rows).where("key = 0").drop("id")
+    sizes = Counter(rows_of(salted))
+    assert len(sizes) >= 5 and max(sizes.values()) < 1.1 * min(sizes.values())
+
+
 def test_a_hot_key_is_joined_in_several_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -120,9 +128,7 @@ def memberships(session, sets):
     return local_rows(session, rows, "owner long, member long")
 
 
-@pytest.mark.parametrize("common_above", [0, 12, 1000])
-def test_nearest_sets_are_exact_wherever_common_members_begin(spark, common_above):
-    sets = random_sets()
+def three_nearest(sets):
     expected = []
     for owner, own in sets.items():
         partners = sorted(
@@ -132,7 +138,25 @@ def test_nearest_sets_are_exact_wherever_common_members_begin(spark, common_abov
         )
         for place, (dissimilarity, other, shared) in enumerate(partners[:3], 1):
             expected.append((owner, place, other, shared, -dissimilarity))
-    assert sorted_rows(nearest_sets(memberships(spark, sets), 3, common_above)) == expected
+    return expected
+
+
+@pytest.mark.parametrize("common_above", [0, 12, 1000])
+def test_nearest_sets_are_exact_wherever_common_members_begin(spark, common_above):
+    sets = random_sets()
+    found = nearest_sets(memberships(spark, sets), 3, common_above)
+    assert sorted_rows(found) == three_nearest(sets)
+
+
+def test_twenty_members_of_half_of_all_sets_pair_few_of_them(spark):
+    chance = random.Random(8)
+    bits = [chance.getrandbits(20) for _ in range(1200)]
+    sets = {n: {bit for bit in range(20) if value >> bit & 1} for n, value in enumerate(bits)}
+    assert sorted_rows(nearest_sets(memberships(spark, sets), 3)) == three_nearest(sets)
+
+    rows = [(owner, value.bit_count(), value) for owner, value in enumerate(bits)]
+    trie = BitsetTrie(local_rows(spark, rows, "owner long, size long, bits long"), 20, min_shared=2)
+    assert trie.contenders(4).count() < 0.05 * len(sets) ** 2 / 2
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 10), Fraction(4, 5)])
@@ -193,3 +217,10 @@ def test_planted_communities_are_found_despite_a_bestseller(spark):
         found[community] |= {item} - {"bestseller"}
     planted = [{f"{shelf}:{item}" for item in range(30)} for shelf in range(4)] + [{"lone item"}]
     assert sorted(filter(None, found.values()), key=min) == planted
+
+
+def test_long_reading_lists_stay_whole(spark):
+    choices = [(f"user {n}", f"{n % 2}:{item}") for n in range(6) for item in range(1001)]
+    labels = find_communities(local_rows(spark, choices, "user string, item string"))
+    groups = Counter((item[0], label) for item, label in rows_of(labels.select("item", "community")))
+    assert list(groups.values()) == [1001, 1001] and len({label for _, label in groups}) == 2
