@@ -6,7 +6,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.errors import LendmartError
 from lendmart.mart.sql_reports import STANDARD_REPORTS, run_reports
+from lendmart.mart.store import Mart
 from lendmart.plans.daily import STAGES, DailyRefresh
 from lendmart.plans.status import refresh_status
 from lendmart.registry import all_jobs
@@ -27,6 +28,11 @@ _MART_HELP = "the mart's folder"
 _OUTPUT_HELP = "a folder or JDBC URL for the whole result, instead of showing it"
 _CONVERTERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+# A date is today unless it is given, but a model needs some months of finished loans to be tested on.
+_DAYS_AGO = {"test_from": 200, "score_from": 50}
+# Moments that the clock cannot tell.
+_MUST_BE_GIVEN = ("snapshot_time",)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -68,7 +74,7 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the standard reports, or SQL files, on a stored mart."""
     statements = {path.stem: path.read_text(encoding="utf-8") for path in options.sql}
-    mart = Warehouse(spark, options.target)
+    mart = Mart(spark, options.target)
     for name, rows in run_reports(mart, options.run_time, statements or STANDARD_REPORTS).items():
         _deliver(name, rows, options.output)
 
@@ -151,8 +157,12 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
     if kind is bool:
         parser.add_argument(flag, action="store_true")
         return
-    if kind is datetime:
+    if name in _MUST_BE_GIVEN:
+        default = inspect.Parameter.empty
+    elif kind is datetime:
         default = datetime.now().replace(microsecond=0)
+    elif kind is date:
+        default = date.today() - timedelta(days=_DAYS_AGO.get(name, 0))
     required = default is inspect.Parameter.empty
     parser.add_argument(
         flag,

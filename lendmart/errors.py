@@ -49,3 +49,7 @@ class TableExistsError(LendmartError):
 
 class MissingTableError(LendmartError):
     """A stored table is absent, or its last write did not finish."""
+
+
+class MixedMartError(LendmartError):
+    """The tables of a mart come from different refreshes, so their keys do not match."""

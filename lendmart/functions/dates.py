@@ -3,6 +3,7 @@
 Arguments are column names or SQL expressions.
 """
 
+import re
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 
 UNKNOWN_DATE_KEY = -1
 
+ISO_DATE = "yyyy-MM-dd"
+ISO_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
+
 _WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
+_FIELD = re.compile("(yyyy|MM|dd|HH|mm|ss)")
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 
@@ -26,10 +31,8 @@ def timestamp_literal(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat(' ', 'seconds')}'"
 
 
-def parse_date(text: str, pattern: str | None = None) -> Column:
-    """The day that ``text`` names as exactly ``yyyy-MM-dd``, or in ``pattern``; otherwise null."""
-    if pattern is not None:
-        return F.try_to_date(F.expr(text), pattern)
+def parse_date(text: str) -> Column:
+    """The day that ``text`` names as exactly ``yyyy-MM-dd``; otherwise null."""
     return _cast_if_shaped(text, _DAY, "DATE")
 
 
@@ -38,6 +41,26 @@ def parse_timestamp(text: str) -> Column:
     return _cast_if_shaped(text, f"{_DAY} {_TIME}", "TIMESTAMP_NTZ")
 
 
+def respell(text: str, pattern: str, standard: str) -> Column:
+    """Text in ``pattern`` as text in the ``standard`` pattern, which must have the same fields.
+
+    A pattern holds yyyy, MM, dd, HH, mm and ss between literal characters, which may be quoted. Text
+    of any other shape gets a leading question mark, so that it stays present but is never valid.
+    """
+    if pattern == standard:
+        return F.expr(text)
+    parts = _FIELD.split(pattern.replace("'", ""))
+    fields = parts[1::2]
+    if sorted(fields) != sorted(_FIELD.findall(standard)):
+        raise ValueError(f"The pattern {pattern!r} must have each field of {standard!r} once")
+    pieces = (rf"(\d{{{len(part)}}})" if part in fields else re.escape(part) for part in parts)
+    shape = rf"\A{''.join(pieces)}\z"
+    reordered = _FIELD.sub(lambda field: f"${fields.index(field[0]) + 1}", standard)
+    value = F.expr(text)
+    foreign = F.concat(F.lit("?"), value)
+    return F.when(value.rlike(shape), F.regexp_replace(value, shape, reordered)).otherwise(foreign)
+
+
 def date_key(day: str) -> Column:
     """A day as the number yyyyMMdd, and a missing one as the key of the unknown date."""
     number = f"year({day}) * 10000 + month({day}) * 100 + day({day})"

@@ -18,6 +18,11 @@ def days_loaned(run_time: datetime) -> Column:
     return duration_days(datetime.combine(run_time.date(), time.min))
 
 
+def first_whole_day() -> Column:
+    """The first midnight not before the loan. Its days until any midnight are the dates between."""
+    return F.expr("date(loan_timestamp + INTERVAL '23:59:59' HOUR TO SECOND)")
+
+
 def is_late(run_time: datetime) -> Column:
     """Whether the loan outlasts its due date by the clock, whatever its status; never null."""
     return F.expr(f"coalesce({_loan_end(run_time)} > cast(due_date AS TIMESTAMP_NTZ), false)")

@@ -1,8 +1,13 @@
 """Aggregates of the fact table."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.clock import calendar_end
+from lendmart.functions.dates import date_literal
+from lendmart.functions.loans import first_whole_day, is_overdue
 from lendmart.functions.numbers import ratio
 
 _KPI_NAMES = {
@@ -27,10 +32,43 @@ def loan_performance(facts: DataFrame, book: str = "book_key") -> DataFrame:
 
 
 def monthly_kpis(facts: DataFrame) -> DataFrame:
-    """The same measures per year and month, over all books. ``facts`` may be a stream."""
+    """The same measures per year and month, over all books."""
     return _monthly_measures(facts).withColumnsRenamed(_KPI_NAMES)
 
 
+def lasting_terms() -> dict[str, Column]:
+    """What a dated loan adds to sums that hold on every run date, and so can be stored and added to.
+
+    ``days`` runs from the loan to its return, or for an open loan back to the start of 1970.
+    """
+    return {
+        "loans": F.lit(1),
+        "open_loans": F.isnull("return_date").cast("int"),
+        "overdue_loans": is_overdue(),
+        "days": F.coalesce(F.unix_date("return_date"), F.lit(0)) - F.unix_date(first_whole_day()),
+    }
+
+
+def measures_as_of(sums: DataFrame, run_time: datetime, *keys: str) -> DataFrame:
+    """The monthly measures for a run date, from sums of `lasting_terms` per ``loan_date``."""
+    days = f"days + open_loans * unix_date({date_literal(run_time)})"
+    return (
+        sums.where(f"loan_date <= {date_literal(calendar_end(run_time))}")
+        .groupBy(*keys, F.year("loan_date").alias("year"), F.month("loan_date").alias("month"))
+        .agg(
+            F.expr("sum(loans) AS total_loans"),
+            F.expr(f"sum({days}) / sum(loans) AS avg_days_loaned"),
+            F.expr("sum(overdue_loans) AS total_overdue"),
+        )
+        .withColumn("monthly_overdue_rate", ratio("total_overdue", "total_loans"))
+    )
+
+
+def kpis_as_of(sums: DataFrame, run_time: datetime) -> DataFrame:
+    """`monthly_kpis` from such sums."""
+    return measures_as_of(sums, run_time).withColumnsRenamed(_KPI_NAMES)
+
+
 def fact_summary(
     facts: DataFrame, book: str = "book_key", patron: str = "patron_key"
 ) -> DataFrame:

@@ -10,13 +10,14 @@ from lendmart.clock import calendar_end
 from lendmart.functions.dates import date_key, date_literal, day_name, is_weekend
 from lendmart.mart.staging import book_details, patron_details
 from lendmart.operators.dedup import keep_first
+from lendmart.operators.joins import join_null_safe
 from lendmart.operators.ordering import number_rows
 
 # Where the calendar starts if the data holds no date at all.
 FALLBACK_START = date(2025, 1, 1)
 
 _DATE_ROLES = ("loan_timestamp", "due_date", "return_date", "membership_date")
-_BOOK_ATTRIBUTES = ("book_title", "genre")
+BOOK_ATTRIBUTES = ("book_title", "genre")
 _PATRON_ATTRIBUTES = ("patron_name", "membership_date")
 
 
@@ -45,43 +46,45 @@ def calendar(staging: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def surrogate_keys(
-    loans: DataFrame, id_column: str, key_column: str, attributes: Sequence[str] = ()
-) -> DataFrame:
-    """Number the distinct ids 1 to N by their first loan, with that loan's ``attributes``.
+def surrogate_keys(loans: DataFrame, id_column: str, key_column: str) -> DataFrame:
+    """Number the distinct ids 1 to N by their first loan.
 
     Loans are ordered as the desk issues their ids: by length, then by text.
     """
     issue_order = [F.length("loan_id"), F.col("loan_id")]
-    firsts = keep_first(loans.select(id_column, "loan_id", *attributes), [id_column], issue_order)
-    numbered = number_rows(firsts, [*issue_order, id_column], key_column)
-    return numbered.select(key_column, id_column, *attributes)
+    firsts = keep_first(loans.select(id_column, "loan_id"), [id_column], issue_order)
+    return number_rows(firsts, [*issue_order, id_column], key_column).select(key_column, id_column)
 
 
 def numbered_on(
     dimension: DataFrame, rows: DataFrame, id_column: str, key_column: str, order: str
 ) -> DataFrame:
-    """Those ``rows`` whose id the dimension lacks, with the next free keys in the given order."""
+    """Those ``rows`` whose id the dimension lacks, with the next free keys in the given order.
+
+    Null is an id. Only the ids are numbered, so that no attribute is copied into a checkpoint.
+    """
     highest_key = dimension.agg(F.max(key_column)).first()[0] or 0
-    newcomers = rows.join(dimension, id_column, "left_anti")
-    return number_rows(newcomers, [order], key_column, first=highest_key + 1)
+    ids = rows.select(id_column, F.col(order).alias("_turn"))
+    newcomers = join_null_safe(ids, dimension, [id_column], "left_anti")
+    keys = number_rows(newcomers, ["_turn"], key_column, first=highest_key + 1).drop("_turn")
+    return join_null_safe(rows, keys, [id_column])
 
 
 def book_dimension(staging: DataFrame) -> DataFrame:
     """One row per borrowed book, whether or not the catalogue knows it."""
-    return surrogate_keys(staging, "book_id", "book_key", _BOOK_ATTRIBUTES)
+    return _staged_dimension(staging, "book_id", "book_key", BOOK_ATTRIBUTES)
 
 
 def patron_dimension(staging: DataFrame) -> DataFrame:
     """One row per borrower, registered or not."""
-    return surrogate_keys(staging, "patron_id", "patron_key", _PATRON_ATTRIBUTES)
+    return _staged_dimension(staging, "patron_id", "patron_key", _PATRON_ATTRIBUTES)
 
 
 def borrowed_books(books: DataFrame, loans: DataFrame) -> DataFrame:
     """The book dimension straight from the source tables, without widening every loan."""
     keys = surrogate_keys(loans, "book_id", "book_key")
     keyed = keys.join(book_details(books), "book_id", "left")
-    return keyed.select("book_key", "book_id", *_BOOK_ATTRIBUTES)
+    return keyed.select("book_key", "book_id", *BOOK_ATTRIBUTES)
 
 
 def borrowers(patrons: DataFrame, loans: DataFrame) -> DataFrame:
@@ -89,3 +92,11 @@ def borrowers(patrons: DataFrame, loans: DataFrame) -> DataFrame:
     keys = surrogate_keys(loans, "patron_id", "patron_key")
     keyed = keys.join(patron_details(patrons), "patron_id", "left")
     return keyed.select("patron_key", "patron_id", *_PATRON_ATTRIBUTES)
+
+
+def _staged_dimension(
+    staging: DataFrame, id_column: str, key_column: str, attributes: Sequence[str]
+) -> DataFrame:
+    """Attributes are reduced by hashing and attached last, so that no loan is sorted with them."""
+    described = keep_first(staging.select(id_column, *attributes).distinct(), [id_column], attributes)
+    return join_null_safe(surrogate_keys(staging, id_column, key_column), described, [id_column])

@@ -1,5 +1,6 @@
 """The loan fact table, and measured loans for analyses that need no surrogate keys."""
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -7,23 +8,25 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.dates import date_key, date_literal
 from lendmart.functions.loans import days_loaned, is_overdue
+from lendmart.mart.staging import id_saltings
 from lendmart.operators.frames import computed_once
-from lendmart.operators.joins import lookup
-from lendmart.schemas import LOANS
+from lendmart.operators.joins import Salting, lookup
+from lendmart.schemas import BIGINT, INT, LOANS, TEXT, columns
 from lendmart.sources.tables import typed
 
-FACT_COLUMNS = (
-    "loan_id",
-    "book_key",
-    "patron_key",
-    "loan_date_key",
-    "due_date_key",
-    "return_date_key",
-    "loan_count",
-    "days_loaned",
-    "is_overdue",
-    "status",
+FACT_SCHEMA = columns(
+    loan_id=TEXT,
+    book_key=BIGINT,
+    patron_key=BIGINT,
+    loan_date_key=INT,
+    due_date_key=INT,
+    return_date_key=INT,
+    loan_count=INT,
+    days_loaned=INT,
+    is_overdue=INT,
+    status=TEXT,
 )
+FACT_COLUMNS = tuple(FACT_SCHEMA.names)
 
 
 def dated_loans(loans: DataFrame, through: date | None = None) -> DataFrame:
@@ -55,24 +58,27 @@ def measure_loans(loans: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def attach_keys(loans: DataFrame, **dimensions: DataFrame) -> DataFrame:
+def attach_keys(
+    loans: DataFrame, saltings: Mapping[str, Salting] | None = None, **dimensions: DataFrame
+) -> DataFrame:
     """Add ``<name>_key`` from each named dimension, by ``<name>_id``. A null id has a key too."""
-    keyed = loans
-    for name, dimension in dimensions.items():
-        keys = dimension.select(f"{name}_id", f"{name}_key")
-        keyed = lookup(keyed, keys, f"{name}_id", null_safe=True, probe=loans)
-    return keyed
+    keys = {f"{name}_id": rows.select(f"{name}_id", f"{name}_key") for name, rows in dimensions.items()}
+    saltings = saltings or id_saltings(loans, *keys.values())
+    for member, table in keys.items():
+        loans = saltings[member].join(loans, table, "left", null_safe=True, by=["loan_id"])
+    return loans
 
 
 def fact_table(
-    staging: DataFrame, dim_book: DataFrame, dim_patron: DataFrame, run_time: datetime
+    staging: DataFrame,
+    dim_book: DataFrame,
+    dim_patron: DataFrame,
+    run_time: datetime,
+    saltings: Mapping[str, Salting] | None = None,
 ) -> DataFrame:
-    """One row per staged loan, with two surrogate keys, three date keys and the measures.
-
-    Each task's rows are in date order, so a query on some days skips most of each stored file.
-    """
-    facts = attach_keys(measure_loans(staging, run_time), book=dim_book, patron=dim_patron)
-    return facts.select(*FACT_COLUMNS).sortWithinPartitions("loan_date_key")
+    """One row per staged loan, with two surrogate keys, three date keys and the measures."""
+    measured = measure_loans(staging, run_time)
+    return attach_keys(measured, saltings, book=dim_book, patron=dim_patron).select(*FACT_COLUMNS)
 
 
 def with_genre(loans: DataFrame, books: DataFrame) -> DataFrame:

@@ -86,14 +86,17 @@ def fact_loans(
     target: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Store one fact per loan, under the keys of the book and patron dimensions."""
-    loans = read_table(spark, source, "loans")
+    """Store one fact per loan, under the keys of the book and patron dimensions.
+
+    Where ``target`` holds a dimension, its keys are used, and an id that it lacks gets a null key.
+    """
+    mart, loans = Mart(spark, target), read_table(spark, source, "loans")
     books, patrons = run_together(
         spark,
-        lambda: materialize(surrogate_keys(loans, "book_id", "book_key")),
-        lambda: materialize(surrogate_keys(loans, "patron_id", "patron_key")),
+        lambda: _keys(mart, store.DIM_BOOK, loans, "book"),
+        lambda: _keys(mart, store.DIM_PATRON, loans, "patron"),
     )
-    return Mart(spark, target).write(store.FACT, fact_table(loans, books, patrons, run_time))
+    return mart.write_fact(fact_table(loans, books, patrons, run_time))
 
 
 def loan_performance_mart(
@@ -107,9 +110,9 @@ def loan_performance_mart(
     days = calendar(facts.select("loan_timestamp"), run_time)
     # Keys are attached last, so that only the aggregate is joined to them.
     by_book_id = loan_performance(with_loan_month(facts, days), "book_id")
-    keys = surrogate_keys(facts, "book_id", "book_key")
-    performance = keys.join(by_book_id, "book_id").drop("book_id")
-    return Mart(spark, target).write(store.PERFORMANCE, performance)
+    mart = Mart(spark, target)
+    keys = _keys(mart, store.DIM_BOOK, facts, "book")
+    return mart.write(store.PERFORMANCE, keys.join(by_book_id, "book_id").drop("book_id"))
 
 
 def monthly_kpi_summary(
@@ -223,6 +226,13 @@ def weekend_usage_by_loan_date(
     return reports.loans_by_day_type(_loans_in_calendar(spark, source, run_time))
 
 
+def _keys(mart: Mart, dimension: str, loans: DataFrame, name: str) -> DataFrame:
+    """The keys of a stored dimension, or else those that it would have."""
+    if mart.has(dimension):
+        return mart.read(dimension).select(f"{name}_key", f"{name}_id")
+    return materialize(surrogate_keys(loans, f"{name}_id", f"{name}_key"))
+
+
 def _loans_to_stage(spark: SparkSession, source: str) -> DataFrame:
     # Staging has one row per loan, so it is empty exactly when the loans are.
     loans = read_table(spark, source, "loans")

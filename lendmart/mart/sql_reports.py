@@ -6,9 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lendmart.mart.reports import NEW_MEMBER_DAYS, TOP_TITLES
-from lendmart.mart.store import MART_TABLES
+from lendmart.mart.store import MART_TABLES, Mart
 from lendmart.operators.frames import union_all
-from lendmart.sources.warehouse import Warehouse
 
 STANDARD_REPORTS = {
     "top_books": f"""
@@ -89,12 +88,13 @@ _DIGEST_VALUES = {
 
 
 def run_reports(
-    mart: Warehouse, run_time: datetime, statements: Mapping[str, str] = STANDARD_REPORTS
+    mart: Mart, run_time: datetime, statements: Mapping[str, str] = STANDARD_REPORTS
 ) -> dict[str, DataFrame]:
-    """Run named statements on a stored mart, failing if one of its tables is absent.
+    """Run named statements on a stored mart, failing if a table is absent or left from an older run.
 
     The tables become temporary views under their own names, and a statement may use ``:run_date``.
     """
+    mart.require_one_build(*MART_TABLES)
     for name in MART_TABLES:
         mart.read(name).createOrReplaceTempView(name)
     arguments = {"run_date": run_time.date()}

@@ -1,5 +1,6 @@
 """The staging table: each loan, typed and widened with its book and patron."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,8 @@ from pyspark.sql import DataFrame
 from lendmart.errors import InvalidTimestampError
 from lendmart.functions.dates import parse_timestamp
 from lendmart.functions.loans import duration_days, is_late
-from lendmart.operators.joins import lookup
+from lendmart.operators.joins import Salting
+from lendmart.operators.skew import is_small
 from lendmart.schemas import LOANS, PATRONS
 from lendmart.sources.tables import typed
 
@@ -39,19 +41,30 @@ def patron_details(patrons: DataFrame) -> DataFrame:
     return typed(patrons.selectExpr("patron_id", "name AS patron_name", "membership_date"), PATRONS)
 
 
+def id_saltings(loans: DataFrame, *tables: DataFrame) -> dict[str, Salting]:
+    """How to join ``loans`` to ``tables`` by book and by patron; one pass, or none if all are small."""
+    probe = None if all(map(is_small, tables)) else loans
+    return Salting.by_column(probe, ["book_id", "patron_id"])
+
+
 def stage_loans(
-    books: DataFrame, patrons: DataFrame, loans: DataFrame, run_time: datetime
+    books: DataFrame,
+    patrons: DataFrame,
+    loans: DataFrame,
+    run_time: datetime,
+    saltings: Mapping[str, Salting] | None = None,
 ) -> DataFrame:
     """One row per loan, from raw or typed tables. Unknown ids and invalid dates give nulls.
 
     Call `require_valid_timestamps` first where an undated loan must stop the job.
     """
-    with_patrons = lookup(typed(loans, LOANS), patron_details(patrons), "patron_id")
-    return (
-        lookup(with_patrons, book_details(books), "book_id", probe=loans)
-        .withColumns({"duration_days": duration_days(run_time), "is_late": is_late(run_time)})
-        .select(*STAGING_COLUMNS)
-    )
+    details = {"patron_id": patron_details(patrons), "book_id": book_details(books)}
+    saltings = saltings or id_saltings(loans, *details.values())
+    staged = typed(loans, LOANS)
+    for key, table in details.items():
+        staged = saltings[key].join(staged, table, "left", by=["loan_id"])
+    measures = {"duration_days": duration_days(run_time), "is_late": is_late(run_time)}
+    return staged.withColumns(measures).select(*STAGING_COLUMNS)
 
 
 def require_valid_timestamps(loans: DataFrame) -> None:

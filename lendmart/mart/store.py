@@ -1,18 +1,22 @@
 """The stored mart. Each step reads what the earlier ones stored, so any can be run on its own."""
 
 import time
+import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from lendmart.errors import MixedMartError
 from lendmart.mart.aggregates import fact_summary, loan_performance, monthly_kpis, with_loan_month
 from lendmart.mart.dimensions import book_dimension, calendar, patron_dimension
-from lendmart.mart.facts import fact_table
+from lendmart.mart.facts import FACT_SCHEMA, fact_table
 from lendmart.mart.reconciliation import audit_keys, reconcile
-from lendmart.mart.staging import stage_loans
+from lendmart.mart.staging import id_saltings, stage_loans
+from lendmart.operators.joins import Salting
 from lendmart.quality.gate import require_rows
-from lendmart.schemas import BIGINT, BOOKS, DATE, DOUBLE, LOANS, PATRONS, columns
+from lendmart.schemas import BIGINT, BOOKS, DATE, DOUBLE, INT, LOANS, PATRONS, columns
 from lendmart.session import run_together
 from lendmart.sources.csv import read_csv, write_csv
 from lendmart.sources.scratch import checkpoint
@@ -28,6 +32,10 @@ PERFORMANCE = "loan_performance_mart"
 KPIS = "monthly_kpi_summary"
 MART_TABLES = (STAGING, DIM_DATE, DIM_BOOK, DIM_PATRON, FACT, PERFORMANCE, KPIS)
 
+# The fact is stored in one folder per month, yyyyMM, of its loans; 0 for undated ones.
+LOAN_MONTH = "loan_month"
+_STORED_FACT_SCHEMA = StructType([*FACT_SCHEMA, StructField(LOAN_MONTH, INT)])
+
 # The dimension, and its key, that each key column of the fact refers to.
 FOREIGN_KEYS = {
     "book_key": (DIM_BOOK, "book_key"),
@@ -54,7 +62,29 @@ _SUMMARY_SCHEMA = columns(
 
 
 class Mart(Warehouse):
-    """A warehouse that holds staging, the star schema, the aggregates and the daily reports."""
+    """A warehouse that holds staging, the star schema, the aggregates and the daily reports.
+
+    Surrogate keys are numbered afresh for every staging table. So each staging table is stamped as a
+    new *build*, every table made from it inherits the stamp, and tables of two builds never meet.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        super().__init__(spark, root)
+        # The hot ids that staging has found serve the fact too.
+        self._saltings: dict[str, Salting] | None = None
+
+    def require_one_build(self, *names: str) -> str:
+        """The build of the named tables. Fails if one is absent, or if they are not of one build."""
+        builds = {}
+        for name in names:
+            self.require(name)
+            builds[name] = self.notes(name).get("build")
+        if stale := [name for name in names if not builds[name] or builds[name] != builds[names[0]]]:
+            raise MixedMartError(
+                f"{', '.join(stale)} in {self.root} did not come from the same refresh as the"
+                " other tables; resume the refresh or run it again"
+            )
+        return builds[names[0]]
 
     def build(self, tables: Tables, run_time: datetime) -> None:
         """Replace all seven tables."""
@@ -69,8 +99,10 @@ class Mart(Warehouse):
 
     def store_staging(self, tables: Tables, run_time: datetime) -> DataFrame:
         """Replace staging."""
-        staging = stage_loans(tables[BOOKS], tables[PATRONS], tables[LOANS], run_time)
-        return self.write(STAGING, staging)
+        books, patrons, loans = tables[BOOKS], tables[PATRONS], tables[LOANS]
+        self._saltings = id_saltings(loans, books, patrons)
+        staging = stage_loans(books, patrons, loans, run_time, self._saltings)
+        return self._write_stamped(STAGING, staging, uuid.uuid4().hex)
 
     def require_staging(self) -> None:
         """Fail if staging is absent or empty."""
@@ -78,26 +110,36 @@ class Mart(Warehouse):
 
     def store_dimensions(self, run_time: datetime) -> None:
         """Replace the three dimensions from stored staging."""
-        staging = self.read(STAGING)
+        build, staging = self.require_one_build(STAGING), self.read(STAGING)
         run_together(
             self.spark,
-            lambda: self.write(DIM_DATE, calendar(staging, run_time)),
-            lambda: self.write(DIM_BOOK, book_dimension(staging)),
-            lambda: self.write(DIM_PATRON, patron_dimension(staging)),
+            lambda: self._write_stamped(DIM_DATE, calendar(staging, run_time), build),
+            lambda: self._write_stamped(DIM_BOOK, book_dimension(staging), build),
+            lambda: self._write_stamped(DIM_PATRON, patron_dimension(staging), build),
         )
 
     def store_fact(self, run_time: datetime) -> DataFrame:
         """Replace the fact from stored staging and dimensions."""
-        staging, dim_book, dim_patron = map(self.read, (STAGING, DIM_BOOK, DIM_PATRON))
-        return self.write(FACT, fact_table(staging, dim_book, dim_patron, run_time))
+        inputs = (STAGING, DIM_BOOK, DIM_PATRON)
+        build = self.require_one_build(*inputs)
+        facts = fact_table(*map(self.read, inputs), run_time, self._saltings)
+        return self._write_stamped(FACT, facts, build)
+
+    def write_fact(self, facts: DataFrame) -> DataFrame:
+        """Replace the fact, month by month and in date order, so that a query on a span skips most."""
+        by_month = facts.withColumn(LOAN_MONTH, F.expr("int(loan_date_key div 100)"))
+        gathered = by_month.hint("rebalance", LOAN_MONTH)
+        in_order = gathered.sortWithinPartitions(LOAN_MONTH, "loan_date_key")
+        return self.write(FACT, in_order, partition_by=LOAN_MONTH).drop(LOAN_MONTH)
 
     def store_aggregates(self) -> None:
         """Replace the performance mart and the KPIs from the stored fact and calendar."""
+        build = self.require_one_build(FACT, DIM_DATE)
         facts = with_loan_month(self.read(FACT), self.read(DIM_DATE))
         run_together(
             self.spark,
-            lambda: self.write(PERFORMANCE, loan_performance(facts)),
-            lambda: self.write(KPIS, monthly_kpis(facts)),
+            lambda: self._write_stamped(PERFORMANCE, loan_performance(facts), build),
+            lambda: self._write_stamped(KPIS, monthly_kpis(facts), build),
         )
 
     def store_validation(self, run_time: datetime) -> DataFrame:
@@ -132,3 +174,14 @@ class Mart(Warehouse):
     def summaries(self) -> DataFrame:
         """The summary report of every run date."""
         return read_csv(self.spark, self.path(SUMMARIES), _SUMMARY_SCHEMA)
+
+    def _scan(self, name: str) -> DataFrame:
+        # A fact without rows has no file from which its schema could be read.
+        if name == FACT:
+            return self.spark.read.schema(_STORED_FACT_SCHEMA).parquet(self.path(name))
+        return super()._scan(name)
+
+    def _write_stamped(self, name: str, rows: DataFrame, build: str) -> DataFrame:
+        stored = self.write_fact(rows) if name == FACT else self.write(name, rows)
+        self.annotate(name, {"build": build})
+        return stored

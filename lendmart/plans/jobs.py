@@ -11,11 +11,14 @@ from lendmart.mart import store
 from lendmart.mart.aggregates import fact_summary
 from lendmart.mart.facts import measure_loans
 from lendmart.mart.store import Mart
+from lendmart.operators.joins import lookup
 from lendmart.plans.daily import DailyRefresh, control_totals, fact_totals
 from lendmart.quality.cleaned_store import store_clean_tables
 from lendmart.quality.rules import rule_report
+from lendmart.schemas import BOOKS, ENTITIES, LOANS
 from lendmart.session import run_together
-from lendmart.sources.tables import read_extracts, read_sources
+from lendmart.sources.csv import Dialect
+from lendmart.sources.tables import Tables, read_csv_table, read_extracts, read_sources
 
 FAILED_RULES = "failed_rules"
 
@@ -55,19 +58,45 @@ def cleaned_refresh(
     Cleaning cannot mend everything, so rules that still fail are stored and do not stop the run.
     """
     mart = Mart(spark, target)
-    tables = store_clean_tables(read_extracts(spark, source), mart)
-    run_together(
-        spark,
-        lambda: mart.write(FAILED_RULES, rule_report(tables).where("NOT passed")),
-        lambda: mart.build_star(tables, run_time),
-    )
-    run_together(spark, mart.store_aggregates, lambda: mart.store_validation(run_time))
+    _clean_and_build(mart, read_extracts(spark, source), run_time)
     performance = mart.read(store.PERFORMANCE).join(mart.read(store.DIM_BOOK), "book_key")
     return performance.select(
         "book_id", "book_title", "year", "month", "total_loans", "avg_days_loaned", "total_overdue"
     )
 
 
+def csv_delivery_refresh(
+    spark: SparkSession,
+    source: str,
+    dialect: Dialect = Dialect(),
+    target: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Clean CSV extracts that another system wrote in its own ``dialect``, and build the mart.
+
+    ``source`` is the folder of the three ``landed_<table>.csv``. The result has each cleaned loan as
+    staging, the fact and the cleaned catalogue now hold it.
+    """
+    mart, folder = Mart(spark, target), source.removeprefix("csv:")
+    extracts = {
+        entity: read_csv_table(spark, folder, f"landed_{entity.name}", dialect) for entity in ENTITIES
+    }
+    copies = _clean_and_build(mart, extracts, run_time)[BOOKS].select("book_id", "total_copies")
+    measures = mart.read(store.FACT).select("loan_id", "days_loaned", "is_overdue")
+    loans = lookup(mart.read(store.STAGING), copies, "book_id", by=["loan_id"])
+    return loans.join(measures, "loan_id").select(
+        "loan_id",
+        "book_title",
+        "genre",
+        "total_copies",
+        "membership_date",
+        *LOANS.time_columns,
+        "status",
+        "days_loaned",
+        "is_overdue",
+    )
+
+
 def report_history(
     spark: SparkSession,
     source: str,
@@ -91,3 +120,14 @@ def report_history(
             partial(mart.store_validation, moment),
         )
     return mart.summaries().selectExpr("run_date", "* EXCEPT (run_date, execution_time_sec)")
+
+
+def _clean_and_build(mart: Mart, extracts: Tables, run_time: datetime) -> Tables:
+    tables = store_clean_tables(extracts, mart)
+    run_together(
+        mart.spark,
+        lambda: mart.write(FAILED_RULES, rule_report(tables).where("NOT passed")),
+        lambda: mart.build_star(tables, run_time),
+    )
+    run_together(mart.spark, mart.store_aggregates, lambda: mart.store_validation(run_time))
+    return tables

@@ -72,9 +72,12 @@ class BucketedTable:
         self.notes = {"schema": schema.jsonValue(), "buckets": self._buckets, **notes}
         files.write_records(self._spark, self._notes_path, [self.notes])
 
-    def read(self) -> DataFrame:
-        """The whole table."""
-        return self._scan(self._path).drop(_BUCKET)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The whole table, or the rows whose key is in ``keys``, read from their buckets alone."""
+        if keys is None:
+            return self._scan(self._path).drop(_BUCKET)
+        wanted = keys.select(*self.keys).distinct()
+        return join_null_safe(self._read_buckets(self._touched(keys)), wanted, self.keys, "left_semi")
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows whose key is in ``keys`` and add ``rows``, which have such keys."""
@@ -84,21 +87,27 @@ class BucketedTable:
         )
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add ``rows`` in place of any stored rows with their keys."""
+        """Add ``rows`` in place of any stored rows with their keys. Without any, write nothing."""
         with cached(rows):
-            self.replace(rows, rows)
+            if not rows.isEmpty():
+                self.replace(rows, rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``combine(stored, rows)`` in place of the buckets that ``rows`` fall into."""
         with cached(rows):
             self._update(rows, lambda stored: combine(stored, rows))
 
+    def _touched(self, keys: DataFrame) -> list[int]:
+        return [0] if self._has_one_bucket else keys.agg(F.collect_set(self._bucket)).first()[0]
+
+    def _read_buckets(self, buckets: list[int]) -> DataFrame:
+        return self._scan(self._path).where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
+
     def _update(self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
-        touched = [0] if self._has_one_bucket else keys.agg(F.collect_set(self._bucket)).first()[0]
+        touched = self._touched(keys)
         if not touched:
             return
-        is_touched = f"{_BUCKET} IN ({', '.join(map(str, touched))})"
-        stored = self._scan(self._path).where(is_touched).drop(_BUCKET)
+        stored = self._read_buckets(touched)
         revised = revise(stored).select(*stored.columns)
         _overwrite(self._clustered(revised), self._update_path, "static")
         files.write_records(self._spark, self._pending_path, [{"touched": touched}])

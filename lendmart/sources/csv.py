@@ -1,11 +1,17 @@
 """CSV with a header and doubled inner quotes, in which every value but empty text survives."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, fields
+from typing import Self
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from lendmart.errors import LendmartError
+from lendmart.functions.dates import ISO_DATE, ISO_TIMESTAMP
+
 # Spark's defaults escape with a backslash and trim values on writing.
 _FILE_OPTIONS = {
     "header": "true",
@@ -25,6 +31,29 @@ _LINE_END = "\n"
 _RECORDS_PER_FILE = 1_000_000
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How another system writes its CSV files.
+
+    Turn ``splittable`` on if no record spans lines; then several tasks read one large file.
+    """
+
+    date_format: str = ISO_DATE
+    timestamp_format: str = ISO_TIMESTAMP
+    null_words: Sequence[str] = ()
+    splittable: bool = False
+
+    @classmethod
+    def parse(cls, options: str) -> Self:
+        """The dialect of a query string such as ``null_words=NA,NULL&splittable=true``."""
+        given = dict(parse_qsl(options, keep_blank_values=True))
+        if unknown := given.keys() - {field.name for field in fields(cls)}:
+            raise LendmartError(f"A CSV source has no option {', '.join(sorted(unknown))}")
+        null_words = tuple(filter(None, given.pop("null_words", "").split(",")))
+        splittable = given.pop("splittable", "false") != "false"
+        return cls(**given, null_words=null_words, splittable=splittable)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV folder at ``path``, creating it if absent. Null is an empty field."""
     text = rows.selectExpr(*map(_as_text, rows.schema))
@@ -48,13 +77,20 @@ def read_csv(
     so that Spark can split them. Without a ``line_end`` it is guessed for each file.
     """
     reader = spark.read.options(**_FILE_OPTIONS, mode="FAILFAST", enforceSchema=False)
+    # A word for null may stand where a number belongs, so then all fields are first read as text.
+    as_text = schema and StructType([StructField(name, StringType()) for name in schema.names])
     rows = reader.csv(
-        path, schema, inferSchema=schema is None, multiLine=multiline, lineSep=line_end
+        path,
+        as_text if null_words else schema,
+        inferSchema=schema is None,
+        multiLine=multiline,
+        lineSep=line_end,
     )
     if not null_words:
         return rows
-    text = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
-    return rows.withColumns({name: null_if_word(F.col(name), null_words) for name in text})
+    text = {column.name for column in rows.schema if isinstance(column.dataType, StringType)}
+    wanted = [column for column in schema or rows.schema if column.name in text]
+    return rows.withColumns({column.name: _from_text(column, null_words) for column in wanted})
 
 
 def null_if_word(text: Column, words: Sequence[str] = NULL_WORDS) -> Column:
@@ -62,6 +98,14 @@ def null_if_word(text: Column, words: Sequence[str] = NULL_WORDS) -> Column:
     return F.when(~text.isin("", *words), text)
 
 
+def _from_text(column: StructField, null_words: Sequence[str]) -> Column:
+    text = null_if_word(F.col(column.name), null_words)
+    if isinstance(column.dataType, StringType):
+        return text
+    malformed = F.raise_error(F.concat(F.lit(f"Malformed {column.name}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(column.dataType), malformed))
+
+
 def _as_text(column: StructField) -> str:
     # A cast writes ISO dates and, unlike a format pattern, ignores the session's time zone.
     name = f"`{column.name}`"

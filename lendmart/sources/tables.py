@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendmart.functions.dates import parse_date, parse_timestamp
+from lendmart.functions.dates import ISO_DATE, ISO_TIMESTAMP, parse_date, parse_timestamp, respell
 from lendmart.operators.ordering import number_rows
 from lendmart.schemas import DATE, ENTITIES, INPUT_SCHEMAS, ROW_NO, TEXT, Entity
-from lendmart.sources.csv import read_csv
+from lendmart.sources.csv import Dialect, read_csv
 from lendmart.sources.jdbc import Database
 
 Tables = dict[Entity, DataFrame]
@@ -24,17 +24,18 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read an input table with its declared schema.
 
     ``source`` is a folder that holds ``<name>.parquet``, or ``csv:`` and a folder that holds
-    ``<name>.csv``, or a JDBC URL. The rows of a landed CSV extract and the lines of delivered files
-    are numbered in the order of the file names, then of the lines.
+    ``<name>.csv``, or a JDBC URL. The lines of delivered files, and the rows of a landed CSV extract
+    that has no ``row_no``, are numbered in the order of the file names, then of the lines. After a
+    ``?``, a CSV source may give the fields of its `Dialect`; dates come out in the standard form.
     """
     schema = INPUT_SCHEMAS[name]
     if source.startswith("jdbc:"):
         return Database(spark, source).read(name, key=schema.names[0]).to(schema)
     if source.startswith("csv:"):
-        folder = source.removeprefix("csv:")
+        folder, _, options = source.removeprefix("csv:").partition("?")
         if name == _DELIVERED_LINES:
             return _read_lines(spark, f"{folder}/{_DELIVERY_FOLDER}").select(*schema.names)
-        return _read_csv_table(spark, f"{folder}/{name}.csv", schema)
+        return read_csv_table(spark, folder, name, Dialect.parse(options))
     return spark.read.schema(schema).parquet(f"{source}/{name}.parquet")
 
 
@@ -72,16 +73,44 @@ def has_invalid_time(entity: Entity) -> Column:
     return reduce(or_, (F.isnotnull(name) & F.isnull(parse_column(entity, name)) for name in names))
 
 
-def _read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    delivered = StructType([column for column in schema if column.name != ROW_NO])
-    rows = read_csv(spark, path, delivered, line_end=None)
-    if ROW_NO not in schema.names:
+def read_csv_table(spark: SparkSession, folder: str, name: str, dialect: Dialect) -> DataFrame:
+    """Read the input table ``<name>.csv``, a file or a folder of files, with its declared schema."""
+    schema = INPUT_SCHEMAS[name]
+    path = f"{folder}/{name}.csv"
+    has_numbers = ROW_NO not in schema.names or _starts_with_row_numbers(spark, path)
+    rows = read_csv(
+        spark,
+        path,
+        StructType([column for column in schema if has_numbers or column.name != ROW_NO]),
+        null_words=dialect.null_words,
+        multiline=not dialect.splittable,
+        line_end=None,
+    )
+    dates, timestamps = (dialect.date_format, ISO_DATE), (dialect.timestamp_format, ISO_TIMESTAMP)
+    rows = rows.withColumns(
+        {
+            column: respell(column, *dates if entity.schema[column].dataType == DATE else timestamps)
+            for entity in ENTITIES
+            for column in entity.time_columns
+            if column in schema.names
+        }
+    )
+    if has_numbers:
         return rows
-    # One task reads a whole file, so the position rises from line to line.
-    order = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
+    # One task reads a whole block of a file, so within it the position rises from line to line.
+    order = {
+        "_file": F.input_file_name(),
+        "_block": F.input_file_block_start(),
+        "_line": F.monotonically_increasing_id(),
+    }
     return number_rows(rows.withColumns(order), list(order), ROW_NO).select(*schema.names)
 
 
+def _starts_with_row_numbers(spark: SparkSession, path: str) -> bool:
+    header = spark.read.text(path).where("_metadata.file_block_start = 0").first()
+    return header is not None and header.value.split(",")[0].strip('\ufeff"') == ROW_NO
+
+
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder).selectExpr(
         "_metadata.file_name",

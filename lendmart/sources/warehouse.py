@@ -19,6 +19,8 @@ SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists
 _MARKER = "_SUCCESS"
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_NOTES = "_notes.json"
+
 
 class Warehouse:
     """The tables under ``root``, or under a new scratch folder if there is no root."""
@@ -37,20 +39,34 @@ class Warehouse:
         """Whether the table is there and its last write finished."""
         return files.exists(self.spark, f"{self.path(name)}/{_MARKER}")
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table that `write` stored."""
+    def require(self, name: str) -> None:
+        """Fail unless the table is there and its last write finished."""
         if not self.has(name):
             raise MissingTableError(f"There is no finished table {name} in {self.root}")
+
+    def read(self, name: str) -> DataFrame:
+        """Read a table that `write` stored."""
+        self.require(name)
         return self._scan(name)
 
-    def write(self, name: str, rows: DataFrame, mode: WriteMode = "replace") -> DataFrame:
+    def write(
+        self, name: str, rows: DataFrame, mode: WriteMode = "replace", partition_by: str | None = None
+    ) -> DataFrame:
         """Replace a table, append to it, or fail if it exists; then return it as stored."""
         if mode == "fail" and files.exists(self.spark, self.path(name)):
             raise TableExistsError(f"Table {name} already exists in {self.root}")
-        rows.write.options(**_WRITE_OPTIONS).parquet(self.path(name), mode=SAVE_MODES[mode])
+        rows.write.options(**_WRITE_OPTIONS).parquet(self.path(name), SAVE_MODES[mode], partition_by)
         self._schemas[name] = rows.schema
         return self._scan(name)
 
+    def annotate(self, name: str, notes: files.Record) -> None:
+        """Keep some notes inside a stored table. They last until it is replaced."""
+        files.write_records(self.spark, f"{self.path(name)}/{_NOTES}", [notes])
+
+    def notes(self, name: str) -> files.Record:
+        """What `annotate` noted; empty if nothing."""
+        return files.read_record(self.spark, f"{self.path(name)}/{_NOTES}")
+
     def write_partition(self, name: str, rows: DataFrame, column: str, value: object) -> None:
         """Replace the one partition of a table where ``column``, a day or number, is ``value``."""
         rows.write.parquet(f"{self.path(name)}/{column}={value}", mode="overwrite")

@@ -48,8 +48,10 @@ def test_only_exact_and_real_times_are_parsed(harsh, parse, kind, example):
 
 
 def test_dates_can_be_parsed_in_another_pattern(spark):
-    parsed = apply(spark, dates.parse_date("value", "dd/MM/yyyy"), ["17/08/2024", "soon", None])
-    assert parsed == [date(2024, 8, 17), None, None]
+    values = ["17/08/2024", "soon", None, "31/02/2024", "7/8/2024", "2024-08-17"]
+    respelled = apply(spark, dates.respell("value", "dd/MM/yyyy", dates.ISO_DATE), values)
+    assert [text is None for text in respelled] == [text is None for text in values]
+    assert apply(spark, dates.parse_date("value"), respelled) == [date(2024, 8, 17), *[None] * 5]
 
 
 def test_elapsed_days_are_rounded_down(harsh):

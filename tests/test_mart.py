@@ -45,7 +45,7 @@ def test_staging_measures_open_loans_to_the_run_time(mart):
 
 
 def test_the_fact_measures_open_loans_to_midnight_and_keys_by_first_loan(mart):
-    assert in_issue_order(mart.read(store.FACT)) == [
+    assert in_issue_order(mart.read(store.FACT).drop(store.LOAN_MONTH)) == [
         (1, 1, 20240203, 20240210, 20240210, 1, 6, 0, "Returned"),
         (2, 2, 20240205, 20240212, 20240215, 1, 10, 1, "Returned"),
         (2, 1, 20240229, 20240307, -1, 1, 19, 1, "Overdue"),

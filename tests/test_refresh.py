@@ -1,16 +1,22 @@
 """The daily refresh: what it stores and records, and how it fails and resumes."""
 
 import json
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from lendmart.errors import EmptyTableError, MissingTableError, QualityError
+from lendmart.errors import EmptyTableError, MissingTableError, MixedMartError, QualityError
+from lendmart.mart import jobs as mart_jobs
 from lendmart.mart import store
+from lendmart.mart.sql_reports import run_reports
+from lendmart.operators import skew
 from lendmart.plans.daily import STAGES, DailyRefresh
+from lendmart.plans.jobs import csv_delivery_refresh
 from lendmart.plans.status import refresh_status
-from tests.compare import assert_same, rows_of
+from lendmart.sources.csv import Dialect
+from lendmart.sources.tables import read_sources, read_table
+from tests.compare import assert_same, rows_of, sorted_rows
 from tests.small_library import BOOKS, LOANS, RUN_TIME, loan, write_small_library
 
 
@@ -150,3 +156,77 @@ def test_another_days_progress_is_not_resumed(spark, target):
 def test_later_stages_need_stored_staging(spark, target):
     with pytest.raises(MissingTableError, match="staging"):
         DailyRefresh(spark, "unused", target, RUN_TIME).run(first="fact")
+
+
+def test_reports_refuse_a_half_refreshed_mart(spark, tmp_path, target):
+    DailyRefresh(spark, write_small_library(tmp_path / "old"), target, RUN_TIME).run()
+    source = write_small_library(tmp_path / "new", loans=LOANS[2:])
+    refresh = DailyRefresh(spark, source, target, RUN_TIME)
+    refresh.run(last="dimensions")
+    with pytest.raises(MixedMartError, match=store.FACT):
+        run_reports(refresh.mart, RUN_TIME)
+    with pytest.raises(MixedMartError):
+        refresh.mart.store_aggregates()
+    refresh.resume()
+    genres = run_reports(refresh.mart, RUN_TIME)["genre_distribution"]
+    assert_same(genres, mart_jobs.genre_distribution(spark, source, RUN_TIME))
+
+
+def test_the_fact_job_takes_its_keys_from_stored_dimensions(spark, tmp_path, target):
+    mart_jobs.dim_book(spark, write_small_library(tmp_path / "old"), target)
+    facts = mart_jobs.fact_loans(spark, write_small_library(tmp_path / "new", loans=LOANS[3:]), target)
+    assert sorted_rows(facts.select("loan_id", "book_key")) == [("L1000001", 3), ("L1000002", 1)]
+
+
+def test_the_fact_is_stored_by_month(unbroken):
+    refresh, _ = unbroken
+    months = {path.name for path in Path(refresh.mart.path(store.FACT)).glob("loan_month=*")}
+    assert months == {"loan_month=202402", "loan_month=202403"}
+
+
+def test_staging_and_fact_share_one_probe_for_hot_keys(harsh, awkward_but_dated, monkeypatch):
+    probes, probe = [], skew._heavy
+    monkeypatch.setattr(skew, "_heavy", lambda *a, **b: probes.append(a) or probe(*a, **b))
+    store.Mart(harsh).build_star(read_sources(harsh, awkward_but_dated), RUN_TIME)
+    assert len(probes) == 1
+
+
+@pytest.fixture
+def foreign_files(tmp_path):
+    tables = {
+        "books": "book_id,title,author,isbn,genre,publication_date,total_copies\r\n"
+        'B1,"Odd, ""but"" true",Ann,NA,"NULL",17/08/2020,2\r\n',
+        "patrons": "patron_id,name,address,email,phone,membership_date\nP1,Eve,NA,NA,NA,01/02/2023\n",
+        "loans": "loan_id,book_id,patron_id,loan_timestamp,due_date,return_date,status\n"
+        "L1,B1,P1,2024-03-10T02:30:00,2024-03-17,NA,On Loan\n",
+    }
+    for name, text in tables.items():
+        (tmp_path / f"{name}.csv").write_text(text, newline="")
+        (tmp_path / f"landed_{name}.csv").write_text(text.replace(",2\r", ",NA\r"), newline="")
+    return tmp_path
+
+
+def test_a_csv_source_may_have_its_own_dates_and_null_words(harsh, foreign_files, target):
+    options = "null_words=NA,NULL&date_format=dd/MM/yyyy&timestamp_format=yyyy-MM-dd'T'HH:mm:ss"
+    lent = ("L1", 'Odd, "but" true', None, date(2023, 2, 1), datetime(2024, 3, 10, 2, 30), None, None)
+    shown = ["loan_id", "book_title", "genre", "membership_date", "loan_timestamp"]
+    shown += ["due_date", "return_date"]
+
+    refresh = DailyRefresh(harsh, f"csv:{foreign_files}?{options}", target, RUN_TIME)
+    refresh.run()
+    assert rows_of(refresh.mart.read(store.STAGING).select(shown)) == [lent]
+    cleaned = csv_delivery_refresh(harsh, str(foreign_files), Dialect.parse(options), None, RUN_TIME)
+    assert rows_of(cleaned.select(*shown, "total_copies", "days_loaned")) == [(*lent, None, 9)]
+
+
+def test_a_splittable_file_is_read_by_several_tasks_in_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    lines = ["patron_id,name,address,email,phone,membership_date"]
+    lines += (f"P{number},Eve,,,,2023-01-01" for number in range(1, 1001))
+    for name in ("patrons", "landed_patrons"):
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    source = f"csv:{tmp_path}?splittable=true"
+    assert read_table(session, source, "patrons").selectExpr("spark_partition_id()").distinct().count() > 3
+    numbered = read_table(session, source, "landed_patrons").select("row_no", "patron_id")
+    assert sorted_rows(numbered) == [(number, f"P{number}") for number in range(1, 1001)]
