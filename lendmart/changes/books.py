@@ -5,18 +5,28 @@ from pyspark.sql import functions as F
 
 from lendmart.mart.dimensions import numbered_on
 
+# The delivered line that a stored row comes from; null for one from the catalogue itself.
+LAST_LINE = "last_line"
+
+
+def unrevised_books(books: DataFrame) -> DataFrame:
+    """Rows of the book dimension as they are stored before any delivery has touched them."""
+    return books.withColumn(LAST_LINE, F.lit(None).cast("bigint"))
+
 
 def revised_books(dimension: DataFrame, records: DataFrame) -> DataFrame:
-    """The rows of the book dimension that usable catalogue records overwrite or add.
+    """The rows of the stored book dimension that usable catalogue records overwrite or add.
 
-    A book's last record gives its title and genre. Books keep their key, and new ones are numbered
-    on in the order of their first record.
+    A book's last record gives its title and genre, unless the stored row comes from a later one.
+    Books keep their key, and new ones are numbered on in the order of their first record.
     """
     delivered = records.groupBy("book_id").agg(
         F.max_by("title", "line_id").alias("book_title"),
         F.max_by("genre", "line_id").alias("genre"),
         F.min("line_id").alias("first_line"),
+        F.max("line_id").alias(LAST_LINE),
     )
-    known = delivered.join(dimension.select("book_id", "book_key"), "book_id")
+    stored = dimension.selectExpr("book_id", "book_key", f"{LAST_LINE} AS stored_line")
+    known = delivered.join(stored, "book_id").where(f"({LAST_LINE} <= stored_line) IS NOT TRUE")
     added = numbered_on(dimension, delivered, "book_id", "book_key", order="first_line")
-    return known.unionByName(added).select(*dimension.columns)
+    return known.select(*dimension.columns).unionByName(added.select(*dimension.columns))

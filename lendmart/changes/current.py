@@ -1,19 +1,19 @@
-"""A stored table that follows a change feed, and summaries that follow the table."""
+"""A stored table that follows a change feed, and sums that follow the table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.changes.feed import CHANGE_ORDER, as_versions, first_versions
 from lendmart.functions.dates import date_literal
 from lendmart.operators.dedup import keep_last
-from lendmart.operators.joins import lookup
+from lendmart.operators.frames import cached
 from lendmart.operators.skew import estimated_bytes
+from lendmart.session import run_together
 from lendmart.sources import files
 from lendmart.sources.bucketed import BucketedTable, buckets_for
-from lendmart.sources.scratch import materialize
 from lendmart.sources.warehouse import Warehouse
 
 BATCH_PERIODS = ("week", "month", "quarter", "year")
@@ -25,14 +25,24 @@ _SETTLE_BYTES = 64 * 2**20
 
 @dataclass(frozen=True)
 class Summary:
-    """A stored aggregate of a `CurrentTable`, with one row per key of ``table``.
+    """Stored sums over a `CurrentTable`, with one row per key of ``table`` that has any rows.
 
-    ``prepare`` keeps the rows that count and gives them that key; ``aggregate`` groups them by it.
+    ``prepare`` keeps the rows that count and gives them that key. ``terms`` says what a row adds to
+    each sum, as a whole number; the first must count the rows.
     """
 
     table: BucketedTable
     prepare: Callable[[DataFrame], DataFrame]
-    aggregate: Callable[[DataFrame], DataFrame]
+    terms: Mapping[str, Column]
+
+    def contributions(self, rows: DataFrame, sign: Column | int = 1) -> DataFrame:
+        """What ``rows`` add to each key's sums, or with a negative ``sign`` take from them."""
+        signed = [(term * sign).alias(name) for name, term in self.terms.items()]
+        return self.total(self.prepare(rows).select(*self.table.keys, *signed))
+
+    def total(self, parts: DataFrame) -> DataFrame:
+        """Partial sums added up per key."""
+        return parts.groupBy(*self.table.keys).agg(*(F.sum(name).alias(name) for name in self.terms))
 
 
 class CurrentTable:
@@ -46,12 +56,20 @@ class CurrentTable:
     merging changes again, or in another order, leads to the same table.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, key: str, snapshot: DataFrame):
-        """Open the named table, which starts as ``snapshot`` if it is not stored yet."""
-        self._key = key
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        key: str,
+        snapshot: DataFrame,
+        summary: Summary | None = None,
+        buckets: int | None = None,
+    ):
+        """Open the named table and its ``summary``. They start from ``snapshot`` if they are new."""
+        self._warehouse, self._name, self._key, self._summary = warehouse, name, key, summary
         self._columns = snapshot.columns
-        self._batch_log = warehouse.path(f"{name}/batches")
-        buckets = buckets_for(snapshot)
+        self._step_marker = warehouse.path(f"{name}/step/_pending.json")
+        buckets = buckets or buckets_for(snapshot)
         self._settled = BucketedTable(warehouse, f"{name}/settled", [key], buckets)
         self._recent = BucketedTable(warehouse, f"{name}/recent", [key], buckets)
         versions = first_versions(snapshot)
@@ -59,72 +77,105 @@ class CurrentTable:
             self._settled.create(versions)
         if not self._recent.exists():
             self._recent.declare(versions.schema)
+        if summary and not summary.table.exists():
+            summary.table.create(summary.contributions(self.rows()))
+        if files.read_record(warehouse.spark, self._step_marker):
+            self._finish_step()
 
     def rows(self) -> DataFrame:
         """The rows that are not deleted, each with the ``change_id`` that made it, if any."""
         return self._versions().where("NOT deleted").select(*self._columns, "change_id")
 
-    def summarize(self, summary: Summary, **notes: str) -> None:
-        """Store a summary of all rows afresh."""
-        summary.table.create(summary.aggregate(summary.prepare(self.rows())), **notes)
-
-    def merge(self, changes: DataFrame, summary: Summary | None = None) -> None:
-        """Merge changes into the table, and bring the groups they touch in a summary up to date."""
-        arrived = as_versions(changes, self._columns)
-        if summary is None:
-            # Only a settled row that a change made can be newer than an arriving one.
-            rivals = self._settled.read().where("change_id IS NOT NULL")
-            rivals = rivals.join(arrived.select(self._key).distinct(), self._key, "left_semi")
-            self._recent.merge(arrived.unionByName(rivals), self._latest)
-        else:
-            self._merge_with_summary(arrived, summary)
+    def merge(self, changes: DataFrame) -> None:
+        """Merge changes into the table and its summary. If none is news, nothing is written."""
+        latest = keep_last(as_versions(changes, self._columns), [self._key], CHANGE_ORDER)
+        with cached(latest), cached(self._replacements(latest)) as replacements:
+            if replacements.isEmpty():
+                return
+            if self._summary is None:
+                self._recent.upsert(replacements.where("sign > 0").drop("sign"))
+            else:
+                self._prepare_step(replacements)
+                self._finish_step()
         settled_bytes = estimated_bytes(self._settled.read())
         if estimated_bytes(self._recent.read()) > max(_SETTLE_SHARE * settled_bytes, _SETTLE_BYTES):
             self.settle()
 
-    def merge_in_batches(self, changes: DataFrame, period: str) -> None:
-        """Merge a feed one calendar ``period`` of arrivals at a time.
+    def merge_in_batches(
+        self,
+        changes: DataFrame,
+        period: str,
+        convert: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> None:
+        """Merge a feed one calendar ``period`` of arrivals at a time, each after ``convert``.
 
-        Each merged batch is recorded and is skipped from then on, unless it has since grown.
+        A merged batch is recorded under a digest of its changes, and that very batch is skipped
+        from then on. So a feed may grow, or be replaced by its next part.
         """
         if period not in BATCH_PERIODS:
             raise ValueError(f"A batch spans one of {BATCH_PERIODS}, not {period!r}")
         batches = changes.groupBy(F.trunc("received_at", period)).agg(
-            F.expr("date(max(received_at))"), F.count("*")
+            F.expr("date(max(received_at))"),
+            F.expr("count(DISTINCT xxhash64(change_id))"),
+            F.expr("hex(bit_xor(DISTINCT xxhash64(change_id)))"),
         )
-        for first_day, last_day, size in sorted(batches.collect()):
-            record = {"batch": first_day.isoformat(), "changes": size}
-            path = f"{self._batch_log}/{period}-{first_day}.json"
+        for first_day, last_day, size, digest in sorted(batches.collect()):
+            record = {"batch": first_day.isoformat(), "changes": size, "digest": digest}
+            path = self._warehouse.path(f"{self._name}/batches/{first_day}-{digest}.json")
             if files.read_record(changes.sparkSession, path) != record:
                 start, end = date_literal(first_day), f"{date_literal(last_day)} + 1"
-                self.merge(changes.where(f"received_at >= {start} AND received_at < {end}"))
+                self.merge(convert(changes.where(f"received_at >= {start} AND received_at < {end}")))
                 files.write_records(changes.sparkSession, path, [record])
 
+    def revise(self, column: str, value: Column) -> None:
+        """Store ``value`` in a derived column of those rows in which it differs, as no new change."""
+        stale = self._versions().where(~F.col("deleted") & ~value.eqNullSafe(F.col(column)))
+        self._recent.upsert(stale.withColumn(column, value))
+
     def settle(self) -> None:
         """Move the recent rows among the settled ones. A stop halfway changes no row's value."""
         recent = self._recent.read()
         self._settled.replace(recent, recent)
         self._recent.create(recent.limit(0))
 
-    def _versions(self) -> DataFrame:
-        recent = self._recent.read()
-        return self._settled.read().join(recent, self._key, "left_anti").unionByName(recent)
-
-    def _latest(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return keep_last(stored.unionByName(arrived), [self._key], CHANGE_ORDER)
-
-    def _merge_with_summary(self, arrived: DataFrame, summary: Summary) -> None:
-        def counted(versions: DataFrame) -> DataFrame:
-            return summary.prepare(versions.where("NOT deleted"))
-
-        stored, keys = self._versions(), summary.table.keys
-        before = stored.join(arrived.select(self._key).distinct(), self._key, "left_semi")
-        involved = materialize(before.unionByName(arrived))
-        after = keep_last(involved, [self._key], CHANGE_ORDER)
-        touched = counted(involved).select(*keys).distinct()
-        members = lookup(counted(stored), touched, keys, "left_semi", null_safe=True)
-        unchanged = members.join(after.select(self._key), self._key, "left_anti")
-        # The summary goes first: once the table has changed, it no longer shows which groups the
-        # rows have left, and a run that stopped in between could not find out.
-        summary.table.replace(touched, summary.aggregate(unchanged.unionByName(counted(after))))
-        self._recent.replace(involved, after)
+    def _versions(self, keys: DataFrame | None = None) -> DataFrame:
+        settled, recent = self._settled.read(keys), self._recent.read(keys)
+        return settled.join(recent, self._key, "left_anti").unionByName(recent)
+
+    def _replacements(self, latest: DataFrame) -> DataFrame:
+        """The versions that are newer than the stored ones (``sign`` 1), and those they oust (-1)."""
+        whole = F.struct(*latest.columns)
+        stored = self._versions(latest).select(self._key, whole.alias("old"))
+        new, old = (
+            F.struct(*(F.col(side)[name].alias(name) for name in CHANGE_ORDER))
+            for side in ("new", "old")
+        )
+        return (
+            latest.select(self._key, whole.alias("new"))
+            .join(stored, self._key, "left")
+            .where(new > old)
+            .selectExpr("stack(2, new, 1, old, -1) AS (version, sign)")
+            .where("version IS NOT NULL")
+            .select("version.*", "sign")
+        )
+
+    def _prepare_step(self, replacements: DataFrame) -> None:
+        """Write down the new rows and the new sums, since a difference must not be added twice."""
+        summary, spark = self._summary, self._warehouse.spark
+        differences = summary.contributions(replacements.where("NOT deleted"), F.col("sign"))
+        sums = summary.total(summary.table.read(differences).unionByName(differences))
+        versions = replacements.where("sign > 0").drop("sign")
+        run_together(
+            spark,
+            lambda: self._warehouse.write(f"{self._name}/step/sums", sums),
+            lambda: self._warehouse.write(f"{self._name}/step/versions", versions),
+        )
+        files.write_records(spark, self._step_marker, [{"pending": True}])
+
+    def _finish_step(self) -> None:
+        """Store what was written down. A stopped run leaves this to the next, which can repeat it."""
+        sums = self._warehouse.read(f"{self._name}/step/sums")
+        row_count = next(iter(self._summary.terms))
+        self._summary.table.replace(sums, sums.where(f"{row_count} > 0"))
+        self._recent.upsert(self._warehouse.read(f"{self._name}/step/versions"))
+        files.write_records(self._warehouse.spark, self._step_marker, [])

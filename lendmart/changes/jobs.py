@@ -1,6 +1,7 @@
 """Jobs that apply the loan and patron change feeds and the catalogue deliveries.
 
-A job that finds its tables at ``target`` goes on from them, so it can be run again as a feed grows.
+A job that finds its tables at ``target`` goes on from them. It may be given the whole feed again or
+only its new part, and writes nothing if there is no news.
 """
 
 from datetime import datetime
@@ -8,25 +9,45 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.changes.books import revised_books
+from lendmart.changes import erasure
+from lendmart.changes.audits import audit_changes, restate_months
+from lendmart.changes.books import LAST_LINE, revised_books, unrevised_books
 from lendmart.changes.current import CurrentTable, Summary
-from lendmart.changes.patrons import revised_members, version_history, with_patron_as_of
-from lendmart.clock import DEFAULT_FEED_RUN_TIME, calendar_end
+from lendmart.changes.facts import StoredDimension, days_loaned_as_of, keyed_facts
+from lendmart.changes.feed import CHANGE_ORDER, IS_DELETE, apply_changes
+from lendmart.changes.patrons import (
+    members,
+    revised_members,
+    unrevised_members,
+    version_history,
+    with_patron_as_of,
+)
+from lendmart.clock import DEFAULT_FEED_RUN_TIME, DEFAULT_RUN_TIME
 from lendmart.ingest.deliveries import screen_lines
-from lendmart.mart.aggregates import loan_performance
-from lendmart.mart.dimensions import borrowed_books, borrowers
-from lendmart.mart.facts import dated_loans, measure_loans
+from lendmart.mart import jobs as mart_jobs
+from lendmart.mart.aggregates import lasting_terms, measures_as_of
+from lendmart.mart.dimensions import BOOK_ATTRIBUTES, borrowed_books, borrowers
+from lendmart.mart.facts import FACT_COLUMNS, dated_loans
+from lendmart.mart.staging import book_details, patron_details
+from lendmart.mart.store import STAGING
+from lendmart.operators.joins import lookup
 from lendmart.operators.snapshots import compare_snapshots
+from lendmart.session import run_together
+from lendmart.sources import files
 from lendmart.sources.bucketed import BucketedTable, buckets_for
-from lendmart.sources.tables import read_table
+from lendmart.sources.scratch import materialize
+from lendmart.sources.tables import read_table, read_tables
 from lendmart.sources.warehouse import Warehouse
 
 CURRENT_LOANS = "current_loans"
+CURRENT_FACTS = "current_fact_loans"
 CURRENT_BOOKS = "current_dim_book"
 CURRENT_PATRONS = "current_dim_patron"
+PATRONS = "patrons"
 PATRON_HISTORY = "patron_history"
-CURRENT_PERFORMANCE = "current_performance/mart"
+CURRENT_PERFORMANCE = "current_performance/sums"
 PERFORMANCE_LOANS = "current_performance/loans"
+ERASURE_LOG = "erasure_log"
 
 
 def merge_loan_changes(
@@ -39,30 +60,80 @@ def merge_loan_changes(
     return loans.rows().withColumnRenamed("change_id", "last_change_id")
 
 
+def loan_feed_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Hold each loan change against the state before it: lost inserts, empty updates, late arrivals."""
+    return audit_changes(*read_tables(spark, source, "loans", "loan_changes"))
+
+
 def loan_performance_incremental(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     run_time: datetime = DEFAULT_FEED_RUN_TIME,
+    period: str = "month",
 ) -> DataFrame:
-    """Update the stored figures of just those books and months that the loan feed touches.
+    """Keep the figures per book and month current by the differences that the loan feed makes.
 
-    Open loans age, so the first run on a new run date rebuilds the figures from the stored loans.
+    What is stored are sums per book and day that hold on any run date, so a new day costs nothing.
     """
     warehouse = Warehouse(spark, target)
+    month = F.expr("year(loan_date) * 100 + month(loan_date)")
+    sums = BucketedTable(warehouse, CURRENT_PERFORMANCE, ["book_id", "loan_date"], period=month)
     snapshot = read_table(spark, source, "loans").drop("patron_id")
-    loans = CurrentTable(warehouse, PERFORMANCE_LOANS, "loan_id", snapshot)
-    month = F.expr("year * 100 + month")
-    mart = Summary(
-        BucketedTable(warehouse, CURRENT_PERFORMANCE, ["book_id", "year", "month"], period=month),
-        prepare=lambda rows: measure_loans(dated_loans(rows, calendar_end(run_time)), run_time),
-        aggregate=lambda facts: loan_performance(facts, "book_id"),
+    summary = Summary(sums, dated_loans, lasting_terms())
+    loans = CurrentTable(warehouse, PERFORMANCE_LOANS, "loan_id", snapshot, summary)
+    loans.merge_in_batches(read_table(spark, source, "loan_changes"), period)
+    return measures_as_of(sums.read(), run_time, "book_id")
+
+
+def fact_loans_incremental(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_time: datetime = DEFAULT_FEED_RUN_TIME,
+    snapshot_time: datetime = DEFAULT_RUN_TIME,
+    period: str = "month",
+) -> DataFrame:
+    """Merge the loan feed into a stored fact, under the stable keys of the upserted dimensions.
+
+    The fact starts from the source's loans as of ``snapshot_time``. A batch's unknown books and
+    patrons get their dimension rows before it is merged. Last, open loans are aged to the run date.
+    """
+    warehouse = Warehouse(spark, target)
+    books, patrons, loans = read_tables(spark, source, "books", "patrons", "loans")
+    book_table, patron_table = run_together(
+        spark, lambda: _upsert_books(warehouse, source), lambda: _upsert_patrons(warehouse, source)
     )
-    run_date = run_time.date().isoformat()
-    if mart.table.notes.get("run_date") != run_date:
-        loans.summarize(mart, run_date=run_date)
-    loans.merge(read_table(spark, source, "loan_changes"), mart)
-    return mart.table.read()
+    dimensions = [
+        StoredDimension("book", book_table, book_details(books).select("book_id", *BOOK_ATTRIBUTES)),
+        StoredDimension("patron", patron_table, patron_details(patrons)),
+    ]
+
+    def as_facts(batch: DataFrame) -> DataFrame:
+        for dimension in dimensions:
+            dimension.admit(batch.where(f"NOT {IS_DELETE}"))
+        return keyed_facts(batch, dimensions, run_time, "change_type", *CHANGE_ORDER)
+
+    snapshot = keyed_facts(loans, dimensions, snapshot_time)
+    facts = CurrentTable(warehouse, CURRENT_FACTS, "loan_id", snapshot, buckets=buckets_for(loans))
+    facts.merge_in_batches(read_table(spark, source, "loan_changes"), period, as_facts)
+    facts.revise("days_loaned", days_loaned_as_of(run_time))
+
+    rows = named = facts.rows()
+    for dimension in dimensions:
+        named = lookup(named, dimension.keys(), f"{dimension.name}_key", probe=rows, by=["loan_id"])
+    return named.select(*FACT_COLUMNS[:3], "book_id", "patron_id", *FACT_COLUMNS[3:])
+
+
+def kpi_restatement(
+    spark: SparkSession,
+    source: str,
+    run_time: datetime = DEFAULT_FEED_RUN_TIME,
+    snapshot_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Explain how each month's KPIs have moved since ``snapshot_time``, by the feed and by ageing."""
+    loans, changes = read_tables(spark, source, "loans", "loan_changes")
+    return restate_months(loans, apply_changes(loans, changes, "loan_id"), snapshot_time, run_time)
 
 
 def loan_snapshot_diff(spark: SparkSession, source: str, newer_source: str) -> DataFrame:
@@ -73,26 +144,12 @@ def loan_snapshot_diff(spark: SparkSession, source: str, newer_source: str) -> D
 
 def dim_book_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Overwrite the stored book dimension from catalogue deliveries, keeping its surrogate keys."""
-    books = read_table(spark, source, "books")
-    warehouse = Warehouse(spark, target)
-    dimension = BucketedTable(warehouse, CURRENT_BOOKS, ["book_id"], buckets_for(books))
-    if not dimension.exists():
-        dimension.create(borrowed_books(books, read_table(spark, source, "loans")))
-    records = screen_lines(read_table(spark, source, "book_csv_lines"))
-    dimension.upsert(revised_books(dimension.read(), records.where("problem IS NULL")))
-    return dimension.read()
+    return _upsert_books(Warehouse(spark, target), source).read().drop(LAST_LINE)
 
 
 def dim_patron_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Overwrite the stored patron dimension from the patron feed, keeping its surrogate keys."""
-    warehouse = Warehouse(spark, target)
-    patrons = read_table(spark, source, "patrons")
-    dimension = BucketedTable(warehouse, CURRENT_PATRONS, ["patron_id"], buckets_for(patrons))
-    if not dimension.exists():
-        members = borrowers(patrons, read_table(spark, source, "loans"))
-        dimension.create(members.withColumn("is_deleted", F.lit(False)))
-    dimension.upsert(revised_members(dimension.read(), read_table(spark, source, "patron_changes")))
-    return dimension.read()
+    return members(_upsert_patrons(Warehouse(spark, target), source).read())
 
 
 def patron_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -111,3 +168,57 @@ def new_loans_patron_as_of(spark: SparkSession, source: str) -> DataFrame:
         read_table(spark, source, "patrons"),
         read_table(spark, source, "patron_changes"),
     ).drop("changed_at")
+
+
+def patron_erasure(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Erase closed accounts' details from the stored patrons, staging, dimension and history.
+
+    Ids, keys and loans stay. Any of the four tables that ``target`` lacks is stored first. The log
+    records how many rows of each were erased, and the result shows what is left of every patron.
+    """
+    warehouse = Warehouse(spark, target)
+    builders = {
+        STAGING: lambda: mart_jobs.staging_loans(spark, source, warehouse.root, run_time),
+        PATRONS: lambda: warehouse.write(PATRONS, read_table(spark, source, "patrons")),
+        PATRON_HISTORY: lambda: patron_history(spark, source, warehouse.root),
+    }
+    for name, build in builders.items():
+        erasure.finish_erasure(warehouse, name)
+        if not warehouse.has(name):
+            build()
+    dimension = _upsert_patrons(warehouse, source)
+
+    closed = materialize(erasure.closed_accounts(read_table(spark, source, "patron_changes")))
+    erased = {name: erasure.erase_table(warehouse, name, closed) for name in builders}
+    erased["dim_patron"] = erasure.erase_bucketed(dimension, closed)
+    log = warehouse.path(ERASURE_LOG)
+    files.write_records(
+        spark,
+        f"{log}/{len(files.list_names(spark, log)):06d}.json",
+        ({"table_name": name, "rows_erased": count} for name, count in erased.items()),
+    )
+    tables = {name: warehouse.read(name) for name in builders}
+    return erasure.erasure_report(tables | {"dim_patron": members(dimension.read())}, closed)
+
+
+def _upsert_books(warehouse: Warehouse, source: str) -> BucketedTable:
+    books, loans, lines = read_tables(warehouse.spark, source, "books", "loans", "book_csv_lines")
+    dimension = BucketedTable(warehouse, CURRENT_BOOKS, ["book_id"], buckets_for(books))
+    if not dimension.exists():
+        dimension.create(unrevised_books(borrowed_books(books, loans)))
+    dimension.upsert(revised_books(dimension.read(), screen_lines(lines).where("problem IS NULL")))
+    return dimension
+
+
+def _upsert_patrons(warehouse: Warehouse, source: str) -> BucketedTable:
+    patrons, loans, feed = read_tables(warehouse.spark, source, "patrons", "loans", "patron_changes")
+    dimension = BucketedTable(warehouse, CURRENT_PATRONS, ["patron_id"], buckets_for(patrons))
+    if not dimension.exists():
+        dimension.create(unrevised_members(borrowers(patrons, loans)))
+    dimension.upsert(revised_members(dimension.read(), feed))
+    return dimension

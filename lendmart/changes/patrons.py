@@ -15,34 +15,57 @@ from lendmart.operators.ordering import OrderedGroups
 TRACKED_COLUMNS = ("name", "address", "membership_date")
 
 
+def unrevised_members(patrons: DataFrame) -> DataFrame:
+    """Rows of the patron dimension as they are stored before any change has touched them.
+
+    ``last_edit`` and ``last_delete`` will say which changes a row has seen.
+    """
+    never = F.lit(None).cast("struct<changed_at: timestamp_ntz, change_id: bigint>")
+    return patrons.withColumns({"last_edit": never, "last_delete": never})
+
+
 def revised_members(dimension: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows of the patron dimension that a feed overwrites or adds.
+    """The rows of the stored patron dimension that any part of a feed overwrites or adds.
 
-    ``changes`` is the whole feed since the dimension was built. Members keep their key, and new
-    ones are numbered on in the order of their first edit. A closed account is only flagged, since
-    facts still refer to it.
+    An edit counts only if it is newer than the stored one. Members keep their key, and new ones are
+    numbered on in the order of their first edit. The delete of an unknown patron is remembered in
+    a row without a key, in case an older edit is still on its way.
     """
     order = f"struct({', '.join(CHANGE_ORDER)})"
     edits = f"FILTER (WHERE NOT {IS_DELETE})"
-    outcomes = (
+    arrived = (
         changes.withColumn("membership_date", parse_date("membership_date"))
         .groupBy("patron_id")
         .agg(
             F.expr(f"max_by(struct(name, membership_date), {order}) {edits} AS edit"),
             F.expr(f"min({order}) {edits} AS first_edit"),
-            F.expr(f"max_by({IS_DELETE}, {order}) AS is_deleted"),
+            F.expr(f"max({order}) {edits} AS new_edit"),
+            F.expr(f"max({order}) FILTER (WHERE {IS_DELETE}) AS new_delete"),
         )
     )
-    known = outcomes.join(dimension.drop("is_deleted"), "patron_id").selectExpr(
-        "patron_key",
-        "patron_id",
-        "coalesce(edit, struct(patron_name AS name, membership_date)) AS edit",
-        "is_deleted",
+    edited = arrived.where("edit IS NOT NULL").select("patron_id", "first_edit")
+    added = numbered_on(members(dimension), edited, "patron_id", "patron_key", order="first_edit")
+    return (
+        arrived.join(dimension, "patron_id", "left")
+        .join(added.selectExpr("patron_id", "patron_key AS new_key"), "patron_id", "left")
+        .withColumn("is_edited", F.expr("NOT greatest(new_edit, last_edit) <=> last_edit"))
+        .where("is_edited OR NOT greatest(new_delete, last_delete) <=> last_delete")
+        .selectExpr(
+            "coalesce(patron_key, new_key) AS patron_key",
+            "patron_id",
+            "if(is_edited, edit.name, patron_name) AS patron_name",
+            "if(is_edited, edit.membership_date, membership_date) AS membership_date",
+            "greatest(new_edit, last_edit) AS last_edit",
+            "greatest(new_delete, last_delete) AS last_delete",
+        )
     )
-    edited = outcomes.where("edit IS NOT NULL")
-    added = numbered_on(dimension, edited, "patron_id", "patron_key", order="first_edit")
-    return known.unionByName(added.drop("first_edit")).selectExpr(
-        "patron_key", "patron_id", "edit.name AS patron_name", "edit.membership_date", "is_deleted"
+
+
+def members(dimension: DataFrame) -> DataFrame:
+    """The stored patron dimension as facts see it. A closed account is only flagged."""
+    return dimension.where("patron_key IS NOT NULL").selectExpr(
+        "* EXCEPT (last_edit, last_delete)",
+        "NOT greatest(last_edit, last_delete) <=> last_edit AS is_deleted",
     )
 
 

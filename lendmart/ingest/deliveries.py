@@ -103,10 +103,15 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     return records.withColumn("problem", F.coalesce(problem, numeric_id))
 
 
-def latest_usable(records: DataFrame) -> DataFrame:
-    """The last record without a problem for each book, as a row of books."""
-    usable = records.where("problem IS NULL").select("line_id", *BOOKS.schema.names)
-    return keep_last(usable, [BOOKS.key], ["line_id"]).drop("line_id")
+def latest_usable(records: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each book's last record without a problem, unless the catalogue holds that or a later one.
+
+    Both that and the result have the columns of books and ``line_id``.
+    """
+    usable = records.where("problem IS NULL").select(*BOOKS.schema.names, "line_id")
+    stored = catalogue.where("line_id IS NOT NULL").selectExpr(BOOKS.key, "line_id AS stored_line")
+    latest = keep_last(usable, [BOOKS.key], ["line_id"]).join(stored, BOOKS.key, "left")
+    return latest.where("(line_id <= stored_line) IS NOT TRUE").drop("stored_line")
 
 
 def with_action(catalogue: DataFrame, before: DataFrame) -> DataFrame:

@@ -86,6 +86,15 @@ class OrderedGroups:
         """Add the nearest non-null ``value`` among the group's later rows."""
         return self._nearest(rows, name, value, backward=True)
 
+    def lowest_following(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the lowest ``value`` among the group's later rows."""
+        later = self._window(rows, backward=True).rowsBetween(Window.unboundedPreceding, -1)
+        scanned = rows.withColumn(name, F.min(value).over(later))
+        if _SLICE not in rows.columns:
+            return scanned
+        carried = self._carry(scanned, rows, F.min(value), F.min(_CARRY), backward=True)
+        return carried.withColumn(name, F.least(name, _CARRY)).drop(_CARRY)
+
     def running_total(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of a non-null ``value`` over the row and the group's earlier rows."""
         so_far = self._window(rows).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -1,6 +1,6 @@
 """What the streaming jobs compute from the loan change feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.changes.feed import CHANGE_ORDER
@@ -27,11 +27,9 @@ def open_loans(loans: DataFrame) -> DataFrame:
     return loans.where(parse_date("return_date").isNull())
 
 
-def open_loan_counts(loans: DataFrame) -> DataFrame:
-    """Per book: its open loans, and how many of them are marked overdue."""
-    return loans.groupBy("book_id").agg(
-        F.expr("count(*) AS open_loans"), F.expr("count_if(status = 'Overdue') AS overdue_loans")
-    )
+def open_loan_terms() -> dict[str, Column]:
+    """What an open loan adds to its book's open loans, and to those marked overdue."""
+    return {"open_loans": F.lit(1), "overdue_loans": F.expr("int(status <=> 'Overdue')")}
 
 
 def hourly_activity(changes: DataFrame) -> DataFrame:

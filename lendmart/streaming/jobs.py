@@ -1,18 +1,20 @@
 """Streaming jobs. Each keeps its checkpoint under ``target`` and resumes there when run again."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendmart.changes.current import CurrentTable, Summary
-from lendmart.clock import DEFAULT_RUN_TIME, calendar_end
-from lendmart.functions.dates import date_key, parse_timestamp
-from lendmart.mart.aggregates import monthly_kpis
-from lendmart.mart.facts import dated_loans, measure_loans
+from lendmart.clock import DEFAULT_RUN_TIME
+from lendmart.functions.dates import date_key, date_literal, parse_timestamp
+from lendmart.mart.aggregates import kpis_as_of, lasting_terms
+from lendmart.mart.facts import dated_loans
 from lendmart.mart.staging import stage_loans
 from lendmart.operators.frames import cached
 from lendmart.schemas import ROW_NO
+from lendmart.sources import files
 from lendmart.sources.bucketed import BucketedTable, buckets_for
 from lendmart.sources.tables import read_table
 from lendmart.sources.warehouse import Warehouse
@@ -28,10 +30,12 @@ from lendmart.streaming.runner import (
 
 STAGING = "live/staging_loans"
 UNDATED_LOANS = "live/undated_loans"
+DAILY_SUMS = "live/daily_loan_sums"
 KPIS = "live/monthly_kpi_summary"
 ACCEPTED_LOANS = "live/accepted_loans"
 QUARANTINED_LOANS = "live/quarantined_loans"
 VISITS = "live/patron_visits"
+BOOK_DAYS = "live/daily_book_loans"
 TRENDING = "live/trending_books"
 TRACKED_LOANS = "live/tracked_loans"
 OPEN_LOANS = "live/open_loans"
@@ -91,16 +95,25 @@ def stream_monthly_kpi(
     run_time: datetime = DEFAULT_RUN_TIME,
     pace: Pace = DEFAULT_PACE,
 ) -> DataFrame:
-    """Keep the monthly KPIs current, however late a loan is entered."""
+    """Keep the monthly KPIs current, however late a loan is entered.
+
+    The stream's state is a row of sums per day, which no run date enters. Each run applies its own
+    date to them, so open loans age and loans dated ahead count when their time comes.
+    """
     warehouse = Warehouse(spark, target)
 
-    def store(months: DataFrame, _: int) -> None:
-        warehouse.write(KPIS, months)
+    def publish() -> DataFrame:
+        return warehouse.write(KPIS, kpis_as_of(warehouse.read(DAILY_SUMS), run_time))
+
+    def store(days: DataFrame, _: int) -> None:
+        warehouse.write(DAILY_SUMS, days)
+        publish()
 
-    arriving = dated_loans(read_stream(spark, source, "loans", pace), calendar_end(run_time))
-    kpis = monthly_kpis(measure_loans(arriving, run_time))
-    run_stream(kpis, store, warehouse, KPIS, pace.within_day(run_time), "complete")
-    return warehouse.read(KPIS)
+    arriving = dated_loans(read_stream(spark, source, "loans", pace))
+    sums = [F.sum(term).alias(name) for name, term in lasting_terms().items()]
+    days = arriving.groupBy("loan_date").agg(*sums)
+    run_stream(days, store, warehouse, DAILY_SUMS, pace.within_day(run_time), "complete")
+    return publish()
 
 
 def stream_patron_visits(
@@ -126,17 +139,32 @@ def stream_trending_books(
     run_time: datetime = DEFAULT_RUN_TIME,
     pace: Pace = DEFAULT_PACE,
 ) -> DataFrame:
-    """Keep the five most borrowed books of every four-week window, counting late loans too."""
-    warehouse = Warehouse(spark, target)
+    """Keep the five most borrowed books of every four-week window, counting late loans too.
+
+    Every batch stores its loans per day and book, those dated after the run date included. Only
+    the windows that a batch touches, or that a new run date adds days to, are ranked again.
+    """
+    warehouse, today = Warehouse(spark, target), run_time.date()
     leaders = BucketedTable(warehouse, TRENDING, ["window_start"])
     if not leaders.exists():
-        leaders.declare(loans.LEADER_SCHEMA)
-
-    def rank(changed: DataFrame, _: int) -> None:
-        leaders.merge(loans.leading_books(changed), loans.updated_leaders)
-
-    counts = loans.windowed_loan_counts(read_stream(spark, source, "loans", pace), run_time.date())
-    run_stream(counts, rank, warehouse, TRENDING, pace.within_day(run_time), "update")
+        leaders.declare(loans.LEADER_SCHEMA, through=str(today))
+
+    def rank_again(days: DataFrame) -> None:
+        windows, counts = loans.counts_in_windows(warehouse.read_partitions(BOOK_DAYS), days, today)
+        leaders.replace(windows, loans.leading_books(counts))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        append_batch(warehouse, batch_id, {BOOK_DAYS: loans.daily_loan_counts(batch)})
+        rank_again(warehouse.read_partitions(BOOK_DAYS).where(f"{BATCH_ID} = {batch_id}"))
+
+    ranked_through = date.fromisoformat(leaders.notes.get("through", str(date.min)))
+    if ranked_through != today:
+        if files.exists(spark, warehouse.path(BOOK_DAYS)):
+            since = date_literal(min(ranked_through, today))
+            rank_again(warehouse.read_partitions(BOOK_DAYS).where(f"loan_date > {since}"))
+        leaders.declare(loans.LEADER_SCHEMA, through=str(today))
+    arriving = read_stream(spark, source, "loans", pace)
+    run_stream(arriving, count, warehouse, BOOK_DAYS, pace.within_day(run_time))
     return leaders.read()
 
 
@@ -148,17 +176,12 @@ def stream_open_loans(
     # A change carries the whole row, so loans that start out returned need no tracking.
     snapshot = feed.open_loans(read_table(spark, source, "loans"))
     snapshot = snapshot.select("loan_id", "book_id", "return_date", "status")
-    tracked = CurrentTable(warehouse, TRACKED_LOANS, "loan_id", snapshot)
-    counts = Summary(
-        BucketedTable(warehouse, OPEN_LOANS, ["book_id"], buckets_for(snapshot)),
-        prepare=feed.open_loans,
-        aggregate=feed.open_loan_counts,
-    )
-    if not counts.table.exists():
-        tracked.summarize(counts)
+    counts = BucketedTable(warehouse, OPEN_LOANS, ["book_id"], buckets_for(snapshot))
+    summary = Summary(counts, feed.open_loans, feed.open_loan_terms())
+    tracked = CurrentTable(warehouse, TRACKED_LOANS, "loan_id", snapshot, summary)
     changes = read_stream(spark, source, "loan_changes", pace)
-    run_stream(changes, lambda batch, _: tracked.merge(batch, counts), warehouse, OPEN_LOANS, pace)
-    return counts.table.read()
+    run_stream(changes, lambda batch, _: tracked.merge(batch), warehouse, OPEN_LOANS, pace)
+    return counts.read()
 
 
 def stream_hourly_changes(

@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.dates import elapsed_seconds
+from lendmart.functions.dates import date_literal, elapsed_seconds
 from lendmart.functions.labels import labels_where
 from lendmart.mart.facts import dated_loans
+from lendmart.operators.frames import local_rows
 from lendmart.operators.intervals import merge_intervals
 from lendmart.operators.joins import mark_known
 from lendmart.operators.ordering import top_per_group
@@ -28,6 +29,7 @@ VISIT_SCHEMA = columns(
 )
 
 TRENDING_BOOKS = 5
+_WEEKS = 4
 LEADER_SCHEMA = columns(window_start=DATE, place=INT, book_id=TEXT, total_loans=BIGINT)
 
 _VISIT_GAP = f"INTERVAL {VISIT_GAP_SECONDS} SECONDS"
@@ -86,16 +88,35 @@ def whole_visits(by_month: DataFrame) -> DataFrame:
     return visits.where(~near_turn).unionByName(mended)
 
 
-def windowed_loan_counts(loans: DataFrame, through: date) -> DataFrame:
-    """Loans per book in the four-week windows that start on each Monday."""
-    # Windows are aligned to 1970-01-01, which was a Thursday.
-    window = F.window("loan_timestamp", "28 days", "7 days", startTime="4 days")
-    return (
-        dated_loans(loans, through)
-        .groupBy(window, "book_id")
-        .count()
-        .selectExpr("date(window.start) AS window_start", "book_id", "count AS total_loans")
+def daily_loan_counts(loans: DataFrame) -> DataFrame:
+    """The dated loans per day and book, in order of the days so that a scan can skip most of them."""
+    counts = dated_loans(loans).groupBy("loan_date", "book_id").agg(F.expr("count(*) total_loans"))
+    return counts.sortWithinPartitions("loan_date")
+
+
+def counts_in_windows(daily: DataFrame, days: DataFrame, through: date) -> tuple[DataFrame, DataFrame]:
+    """The windows that hold any of ``days``, and their loans per book up to the day ``through``.
+
+    A window starts on every Monday and lasts four weeks. The windows, at most one for each week of
+    the calendar, are collected, so that only their span of the ``daily`` counts is read.
+    """
+    latest = "date_sub(loan_date, weekday(loan_date))"
+    starts = F.expr(f"explode(array({', '.join(f'{latest} - {7 * n}' for n in range(_WEEKS))}))")
+    touched = days.select("loan_date").distinct().select(starts).distinct()
+    mondays = sorted(monday for (monday,) in touched.select(F.unix_date("col")).collect())
+    first, last = (mondays[0], mondays[-1] + 7 * _WEEKS - 1) if mondays else (1, 0)
+    windows = local_rows(daily.sparkSession, zip(mondays), "monday int").select(
+        F.date_from_unix_date("monday").alias("window_start")
     )
+    counts = (
+        daily.where(f"loan_date BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})")
+        .where(f"loan_date <= {date_literal(through)}")
+        .withColumn("window_start", starts)
+        .join(F.broadcast(windows), "window_start", "left_semi")
+        .groupBy("window_start", "book_id")
+        .agg(F.expr("sum(total_loans) AS total_loans"))
+    )
+    return windows, counts
 
 
 def leading_books(counts: DataFrame) -> DataFrame:
@@ -104,15 +125,6 @@ def leading_books(counts: DataFrame) -> DataFrame:
     return top_per_group(counts, ["window_start"], order, TRENDING_BOOKS)
 
 
-def updated_leaders(leaders: DataFrame, challengers: DataFrame) -> DataFrame:
-    """The leading books, given the former ones and those leading among the changed counts.
-
-    Counts only grow, so a book that is in neither input cannot have come to lead.
-    """
-    books = leaders.unionByName(challengers).groupBy("window_start", "book_id")
-    return leading_books(books.agg(F.max("total_loans").alias("total_loans")))
-
-
 def _joined_visits(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     seconds = elapsed_seconds("TIMESTAMP_NTZ '1970-01-01'", "visit_start")
     return merge_intervals(

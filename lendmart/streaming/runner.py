@@ -33,7 +33,7 @@ class Pace:
     def within_day(self, run_time: datetime) -> Self:
         """This pace, but polling no longer than the run date lasts.
 
-        A job that reports as of that date would take the next day's loans for misdated ones.
+        A job that reports as of that date would go on publishing figures that are out of date.
         """
         if self.poll_seconds is None:
             return self

@@ -40,6 +40,11 @@ def loan(loan_id: str, book="B1", patron="P1", lent="2025-01-06 10:00:00", back=
     return (loan_id, book, patron, lent, "2025-02-01", back, "Returned" if back else "On Loan")
 
 
+def patron(patron_id: str, name: str, address: str | None = None, phone: str | None = None) -> tuple:
+    """A raw patron in which only the given values matter."""
+    return (patron_id, name, address, None, phone, "2020-01-01")
+
+
 def change(change_id: int, kind: str, happened: str, row: tuple, arrived: str = "") -> tuple:
     """A change to ``row``, which arrives at once unless ``arrived`` says otherwise."""
     moments = (datetime.fromisoformat(moment) for moment in (happened, arrived or happened))

@@ -20,3 +20,8 @@ def add_files(folder: Path | str, **tables: Iterable[Sequence[object]]) -> str:
         file = table / f"part-{len(list(table.iterdir())):03d}.parquet"
         pq.write_table(pa.Table.from_pylist(records, schema), file)
     return str(folder)
+
+
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """Every file in a folder, with the time at which it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lendmart.changes import current, jobs
@@ -12,10 +13,11 @@ from lendmart.definitions import definition
 from lendmart.sources import bucketed
 from lendmart.sources.bucketed import BucketedTable
 from lendmart.sources.tables import read_tables
-from tests.compare import assert_same, run_sql, sorted_rows
+from lendmart.sources.warehouse import Warehouse
+from tests.compare import assert_same, rows_of, run_sql, sorted_rows
 from tests.faults import failing
-from tests.small_library import change, loan
-from tests.tables import add_files
+from tests.small_library import change, loan, patron
+from tests.tables import add_files, files_under
 
 
 @pytest.fixture
@@ -55,6 +57,14 @@ def test_a_stopped_merge_resumes_and_skips_recorded_batches(spark, awkward, targ
     assert set(again.inputFiles()) == set(merged.inputFiles())
 
 
+def test_two_different_deliveries_of_equal_size_both_apply(spark, tmp_path, target):
+    for number in (1, 2):
+        delivery = [change(number, "insert", "2025-11-02", loan(f"L{number}"))]
+        source = add_files(tmp_path / str(number), loans=[], loan_changes=delivery)
+        merged = jobs.merge_loan_changes(spark, source, target)
+    assert sorted_rows(merged.select("loan_id", "last_change_id")) == [("L1", 1), ("L2", 2)]
+
+
 def test_applying_a_feed_at_once_equals_merging_it_in_batches(spark, awkward):
     applied = apply_changes(*read_tables(spark, awkward, "loans", "loan_changes"), "loan_id")
     merged = run_sql(definition("merge_loan_changes"), awkward)
@@ -77,9 +87,72 @@ def test_a_corrected_loan_leaves_its_old_group_even_across_a_stop(
     assert sorted_rows(aged) == [("B2", 2025, 11, 1, 5.0, 0, 0.0)]
 
 
+def test_neither_a_rerun_nor_a_new_run_date_rewrites_the_performance_sums(spark, tmp_path, target):
+    ahead = change(1, "insert", "2025-11-30", loan("L2", lent="2026-12-03 00:00:00"))
+    source = add_files(tmp_path, loans=[loan("L1")], loan_changes=[ahead])
+    assert jobs.loan_performance_incremental(spark, source, target).count() == 1
+    before = files_under(target)
+    later = jobs.loan_performance_incremental(spark, source, target, datetime(2025, 12, 3))
+    assert sorted_rows(later) == [("B1", 2025, 1, 1, 330.0, 0, 0.0), ("B1", 2026, 12, 1, -365.0, 0, 0.0)]
+    assert files_under(target) == before
+
+
 def test_applying_the_patron_feed_again_changes_nothing(spark, awkward, target):
-    once = jobs.dim_patron_upsert(spark, awkward, target).toArrow()
+    once, before = jobs.dim_patron_upsert(spark, awkward, target).toArrow(), files_under(target)
     assert_same(jobs.dim_patron_upsert(spark, awkward, target), once)
+    assert files_under(target) == before
+
+
+def test_a_late_part_of_the_patron_feed_undoes_nothing(spark, tmp_path, target):
+    newer = [
+        change(8, "update", "2025-11-09", patron("P1", "Newer")),
+        change(9, "delete", "2025-11-09", ("P2", *[None] * 5)),
+    ]
+    older = [change(n, "update", "2025-11-01", patron(f"P{n}", "Older"), "2025-11-20") for n in (1, 2)]
+    for name, part in {"first": newer, "second": older}.items():
+        source = add_files(tmp_path / name, patrons=[], loans=[loan("L1")], patron_changes=part)
+        members = jobs.dim_patron_upsert(spark, source, target).drop("membership_date")
+    assert sorted_rows(members) == [(1, "P1", "Newer", False), (2, "P2", "Older", True)]
+
+
+def test_the_incremental_fact_equals_a_rebuild_under_stable_keys(spark, awkward, target):
+    with failing(CurrentTable, "merge", after_call=1):
+        jobs.fact_loans_incremental(spark, awkward, target)
+    facts = jobs.fact_loans_incremental(spark, awkward, target).toArrow()
+    expected = run_sql(definition("changed_facts"), awkward)
+    assert_same(facts.drop_columns(["book_key", "patron_key"]), expected)
+    for name in ("book", "patron"):
+        pair = [f"{name}_id", f"{name}_key"]
+        used = set(rows_of(facts.select(pair)))
+        fixed = dict(rows_of(run_sql(definition(f"dim_{name}_upsert"), awkward).select(pair)))
+        assert len(used) == len(dict(used)) == len(set(dict(used).values()))
+        assert all(key == fixed[id] if id in fixed else key > len(fixed) for id, key in used)
+
+    before = files_under(target)
+    assert_same(jobs.fact_loans_incremental(spark, awkward, target), facts)
+    assert files_under(target) == before
+
+
+def test_an_erasure_that_stopped_is_finished_and_leaves_no_copy(spark, tmp_path, target):
+    feed = [
+        change(1, "update", "2025-11-01", patron("P1", "Gone Too", "Gone Street")),
+        change(2, "delete", "2025-11-02", ("P1", *[None] * 5)),
+    ]
+    people = [patron("P1", "Gone"), patron("P2", "Stays")]
+    source = add_files(tmp_path, books=[], patrons=people, loans=[loan("L1")], patron_changes=feed)
+    with failing(Warehouse, "annotate", after_call=2):
+        jobs.patron_erasure(spark, source, target)
+    for _ in range(2):
+        assert sorted_rows(jobs.patron_erasure(spark, source, target)) == [
+            ("dim_patron", "P1", True, 1, 0),
+            ("patron_history", "P1", True, 2, 0),
+            ("patron_history", "P2", False, 1, 2),
+            ("patrons", "P1", True, 1, 0),
+            ("patrons", "P2", False, 1, 2),
+            ("staging_loans", "P1", True, 1, 0),
+        ]
+    everything = str([pq.read_table(file).to_pylist() for file in Path(target).rglob("*.parquet")])
+    assert "Stays" in everything and "Gone" not in everything
 
 
 def test_books_keep_their_keys_as_deliveries_go_on(spark, tmp_path, target):
