@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendmart.operators.skew import WAYS, hot_keys, hot_keys_by_column, is_small
 
-_SALT = "_salt"
+_SALT = f"_salt{WAYS}"
 
 
 def join_null_safe(

@@ -3,6 +3,7 @@
 The answers only choose how work is spread. They never change a result.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lendmart.sources.scratch import materialize
 
-WAYS = "_ways"
+# The random ending keeps this helper column from clashing with any column of the input.
+WAYS = f"_ways_{uuid.uuid4().hex[:8]}"
 
 _PROBE_FRACTION = 0.01
 _PROBE_SEED = 7
