@@ -46,8 +46,10 @@ SIGNALS = (
     Signal("symbols", "n_symbols / n_words", 0.025),
     Signal("capitals", "n_capitals / word_chars", 0.04),
     Signal("digits", "n_digits / word_chars", 0.05),
-    Signal("duplicate_lines", "n_dup_lines / n_lines", 0.05),
-    Signal("repeated_words", "n_repeat_words / n_words", 0.04),
+    Signal("stutters", "n_stutters / n_words", 0.04),
+    # One line that comes twice says little about a short text, so these two are damped.
+    Signal("duplicate_lines", "n_dup_lines / (n_lines + 5)", 0.05),
+    Signal("repeated_words", "n_repeat_words / (n_words + 50)", 0.04),
 )
 
 
@@ -56,7 +58,7 @@ def measure(documents: DataFrame) -> DataFrame:
 
     Words are runs of anything but ASCII white space. ``n_dup_lines`` counts lines with a word that
     equal an earlier line, and ``n_repeat_words`` the words in any window of `REPEAT_WINDOW` words
-    that the text has twice. A null text has no words.
+    that the text has twice. A stutter is a word equal to the one before. A null text has no words.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     cut = documents.select(
@@ -72,6 +74,7 @@ def measure(documents: DataFrame) -> DataFrame:
         "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_digits": F.regexp_count("text", F.lit("[0-9]")),
+        "n_stutters": bind(F.col("words"), _stutters),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": bind(F.col("words"), _repeated_words),
@@ -164,6 +167,10 @@ def _key() -> Column:
     return identity("doc_id", "text", *GROUP)
 
 
+def _stutters(all_words: Column) -> Column:
+    return F.size(F.filter(all_words, lambda word, at: word == F.get(all_words, at - 1)))
+
+
 def _repeated_words(all_words: Column) -> Column:
     """Most texts repeat no window, which hashes prove cheaply; the others are compared exactly."""
     last_start = F.size(all_words) - REPEAT_WINDOW + 1

@@ -72,6 +72,7 @@ def test_thresholds_follow_the_source_and_the_language(harsh):
         *(document(300 + n, long_worded(n), None, None) for n in range(60)),
         document(400, long_worded(0), None, "too small to have its own thresholds"),
         document(0, prose(0, 80)),
+        document(401, "\n".join(["Read on", " ".join(prose(6, 80).split()), "Read on"])),
     ]
     unusual = [
         document(1, starred(1)),
@@ -80,6 +81,7 @@ def test_thresholds_follow_the_source_and_the_language(harsh):
         document(503, prose(3, 80), None, None),
         document(None, starred(4), "rare language"),
         document(505, None),
+        document(506, " ".join(word for word in prose(5, 12).split() for _ in range(5))),
     ]
     documents = with_clashes(table(harsh, "documents", usual + unusual))
     kept = drop_low_quality(documents)
