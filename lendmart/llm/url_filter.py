@@ -38,11 +38,12 @@ class LinkPolicy:
     """Where trust and distrust start, how far they carry, and how much distrust blocks a host.
 
     A host is a blocked seed if it is or lies under one of ``blocked_hosts``, if a part of its name
-    between dots and hyphens is one of ``blocked_words``, or if the rules block all of its pages. It
-    is a trusted seed likewise; ``trusted_hosts`` prevail over everything else.
+    between dots and hyphens is one of ``blocked_words``, or if the rules block all of its pages.
+    ``trusted_hosts`` prevail over all of that. These seeds start with a mass of 1 and keep their
+    verdict. Any other host starts with as much trust as the share of its pages that the rules allow.
 
-    Each seed starts with a mass of 1. A host keeps 1 - ``damping`` of what reaches it and passes on
-    the rest, until less than ``tolerance`` of all mass is still moving.
+    A host keeps 1 - ``damping`` of the mass that reaches it and passes on the rest, until less than
+    ``tolerance`` of all mass is still moving.
     """
 
     trusted_hosts: Sequence[str] = ()
@@ -117,10 +118,10 @@ def score_hosts(
         f"stack(2, '{ALLOW}', origin, target, '{BLOCK}', target, origin) AS (walk, host, onward)",
         "pages AS weight",
     )
-    starts = seeds.where("walk IS NOT NULL").withColumn("mass", F.lit(1.0))
+    starts = seeds.where("mass > 0")
     visits = personalised_pagerank(steps, starts, policy.damping, policy.tolerance)
     scores = (
-        visits.unionByName(seeds, allowMissingColumns=True)
+        visits.unionByName(seeds.select("host"), allowMissingColumns=True)
         .groupBy("host")
         .agg(
             F.expr(f"coalesce(sum(mass) FILTER (WHERE walk = '{ALLOW}'), 0) AS trust"),
@@ -131,8 +132,8 @@ def score_hosts(
     trust, distrust = F.round("trust", 9), F.round("distrust", 9)
     blocked = (distrust >= policy.block_from) & (distrust > trust)
     by_links = F.when(blocked, BLOCK).otherwise(ALLOW)
-    judged = scores.join(seeds, "host").withColumn("verdict", F.coalesce("walk", by_links))
-    return settle(judged.drop("walk"))
+    verdict = F.when(F.col("mass") == 1, F.col("walk")).otherwise(by_links)
+    return settle(scores.join(seeds, "host").select(*scores.columns, verdict.alias("verdict")))
 
 
 def personalised_pagerank(
@@ -164,26 +165,27 @@ def _mass(wave: DataFrame) -> float:
 
 
 def _seeds(ruled: DataFrame, links: DataFrame, policy: LinkPolicy) -> DataFrame:
-    """Every known ``host``, with the ``walk`` that starts there, if any."""
+    """Every known ``host``, with the ``walk`` that starts there and its ``mass``, which may be 0."""
     linked = links.select(F.col("target").alias("host"))
     hosts = (
         ruled.select("host", "path", "verdict")
         .unionByName(linked, allowMissingColumns=True)
         .groupBy("host")
         .agg(
-            F.expr(f"count_if(verdict = '{ALLOW}') = nullif(count(path), 0) AS all_allowed"),
+            F.expr(f"count_if(verdict = '{ALLOW}') / greatest(count(path), 1) AS allowed"),
             F.expr(f"count_if(verdict = '{BLOCK}') = nullif(count(path), 0) AS all_blocked"),
         )
     )
     ill_named = F.arrays_overlap(
         F.split("host", "[.-]"), F.lit(list(policy.blocked_words)).cast("array<string>")
     )
-    walk = (
-        F.when(_under(policy.trusted_hosts), ALLOW)
-        .when(_under(policy.blocked_hosts) | ill_named | F.col("all_blocked"), BLOCK)
-        .when(F.col("all_allowed"), ALLOW)
+    trusted = _under(policy.trusted_hosts)
+    blocked = ~trusted & (_under(policy.blocked_hosts) | ill_named | F.col("all_blocked"))
+    return hosts.select(
+        "host",
+        F.when(blocked, BLOCK).otherwise(ALLOW).alias("walk"),
+        F.when(trusted | blocked, 1.0).otherwise(F.col("allowed")).alias("mass"),
     )
-    return hosts.select("host", walk.alias("walk"))
 
 
 def _under(domains: Sequence[str]) -> Column:
