@@ -49,6 +49,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# "has-sidebar" and "tag-ads" say what an element has, not what it is.
+_MERE_TRAIT = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _LABEL_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z][a-z0-9]*")
 
 
@@ -99,7 +101,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, str | None]:
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     label = re.sub(r"\b\d+\b", "", given.get("class") or given.get("id", ""))
     named = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {tag, *map(str.lower, _LABEL_WORD.findall(named))}
+    words = {tag, *map(str.lower, _LABEL_WORD.findall(_MERE_TRAIT.sub("", named)))}
     hidden = "hidden" in given or given.get("aria-hidden") == "true"
     if hidden or tag in _UNSEEN or _HIDING_STYLE.search(given.get("style", "")):
         return label, HIDDEN
