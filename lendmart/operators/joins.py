@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.operators.skew import WAYS, hot_keys, hot_keys_by_column, is_small
+from lendmart.operators.skew import WAYS, hot_keys, hot_keys_of_each, is_small
 
 _SALT = f"_salt{WAYS}"
 
@@ -31,10 +31,10 @@ class Salting:
 
     @classmethod
     def by_column(cls, probe: DataFrame | None, columns: Sequence[str]) -> dict[str, "Salting"]:
-        """A salting for each of several key columns of one type, at the cost of a single pass."""
+        """A salting for each of several key columns, at the cost of a single pass."""
         saltings = {name: cls(None, [name]) for name in columns}
         if probe is not None and not is_small(probe):
-            for name, hot in hot_keys_by_column(probe, columns).items():
+            for name, hot in zip(columns, hot_keys_of_each(probe, [[name] for name in columns])):
                 saltings[name]._hot = hot
         return saltings
 

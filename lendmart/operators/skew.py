@@ -3,14 +3,13 @@
 The answers only choose how work is spread. They never change a result.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.sources.scratch import materialize
-
 # The random ending keeps this helper column from clashing with any column of the input.
 WAYS = f"_ways_{uuid.uuid4().hex[:8]}"
 
@@ -43,32 +42,27 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     number of shuffle partitions, so the result is safe to broadcast. It is frozen, so both sides
     of a join see the same keys.
     """
-    probed = rows.sample(_PROBE_FRACTION, _PROBE_SEED)
-    return _unless_empty(_heavy(probed, keys, shares=2 * shuffle_partitions(rows)))
-
-
-def hot_keys_by_column(rows: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame | None]:
-    """`hot_keys` for each of several columns of one type, from a single pass over ``rows``."""
-    pairs = ", ".join(f"'{name}', {name}" for name in columns)
-    probed = rows.sample(_PROBE_FRACTION, _PROBE_SEED).selectExpr(
-        f"stack({len(columns)}, {pairs}) AS (name, value)"
-    )
-    hot = _heavy(probed, ["name", "value"], shares=2 * shuffle_partitions(rows) * len(columns))
-    return {
-        name: _unless_empty(hot.where(F.col("name") == name).selectExpr(f"value AS {name}", WAYS))
-        for name in columns
-    }
-
-
-def _heavy(probed: DataFrame, keys: Sequence[str], shares: int) -> DataFrame:
-    counts = probed.groupBy(*keys).count()
-    total = counts.agg(F.sum("count")).scalar()
-    return materialize(
-        counts.where(F.col("count") >= _MIN_PROBED_ROWS)
-        .select(*keys, F.ceil(F.col("count") * shares / total).cast("int").alias(WAYS))
-        .where(F.col(WAYS) > 1)
-    )
-
-
-def _unless_empty(rows: DataFrame) -> DataFrame | None:
-    return None if rows.isEmpty() else rows
+    return hot_keys_of_each(rows, [keys])[0]
+
+
+def hot_keys_of_each(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[DataFrame | None]:
+    """`hot_keys` for each of several sets of key columns, from a single pass over ``rows``."""
+    spelled = F.array(*(F.to_json(F.struct(*keys)) for keys in key_sets))
+    probed = rows.sample(_PROBE_FRACTION, _PROBE_SEED).select(F.posexplode(spelled).alias("set", "key"))
+    counts = probed.groupBy("set", "key").count()
+    shares = 2 * shuffle_partitions(rows) * len(key_sets)
+    ways = F.ceil(F.col("count") * shares / counts.agg(F.sum("count")).scalar())
+    hot = counts.where((F.col("count") >= _MIN_PROBED_ROWS) & (ways > 1)).withColumn("count", ways).collect()
+    return [
+        _literal_keys(rows.select(*keys), {key: ways for of_set, key, ways in hot if of_set == number})
+        for number, keys in enumerate(key_sets)
+    ]
+
+
+def _literal_keys(like: DataFrame, ways_by_key: Mapping[str, int]) -> DataFrame | None:
+    """Keys in JSON as a table that lives in the plan itself, and needs neither files nor Python."""
+    if not ways_by_key:
+        return None
+    entries = F.explode(F.from_json(F.lit(json.dumps(ways_by_key)), "map<string, int>"))
+    listed = like.sparkSession.range(0, 1, numPartitions=1).select(entries.alias("key", WAYS))
+    return listed.withColumn("key", F.from_json("key", like.schema)).select("key.*", WAYS)

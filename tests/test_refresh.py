@@ -10,7 +10,6 @@ from lendmart.errors import EmptyTableError, MissingTableError, MixedMartError,
 from lendmart.mart import jobs as mart_jobs
 from lendmart.mart import store
 from lendmart.mart.sql_reports import run_reports
-from lendmart.operators import skew
 from lendmart.plans.daily import STAGES, DailyRefresh
 from lendmart.plans.jobs import csv_delivery_refresh
 from lendmart.plans.status import refresh_status
@@ -185,8 +184,9 @@ def test_the_fact_is_stored_by_month(unbroken):
 
 
 def test_staging_and_fact_share_one_probe_for_hot_keys(harsh, awkward_but_dated, monkeypatch):
-    probes, probe = [], skew._heavy
-    monkeypatch.setattr(skew, "_heavy", lambda *a, **b: probes.append(a) or probe(*a, **b))
+    frame = type(harsh.range(0))
+    probes, sample = [], frame.sample
+    monkeypatch.setattr(frame, "sample", lambda *arguments: probes.append(1) or sample(*arguments))
     store.Mart(harsh).build_star(read_sources(harsh, awkward_but_dated), RUN_TIME)
     assert len(probes) == 1
 
