@@ -1,8 +1,8 @@
 """From raw documents to a token mix that is ready for training.
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the one before has kept, and is stored
-as Parquet in the shared checkpoint folder before the next one reads it. What a stage makes of nulls,
-repeats and empty input is told by the operator that it calls.
+as Parquet in the shared checkpoint folder before the next one reads it. All but the last return the
+columns that they were given, whatever their names. An empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +17,40 @@ from lendmart.llm.simhash import drop_near_duplicates
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or unlike their language and source."""
+    """Drop the documents that are too short, too repetitive or unlike their language and source.
+
+    Null and blank texts go. A null language or source is a group, and repeated rows share a verdict.
+    """
     return drop_low_quality(docs)
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
+    """Keep the document with the lowest id of each group of near duplicates.
+
+    A null id comes last. Of repeated rows one stays, and so does one of all null and blank texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out credentials and keep every document."""
+    """Blank out credentials and keep every row. Null and clean texts stay exactly as they are."""
     return redact_secrets(docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its target weight, and shuffle the result into shards."""
+    """Thin out or repeat each source to its target weight, and shuffle the result into shards.
+
+    Documents stay whole. A null source is a source, null and blank texts are never taken, and
+    repeated rows are documents of their own.
+    """
     return mix_documents(docs)
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its piece ids, its next best segmentations and a round-trip check."""
+    """Replace each text by its piece ids, its next best segmentations and a round-trip check.
+
+    Every row gives one row. A null or empty text has no ids.
+    """
     return encoding_columns(encode_documents(docs), "lang", "source")
 
 
