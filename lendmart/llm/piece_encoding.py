@@ -29,8 +29,8 @@ MODEL_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # The bytes of text that share their words, and the bytes of words that share a lattice.
-_BATCH_BYTES = 8 << 20
-_LATTICE_BYTES = 1 << 17
+_BATCH_BYTES = 4 << 20
+_LATTICE_BYTES = 1 << 16
 
 _ENCODING = """ids array<int>, score double, round_trip boolean, alternatives array<struct<
     score: double, edits: array<struct<start: int, length: int, ids: array<int>>>>>"""

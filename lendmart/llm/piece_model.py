@@ -26,7 +26,10 @@ CODE_POINTS = 0x110000
 # What an unknown character costs beyond the rarest piece of a unigram model, and how it is shown.
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_SURFACE = " ⁇ "
-_REMEMBERED_JOINTS = 1 << 19
+
+# Joints are remembered in a fixed, prime number of slots, each holding a pair above its cost.
+_JOINT_SLOTS = 4_194_301
+_COST_BITS = 24
 
 
 class PieceModel:
@@ -54,7 +57,7 @@ class PieceModel:
         self._is_ranked = bool(np.all(scores == np.round(scores)))
         ranks = np.unique(-scores[ordinary], return_inverse=True)[1]
         self._ranks = dict(zip(self._texts.values(), ranks.tolist(), strict=True))
-        self._joints: dict[int, int] = {}
+        self._joints = np.full(_JOINT_SLOTS if self._is_ranked else 0, -1)
         scores[self.unknown] = scores[ordinary].min() - _UNKNOWN_PENALTY
         self.piece_costs = np.round(-scores / COST_UNIT).astype(np.int64) * (not self._is_ranked)
 
@@ -88,14 +91,14 @@ class PieceModel:
         """
         if not self._is_ranked:
             return np.zeros(len(left), np.int64)
-        if len(self._joints) > _REMEMBERED_JOINTS:
-            self._joints.clear()
-        which, pairs = pd.factorize(left.astype(np.int64) * self.size + right)
-        known, pairs = self._joints, pairs.tolist()
-        for pair in pairs:
-            if pair not in known:
-                known[pair] = self._joint_cost(*divmod(pair, self.size))
-        return np.fromiter(map(known.__getitem__, pairs), np.int64, len(pairs))[which]
+        pairs = left.astype(np.int64) * self.size + right
+        entries = self._joints[pairs % _JOINT_SLOTS]
+        missed = np.flatnonzero(entries >> _COST_BITS != pairs)
+        which, new = pd.factorize(pairs[missed])
+        costs = (self._joint_cost(*divmod(pair, self.size)) for pair in new.tolist())
+        fresh = new << _COST_BITS | np.fromiter(costs, np.int64, len(new))
+        self._joints[new % _JOINT_SLOTS], entries[missed] = fresh, fresh[which]
+        return entries & (2**_COST_BITS - 1)
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """The text of each list of ids. A null or foreign id reads as the unknown piece."""
