@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 import corpus_pipeline
 from lendmart.llm import jobs
 from lendmart.llm.piece_encoding import decode_documents
-from tests.llm.corpus import SCHEMAS, document, odd_documents, prose, stored
+from tests.llm.corpus import SCHEMAS, document, odd_documents, prose, stored, table, with_clashes
 
 NATIVE_JOBS = (jobs.source_mix, jobs.quality_verdicts, jobs.url_verdicts)
 OTHER_JOBS = (
@@ -50,6 +50,14 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert favoured == sorted(expected * 3)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, name, stage):
+    docs = with_clashes(table(spark, "documents", odd_documents()))
+    result = stage(spark, docs, "unused")
+    assert result.columns == docs.columns or stage is corpus_pipeline.STAGES[-1][1]
+    assert set() < {row.doc_id for row in result.collect()} <= {row[0] for row in odd_documents()}
+
+
 @pytest.mark.parametrize("job", NATIVE_JOBS + OTHER_JOBS)
 def test_empty_tables_give_empty_results(spark, empty, job):
     assert job(spark, empty).collect() == []
