@@ -96,19 +96,22 @@ def link_fingerprints(
     large group of near copies costs links in proportion to its size.
     """
     expose_library(fingerprints.sparkSession)
-    masks = F.lit(signature_masks(max_distance))
-    index = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select(
-        "fingerprint", F.xxhash64("mask", F.expr("fingerprint & mask")).alias("signature")
+    masks = signature_masks(max_distance)
+    index = fingerprints.select("fingerprint", F.explode(F.lit(masks)).alias("mask")).withColumn(
+        "signature", F.xxhash64("mask", F.expr("fingerprint & mask"))
     )
     sizes = settle(index.groupBy("signature").count().where("count > 1"))
     # Nothing is grouped after this join, so Spark is free to split a crowded partition.
-    shared = settle(index.join(sizes.hint("shuffle_hash"), "signature"))
+    shared = settle(index.join(sizes, "signature"))
 
     sparse = shared.where(F.col("count") <= crowded_above)
+    # Close fingerprints share dozens of signatures, and only the first of these reports them.
+    first_shared = " ".join(f"WHEN (one ^ other) & {mask}L = 0 THEN {mask}L" for mask in masks)
     joined = (
-        sparse.selectExpr("signature", "fingerprint AS one")
+        sparse.selectExpr("signature", "mask", "fingerprint AS one")
         .join(sparse.selectExpr("signature", "fingerprint AS other"), "signature")
         .where(f"one < other AND bit_count(one ^ other) <= {max_distance}")
+        .where(f"mask = CASE {first_shared} END")
         .select("one", "other")
     )
     forests = (
