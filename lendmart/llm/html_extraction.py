@@ -54,7 +54,9 @@ def extract_main_text(
         RepeatSearch(min_tokens, anchor, 4, spare_first=False, shard_symbols=shard_tokens),
     ).select(F.col("variant").alias(key), F.col("spans").alias(spans))
 
-    marked = pages.withColumn(key, F.xxhash64(host, html)).join(repeats, key, "left")
+    # The spans grow with the pages and unpack to many times their stored size: never broadcast them.
+    keyed = pages.withColumn(key, F.xxhash64(host, html))
+    marked = keyed.join(repeats.hint("merge"), key, "left")
     extract = per_row(spark, lambda html, spans: Page(html).extract(spans or ()), _EXTRACT)
     return with_fields(marked, extract(html, spans)).drop(key, spans)
 
@@ -182,10 +184,10 @@ class Page:
         if not numbers:
             return range(0)
         first, last = numbers[0], numbers[-1] + 1
-        while first and prose[first - 1] and not self._is_headline[first]:
+        floor, limit = (self._scope.first, self._scope.last) if self._scope else (0, len(stays))
+        while first > floor and prose[first - 1] and not self._is_headline[first]:
             first -= 1
         box = self._blocks[last - 1].element.box or self._blocks[last - 1].element
-        limit = self._scope.last if self._scope else len(stays)
         while last < limit and prose[last] and (last < box.last or not self._is_heading(last)):
             last += 1
         return range(first, last)
