@@ -26,7 +26,7 @@ from lendmart.sources.warehouse import Warehouse
 _SHOWN_ROWS = 100
 _MART_HELP = "the mart's folder"
 _OUTPUT_HELP = "a folder or JDBC URL for the whole result, instead of showing it"
-_CONVERTERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 # A date is today unless it is given, but a model needs some months of finished loans to be tested on.
 _DAYS_AGO = {"test_from": 200, "score_from": 50}
