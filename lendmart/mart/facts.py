@@ -83,4 +83,5 @@ def fact_table(
 
 def with_genre(loans: DataFrame, books: DataFrame) -> DataFrame:
     """Add the book's genre, which is null for an unknown book."""
-    return lookup(loans, books.select("book_id", "genre"), "book_id")
+    # Salting by the key and the partition alone leaves the caller free to prune any other column.
+    return lookup(loans, books.select("book_id", "genre"), "book_id", by=["book_id"])
