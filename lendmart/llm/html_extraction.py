@@ -27,6 +27,10 @@ MIN_TOKENS = 8
 SHARD_TOKENS = 1 << 19
 # The share of a block's words, or of an article's text, that repeats must cover.
 COVERED_SHARE = 0.7
+# The share of a page's text that a box must hold before its name alone makes it the article.
+DECLARED_SHARE = 0.25
+# What text weighs by the boxes between it and the headline: none, one, more. Before it, half of that.
+_NEARNESS = (1.0, 0.25, 0.1)
 
 _EXTRACT = "text string, n_blocks int, n_repeated_blocks int, n_kept_blocks int"
 
@@ -82,14 +86,14 @@ class Page:
         self._scope = self._declared_scope(elements)
         self._vouched = [False] * len(self._blocks)
         if self._scope:
-            within = self._both(self._allowed, self._inside([self._scope]))
+            within = _both(self._allowed, self._inside([self._scope]))
             self._vouched = self._running_text(within)
         self.tokens = [self._tokens_of(number) for number in range(len(self._blocks))]
 
     def extract(self, spans: Iterable[Mapping[str, int]]) -> tuple[str, int, int, int]:
         """The main text and the block counts, given the spans of tokens that other pages share."""
         repeated = self._repeated_blocks(spans)
-        stays = self._both(self._allowed, (v or not r for v, r in zip(self._vouched, repeated)))
+        stays = _both(self._allowed, (v or not r for v, r in zip(self._vouched, repeated)))
         if not self._scope:
             stays = [one or other for one, other in zip(stays, self._copied_article(stays))]
         kept = [self._texts[number] for number in self._main_run(stays) if stays[number]]
@@ -135,29 +139,40 @@ class Page:
     def _declared_scope(self, elements: Sequence[Element]) -> Element | None:
         """The article, or else the main part, preferring one with a headline and then the longest."""
         size = _sums(len(text) * ok for text, ok in zip(self._texts, self._allowed))
-        headlines = _sums(self._both(self._is_headline, self._allowed))
+        headlines = _sums(_both(self._is_headline, self._allowed))
+
+        def is_credible(box: Element) -> bool:
+            is_explicit = box.role == MAIN or box.tag == ARTICLE and _over(headlines, box)
+            return _over(size, box) > (0 if is_explicit else DECLARED_SHARE * size[-1])
+
         return max(
-            (e for e in elements if e.role in (ARTICLE, MAIN) and not e.box and _over(size, e)),
-            key=lambda e: (
-                _over(headlines, e) > 0 and (e.tag == ARTICLE or e.last - e.first > 1),
-                e.tag == ARTICLE,
-                e.role == ARTICLE,
-                _over(size, e),
+            (box for box in elements if box.role in (ARTICLE, MAIN) and not box.box and is_credible(box)),
+            key=lambda box: (
+                _over(headlines, box) > 0 and box.last - box.first > 1,
+                box.tag == ARTICLE,
+                box.role == ARTICLE,
+                _over(size, box),
             ),
             default=None,
         )
 
     def _running_text(self, eligible: Sequence[bool]) -> list[bool]:
-        """The headline, and the slot with most text; text counts for less the further off it is."""
-        headline = next((n for n, ok in enumerate(self._both(eligible, self._is_headline)) if ok), None)
+        """The first headline among the ``eligible`` blocks, and those of the slot with most text."""
+        headlines = _both(eligible, self._is_headline)
+        headline = headlines.index(True) if any(headlines) else None
         boxes = [block.element.box or block.element for block in self._blocks]
-        distance = _sums(one is not other for one, other in pairwise(boxes))
+        changes = _sums(one is not other for one, other in pairwise(boxes))
+
+        def nearness(number: int) -> float:
+            if headline is None:
+                return 1.0
+            between = min(abs(changes[number] - changes[headline]), len(_NEARNESS) - 1)
+            return _NEARNESS[between] / (2 if number < headline else 1)
+
         weights: Counter[int] = Counter()
         for number, block in enumerate(self._blocks):
-            if eligible[number] and number != headline:
-                away = 0 if headline is None else abs(distance[number] - distance[headline])
-                size = 0 if block.mostly_links else len(self._texts[number])
-                weights[block.element.slot] += size / (1 + away) ** (2 + (number < (headline or 0)))
+            if eligible[number] and number != headline and not block.mostly_links:
+                weights[block.element.slot] += len(self._texts[number]) * nearness(number)
         slot = max(weights, key=weights.__getitem__, default=None)
         return [
             ok and block.element.slot == slot or number == headline
@@ -168,7 +183,7 @@ class Page:
         """The running text, if it is repeated headline and all: the host has the story twice."""
         body = self._running_text(self._allowed)
         size = sum(len(text) for text, ok in zip(self._texts, body) if ok)
-        own = sum(len(text) for text, ok in zip(self._texts, self._both(body, unique)) if ok)
+        own = sum(len(text) for text, ok in zip(self._texts, _both(body, unique)) if ok)
         headline_repeats = any(b and h and not u for b, h, u in zip(body, self._is_headline, unique))
         all_own = sum(len(text) for text, ok in zip(self._texts, unique) if ok)
         is_copy = headline_repeats and own <= (1 - COVERED_SHARE) * size and all_own < size
@@ -178,13 +193,15 @@ class Page:
         """The blocks of an article element, or else the run of unique text around the running text."""
         if self._scope and self._scope.tag == ARTICLE:
             return range(self._scope.first, self._scope.last)
-        prose = self._both(stays, (not block.mostly_links for block in self._blocks))
+        prose = _both(stays, (not block.mostly_links for block in self._blocks))
         core = self._vouched if self._scope else self._running_text(prose)
         numbers = [number for number, ok in enumerate(core) if ok]
         if not numbers:
             return range(0)
         first, last = numbers[0], numbers[-1] + 1
-        floor, limit = (self._scope.first, self._scope.last) if self._scope else (0, len(stays))
+        # A headline often stands just before the box that is named for the article's body.
+        floor = self._scope.first if self._scope and self._scope.role == MAIN else 0
+        limit = self._scope.last if self._scope else len(stays)
         while first > floor and prose[first - 1] and not self._is_headline[first]:
             first -= 1
         box = self._blocks[last - 1].element.box or self._blocks[last - 1].element
@@ -203,9 +220,9 @@ class Page:
             changes[element.last] -= 1
         return [depth > 0 for depth in accumulate(changes[:-1])]
 
-    @staticmethod
-    def _both(first: Iterable[bool], second: Iterable[bool]) -> list[bool]:
-        return [one and other for one, other in zip(first, second)]
+
+def _both(first: Iterable[bool], second: Iterable[bool]) -> list[bool]:
+    return [one and other for one, other in zip(first, second)]
 
 
 def _sums(values: Iterable[int]) -> list[int]:

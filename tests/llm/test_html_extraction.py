@@ -107,6 +107,22 @@ def test_markup_is_read_as_a_browser_shows_it(markup, text):
     assert Page(markup).extract([])[0] == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>Site</h1><p>All that is fit to read</p></div><div><a href=/>Home</a></div><div>{}</div>",
+        '<div class="post-header"><h1>Title</h1><p>By Ann</p></div><div class="post-body">{}</div>',
+        '<div class="entry-date">Monday</div><div class="text">{}</div>',
+        '<article>Read next: more</article><div>{}</div>',
+        '<article class="has-comments tag-ads"><h2>Title</h2>{}</article>',
+    ],
+)
+def test_misleading_markup_loses_no_article_on_a_lone_page(layout):
+    paragraphs = [line(number, 40) for number in range(3)]
+    markup = layout.format("".join(f"<p>{paragraph}</p>" for paragraph in paragraphs))
+    assert Page(markup).extract([])[0].endswith("\n".join(paragraphs))
+
+
 @pytest.mark.parametrize("piece", ["<div>x", "<", "<a b='", "</div>", "<article><h1>x", "<script "])
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
