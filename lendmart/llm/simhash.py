@@ -97,25 +97,27 @@ def link_fingerprints(
     """
     expose_library(fingerprints.sparkSession)
     masks = signature_masks(max_distance)
-    index = fingerprints.select("fingerprint", F.explode(F.lit(masks)).alias("mask")).withColumn(
-        "signature", F.xxhash64("mask", F.expr("fingerprint & mask"))
+    index = (
+        fingerprints.where("fingerprint IS NOT NULL")
+        .select("fingerprint", F.explode(F.lit(masks)).alias("mask"))
+        .selectExpr("fingerprint", "xxhash64(mask, fingerprint & mask) AS signature")
     )
-    sizes = settle(index.groupBy("signature").count().where("count > 1"))
-    # Nothing is grouped after this join, so Spark is free to split a crowded partition.
-    shared = settle(index.join(sizes, "signature"))
+    crowded = settle(index.groupBy("signature").count().where(F.col("count") > crowded_above))
 
-    sparse = shared.where(F.col("count") <= crowded_above)
+    sparse = index.join(crowded, "signature", "left_anti")
     # Close fingerprints share dozens of signatures, and only the first of these reports them.
-    first_shared = " ".join(f"WHEN (one ^ other) & {mask}L = 0 THEN {mask}L" for mask in masks)
+    first_shared = " ".join(
+        f"WHEN (one ^ other) & {mask}L = 0 THEN xxhash64({mask}L, one & {mask}L)" for mask in masks
+    )
     joined = (
-        sparse.selectExpr("signature", "mask", "fingerprint AS one")
+        sparse.selectExpr("signature", "fingerprint AS one")
         .join(sparse.selectExpr("signature", "fingerprint AS other"), "signature")
         .where(f"one < other AND bit_count(one ^ other) <= {max_distance}")
-        .where(f"mask = CASE {first_shared} END")
+        .where(f"signature = CASE {first_shared} END")
         .select("one", "other")
     )
     forests = (
-        _tiles(shared.where(F.col("count") > crowded_above), tile_side)
+        _tiles(index.join(crowded, "signature"), tile_side)
         .groupBy("signature", "low_block", "high_block")
         .applyInArrow(lambda tile: _spanning_links(tile, max_distance), "one long, other long")
     )
