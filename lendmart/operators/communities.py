@@ -2,7 +2,7 @@
 
 Users and items both carry a label, and the measure is the modularity of the graph between them
 (Barber, 2007). Given one side's labels, each node of the other can pick its best on its own, so the
-sides take turns. Between rounds whole communities merge, which single moves cannot achieve (Liu and
+sides take turns. Between sweeps whole communities merge, which single moves cannot achieve (Liu and
 Murata, 2010). Every step is an aggregation over all choices; no pair of items is ever formed.
 """
 
@@ -17,7 +17,7 @@ from lendmart.operators.joins import Salting, lookup
 from lendmart.operators.skew import shuffle_partitions
 from lendmart.sources.scratch import materialize
 
-# The search ends with the first round that raises modularity by less than this.
+# The search ends with the first sweep that raises modularity by less than this.
 MIN_GAIN = 0.002
 
 

@@ -71,7 +71,7 @@ def test_return_curve_counts_an_open_loan_only_while_it_was_at_risk(spark, tmp_p
 
 def test_influence_of_two_books_of_which_one_leads_to_the_other(spark, tmp_path):
     source = add_files(tmp_path, loans=[loan("L1", "B1"), loan("L2", "B2")])
-    # Each round takes the first score s to 0.075 + 0.425 * (1 - s).
+    # Each iteration takes the first score s to 0.075 + 0.425 * (1 - s).
     limit = 0.5 / 1.425
     first = limit + (0.5 - limit) * 0.425**10
     assert sorted_rows(analytics.book_influence_rank(spark, source)) == [
