@@ -91,7 +91,8 @@ def test_thresholds_follow_the_source_and_the_language(harsh):
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.append(np.random.default_rng(2).lognormal(0, 3, 4000), np.zeros(1000))
-    rows = local_rows(spark, [(n % 7, "all", v) for n, v in enumerate(values)], "part int, k string, v double")
+    parts = [(number % 7, "all", value) for number, value in enumerate(values)]
+    rows = local_rows(spark, parts, "part int, k string, v double")
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["part", "k"], "v"), ["k"])
     levels = {"low": 0.1, "middle": 0.5, "high": 0.99}
     found = quantile_sketch.quantiles(merged, ["k"], levels).first()

@@ -90,7 +90,9 @@ def test_harmless_texts_are_left_alone(text):
     assert find_secrets(text) == []
 
 
-@pytest.mark.parametrize("piece", ["a=", "a", "a-", 'a="', "a = a + a\n", "pwd: ", "<a>", "a='''\n", "pwd=1."])
+@pytest.mark.parametrize(
+    "piece", ["a=", "a", "a-", 'a="', "a = a + a\n", "pwd: ", "<a>", "a='''\n", "pwd=1."]
+)
 def test_hostile_texts_take_linear_time(piece):
     started = time.process_time()
     find_secrets('a = "xy"\n' + piece * 40_000 + "=")
