@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,14 @@ class Summary:
         return parts.groupBy(*self.table.keys).agg(*(F.sum(name).alias(name) for name in self.terms))
 
 
+class _Batch(NamedTuple):
+    """The changes that meet ``condition``, and the ``record`` that says they have been merged."""
+
+    condition: str
+    path: str
+    record: files.Record
+
+
 class CurrentTable:
     """The latest version of every row.
 
@@ -112,20 +121,17 @@ class CurrentTable:
         A merged batch is recorded under a digest of its changes, and that very batch is skipped
         from then on. So a feed may grow, or be replaced by its next part.
         """
-        if period not in BATCH_PERIODS:
-            raise ValueError(f"A batch spans one of {BATCH_PERIODS}, not {period!r}")
-        batches = changes.groupBy(F.trunc("received_at", period)).agg(
-            F.expr("date(max(received_at))"),
-            F.expr("count(DISTINCT xxhash64(change_id))"),
-            F.expr("hex(bit_xor(DISTINCT xxhash64(change_id)))"),
-        )
-        for first_day, last_day, size, digest in sorted(batches.collect()):
-            record = {"batch": first_day.isoformat(), "changes": size, "digest": digest}
-            path = self._warehouse.path(f"{self._name}/batches/{first_day}-{digest}.json")
-            if files.read_record(changes.sparkSession, path) != record:
-                start, end = date_literal(first_day), f"{date_literal(last_day)} + 1"
-                self.merge(convert(changes.where(f"received_at >= {start} AND received_at < {end}")))
-                files.write_records(changes.sparkSession, path, [record])
+        for batch in self._new_batches(changes, period):
+            self.merge(convert(changes.where(batch.condition)))
+            files.write_records(changes.sparkSession, batch.path, [batch.record])
+
+    def merge_new(self, changes: DataFrame, period: str) -> None:
+        """Like `merge_in_batches`, but take all unrecorded batches in a single step."""
+        batches = self._new_batches(changes, period)
+        if batches:
+            self.merge(changes.where(" OR ".join(batch.condition for batch in batches)))
+        for batch in batches:
+            files.write_records(changes.sparkSession, batch.path, [batch.record])
 
     def revise(self, column: str, value: Column) -> None:
         """Store ``value`` in a derived column of those rows in which it differs, as no new change."""
@@ -138,6 +144,25 @@ class CurrentTable:
         self._settled.replace(recent, recent)
         self._recent.create(recent.limit(0))
 
+    def _new_batches(self, changes: DataFrame, period: str) -> list[_Batch]:
+        if period not in BATCH_PERIODS:
+            raise ValueError(f"A batch spans one of {BATCH_PERIODS}, not {period!r}")
+        periods = changes.groupBy(F.trunc("received_at", period)).agg(
+            F.expr("date(max(received_at))"),
+            F.expr("count(DISTINCT xxhash64(change_id))"),
+            F.expr("hex(bit_xor(DISTINCT xxhash64(change_id)))"),
+        )
+        batches = [
+            _Batch(
+                f"received_at >= {date_literal(first)} AND received_at < {date_literal(last)} + 1",
+                self._warehouse.path(f"{self._name}/batches/{first}-{digest}.json"),
+                {"batch": first.isoformat(), "changes": size, "digest": digest},
+            )
+            for first, last, size, digest in sorted(periods.collect())
+        ]
+        spark = changes.sparkSession
+        return [batch for batch in batches if files.read_record(spark, batch.path) != batch.record]
+
     def _versions(self, keys: DataFrame | None = None) -> DataFrame:
         settled, recent = self._settled.read(keys), self._recent.read(keys)
         return settled.join(recent, self._key, "left_anti").unionByName(recent)

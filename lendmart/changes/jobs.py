@@ -82,7 +82,7 @@ def loan_performance_incremental(
     snapshot = read_table(spark, source, "loans").drop("patron_id")
     summary = Summary(sums, dated_loans, lasting_terms())
     loans = CurrentTable(warehouse, PERFORMANCE_LOANS, "loan_id", snapshot, summary)
-    loans.merge_in_batches(read_table(spark, source, "loan_changes"), period)
+    loans.merge_new(read_table(spark, source, "loan_changes"), period)
     return measures_as_of(sums.read(), run_time, "book_id")
 
 
