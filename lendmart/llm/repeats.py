@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.llm.runtime import chunks, expose_library, releasing_shuffles, settle
+from lendmart.llm.runtime import chunks, expose_library, ranges, releasing_shuffles, settle
 from lendmart.llm.suffix_array import permuted_common_prefixes, suffix_array
 from lendmart.operators.joins import lookup
 from lendmart.operators.skew import shuffle_partitions
@@ -104,7 +104,7 @@ def _plan_segments(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
     )
     # Spark splits the partition of a very common anchor in this join, since nothing is grouped after.
     return settle(
-        segments.join(recurring.hint("shuffle_hash"), "anchor").selectExpr(
+        segments.join(recurring, "anchor").selectExpr(
             "piece",
             "start",
             "windows",
@@ -175,7 +175,7 @@ def _search_shards(pieces: DataFrame, plan: DataFrame, search: RepeatSearch) ->
         F.collect_set(F.struct("start", "windows", "route", "dealt_out")).alias("segments")
     )
     segments = (
-        pieces.join(wanted.hint("shuffle_hash"), "piece")
+        pieces.join(wanted, "piece")
         .select("owner", "variant", "offset", "symbols", F.inline("segments"))
         .select(
             F.pmod("route", F.lit(shards)).alias("shard"),
@@ -186,74 +186,116 @@ def _search_shards(pieces: DataFrame, plan: DataFrame, search: RepeatSearch) ->
             _windows(F.col("start"), F.col("windows"), search).alias("symbols"),
         )
     )
-    # A shard is far more work than its bytes suggest, so the partitions must not be coalesced.
-    spread = segments.repartition(shuffle_partitions(segments), "shard")
-    return spread.groupBy("shard").applyInArrow(lambda rows: _search_shard(rows, search), _FINDINGS)
+    # A shard is far more work than its bytes suggest, so shards are dealt evenly and never coalesced.
+    spread = segments.repartitionById(min(shuffle_partitions(segments), shards), "shard")
+    return spread.groupBy("shard").applyInArrow(
+        lambda rows: _Shard(rows, search).findings(), _FINDINGS
+    )
 
 
-def _search_shard(segments: pa.Table, search: RepeatSearch) -> pa.Table:
-    """The spans that repeat within one shard, and with ``symbols`` those that others must see."""
-    symbols, bounds = _joined(segments["symbols"], search)
-    if search.symbol_bytes > 1:
-        symbols = np.unique(symbols, return_inverse=True)[1]
-    text = np.zeros(len(symbols) + 1, np.min_scalar_type(int(symbols.max()) + 1))
-    text[:-1] = symbols
-    text[:-1] += 1
-    suffixes = suffix_array(text)
-    shared = permuted_common_prefixes(text, suffixes)
-
-    # Neighbouring suffixes that share a whole window are of one kind. Those that run past the end
-    # of their segment start no window.
-    segment_at = np.repeat(np.arange(len(segments), dtype=np.int32), np.diff(bounds))
-    fits = np.append(np.arange(len(symbols)) + search.window <= bounds[1:][segment_at], False)
-    is_window = fits[suffixes]
-    windows = suffixes[is_window]
-    kinds = np.cumsum(shared[suffixes] < search.window, dtype=np.int32)[is_window]
-    firsts = np.flatnonzero(np.diff(kinds, prepend=0))
-    sizes = np.diff(firsts, append=len(kinds))
-
-    def lowest(values: np.ndarray) -> np.ndarray:
-        return np.repeat(np.minimum.reduceat(values, firsts), sizes)
-
-    segment = segment_at[windows]
-    names = np.column_stack([segments["owner"].to_numpy(), segments["variant"].to_numpy()])
-    stream = np.unique(names, axis=0, return_inverse=True)[1]
-    shift = segments["start"].to_numpy() - bounds[:-1]
-    place = ((stream << 32) + shift)[segment] + windows
-    is_first = place == lowest(place)
-    owner = names[segment, 0]
-    repeated = ~is_first if search.spare_first else ~lowest(owner == lowest(owner))
-    passed_on = segments["dealt_out"].to_numpy()[segment] & (is_first | ~repeated)
-
-    def report(chosen: np.ndarray, are_repeated: bool, with_symbols: bool) -> pa.Table:
-        marks = np.zeros(len(text), np.int32)
-        marks[windows[chosen]] = segment[chosen] + 1
+class _Shard:
+    """One suffix array over the segments of a shard, of which equal ones enter its text once."""
+
+    def __init__(self, segments: pa.Table, search: RepeatSearch):
+        self._segments, self._search = segments, search
+        coded = segments["symbols"].combine_chunks().dictionary_encode()
+        self._entry_of = coded.indices.to_numpy()
+        self._symbols, self._bounds = _joined(coded.dictionary, search)
+        self._entry_at = np.repeat(np.arange(len(coded.dictionary)), np.diff(self._bounds))
+
+        text = _small_alphabet(self._symbols)
+        suffixes = suffix_array(text)
+        shared = permuted_common_prefixes(text, suffixes)
+        # Neighbouring suffixes that share a whole window are of one kind. Those that run past the
+        # end of their entry start no window.
+        room = self._bounds[1:][self._entry_at] - np.arange(len(self._symbols))
+        is_window = np.append(room >= search.window, False)[suffixes]
+        kinds = np.cumsum(shared[suffixes] < search.window, dtype=np.int32)[is_window]
+        self._windows = suffixes[is_window]
+        self._kind_starts = np.flatnonzero(np.diff(kinds, prepend=0))
+
+    def findings(self) -> pa.Table:
+        """The spans that repeat within the shard, and with ``symbols`` those that others must see."""
+        owner, variant, start, dealt_out = (
+            self._segments[name].to_numpy() for name in ("owner", "variant", "start", "dealt_out")
+        )
+        stream = np.unique(np.column_stack([owner, variant]), axis=0, return_inverse=True)[1]
+        place = (stream << 32) + start
+        earliest = self._lowest_per_entry(place)
+        is_original = place == earliest[self._entry_of]
+
+        entry = self._entry_at[self._windows]
+        window_place = earliest[entry] + self._windows - self._bounds[entry]
+        is_first = window_place == self._lowest_per_kind(window_place)
+        is_open = ~self._lowest_per_entry(~dealt_out)[entry]
+        if self._search.spare_first:
+            reports = [
+                self._spans(~is_first, is_original),
+                self._spans(np.ones_like(is_first), ~is_original),
+                self._spans(is_open & is_first, is_original, repeated=False, passed_on=True),
+            ]
+        else:
+            lowest, highest = (
+                self._lowest_per_kind(self._lowest_per_entry(side)[entry]) for side in (owner, ~owner)
+            )
+            is_shared, everywhere = lowest != ~highest, np.ones_like(is_original)
+            reports = [
+                self._spans(is_shared, everywhere),
+                self._spans(is_open & is_shared & is_first, is_original, passed_on=True),
+                self._spans(is_open & ~is_shared, everywhere, repeated=False, passed_on=True),
+            ]
+        return pa.concat_tables(reports)
+
+    def _lowest_per_entry(self, values: np.ndarray) -> np.ndarray:
+        lowest = np.full(len(self._bounds) - 1, values.max())
+        np.minimum.at(lowest, self._entry_of, values)
+        return lowest
+
+    def _lowest_per_kind(self, values: np.ndarray) -> np.ndarray:
+        sizes = np.diff(self._kind_starts, append=len(values))
+        return np.repeat(np.minimum.reduceat(values, self._kind_starts), sizes)
+
+    def _spans(
+        self, windows: np.ndarray, segments: np.ndarray, repeated: bool = True, passed_on: bool = False
+    ) -> pa.Table:
+        """The runs of the chosen ``windows``, wherever they lie in the chosen ``segments``."""
+        marks = np.zeros(len(self._symbols) + 1, np.int32)
+        chosen = self._windows[windows]
+        marks[chosen] = self._entry_at[chosen] + 1
         edges = np.flatnonzero(np.diff(marks, prepend=0))
-        opens = np.flatnonzero(marks[edges])
-        starts, ends = edges[opens], edges[opens + 1] + search.window - 1
-        rows = segment_at[starts]
-        content = pa.nulls(len(rows), pa.binary())
-        if with_symbols:
-            raw = _joined(segments["symbols"], search)[0]
-            content = pa.array([raw[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
+        opening = np.flatnonzero(marks[edges])
+        first_runs = np.searchsorted(edges[opening], self._bounds)
+
+        entries = self._entry_of[segments]
+        counts = np.diff(first_runs)[entries]
+        runs = opening[ranges(first_runs[entries], counts)]
+        starts, ends = edges[runs], edges[runs + 1] + self._search.window - 1
+        rows = self._segments.select(["owner", "variant", "start"])
+        rows = rows.take(np.repeat(np.flatnonzero(segments), counts))
+        shift = rows["start"].to_numpy() - np.repeat(self._bounds[entries], counts)
+        symbols = [None] * len(rows)
+        if passed_on:
+            symbols = [self._symbols[start:end].tobytes() for start, end in zip(starts, ends)]
         return pa.table(
             {
-                "owner": names[rows, 0],
-                "variant": names[rows, 1],
-                "start": (starts + shift[rows]).astype(np.int32),
-                "end": (ends + shift[rows]).astype(np.int32),
-                "repeated": np.full(len(rows), are_repeated),
-                "symbols": content,
+                "owner": rows["owner"],
+                "variant": rows["variant"],
+                "start": (starts + shift).astype(np.int32),
+                "end": (ends + shift).astype(np.int32),
+                "repeated": np.full(len(rows), repeated),
+                "symbols": pa.array(symbols, pa.binary()),
             }
         )
 
-    return pa.concat_tables(
-        [
-            report(repeated, are_repeated=True, with_symbols=False),
-            report(passed_on & repeated, are_repeated=True, with_symbols=True),
-            report(passed_on & ~repeated, are_repeated=False, with_symbols=True),
-        ]
-    )
+
+def _small_alphabet(symbols: np.ndarray) -> np.ndarray:
+    """The symbols renumbered from 1 in the narrowest type, and a closing 0."""
+    if symbols.itemsize > 1:
+        symbols = np.unique(symbols, return_inverse=True)[1]
+    text = np.zeros(len(symbols) + 1, np.min_scalar_type(int(symbols.max()) + 1))
+    text[:-1] = symbols
+    text[:-1] += 1
+    return text
 
 
 def _settle_between_shards(passed_on: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -269,8 +311,8 @@ def _settle_between_shards(passed_on: DataFrame, search: RepeatSearch) -> DataFr
     )
     extremes = (
         windows.groupBy("high", "low")
-        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
-        .where("first < last" if search.spare_first else "first.owner < last.owner")
+        .agg(F.expr("min(place) first"), F.expr("max(place) last"), F.expr("any(repeated) known"))
+        .where("first < last" if search.spare_first else "first.owner < last.owner OR known")
     )
     recurring = lookup(windows.where("NOT repeated"), settle(extremes), ["high", "low"], "inner")
     repeated = recurring.where("place > first") if search.spare_first else recurring
