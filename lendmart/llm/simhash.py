@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from lendmart.llm.bit_groups import lowest_connected
 from lendmart.llm.columns import identity, unused_name
 from lendmart.llm.runtime import bytes_of, expose_library, per_row, releasing_shuffles, settle
 from lendmart.operators.components import connected_components
@@ -25,11 +26,10 @@ HASH_SEED = 42
 
 # A signature with more fingerprints than this is searched in tiles instead of being joined.
 CROWDED_ABOVE = 16
-TILE_SIDE = 1024
+TILE_SIDE = 1 << 14
 
 _BITS = 64
 _SHINGLES_AT_ONCE = 1 << 15
-_SIDES = ("low_block", "high_block")
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -92,8 +92,8 @@ def link_fingerprints(
 ) -> DataFrame:
     """Links ``(one, other)`` that connect the distinct values of ``fingerprint`` as all pairs would.
 
-    A crowded signature yields a spanning forest of its close pairs rather than the pairs, so a
-    large group of near copies costs links in proportion to its size.
+    A crowded signature is split further by its other bits, and yields a spanning forest of its close
+    pairs rather than the pairs, so a large group of near copies costs links in proportion to its size.
     """
     expose_library(fingerprints.sparkSession)
     masks = signature_masks(max_distance)
@@ -168,7 +168,6 @@ def _tiles(crowded: DataFrame, side: int) -> DataFrame:
     ).selectExpr(
         "signature",
         "fingerprint",
-        "block",
         "least(block, partner) AS low_block",
         "greatest(block, partner) AS high_block",
     )
@@ -176,18 +175,6 @@ def _tiles(crowded: DataFrame, side: int) -> DataFrame:
 
 def _spanning_links(tile: pa.Table, max_distance: int) -> pa.Table:
     """Link each fingerprint of a tile to the lowest one that close pairs lead to."""
-    tile = tile.sort_by("fingerprint")
-    prints, block = tile["fingerprint"].to_numpy(), tile["block"].to_numpy()
-    rows, columns = (np.flatnonzero(block == tile[side][0].as_py()) for side in _SIDES)
-    unsigned = prints.view(np.uint64)
-    close = np.nonzero(np.bitwise_count(unsigned[rows, None] ^ unsigned[columns]) <= max_distance)
-    left, right = rows[close[0]], columns[close[1]]
-
-    roots = np.arange(len(prints))
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        left, right = roots[left], roots[right]
-        left, right = left[left != right], right[left != right]
-    return pa.table({"one": prints[roots], "other": prints}).filter(prints[roots] != prints)
+    prints = np.sort(tile["fingerprint"].to_numpy())
+    lowest = prints[lowest_connected(prints.view(np.uint64), max_distance)]
+    return pa.table({"one": lowest, "other": prints}).filter(lowest != prints)

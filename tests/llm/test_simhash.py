@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lendmart.llm import jobs
+from lendmart.llm.bit_groups import lowest_connected
 from lendmart.llm.simhash import drop_near_duplicates, link_fingerprints, signature_masks, simhash
 from lendmart.operators.frames import local_rows
 from tests.compare import rows_of, sorted_rows
@@ -80,6 +81,37 @@ def test_tiles_of_a_crowded_signature_lose_no_connection(harsh):
     assert groups_of(prints, links) == groups_of(prints, close_pairs(prints))
 
 
+def scattered(chance, count, bits, flips):
+    """Values that differ from one centre in up to ``flips`` of their lowest ``bits``."""
+    centre = chance.getrandbits(64)
+    changes = (chance.sample(range(bits), chance.randint(0, flips)) for _ in range(count))
+    return [centre ^ sum(1 << bit for bit in change) for change in changes]
+
+
+@pytest.mark.parametrize("distance", [0, 2, 4, 7])
+@pytest.mark.parametrize(
+    "clusters",
+    [
+        pytest.param([], id="nothing"),
+        pytest.param([(3, 64, 4)] * 700, id="many small groups"),
+        pytest.param([(2000, 30, 9)], id="one dense cluster"),
+        pytest.param([(300, 40, 6)] * 4 + [(2, 64, 4)] * 600, id="clusters among others"),
+        pytest.param([(400, 3, 3)] + [(1, 64, 0)] * 1800, id="repeated values"),
+    ],
+)
+def test_splitting_a_tile_connects_what_all_pairs_connect(clusters, distance):
+    chance = random.Random(distance)
+    values = [value for cluster in clusters for value in scattered(chance, *cluster)]
+    chance.shuffle(values)
+    values = np.array(values, np.uint64)
+
+    close = np.bitwise_count(values[:, None] ^ values) <= distance
+    expected, before = np.arange(len(values)), None
+    while not np.array_equal(expected, before):
+        expected, before = np.array([expected[row].min() for row in close], int), expected
+    assert lowest_connected(values, distance).tolist() == expected.tolist()
+
+
 def test_one_whole_row_of_each_group_stays(harsh):
     rows = numbered([prose(1, 90), prose(2, 90), prose(1, 90).replace(" ", "  ")]) + odd_documents()
     documents = with_clashes(table(harsh, "documents", rows))
