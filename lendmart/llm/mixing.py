@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from lendmart.llm.columns import identity, unused_name, words
 from lendmart.llm.runtime import settle
 from lendmart.llm.splitting_tree import deal_quotas
-from lendmart.operators.joins import join_null_safe
+from lendmart.operators.joins import Salting, join_null_safe
 from lendmart.operators.ordering import top_per_group
 from lendmart.operators.skew import shuffle_partitions
 
 # A prime above any quota, so multiplying by it permutes the numbers below the quota.
 _PRIME = 2**61 - 1
+_TWINS_AT_ONCE = 1 << 10
 
 
 @dataclass(frozen=True)
@@ -60,13 +61,10 @@ def plan_mixture(documents: DataFrame, recipe: Recipe = Recipe()) -> Mixture:
 
     Documents stay whole, so a source misses its target by at most half of one document. A null
     source is a source, and a null or blank text has size 0 and is never taken. Repeated rows are
-    documents of their own. The plan depends on the rows and the seed, not on their partitioning.
+    documents of their own, each with its own place in the order. The plan depends on the rows and
+    the seed, not on their partitioning.
     """
-    sized = settle(
-        documents.select(
-            _key().alias("key"), "source", F.size(words(F.col("text"))).cast("long").alias("size")
-        )
-    )
+    sized = settle(_sized(documents))
     sources = settle(_targets(sized, recipe))
     lined_up = settle(_line_up(sized, sources, recipe.seed))
     blocks = sources.agg(F.sum("quota")).first()[0] or 0
@@ -108,7 +106,9 @@ def mix_documents(
         F.col("key").alias(key), F.struct("shard", "position").alias(place)
     )
     keyed = documents.drop(place).withColumn(key, _key())
-    mixed = top_per_group(keyed, [key], [key], 1, twin).join(places, key).drop(key, twin)
+    salting = Salting(places, [key])
+    texts = salting.copied(top_per_group(keyed, [key], [key], 1, twin))
+    mixed = texts.join(salting.spread(places), salting.join_keys).drop(*salting.join_keys, twin)
     in_order = mixed.repartition(F.col(place).shard).sortWithinPartitions(place)
     return in_order if place_column else in_order.drop(place)
 
@@ -117,6 +117,19 @@ def _key() -> Column:
     return identity("doc_id", "text", "source")
 
 
+def _sized(documents: DataFrame) -> DataFrame:
+    """Each row's ``key``, ``source`` and ``size``, and a number ``twin`` that tells repeats apart.
+
+    Repeats are counted before they are shuffled, and then numbered in runs by many tasks.
+    """
+    size = F.size(words(F.col("text"))).cast("long")
+    rows = documents.select(_key().alias("key"), "source", size.alias("size"))
+    counted = rows.groupBy(*rows.columns).count()
+    runs = counted.selectExpr("*", f"explode(sequence(0, count - 1, {_TWINS_AT_ONCE})) AS first")
+    twins = f"explode(sequence(first, least(first + {_TWINS_AT_ONCE}, count) - 1)) AS twin"
+    return runs.repartition("key", "first").selectExpr(*rows.columns, twins)
+
+
 def _weight(weights: Sequence[float] | Mapping[str | None, float]) -> Column:
     if not isinstance(weights, Mapping):
         return F.lit([float(weight) for weight in weights])[F.col("source_no") % len(weights)]
@@ -158,7 +171,7 @@ def _line_up(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     The order is cut into slices by its leading bits, so a large source is summed by many tasks.
     """
     slice_bits = shuffle_partitions(sized).bit_length() + 1
-    turn = F.xxhash64(F.lit(seed), "key")
+    turn = F.xxhash64(F.lit(seed), "key", "twin")
     sliced = sized.withColumns({"turn": turn, "slice": F.shiftright(turn, 64 - slice_bits)})
     through_slice = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
     slices = (
@@ -168,12 +181,12 @@ def _line_up(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     )
     in_slice = (
         Window.partitionBy("source", "slice")
-        .orderBy("turn", "key")
+        .orderBy("turn", "key", "twin")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     placed = join_null_safe(sliced, join_null_safe(slices, sources, ["source"]), ["source", "slice"])
     start = F.col("slice_start") + F.sum("size").over(in_slice) - F.col("size")
-    return placed.withColumn("start", start).drop("turn", "slice", "slice_start", "weight")
+    return placed.withColumn("start", start).drop("twin", "turn", "slice", "slice_start", "weight")
 
 
 def _copies(lined_up: DataFrame, recipe: Recipe) -> DataFrame:

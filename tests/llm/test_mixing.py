@@ -72,6 +72,16 @@ def test_shards_are_shuffled_and_do_not_depend_on_partitioning(spark, harsh):
     assert all(set(sources) == {"B", "c", None} for sources in shards.values())
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_like_any_others(harsh):
+    rows = [document(None, "the same")] * 4000 + [document(n, f"text {n}") for n in range(8000)]
+    documents = with_clashes(table(harsh, "documents", rows))
+    mixed = mix_documents(documents, Recipe(volume=0.5, block_words=1500, shard_blocks=1), "slot")
+    assert mixed.columns == [*documents.columns, "slot"]
+    shards = rows_of(mixed.groupBy("slot.shard").agg(F.count("*"), F.count_if(F.isnull("doc_id"))))
+    assert [total for _, total, _ in shards] == [750] * 8
+    assert all(190 < repeats < 310 for _, _, repeats in shards)
+
+
 @pytest.mark.parametrize("shards", [1, 13, 150])
 def test_the_tree_deals_exact_quotas_to_equal_shards(spark, shards):
     quotas = dict(enumerate([1000, 1, 0, 37, 400, 2, 3_000_000]))
