@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lendmart.llm.runtime import chunks, expose_library, ranges, releasing_shuffles, settle
 from lendmart.llm.suffix_array import permuted_common_prefixes, suffix_array
 from lendmart.operators.joins import lookup
-from lendmart.operators.skew import shuffle_partitions
+from lendmart.operators.skew import hot_keys, shuffle_partitions
 
 # Streams are handled in overlapping pieces of this many windows, however long they are.
 _PIECE_WINDOWS = 1 << 14
@@ -175,7 +175,8 @@ def _search_shards(pieces: DataFrame, plan: DataFrame, search: RepeatSearch) ->
         F.collect_set(F.struct("start", "windows", "route", "dealt_out")).alias("segments")
     )
     segments = (
-        pieces.join(wanted, "piece")
+        _without_masses_of_copies(pieces, plan)
+        .join(wanted, "piece")
         .select("owner", "variant", "offset", "symbols", F.inline("segments"))
         .select(
             F.pmod("route", F.lit(shards)).alias("shard"),
@@ -193,6 +194,18 @@ def _search_shards(pieces: DataFrame, plan: DataFrame, search: RepeatSearch) ->
     )
 
 
+def _without_masses_of_copies(pieces: DataFrame, plan: DataFrame) -> DataFrame:
+    """Keep one copy of each piece that is given so often that its copies would flood a shard.
+
+    Copies of a stream count as one anyway. There are fewer such pieces than twice the partitions.
+    """
+    hot = hot_keys(plan, ["piece"])
+    if hot is None:
+        return pieces
+    once = pieces.join(F.broadcast(hot), "piece", "left_semi").distinct()
+    return pieces.join(F.broadcast(hot), "piece", "left_anti").unionByName(once)
+
+
 class _Shard:
     """One suffix array over the segments of a shard, of which equal ones enter its text once."""
 

@@ -84,6 +84,15 @@ def test_anchors_that_are_dealt_out_over_tiny_shards_change_nothing(harsh):
     assert results == plain_removal(rows, 12)
 
 
+def test_a_row_that_is_repeated_very_often_counts_once(harsh):
+    passage = prose("passage", 60)
+    rows = numbered([passage[:150], passage, f"{passage[200:]} and more", prose("other", 60)])
+    found = remove_repeats(table(harsh, "documents", rows + rows[1:2] * 3000)).collect()
+    assert len(found) == len(rows) + 3000
+    expected = plain_removal(rows, 100)
+    assert all((list(map(tuple, r.removed)), r.kept) == expected[r.doc_id, r.text] for r in found)
+
+
 def test_a_cut_inside_a_character_leaves_a_mark(spark):
     documents = table(spark, "documents", numbered(["abcdefghé", "abcdefghè!"]))
     kept = remove_repeats(documents, min_bytes=8).select("doc_id", kept_text())
