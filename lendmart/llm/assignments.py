@@ -9,7 +9,8 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-_NAME = r"[$@]?[^\W\d][\w.-]*"
+# A hyphen counts only after a word character, so no name can begin inside another one.
+_NAME = r"[$@]?[^\W\d][\w.]*+(?:(?<=\w)-[\w.]*+)*+"
 _STRING = r"""(?:"{3}(?s:.)*?"{3}|'{3}(?s:.)*?'{3}|"(?:\\.|[^"\\\n])*+"|'(?:\\.|[^'\\\n])*+'|`[^`]*+`)"""
 
 _SIGN = re.compile(r"[:=<#]")

@@ -160,13 +160,24 @@ def _base_matches(text: str) -> Iterator[Secret]:
             yield Secret(kind, *match.span(), match.start())
 
 
+def _spelled(text: str, parts: Sequence[Literal | int], values: Sequence[str]) -> Iterator[str]:
+    """A value's own literals in full, and up to `_FOLDED_LENGTH` of what its names stand for."""
+    room = _FOLDED_LENGTH
+    for part in parts:
+        if isinstance(part, Literal):
+            yield text[part.start : part.end]
+        else:
+            borrowed = values[part][:room]
+            room -= len(borrowed)
+            yield borrowed
+
+
 def _scored_literals(text: str, found: Sequence[Assignment]) -> Iterator[Secret]:
     """Fold the constants forwards to score each name's value, then hand the scores back."""
     values: list[str] = []
     scores = []
     for name, parts, quoted in found:
-        spelled = (text[slice(*part)] if isinstance(part, Literal) else values[part] for part in parts)
-        value = "".join(spelled)
+        value = "".join(_spelled(text, parts, values))
         values.append(value[:_FOLDED_LENGTH])
         sensitivity = name_sensitivity(name)
         scores.append((sensitivity and sensitivity * value_plausibility(value, quoted), name, "literal"))

@@ -91,7 +91,7 @@ def test_harmless_texts_are_left_alone(text):
 
 
 @pytest.mark.parametrize(
-    "piece", ["a=", "a", "a-", 'a="', "a = a + a\n", "pwd: ", "<a>", "a='''\n", "pwd=1."]
+    "piece", ["a=", "a", "a-", "a--", "a.-", 'a="', "a = a + a\n", "pwd: ", "<a>", "a='''\n", "pwd=1."]
 )
 def test_hostile_texts_take_linear_time(piece):
     started = time.process_time()
@@ -99,6 +99,15 @@ def test_hostile_texts_take_linear_time(piece):
     assert time.process_time() - started < 10
 
 
+def test_a_constant_that_is_named_very_often_is_not_spelled_out_each_time():
+    # Both literals are made up for the test.
+    text = f'a = "{"xY1" * 1400}"\nb = "Qv9"\npwd = ' + "a + " * 100_000 + "b"
+    started = time.process_time()
+    found = find_secrets(text)
+    assert time.process_time() - started < 10
+    assert [text[secret.start : secret.end] for secret in found] == ["xY1" * 1400, "Qv9"]
+
+
 def test_redaction_keeps_every_row_and_all_clean_text(spark):
     documents = with_clashes(table(spark, "documents", numbered(PLANTED[:1]) + odd_documents()))
     redacted = redact_secrets(documents)
