@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from lendmart.llm.columns import ascii_lower, unused_name, url_host, url_path, with_fields
 from lendmart.llm.runtime import settle
-from lendmart.operators.frames import union_all
+from lendmart.operators.frames import cached, union_all
 from lendmart.operators.joins import Salting, lookup
+from lendmart.operators.skew import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -43,7 +44,7 @@ class LinkPolicy:
     verdict. Any other host starts with as much trust as the share of its pages that the rules allow.
 
     A host keeps 1 - ``damping`` of the mass that reaches it and passes on the rest, until less than
-    ``tolerance`` of all mass is still moving.
+    ``tolerance`` of the trust, and of the distrust, is still moving.
     """
 
     trusted_hosts: Sequence[str] = ()
@@ -56,6 +57,10 @@ class LinkPolicy:
     tolerance: float = 0.001
     block_from: float = 0.03
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.damping < 1 or self.tolerance <= 0:
+            raise ValueError("The mass settles only with a damping below 1 and a tolerance above 0")
+
 
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule], policy: LinkPolicy = LinkPolicy()
@@ -143,7 +148,8 @@ def personalised_pagerank(
 
     ``steps`` has ``walk``, ``host``, ``onward`` and ``weight``; ``starts`` has ``walk``, ``host`` and
     ``mass``. Only moving mass is joined to the steps. At a dead end it is lost, which scales all of
-    a walk's scores alike compared with sending it back to the seeds.
+    a walk's scores alike compared with sending it back to the seeds. Each walk goes on until no more
+    than ``tolerance`` of its own mass is moving, however much heavier another walk is.
     """
     place = ["walk", "host"]
     totals = steps.groupBy(*place).agg(F.sum("weight").alias("total"))
@@ -151,17 +157,22 @@ def personalised_pagerank(
     shares = settle(
         salting.join(steps, totals).selectExpr(*place, "onward", "weight / total AS share")
     )
+    keys = salting.join_keys
+    laid_out = salting.spread(shares).repartition(shuffle_partitions(shares), *keys)
     waves = [starts]
-    started = moving = _mass(starts)
-    while moving > tolerance * started:
-        passed_on = salting.join(shares, waves[-1]).groupBy("walk", F.col("onward").alias("host"))
-        waves.append(settle(passed_on.agg(F.expr(f"sum(mass * share) * {damping}D AS mass"))))
-        moving = _mass(waves[-1])
+    started = moving = _masses(starts)
+    # The steps are partitioned and sorted once; a wave shuffles only its mass and partial sums.
+    with cached(laid_out.sortWithinPartitions(*keys)) as routes:
+        while unsettled := [walk for walk, mass in moving.items() if mass > tolerance * started[walk]]:
+            wave = salting.copied(waves[-1].where(F.col("walk").isin(unsettled)))
+            passed_on = routes.join(wave, keys).groupBy("walk", F.col("onward").alias("host"))
+            waves.append(settle(passed_on.agg(F.expr(f"sum(mass * share) * {damping}D AS mass"))))
+            moving = _masses(waves[-1])
     return union_all(waves).withColumn("mass", F.col("mass") * (1 - damping))
 
 
-def _mass(wave: DataFrame) -> float:
-    return wave.agg(F.sum("mass")).first()[0] or 0.0
+def _masses(wave: DataFrame) -> dict[str, float]:
+    return dict(wave.groupBy("walk").agg(F.sum("mass")).collect())
 
 
 def _seeds(ruled: DataFrame, links: DataFrame, policy: LinkPolicy) -> DataFrame:

@@ -1,5 +1,7 @@
 """Rules against hand-worked cases, and propagation against a solved linear system."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -71,3 +73,18 @@ def test_trust_flows_along_links_and_distrust_against_them(harsh):
         assert [found[host][name] for host in hosts] == pytest.approx(exact, abs=0.004)
     blocked = {host for host in hosts if found[host].verdict == "block"}
     assert blocked == {"bad.test", "farm.test", "feeder.test"}
+
+
+def test_much_trust_elsewhere_does_not_cut_distrust_short(spark):
+    chain = ["bad.test", "one.test", "two.test", "three.test"]
+    rows = [(0, f"http://{host}/", f'<a href="http://{to}/">x</a>') for to, host in pairwise(chain)]
+    rows += [(0, "http://bad.test/", "")]
+    rows += [(number, f"http://{number}.good.test/", "") for number in range(2000)]
+    judged = judge_urls(table(spark, "pages", rows), [], LinkPolicy(["good.test"], ["bad.test"]))
+    assert {row.host for row in judged.where("verdict = 'block'").collect()} == set(chain)
+
+
+@pytest.mark.parametrize("options", [{"damping": 1.0}, {"tolerance": 0.0}])
+def test_a_policy_that_would_never_settle_is_refused(options):
+    with pytest.raises(ValueError, match="settles"):
+        LinkPolicy(**options)
