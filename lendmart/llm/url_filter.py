@@ -23,6 +23,8 @@ ALLOW, BLOCK = "allow", "block"
 # An anchor tag whose target names a host, and the mark by which a page disowns such a link.
 _LINK = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+)[^<>]*"""
 _DISOWNED = r"""(?i)\srel\s*=\s*["']?[^"'<>]*\b(?:nofollow|ugc|sponsored)\b"""
+# Scores are compared to so many decimals, so no smaller distrust can block a host.
+_DECIMALS = 9
 
 
 @dataclass(frozen=True)
@@ -43,8 +45,9 @@ class LinkPolicy:
     ``trusted_hosts`` prevail over all of that. These seeds start with a mass of 1 and keep their
     verdict. Any other host starts with as much trust as the share of its pages that the rules allow.
 
-    A host keeps 1 - ``damping`` of the mass that reaches it and passes on the rest, until less than
-    ``tolerance`` of the trust, and of the distrust, is still moving.
+    A host keeps 1 - ``damping`` of the mass that reaches it and passes on the rest, until the trust
+    and the distrust still moving are each at most ``tolerance`` times ``block_from``. No score falls
+    short by more than that, however many seeds there are.
     """
 
     trusted_hosts: Sequence[str] = ()
@@ -124,7 +127,8 @@ def score_hosts(
         "pages AS weight",
     )
     starts = seeds.where("mass > 0")
-    visits = personalised_pagerank(steps, starts, policy.damping, policy.tolerance)
+    negligible = policy.tolerance * max(policy.block_from, 10**-_DECIMALS)
+    visits = personalised_pagerank(steps, starts, policy.damping, negligible)
     scores = (
         visits.unionByName(seeds.select("host"), allowMissingColumns=True)
         .groupBy("host")
@@ -134,7 +138,7 @@ def score_hosts(
         )
     )
     # Rounding keeps the order in which the masses were added from deciding a tie.
-    trust, distrust = F.round("trust", 9), F.round("distrust", 9)
+    trust, distrust = F.round("trust", _DECIMALS), F.round("distrust", _DECIMALS)
     blocked = (distrust >= policy.block_from) & (distrust > trust)
     by_links = F.when(blocked, BLOCK).otherwise(ALLOW)
     verdict = F.when(F.col("mass") == 1, F.col("walk")).otherwise(by_links)
@@ -148,8 +152,8 @@ def personalised_pagerank(
 
     ``steps`` has ``walk``, ``host``, ``onward`` and ``weight``; ``starts`` has ``walk``, ``host`` and
     ``mass``. Only moving mass is joined to the steps. At a dead end it is lost, which scales all of
-    a walk's scores alike compared with sending it back to the seeds. Each walk goes on until no more
-    than ``tolerance`` of its own mass is moving, however much heavier another walk is.
+    a walk's scores alike compared with sending it back to the seeds. Each walk goes on until a mass of
+    at most ``tolerance`` is moving, however much it began with. All its scores together lack no more.
     """
     place = ["walk", "host"]
     totals = steps.groupBy(*place).agg(F.sum("weight").alias("total"))
@@ -160,10 +164,10 @@ def personalised_pagerank(
     keys = salting.join_keys
     laid_out = salting.spread(shares).repartition(shuffle_partitions(shares), *keys)
     waves = [starts]
-    started = moving = _masses(starts)
+    moving = _masses(starts)
     # The steps are partitioned and sorted once; a wave shuffles only its mass and partial sums.
     with cached(laid_out.sortWithinPartitions(*keys)) as routes:
-        while unsettled := [walk for walk, mass in moving.items() if mass > tolerance * started[walk]]:
+        while unsettled := [walk for walk, mass in moving.items() if mass > tolerance]:
             wave = salting.copied(waves[-1].where(F.col("walk").isin(unsettled)))
             passed_on = routes.join(wave, keys).groupBy("walk", F.col("onward").alias("host"))
             waves.append(settle(passed_on.agg(F.expr(f"sum(mass * share) * {damping}D AS mass"))))

@@ -84,6 +84,16 @@ def test_much_trust_elsewhere_does_not_cut_distrust_short(spark):
     assert {row.host for row in judged.where("verdict = 'block'").collect()} == set(chain)
 
 
+def test_many_blocked_seeds_elsewhere_do_not_cut_distrust_short(spark):
+    # All hosts are made up for the test.
+    chain = ["casino.test", "one.test", "two.test", "three.test"]
+    rows = [(0, f"http://{host}/", f'<a href="http://{to}/">x</a>') for to, host in pairwise(chain)]
+    rows += [(number, f"http://{number}.casino.org/", "") for number in range(2000)]
+    found = {row.host: row for row in judge_urls(table(spark, "pages", rows), []).collect()}
+    assert [found[host].distrust for host in chain[1:]] == pytest.approx([0.1275, 0.108375, 0.09211875])
+    assert {found[host].verdict for host in chain[1:]} == {"block"}
+
+
 @pytest.mark.parametrize("options", [{"damping": 1.0}, {"tolerance": 0.0}])
 def test_a_policy_that_would_never_settle_is_refused(options):
     with pytest.raises(ValueError, match="settles"):
