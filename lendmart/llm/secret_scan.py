@@ -5,9 +5,7 @@ are followed from name to name, and a literal is scored by the most sensitive na
 So ``a = "..."`` is reported if ``db_password = a + b`` follows, and a long value of ``checksum`` is not.
 """
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,9 +14,9 @@ from pyspark.sql import functions as F
 
 from lendmart.llm.assignments import Assignment, Literal, assignments
 from lendmart.llm.runtime import per_row, text_of
+from lendmart.llm.value_outline import MIN_LENGTH, Outline, outline
 
 MIN_SCORE = 0.5
-MIN_LENGTH = 6
 REDACTION = "[SECRET]"
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -46,15 +44,6 @@ _SENSITIVITY = {
 # Words that may follow such an ending without changing what the name holds.
 _QUALIFIERS = {"value", "val", "str", "string", "text", "b", "base", "hex", "prod", "dev", "old", "new"}
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_STAND_IN = re.compile(
-    r"""(.)\1*+ | <.*> | \[.*\] | [$%\#]?[{(].*[})]s? | \$[a-z_]+ | %\w+% | null | none | true | false
-    | undefined | .*?(?:change.?me|example|placeholder|redacted|dummy|your[_\ -]|xxxx|\*\*\*\*).*""",
-    re.VERBOSE | re.IGNORECASE | re.DOTALL,
-)
-_IDENTIFIER = re.compile(r"[^\W\d]++(?:[.-][^\W\d]++)*+[.!?]*+")
-_CHARACTER_CLASSES = tuple(map(re.compile, ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]")))
-# A value's score has long stopped rising at this length, which keeps repeated doubling in bounds.
-_FOLDED_LENGTH = 4096
 
 _SECRETS = """array<struct<
     kind: string, start: long, end: long, value_start: long, name: string, score: double>>"""
@@ -140,14 +129,7 @@ def name_sensitivity(name: str) -> float:
 
 def value_plausibility(value: str, quoted: bool) -> float:
     """From 0 to 1, by length, entropy and mix of characters. Stand-ins such as ``<key>`` score 0."""
-    if len(value) < MIN_LENGTH or _STAND_IN.fullmatch(value):
-        return 0.0
-    if not quoted and _IDENTIFIER.fullmatch(value):
-        return 0.0
-    bits = -sum(count * math.log2(count / len(value)) for count in Counter(value).values())
-    classes = sum(1 for pattern in _CHARACTER_CLASSES if pattern.search(value))
-    is_sentence = value.count(" ") >= max(2, len(value) / 12)
-    return (0.5 + 0.3 * min(bits / 100, 1) + 0.2 * min(classes / 3, 1)) * (0.6 if is_sentence else 1)
+    return outline([value]).plausibility(quoted)
 
 
 def _base_matches(text: str) -> Iterator[Secret]:
@@ -160,31 +142,38 @@ def _base_matches(text: str) -> Iterator[Secret]:
             yield Secret(kind, *match.span(), match.start())
 
 
-def _spelled(text: str, parts: Sequence[Literal | int], values: Sequence[str]) -> Iterator[str]:
-    """A value's own literals in full, and up to `_FOLDED_LENGTH` of what its names stand for."""
-    room = _FOLDED_LENGTH
-    for part in parts:
-        if isinstance(part, Literal):
-            yield text[part.start : part.end]
-        else:
-            borrowed = values[part][:room]
-            room -= len(borrowed)
-            yield borrowed
+def _most_sensitive_names(found: Sequence[Assignment]) -> list[tuple[float, str, str]]:
+    """For each value the highest sensitivity that it reaches, under which name, and as which kind."""
+    reached = [(name_sensitivity(name), name, "literal") for name, _, _ in found]
+    _hand_back(found, reached)
+    return reached
 
 
-def _scored_literals(text: str, found: Sequence[Assignment]) -> Iterator[Secret]:
-    """Fold the constants forwards to score each name's value, then hand the scores back."""
-    values: list[str] = []
-    scores = []
-    for name, parts, quoted in found:
-        value = "".join(_spelled(text, parts, values))
-        values.append(value[:_FOLDED_LENGTH])
-        sensitivity = name_sensitivity(name)
-        scores.append((sensitivity and sensitivity * value_plausibility(value, quoted), name, "literal"))
+def _hand_back(found: Sequence[Assignment], ratings: list[tuple[float, str, str]]) -> None:
+    """Raise the rating of each constant to the highest of the values that it becomes part of."""
     for number in reversed(range(len(found))):
-        score, name, kind = scores[number]
+        rating, name, _ = ratings[number]
         for part in found[number].parts:
+            if not isinstance(part, Literal) and rating > ratings[part][0]:
+                ratings[part] = (rating, name, "propagated")
+
+
+def _scored_literals(text: str, found: Sequence[Assignment]) -> Iterator[Secret]:
+    """Fold the constants forwards to score each whole value, then hand the scores back.
+
+    A constant is also scored on its own under the name that it reaches, so filler cannot hide it.
+    """
+    values: dict[int, Outline] = {}
+    scores = _most_sensitive_names(found)
+    for number, (_, parts, quoted) in enumerate(found):
+        sensitivity, name, kind = scores[number]
+        if sensitivity:
+            values[number] = outline(
+                text[part.start : part.end] if isinstance(part, Literal) else values[part] for part in parts
+            )
+            scores[number] = (sensitivity * values[number].plausibility(quoted), name, kind)
+    _hand_back(found, scores)
+    for (_, parts, _), (score, name, kind) in zip(found, scores, strict=True):
+        for part in parts:
             if isinstance(part, Literal):
                 yield Secret(kind, part.start, part.end, part.start, name, score)
-            elif score > scores[part][0]:
-                scores[part] = (score, name, "propagated")

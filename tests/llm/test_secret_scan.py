@@ -108,6 +108,23 @@ def test_a_constant_that_is_named_very_often_is_not_spelled_out_each_time():
     assert [text[secret.start : secret.end] for secret in found] == ["xY1" * 1400, "Qv9"]
 
 
+@pytest.mark.parametrize("filler", ["a", "x", "*"])
+@pytest.mark.parametrize("use", ["password = pad + part", "both = pad + part\npwd = both", "PWD=$pad$part"])
+def test_a_long_first_operand_does_not_hide_a_later_one(filler, use):
+    # The credential is made up for the test.
+    text = f'pad = "{filler * 5000}"\npart = "x7!Qv9_Lp2#mZ4"\n{use}'
+    assert 'part = "[SECRET]"' in redact(text, find_secrets(text))
+
+
+def test_short_pieces_count_together_in_a_value_of_any_length():
+    # The credential is made up for the test.
+    text = 'pad = "a"\n' + "pad = pad + pad\n" * 20_000 + 'b = "x7!Q"\nc = "v9_L"\npwd = pad + b + c + pad'
+    started = time.process_time()
+    found = find_secrets(text)
+    assert time.process_time() - started < 10
+    assert [text[secret.start : secret.end] for secret in found] == ["a", "x7!Q", "v9_L"]
+
+
 def test_redaction_keeps_every_row_and_all_clean_text(spark):
     documents = with_clashes(table(spark, "documents", numbered(PLANTED[:1]) + odd_documents()))
     redacted = redact_secrets(documents)
