@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -14,6 +15,28 @@ from tests.llm.corpus import numbered, odd_documents, prose, sample_rows, stored
 
 SCANNER = LicenseScanner(TEMPLATES)
 
+LATER_PARTS = {
+    "bsd": """IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+        INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+        PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+        INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+        LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+        SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    "isc": """IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
+        DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+        ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
+        USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "zlib": """If you use this software in a product, an acknowledgment in the product documentation would
+        be appreciated but is not required. 2. Altered source versions must be plainly marked as such, and
+        must not be misrepresented as being the original software. 3. This notice may not be removed or
+        altered from any source distribution.""",
+    "unlicense": """In jurisdictions that recognize copyright laws, the author or authors of this software
+        dedicate any and all copyright interest in the software to the public domain. We make this
+        dedication for the benefit of the public at large and to the detriment of our heirs and
+        successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all
+        present and future rights to this software under copyright law.""",
+}
+
 
 def text_findings(text):
     return [found for found in SCANNER.scan(text.encode())[1] if found.template.endswith(" text")]
@@ -72,6 +95,18 @@ def test_each_standard_text_is_told_from_its_relatives():
         assert (found.label, found.start, found.coverage) == (label, 50, 1.0)
 
 
+@pytest.mark.parametrize("label", LATER_PARTS)
+def test_the_later_part_of_a_licence_is_found_to_its_end(label):
+    n_words, findings = SCANNER.scan(LATER_PARTS[label].encode())
+    assert [(found.label, found.start, found.end) for found in findings] == [(label, 0, n_words)]
+    assert findings[0].coverage < 0.5
+
+
+def test_the_opening_sentence_of_the_unlicense_is_a_notice():
+    _, findings = SCANNER.scan(b"This is free and unencumbered software released into the public domain.")
+    assert [found.label for found in findings] == ["unlicense"]
+
+
 def test_matches_are_chained_across_edits():
     edited = STANDARD_TEXTS["mit"].replace("THE AUTHORS OR COPYRIGHT HOLDERS", "ACME AND ITS STAFF")
     commented = edited.replace("sublicense, ", "").replace("\n", "\n * ")
