@@ -19,6 +19,7 @@ from lendmart.llm.runtime import bytes_of, expose_library, per_row, releasing_sh
 from lendmart.operators.components import connected_components
 from lendmart.operators.joins import lookup
 from lendmart.operators.ordering import top_per_group
+from lendmart.operators.skew import is_small
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -109,15 +110,18 @@ def link_fingerprints(
     first_shared = " ".join(
         f"WHEN (one ^ other) & {mask}L = 0 THEN xxhash64({mask}L, one & {mask}L)" for mask in masks
     )
+    # Spark takes the index to be as small as the fingerprints, not 64 times as large. So both joins
+    # name their strategy, or it would gather the whole index in one process to broadcast it.
     joined = (
         sparse.selectExpr("signature", "fingerprint AS one")
-        .join(sparse.selectExpr("signature", "fingerprint AS other"), "signature")
+        .join(sparse.selectExpr("signature", "fingerprint AS other").hint("merge"), "signature")
         .where(f"one < other AND bit_count(one ^ other) <= {max_distance}")
         .where(f"signature = CASE {first_shared} END")
         .select("one", "other")
     )
+    dense = index.join(crowded.hint("broadcast" if is_small(crowded) else "merge"), "signature")
     forests = (
-        _tiles(index.join(crowded, "signature"), tile_side)
+        _tiles(dense, tile_side)
         .groupBy("signature", "low_block", "high_block")
         .applyInArrow(lambda tile: _spanning_links(tile, max_distance), "one long, other long")
     )

@@ -11,10 +11,17 @@ from xxhash import xxh64_intdigest
 
 from lendmart.llm import jobs
 from lendmart.llm.bit_groups import lowest_connected
-from lendmart.llm.simhash import drop_near_duplicates, link_fingerprints, signature_masks, simhash
+from lendmart.llm.simhash import (
+    drop_near_duplicates,
+    link_fingerprints,
+    near_duplicate_groups,
+    signature_masks,
+    simhash,
+)
 from lendmart.operators.frames import local_rows
 from tests.compare import rows_of, sorted_rows
 from tests.llm.corpus import numbered, odd_documents, prose, sample_rows, stored, table, with_clashes
+from tests.plans import written_plans
 
 
 def plain_fingerprint(text):
@@ -119,3 +126,14 @@ def test_one_whole_row_of_each_group_stays(harsh):
     assert kept.columns == documents.columns
     ids = [doc_id for (doc_id,) in sorted_rows(kept.select("doc_id"))]
     assert ids == [None, -5, 0, 1, 9001, 9004, 9005, 9006, 9007, 9007]
+
+
+def joins_of_the_index(spark, operator):
+    """How the signature index is joined to itself, for made-up texts."""
+    with written_plans() as plans:
+        operator(spark.range(50).selectExpr("id AS doc_id", "string(id) AS text"))
+    return set(re.findall(r"(\w+Join) \[signature.*Inner.*bit_count", "".join(plans)))
+
+
+def test_dropping_duplicates_never_broadcasts_the_signature_index(spark):
+    assert joins_of_the_index(spark, drop_near_duplicates) == {"SortMergeJoin"}
