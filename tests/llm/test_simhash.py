@@ -137,3 +137,7 @@ def joins_of_the_index(spark, operator):
 
 def test_dropping_duplicates_never_broadcasts_the_signature_index(spark):
     assert joins_of_the_index(spark, drop_near_duplicates) == {"SortMergeJoin"}
+
+
+def test_grouping_never_broadcasts_the_signature_index(spark):
+    assert joins_of_the_index(spark, near_duplicate_groups) == {"SortMergeJoin"}
