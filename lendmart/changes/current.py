@@ -11,6 +11,7 @@ from lendmart.changes.feed import CHANGE_ORDER, as_versions, first_versions
 from lendmart.functions.dates import date_literal
 from lendmart.operators.dedup import keep_last
 from lendmart.operators.frames import cached
+from lendmart.operators.key_filters import without_keys
 from lendmart.operators.skew import estimated_bytes
 from lendmart.session import run_together
 from lendmart.sources import files
@@ -73,13 +74,18 @@ class CurrentTable:
         snapshot: DataFrame,
         summary: Summary | None = None,
         buckets: int | None = None,
+        settled_buckets: int | None = None,
     ):
-        """Open the named table and its ``summary``. They start from ``snapshot`` if they are new."""
+        """Open the named table and its ``summary``. They start from ``snapshot`` if they are new.
+
+        Where batches are so large that each reaches into every bucket, set ``settled_buckets`` to 1.
+        The snapshot is then stored without a shuffle, still in many files.
+        """
         self._warehouse, self._name, self._key, self._summary = warehouse, name, key, summary
         self._columns = snapshot.columns
         self._step_marker = warehouse.path(f"{name}/step/_pending.json")
         buckets = buckets or buckets_for(snapshot)
-        self._settled = BucketedTable(warehouse, f"{name}/settled", [key], buckets)
+        self._settled = BucketedTable(warehouse, f"{name}/settled", [key], settled_buckets or buckets)
         self._recent = BucketedTable(warehouse, f"{name}/recent", [key], buckets)
         versions = first_versions(snapshot)
         if not self._settled.exists():
@@ -165,6 +171,8 @@ class CurrentTable:
 
     def _versions(self, keys: DataFrame | None = None) -> DataFrame:
         settled, recent = self._settled.read(keys), self._recent.read(keys)
+        if keys is None:
+            return without_keys(settled, recent.select(self._key).dropna()).unionByName(recent)
         return settled.join(recent, self._key, "left_anti").unionByName(recent)
 
     def _replacements(self, latest: DataFrame) -> DataFrame:

@@ -11,7 +11,11 @@ from lendmart.functions.loans import first_whole_day
 from lendmart.mart.dimensions import numbered_on
 from lendmart.mart.facts import FACT_COLUMNS, attach_keys, measure_loans
 from lendmart.operators.joins import join_null_safe
+from lendmart.operators.key_filters import with_keys
+from lendmart.schemas import LOANS
 from lendmart.sources.bucketed import BucketedTable
+from lendmart.sources.scratch import materialize
+from lendmart.sources.tables import typed
 
 # The day from which an open loan's days count, by which it can be aged; null for any other loan.
 OPEN_SINCE = "open_since"
@@ -36,9 +40,12 @@ class StoredDimension:
         A stored row that was waiting without a key keeps all that it holds beside the attributes.
         """
         member, key = f"{self.name}_id", f"{self.name}_key"
-        added = numbered_on(self.keys(), loans.select(member).distinct(), member, key, order=member)
-        waiting = self.table.read().drop(key, *self.attributes.drop(member).columns)
-        described = added.join(self.attributes, member, "left")
+        ids = loans.select(member).distinct()
+        added = materialize(numbered_on(self.keys(), ids, member, key, order=member))
+        if added.isEmpty():
+            return
+        waiting = self.table.read(added).drop(key, *self.attributes.drop(member).columns)
+        described = added.join(with_keys(self.attributes, added.select(member)), member, "left")
         self.table.upsert(join_null_safe(described, waiting, [member], "left"))
 
 
@@ -48,7 +55,8 @@ def keyed_facts(
     """The fact row of each raw loan, with `OPEN_SINCE` and the ``carried`` columns."""
     keys = {dimension.name: dimension.keys() for dimension in dimensions}
     open_since = F.when(F.isnull("return_date"), first_whole_day())
-    facts = attach_keys(measure_loans(loans, run_time), **keys)
+    # The measures come last, so that they are not shuffled.
+    facts = measure_loans(attach_keys(typed(loans, LOANS), **keys), run_time)
     return facts.select(*FACT_COLUMNS, open_since.alias(OPEN_SINCE), *carried)
 
 

@@ -115,7 +115,9 @@ def fact_loans_incremental(
         return keyed_facts(batch, dimensions, run_time, "change_type", *CHANGE_ORDER)
 
     snapshot = keyed_facts(loans, dimensions, snapshot_time)
-    facts = CurrentTable(warehouse, CURRENT_FACTS, "loan_id", snapshot, buckets=buckets_for(loans))
+    facts = CurrentTable(
+        warehouse, CURRENT_FACTS, "loan_id", snapshot, buckets=buckets_for(loans), settled_buckets=1
+    )
     facts.merge_in_batches(read_table(spark, source, "loan_changes"), period, as_facts)
     facts.revise("days_loaned", days_loaned_as_of(run_time))
 

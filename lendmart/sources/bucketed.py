@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 
 from lendmart.errors import MissingTableError
 from lendmart.operators.frames import cached
-from lendmart.operators.joins import join_null_safe
+from lendmart.operators.key_filters import with_keys, without_keys
 from lendmart.operators.skew import estimated_bytes
 from lendmart.sources import files
-from lendmart.sources.warehouse import Warehouse
+from lendmart.sources.warehouse import COMPRESSION, Warehouse
 
 _BUCKET = "bucket"
 _BYTES_PER_BUCKET = 256 * 2**20
@@ -54,7 +54,7 @@ class BucketedTable:
         self.notes = files.read_record(self._spark, self._notes_path)
         self._buckets = self.notes.get("buckets", buckets)
         self._has_one_bucket = period is None and self._buckets == 1
-        by_hash = F.pmod(F.xxhash64(*keys), F.lit(self._buckets))
+        by_hash = F.lit(0) if self._has_one_bucket else F.pmod(F.xxhash64(*keys), F.lit(self._buckets))
         self._bucket = (by_hash if period is None else period).cast("int")
         self._finish_update()
 
@@ -76,15 +76,11 @@ class BucketedTable:
         """The whole table, or the rows whose key is in ``keys``, read from their buckets alone."""
         if keys is None:
             return self._scan(self._path).drop(_BUCKET)
-        wanted = keys.select(*self.keys).distinct()
-        return join_null_safe(self._read_buckets(self._touched(keys)), wanted, self.keys, "left_semi")
+        return with_keys(self._read_buckets(self._touched(keys)), keys.select(*self.keys))
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows whose key is in ``keys`` and add ``rows``, which have such keys."""
-        gone = keys.select(*self.keys).distinct()
-        self._update(
-            keys, lambda old: join_null_safe(old, gone, self.keys, "left_anti").unionByName(rows)
-        )
+        self._update(keys, lambda old: without_keys(old, keys.select(*self.keys)).unionByName(rows))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` in place of any stored rows with their keys. Without any, write nothing."""
@@ -142,4 +138,4 @@ class BucketedTable:
 
 
 def _overwrite(rows: DataFrame, path: str, mode: str) -> None:
-    rows.write.option("partitionOverwriteMode", mode).parquet(path, "overwrite", _BUCKET)
+    rows.write.option("partitionOverwriteMode", mode).parquet(path, "overwrite", _BUCKET, COMPRESSION)

@@ -15,9 +15,12 @@ WriteMode = Literal["replace", "append", "fail"]
 # Spark's name for each write mode.
 SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
+# Stored tables are large and often rewritten, so their size counts for more than the codec's speed.
+COMPRESSION = "zstd"
+
 # The marker tells a finished table from a half-written one, so it is written on every cluster.
 _MARKER = "_SUCCESS"
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "compression": COMPRESSION}
 
 _NOTES = "_notes.json"
 

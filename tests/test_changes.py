@@ -1,5 +1,6 @@
 """Stored tables that follow a feed: late, repeated and interrupted deliveries."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -10,12 +11,14 @@ from lendmart.changes import current, jobs
 from lendmart.changes.current import CurrentTable
 from lendmart.changes.feed import apply_changes
 from lendmart.definitions import definition
+from lendmart.operators import key_filters, skew
 from lendmart.sources import bucketed
 from lendmart.sources.bucketed import BucketedTable
 from lendmart.sources.tables import read_tables
 from lendmart.sources.warehouse import Warehouse
 from tests.compare import assert_same, rows_of, run_sql, sorted_rows
 from tests.faults import failing
+from tests.plans import explained, shuffled_rows, written_plans
 from tests.small_library import change, loan, patron
 from tests.tables import add_files, files_under
 
@@ -177,3 +180,22 @@ def test_snapshots_differ_by_exact_text_with_null_equal_to_null(spark, tmp_path)
         ("L3", "removed", []),
         ("L4", "added", []),
     ]
+
+
+@pytest.mark.parametrize("words", [1, 16, 2**20])
+def test_key_filters_are_exact_however_full_their_bits_are(harsh, monkeypatch, words):
+    monkeypatch.setattr(key_filters, "_WORDS", words)
+    rows = harsh.range(2000).selectExpr("nullif(id % 1000, 0) AS key", "id")
+    keys = harsh.range(0, 1000, 5).selectExpr("nullif(id, 0) AS key")
+    assert sorted_rows(key_filters.with_keys(rows, keys)) == sorted_rows(rows.where("id % 5 = 0"))
+    assert sorted_rows(key_filters.without_keys(rows, keys)) == sorted_rows(rows.where("id % 5 > 0"))
+
+
+def test_the_starting_fact_is_shuffled_for_its_keys_alone(harsh, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "_BYTES_PER_BUCKET", 1000)
+    monkeypatch.setattr(jobs, "run_together", lambda _, *tasks: [task() for task in tasks])
+    empty = dict.fromkeys(["books", "patrons", "loan_changes", "patron_changes", "book_csv_lines"], [])
+    with written_plans() as plans:
+        jobs.fact_loans_incremental(harsh, add_files(tmp_path, loans=[loan("L1")], **empty))
+    starting = next(plan for plan in plans if "AS open_since" in plan)
+    assert "REBALANCE" not in starting
