@@ -15,6 +15,7 @@ from lendmart.mart.facts import dated_loans
 from lendmart.operators.communities import find_communities
 from lendmart.operators.joins import lookup
 from lendmart.operators.ordering import number_rows, top_per_group
+from lendmart.operators.skew import tasks_for
 from lendmart.sources.scratch import materialize
 
 RECOMMENDED_BOOKS = 10
@@ -41,31 +42,51 @@ def best_unread(history: DataFrame, books: DataFrame, count: int) -> DataFrame:
 
     Within a community the scores fall with the readers. So a patron who has read n of its books need
     only be offered its first n + ``count``, and likewise the library's first for all other communities.
+    These offers are shuffled as ranges of ranks, and only spelled out in the patron's own task.
     """
     volumes = books.groupBy("community").agg(F.expr("sum(readers) AS volume"))
     books = materialize(lookup(books, volumes, "community"))
     most_read = [F.desc("readers"), "book_id"]
     shelves = materialize(number_rows(books, ["community", *most_read], "rank"))
-    library = materialize(number_rows(books, most_read, "rank"))
 
     tastes = materialize(
         lookup(history, books, "book_id").groupBy("patron_id", "community").agg(F.expr("count(*) own"))
     )
     patrons = materialize(tastes.groupBy("patron_id").agg(F.expr("sum(own) AS books_read")))
-    firsts = shelves.groupBy("community").agg(F.expr("min(rank) AS first"))
-    by_taste = lookup(tastes, firsts, "community").selectExpr(
-        "patron_id", "own", f"explode(sequence(first, first + own + {count - 1})) AS rank", "community"
+    readings, longest_list = patrons.selectExpr("sum(books_read)", "max(books_read)").first()
+    reaches = materialize(
+        shelves.groupBy("community")
+        .agg(F.expr("min(rank) AS first"), F.expr("max(rank) AS last"))
+        .join(tastes.groupBy("community").agg(F.expr("max(own) AS most")), "community")
+        .selectExpr("community", "first", f"least(last, first + most + {count - 1}) AS last")
+    )
+    # Only the books that someone is offered. The library's ranks are negative, to tell them apart.
+    library = number_rows(books, most_read, "rank").where(f"rank <= {(longest_list or 0) + count}")
+    offered = materialize(
+        lookup(shelves, reaches, "community")
+        .where("rank <= last")
+        .unionByName(library.withColumn("rank", -F.col("rank")), allowMissingColumns=True)
+        .select("rank", "book_id", "readers", "volume")
+    )
+
+    by_taste = lookup(tastes, reaches, "community", "inner").selectExpr(
+        "patron_id", "own", "first", f"least(last - first, own + {count - 1}) AS further"
     )
     by_fame = patrons.selectExpr(
-        "patron_id", "0L AS own", f"explode(sequence(1L, books_read + {count})) AS rank"
+        "patron_id", "0L AS own", f"-books_read - {count} AS first", f"books_read + {count - 1} AS further"
     )
-    weight = f"readers * (own / volume + {PRIOR_BOOKS} / {max(history.count(), 1)})"
+    read = history.selectExpr("patron_id", "book_id AS read_id")
+    ranges = by_taste.unionByName(by_fame).unionByName(read, allowMissingColumns=True)
+    tasks = tasks_for(ranges, 3 * (readings or 0) + count * (tastes.count() + patrons.count()))
+    ranks = ("patron_id", "own", "read_id", "explode_outer(sequence(first, first + further)) AS rank")
+    offers = ranges.repartition(tasks, "patron_id").selectExpr(*ranks)
+    weight = f"readers * (own / volume + {PRIOR_BOOKS} / {readings or 1})"
     unread = (
-        lookup(by_taste, shelves, ["community", "rank"], "inner")
-        .unionByName(lookup(by_fame, library, "rank", "inner"))
-        .groupBy("patron_id", "book_id")
-        .agg(F.expr(f"max({weight}) AS weight"))
-        .join(history, ["patron_id", "book_id"], "left_anti")
+        lookup(offers, offered, "rank", probe=ranges.selectExpr(*ranks))
+        .where("volume IS NOT NULL OR read_id IS NOT NULL")
+        .groupBy("patron_id", F.expr("coalesce(book_id, read_id) AS book_id"))
+        .agg(F.expr(f"max({weight}) AS weight"), F.expr("count(read_id) AS times_read"))
+        .where("times_read = 0")
     )
     best = top_per_group(unread, ["patron_id"], [F.desc("weight"), "book_id"], count)
     return best.join(patrons, "patron_id").selectExpr(

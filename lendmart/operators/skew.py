@@ -4,6 +4,7 @@ The answers only choose how work is spread. They never change a result.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -18,6 +19,9 @@ _PROBE_SEED = 7
 # A key that the probe meets less often than this is too small to hold up a task.
 _MIN_PROBED_ROWS = 20
 
+# So many narrow rows can be sorted or counted in the memory of one task.
+_ROWS_PER_TASK = 1_000_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``; no data is read."""
@@ -35,6 +39,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, count: int) -> int:
+    """How many tasks keep the cores busy with ``count`` narrow rows and give each a bounded share."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, shuffle_partitions(rows)), math.ceil(count / _ROWS_PER_TASK))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would fill more than half an average shuffle partition, or None.
 

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import partial
@@ -9,6 +10,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from lendmart.models.recommendations import best_unread
 from lendmart.operators.communities import find_communities
 from lendmart.operators.components import connected_components
 from lendmart.operators.edit_distance import close_texts
@@ -20,6 +22,7 @@ from lendmart.operators.ordering import OrderedGroups, number_rows
 from lendmart.operators.set_similarity import similar_sets
 from lendmart.operators.skew import hot_keys
 from tests.compare import assert_same, rows_of, sorted_rows
+from tests.plans import explained, shuffled_rows, written_plans
 
 ROWS = 30_000
 
@@ -224,3 +227,10 @@ def test_long_reading_lists_stay_whole(spark):
     labels = find_communities(local_rows(spark, choices, "user string, item string"))
     groups = Counter((item[0], label) for item, label in rows_of(labels.select("item", "community")))
     assert list(groups.values()) == [1001, 1001] and len({label for _, label in groups}) == 2
+
+
+def test_offered_books_are_not_shuffled_one_by_one(spark):
+    history = spark.range(1000).selectExpr("id div 5 AS patron_id", "id AS book_id")
+    books = history.selectExpr("book_id", "1L AS readers", "book_id % 20 AS community")
+    picks = best_unread(history, books, 10)
+    assert 0 < shuffled_rows(picks) < 3 * 1000 and picks.count() == 200 * 10
