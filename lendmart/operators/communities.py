@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from lendmart.operators.frames import cached
 from lendmart.operators.joins import Salting, lookup
-from lendmart.operators.skew import shuffle_partitions
+from lendmart.operators.ordering import number_rows
+from lendmart.operators.skew import is_small, tasks_for
 from lendmart.sources.scratch import materialize
 
 # The search ends with the first sweep that raises modularity by less than this.
@@ -24,91 +25,131 @@ MIN_GAIN = 0.002
 def find_communities(choices: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """For distinct rows of ``user`` and ``item``: each item, its ``users`` and its ``community``."""
     choices = materialize(choices)
-    users, items = (
-        materialize(choices.groupBy(side).agg(F.count("*").alias(f"{side}_degree")))
-        for side in ("user", "item")
-    )
-    edges = materialize(lookup(lookup(choices, users, "user"), items, "item", probe=choices))
-    total = max(edges.count(), 1)
+    total = max(choices.count(), 1)
+    users, items = _Side(choices, "user"), _Side(choices, "item")
+    edges = lookup(choices, items.nodes, "item").drop("item")
+    edges = materialize(lookup(edges, users.nodes, "user", probe=choices).drop("user"))
 
-    best = labels = items.toDF("node", "degree").withColumn("community", F.xxhash64("node"))
+    best = labels = items.apart()
     reached = -1.0
-    with _Edges.held(edges, "item", "user") as to_users, _Edges.held(edges, "user", "item") as to_items:
+    with (
+        _Edges.held(edges, items, users, total) as to_users,
+        _Edges.held(edges, users, items, total) as to_items,
+    ):
         while True:
-            user_labels = to_users.follow(labels, total)
-            labels = to_items.follow(user_labels, total)
-            modularity = (labels.agg(F.sum("gain")).first()[0] or 0) / total
-            best = labels if modularity >= reached else best
-            if modularity - reached < min_gain:
-                return best.selectExpr("node AS item", "degree AS users", "community")
-            reached = modularity
-            labels = _merged(to_users.votes(labels), labels, user_labels, total)
+            user_labels = to_users.follow(to_users.votes(labels, materialize(_volumes(labels))))
+            user_volumes = materialize(_volumes(user_labels))
+            with cached(to_items.votes(user_labels, user_volumes)) as votes:
+                labels = to_items.follow(votes)
+                modularity = (labels.agg(F.sum("gain")).first()[0] or 0) / total
+                best = labels if modularity >= reached else best
+                if modularity - reached < min_gain:
+                    break
+                reached = modularity
+                labels = _merged(to_items.crossings(votes, labels), labels, user_volumes, total)
+    found = best.selectExpr("node AS item_node", "degree AS users", "community")
+    return materialize(found.join(items.nodes, "item_node", "left").select("item", "users", "community"))
+
+
+class _Side:
+    """The users or the items, as ``nodes``: short numbers that also tell each one's degree."""
+
+    def __init__(self, choices: DataFrame, name: str):
+        degrees = materialize(choices.groupBy(name).agg(F.expr("count(*) AS degree")))
+        self._count = max(degrees.count(), 1)
+        self.column, self.degree = f"{name}_node", f"(node div {self._count})"
+        numbered = number_rows(degrees, [F.xxhash64(name), name], "number", first=0)
+        node = f"degree * {self._count} + number AS {self.column}"
+        self.nodes = materialize(numbered.selectExpr(name, node))
+
+    def apart(self) -> DataFrame:
+        """Labels that put each node into a community of its own."""
+        nodes = self.nodes.selectExpr(f"{self.column} AS node")
+        return nodes.selectExpr("node", f"{self.degree} AS degree", f"node % {self._count} AS community")
 
 
 class _Edges:
-    """The choices, seen from one side and partitioned by it once, so that only labels are shuffled.
+    """The choices, seen from one side and partitioned by it once, so that a turn shuffles them once.
 
-    Labels have ``node``, ``degree`` and ``community``.
+    Labels have ``node``, ``degree`` and ``community``. The votes for a node meet in one task, unless
+    they would fill a good part of it. Then they are dealt out by community, and ``part`` says how.
     """
 
-    def __init__(self, rows: DataFrame, salting: Salting):
-        self._rows, self._salting = rows, salting
+    def __init__(self, rows: DataFrame, salting: Salting, degree: str, total: int, tasks: int):
+        self._rows, self._salting, self._degree = rows, salting, degree
+        self._total, self._tasks = total, tasks
+        self._parts = f"(coalesce({degree}, 0) * {4 * tasks} div {total} + 1)"
 
     @classmethod
     @contextmanager
-    def held(cls, edges: DataFrame, voter: str, node: str) -> Iterator["_Edges"]:
-        """The edges from the side ``voter`` to the side ``node``, kept for the block."""
-        rows = edges.selectExpr(f"{voter} AS voter", f"{node} AS node", f"{node}_degree AS degree")
-        salting = Salting(rows, ["voter"])
-        spread = salting.spread(rows).repartition(shuffle_partitions(rows), *salting.join_keys)
+    def held(cls, edges: DataFrame, voters: _Side, nodes: _Side, total: int) -> Iterator["_Edges"]:
+        """The ``total`` edges from the side ``voters`` to the side ``nodes``, kept for the block."""
+        rows = edges.selectExpr(f"{voters.column} AS voter", f"{nodes.column} AS node")
+        salting, tasks = Salting(rows, ["voter"]), tasks_for(rows, total)
+        # Votes leave a task in this order, in which they compress well.
+        spread = salting.spread(rows).repartition(tasks, *salting.join_keys).sortWithinPartitions("node")
         with cached(spread):
-            yield cls(spread, salting)
+            yield cls(spread, salting, nodes.degree, total, tasks)
 
-    def votes(self, labels: DataFrame) -> DataFrame:
+    def votes(self, labels: DataFrame, volumes: DataFrame) -> DataFrame:
         """How many ``links`` each node has to each community, whose ``volume`` is its voters' links."""
-        voters = lookup(labels, _volumes(labels, "volume"), "community", "inner")
-        voters = self._salting.copied(voters.selectExpr("node AS voter", "community", "volume"))
-        return (
-            self._rows.join(voters, self._salting.join_keys)
-            .groupBy("node", "degree", "community", "volume")
-            .agg(F.expr("count(*) AS links"))
-        )
+        voters = labels.selectExpr("node AS voter", "community")
+        if is_small(volumes):
+            return self._counted(voters).join(F.broadcast(volumes), "community")
+        return self._counted(lookup(voters, volumes, "community", "inner"))
 
-    def follow(self, labels: DataFrame, total: int) -> DataFrame:
+    def follow(self, votes: DataFrame) -> DataFrame:
         """Put each node into the community to which it has most links beyond chance: its ``gain``."""
-        gain = f"links - double(degree) * volume / {total}"
+        gain = f"links - double({self._degree}) * volume / {self._total}"
         return materialize(
-            self.votes(labels)
-            .groupBy("node", "degree")
+            votes.groupBy("node", "part")
             .agg(F.expr(f"max(struct({gain} AS gain, community)) AS best"))
-            .select("node", "degree", "best.*")
+            .groupBy("node")
+            .agg(F.expr("max(best) AS best"))
+            .selectExpr("node", f"{self._degree} AS degree", "best.*")
         )
 
+    def crossings(self, votes: DataFrame, labels: DataFrame) -> DataFrame:
+        """The ``links`` of those votes that join two communities, with the lower as ``community``."""
+        own = labels.selectExpr("node", f"explode(sequence(0, {self._parts} - 1)) part", "community own")
+        return (
+            votes.join(own.hint("shuffle_hash"), ["node", "part"])
+            .where("community <> own")
+            .selectExpr("least(community, own) AS community", "greatest(community, own) AS partner", "links")
+        )
+
+    def _counted(self, voters: DataFrame) -> DataFrame:
+        label = voters.drop("voter").columns
+        return (
+            self._rows.join(self._salting.copied(voters).hint("shuffle_hash"), self._salting.join_keys)
+            .selectExpr("node", f"community % {self._parts} AS part", *label)
+            .repartition(self._tasks, "node", "part")
+            .groupBy("node", "part", *label)
+            .agg(F.expr("count(*) AS links"))
+        )
 
-def _volumes(labels: DataFrame, name: str) -> DataFrame:
-    return labels.groupBy("community").agg(F.sum("degree").alias(name))
 
+def _volumes(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("community").agg(F.expr("sum(degree) AS volume"))
 
-def _merged(votes: DataFrame, items: DataFrame, users: DataFrame, total: int) -> DataFrame:
+
+def _merged(crossings: DataFrame, items: DataFrame, user_volumes: DataFrame, total: int) -> DataFrame:
     """The items' labels once each community has joined the one that suits it best, if that is larger."""
-    sizes = materialize(
-        _volumes(items, "items").join(_volumes(users, "users"), "community", "full").fillna(0)
-    )
-    between = materialize(
-        lookup(votes, users.selectExpr("node", "community AS partner"), "node", "inner")
-        .where("community <> partner")
-        .selectExpr("stack(2, community, partner, partner, community) AS (community, partner)", "links")
-        .groupBy("community", "partner")
-        .agg(F.expr("sum(links) AS links"))
-    )
+    of_items, of_users = _volumes(items).toDF("community", "items"), user_volumes.toDF("community", "users")
+    sizes = materialize(of_items.join(of_users, "community", "full").fillna(0))
+    between = materialize(crossings.groupBy("community", "partner").agg(F.expr("sum(links) AS links")))
     partners = sizes.toDF("partner", "its_items", "its_users")
     gain = f"links - (double(users) * its_items + double(its_users) * items) / {total}"
     is_larger = "array(its_items + its_users, partner) > array(items + users, community)"
+    both_ways = "stack(2, community, partner, is_larger, partner, community, NOT is_larger)"
     merges = materialize(
         lookup(lookup(between, sizes, "community"), partners, "partner", probe=between)
+        .selectExpr("community", "partner", f"{gain} AS gain", f"{is_larger} AS is_larger")
+        .where("gain > 0")
+        .selectExpr(f"{both_ways} AS (community, partner, is_larger)", "gain")
         .groupBy("community")
-        .agg(F.expr(f"max(struct({gain} AS gain, partner, {is_larger} AS is_larger)) AS best"))
-        .where("best.gain > 0 AND best.is_larger")
+        .agg(F.expr("max(struct(gain, partner, is_larger)) AS best"))
+        .where("best.is_larger")
         .select("community", "best.partner")
     )
     moved = lookup(items, merges, "community")

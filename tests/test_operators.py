@@ -234,3 +234,12 @@ def test_offered_books_are_not_shuffled_one_by_one(spark):
     books = history.selectExpr("book_id", "1L AS readers", "book_id % 20 AS community")
     picks = best_unread(history, books, 10)
     assert 0 < shuffled_rows(picks) < 3 * 1000 and picks.count() == 200 * 10
+
+
+def test_votes_for_communities_are_shuffled_once_a_turn(spark):
+    choices = spark.range(40).selectExpr("id div 2 AS user", "id % 4 AS item")
+    with written_plans() as plans:
+        labels = find_communities(choices)
+    turns = [plan for plan in plans if "best" in plan and "partner" not in plan]
+    assert turns and not any(re.search(r"hashpartitioning\(node[^)]*community", plan) for plan in turns)
+    assert labels.select("community").distinct().count() == 2
