@@ -55,7 +55,7 @@ def merge_loan_changes(
 ) -> DataFrame:
     """Merge the loan feed into the stored loans, one period of arrivals at a time."""
     snapshot = read_table(spark, source, "loans")
-    loans = CurrentTable(Warehouse(spark, target), CURRENT_LOANS, "loan_id", snapshot)
+    loans = CurrentTable(Warehouse(spark, target), CURRENT_LOANS, "loan_id", snapshot, settled_buckets=1)
     loans.merge_in_batches(read_table(spark, source, "loan_changes"), period)
     return loans.rows().withColumnRenamed("change_id", "last_change_id")
 

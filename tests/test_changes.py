@@ -199,3 +199,13 @@ def test_the_starting_fact_is_shuffled_for_its_keys_alone(harsh, tmp_path, monke
         jobs.fact_loans_incremental(harsh, add_files(tmp_path, loans=[loan("L1")], **empty))
     starting = next(plan for plan in plans if "AS open_since" in plan)
     assert "REBALANCE" not in starting
+
+
+def test_unchanged_rows_are_not_shuffled_to_be_read(harsh, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "_BYTES_PER_BUCKET", 10_000)
+    feed = [change(1, "update", "2025-11-02", loan("L1", book="newer"))]
+    source = add_files(tmp_path, loans=[loan(f"L{n}") for n in range(5000)], loan_changes=feed)
+    with written_plans() as plans:
+        merged = jobs.merge_loan_changes(harsh, source)
+    assert "Exchange" not in plans[0]
+    assert 0 < shuffled_rows(merged) < 50 and merged.count() == 5000
