@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from lendmart.operators.joins import lookup
 from lendmart.operators.nearest_bitsets import MAX_BITS, BitsetTrie
-from lendmart.operators.ordering import top_per_group
+from lendmart.operators.ordering import number_rows, top_per_group
 from lendmart.operators.set_similarity import count_shared, member_frequencies
-from lendmart.operators.skew import shuffle_partitions
+from lendmart.operators.skew import shuffle_partitions, tasks_for
 from lendmart.sources.scratch import materialize
 
 # A member of more sets than this is common. The limit moves work about and never alters a result.
@@ -36,18 +36,23 @@ def nearest_sets(memberships: DataFrame, count: int, common_above: int = COMMON_
     ``shared`` and ``similarity``; ties go to the lower ``other``.
     """
     memberships = materialize(memberships)
-    sizes = memberships.groupBy("owner").agg(F.expr("count(*) AS size"))
-    rows = lookup(memberships, sizes, "owner")
-    rows = lookup(rows, member_frequencies(memberships), "member", probe=memberships)
+    sizes = materialize(memberships.groupBy("owner").agg(F.expr("nullif(count(owner), 0) AS size")))
+    named = memberships.where("member IS NOT NULL")
+    frequencies = materialize(member_frequencies(named))
     is_common = f"frequency > {common_above}"
-    rare = rows.where(f"NOT {is_common}")
-    if member_frequencies(memberships).where(is_common).isEmpty():
-        pairs = _both_ways(_rare_overlaps(rare, "owner", "size"))
+    has_common, meetings = frequencies.selectExpr(
+        f"any({is_common})", f"sum(if({is_common}, 0, frequency * (frequency - 1) div 2))"
+    ).first()
+    tasks = tasks_for(memberships, meetings or 0)
+    if not has_common:
+        pairs = _both_ways(_rare_overlaps(named, sizes.select("size", "owner"), tasks))
     else:
-        kinds = _Kinds(rows.where(is_common))
+        common = materialize(frequencies.where(is_common).select("member"))
+        rare = lookup(named, common, "member", "left_anti")
+        kinds = _Kinds(lookup(lookup(named, common, "member", "left_semi"), sizes, "owner"))
         # A pair that is found in several ways has its whole overlap in at least one.
         pairs = (
-            _best(_both_ways(kinds.pairs_with_rare_members(rare)), count)
+            _best(_both_ways(kinds.pairs_with_rare_members(rare, sizes, tasks)), count)
             .select(*_PAIR)
             .unionByName(kinds.best_by_common_members(count))
             .groupBy(*_PAIR[:-1])
@@ -88,10 +93,11 @@ class _Kinds:
         firsts = self._sets.where("owner = kind").select("owner", "listed", "bits")
         self._listed = materialize(lookup(common.where("bit IS NULL"), firsts, "owner", "inner"))
 
-    def pairs_with_rare_members(self, rare: DataFrame) -> DataFrame:
-        """The whole overlap of each two sets that share a rare member."""
-        described = lookup(rare, self._sets.drop("size"), "owner")
-        pairs = _rare_overlaps(described, "listed", "kind", "owner", "size", "bits").withColumn(
+    def pairs_with_rare_members(self, rare: DataFrame, sizes: DataFrame, tasks: int) -> DataFrame:
+        """The whole overlap of each two sets that share a rare member and may be neighbours."""
+        described = sizes.join(self._sets.drop("size"), "owner", "left")
+        sets = described.select("listed", "size", "kind", "owner", "bits")
+        pairs = _rare_overlaps(rare, sets, tasks, has_common="listed IS NOT NULL").withColumn(
             "shared", F.expr("shared + coalesce(bit_count(bits & other_bits), 0)")
         )
         pairs = materialize(pairs.where(f"shared >= {_MIN_SHARED} OR listed > 0"))
@@ -133,21 +139,34 @@ class _Kinds:
         return materialize(overlaps.distinct())
 
 
-def _rare_overlaps(rare: DataFrame, *traits: str) -> DataFrame:
-    """How many rare members two sets share, with the ``traits`` of the lower and the higher one."""
-    names = ["other" if trait == "owner" else f"other_{trait}" for trait in traits]
-    return (
+def _rare_overlaps(rare: DataFrame, sets: DataFrame, tasks: int, has_common: str = "false") -> DataFrame:
+    """How many rare members two ``sets`` share, with the columns of the lower and the higher one.
+
+    Sets are numbered in the order of their columns, which must put those that meet ``has_common``
+    last. Each is sent the higher numbers that it meets, as arrays, and counts them in its own task.
+    So a pair is only shuffled if it may be neighbours, and the largest sets are sent least.
+    """
+    numbered = materialize(number_rows(sets, sets.columns, "number"))
+    count, plain = numbered.selectExpr("count(*)", f"count_if(NOT ({has_common}))").first()
+    numbers = numbered.select("owner", F.col("number").cast("int" if count < 2**31 else "long"))
+    pairs = materialize(
+        lookup(rare, numbers, "owner", null_safe=True)
         # Rows fan out from here on, which Spark's own choice of partitions would not foresee.
-        rare.repartition(shuffle_partitions(rare), "member")
+        .repartition(shuffle_partitions(rare), "member")
         .groupBy("member")
-        .agg(F.sort_array(F.collect_list(F.struct(*traits))).alias("holders"))
-        .selectExpr("holders", "posexplode(holders) AS (at, lower)")
-        .selectExpr(
-            "lower.*", f"inline(slice(holders, at + 2, size(holders))) AS ({', '.join(names)})"
-        )
-        .groupBy(*traits, *names)
+        .agg(F.sort_array(F.collect_list("number")).alias("holders"))
+        .selectExpr("holders", "posexplode(slice(holders, 1, size(holders) - 1)) AS (at, number)")
+        .selectExpr("bigint(number) AS number", "slice(holders, at + 2, size(holders)) AS higher")
+        .repartition(tasks, "number")
+        .selectExpr("number", "explode(higher) AS other_number")
+        .groupBy("number", F.expr("bigint(other_number) AS other_number"))
         .agg(F.expr("count(*) AS shared"))
+        .where(f"shared >= {_MIN_SHARED} OR number > {plain}")
+        .join(numbered, "number", "left")
+        .drop("number")
     )
+    others = numbered.toDF(*("other" if name == "owner" else f"other_{name}" for name in numbered.columns))
+    return lookup(pairs, others, "other_number").drop("other_number")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

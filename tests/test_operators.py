@@ -243,3 +243,11 @@ def test_votes_for_communities_are_shuffled_once_a_turn(spark):
     turns = [plan for plan in plans if "best" in plan and "partner" not in plan]
     assert turns and not any(re.search(r"hashpartitioning\(node[^)]*community", plan) for plan in turns)
     assert labels.select("community").distinct().count() == 2
+
+
+def test_sets_that_meet_only_once_are_not_shuffled_as_pairs(spark):
+    sets = {owner: {0, 1 + owner // 2} for owner in range(200)}
+    with written_plans() as plans:
+        found = nearest_sets(memberships(spark, sets), 3)
+    assert not re.search(r"hashpartitioning\([^)]*, other", "".join([*plans, explained(found)]))
+    assert 0 < shuffled_rows(found) < 1000 and sorted_rows(found) == three_nearest(sets)
