@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendmart.clock import calendar_end
 from lendmart.functions.dates import date_key, date_literal, day_name, is_weekend
-from lendmart.mart.staging import book_details, patron_details
+from lendmart.mart.staging import FIRST_LOAN_FLAGS, book_details, patron_details
 from lendmart.operators.dedup import keep_first
 from lendmart.operators.joins import join_null_safe
 from lendmart.operators.ordering import number_rows
@@ -51,9 +51,15 @@ def surrogate_keys(loans: DataFrame, id_column: str, key_column: str) -> DataFra
 
     Loans are ordered as the desk issues their ids: by length, then by text.
     """
+    return first_loans(loans, id_column, key_column).drop("first_loan")
+
+
+def first_loans(loans: DataFrame, id_column: str, key_column: str) -> DataFrame:
+    """The `surrogate_keys`, each with the id of its ``first_loan``."""
     issue_order = [F.length("loan_id"), F.col("loan_id")]
     firsts = keep_first(loans.select(id_column, "loan_id"), [id_column], issue_order)
-    return number_rows(firsts, [*issue_order, id_column], key_column).select(key_column, id_column)
+    numbered = number_rows(firsts, [*issue_order, id_column], key_column)
+    return numbered.select(key_column, id_column, F.col("loan_id").alias("first_loan"))
 
 
 def numbered_on(
@@ -98,5 +104,8 @@ def _staged_dimension(
     staging: DataFrame, id_column: str, key_column: str, attributes: Sequence[str]
 ) -> DataFrame:
     """Attributes are reduced by hashing and attached last, so that no loan is sorted with them."""
+    if FIRST_LOAN_FLAGS[id_column] in staging.columns:
+        firsts = staging.where(FIRST_LOAN_FLAGS[id_column]).select(key_column, id_column, *attributes)
+        return keep_first(firsts, [key_column, id_column], attributes)
     described = keep_first(staging.select(id_column, *attributes).distinct(), [id_column], attributes)
     return join_null_safe(surrogate_keys(staging, id_column, key_column), described, [id_column])

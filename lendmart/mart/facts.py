@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.dates import date_key, date_literal
 from lendmart.functions.loans import days_loaned, is_overdue
-from lendmart.mart.staging import id_saltings
+from lendmart.mart.staging import KEY_COLUMNS, id_saltings
 from lendmart.operators.frames import computed_once
 from lendmart.operators.joins import Salting, lookup
 from lendmart.schemas import BIGINT, INT, LOANS, TEXT, columns
@@ -76,9 +76,14 @@ def fact_table(
     run_time: datetime,
     saltings: Mapping[str, Salting] | None = None,
 ) -> DataFrame:
-    """One row per staged loan, with two surrogate keys, three date keys and the measures."""
+    """One row per staged loan, with two surrogate keys, three date keys and the measures.
+
+    Staging with the `KEY_COLUMNS` has been joined to the keys of its dimensions already.
+    """
     measured = measure_loans(staging, run_time)
-    return attach_keys(measured, saltings, book=dim_book, patron=dim_patron).select(*FACT_COLUMNS)
+    if not set(KEY_COLUMNS) <= set(staging.columns):
+        measured = attach_keys(measured, saltings, book=dim_book, patron=dim_patron)
+    return measured.select(*FACT_COLUMNS)
 
 
 def with_genre(loans: DataFrame, books: DataFrame) -> DataFrame:

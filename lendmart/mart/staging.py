@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.errors import InvalidTimestampError
 from lendmart.functions.dates import parse_timestamp
@@ -30,6 +31,10 @@ STAGING_COLUMNS = (
     "is_late",
 )
 
+# Staging that feeds a star schema also holds the surrogate keys, and flags the first loan of each id.
+FIRST_LOAN_FLAGS = {"book_id": "is_first_of_book", "patron_id": "is_first_of_patron"}
+KEY_COLUMNS = ("book_key", "patron_key", *FIRST_LOAN_FLAGS.values())
+
 
 def book_details(books: DataFrame) -> DataFrame:
     """What the mart keeps of a book."""
@@ -53,18 +58,23 @@ def stage_loans(
     loans: DataFrame,
     run_time: datetime,
     saltings: Mapping[str, Salting] | None = None,
+    keys: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One row per loan, from raw or typed tables. Unknown ids and invalid dates give nulls.
 
-    Call `require_valid_timestamps` first where an undated loan must stop the job.
+    Call `require_valid_timestamps` first where an undated loan must stop the job. Given the
+    `first_loans` by each id as ``keys``, the same two joins add the `KEY_COLUMNS` too.
     """
     details = {"patron_id": patron_details(patrons), "book_id": book_details(books)}
     saltings = saltings or id_saltings(loans, *details.values())
     staged = typed(loans, LOANS)
-    for key, table in details.items():
-        staged = saltings[key].join(staged, table, "left", by=["loan_id"])
+    for member, table in details.items():
+        if keys:
+            staged = _join_keyed(staged, table, keys[member], member, saltings[member])
+        else:
+            staged = saltings[member].join(staged, table, "left", by=["loan_id"])
     measures = {"duration_days": duration_days(run_time), "is_late": is_late(run_time)}
-    return staged.withColumns(measures).select(*STAGING_COLUMNS)
+    return staged.withColumns(measures).select(*STAGING_COLUMNS, *(KEY_COLUMNS if keys else ()))
 
 
 def require_valid_timestamps(loans: DataFrame) -> None:
@@ -76,3 +86,14 @@ def require_valid_timestamps(loans: DataFrame) -> None:
             f"{count} loan(s) have an invalid timestamp,"
             f" the first being {example.loan_id}: {example.loan_timestamp!r}"
         )
+
+
+def _join_keyed(
+    loans: DataFrame, details: DataFrame, keys: DataFrame, member: str, salting: Salting
+) -> DataFrame:
+    """Add details, key and first-loan flag in one join. A null id has a key, but no details."""
+    table = keys.join(details, member, "left")
+    if is_small(keys) and is_small(details):
+        table = F.broadcast(table)
+    joined = salting.join(loans, table, "left", null_safe=True, by=["loan_id"])
+    return joined.withColumn(FIRST_LOAN_FLAGS[member], F.expr("loan_id <=> first_loan")).drop("first_loan")

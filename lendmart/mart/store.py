@@ -10,16 +10,16 @@ from pyspark.sql.types import StructField, StructType
 
 from lendmart.errors import MixedMartError
 from lendmart.mart.aggregates import fact_summary, loan_performance, monthly_kpis, with_loan_month
-from lendmart.mart.dimensions import book_dimension, calendar, patron_dimension
+from lendmart.mart.dimensions import book_dimension, calendar, first_loans, patron_dimension
 from lendmart.mart.facts import FACT_SCHEMA, fact_table
 from lendmart.mart.reconciliation import audit_keys, reconcile
-from lendmart.mart.staging import id_saltings, stage_loans
+from lendmart.mart.staging import KEY_COLUMNS, id_saltings, stage_loans
 from lendmart.operators.joins import Salting
 from lendmart.quality.gate import require_rows
 from lendmart.schemas import BIGINT, BOOKS, DATE, DOUBLE, INT, LOANS, PATRONS, columns
 from lendmart.session import run_together
 from lendmart.sources.csv import read_csv, write_csv
-from lendmart.sources.scratch import checkpoint
+from lendmart.sources.scratch import checkpoint, materialize
 from lendmart.sources.tables import Tables
 from lendmart.sources.warehouse import Warehouse
 
@@ -93,15 +93,26 @@ class Mart(Warehouse):
 
     def build_star(self, tables: Tables, run_time: datetime) -> None:
         """Replace staging, the three dimensions and the fact."""
-        self.store_staging(tables, run_time)
+        self.store_staging(tables, run_time, keyed=True)
         self.store_dimensions(run_time)
         self.store_fact(run_time)
 
-    def store_staging(self, tables: Tables, run_time: datetime) -> DataFrame:
-        """Replace staging."""
+    def store_staging(self, tables: Tables, run_time: datetime, keyed: bool = False) -> DataFrame:
+        """Replace staging.
+
+        If it is ``keyed``, its files also hold the surrogate keys, which `read` leaves out. The
+        dimensions and the fact then need not shuffle the loans by book and by patron again.
+        """
         books, patrons, loans = tables[BOOKS], tables[PATRONS], tables[LOANS]
-        self._saltings = id_saltings(loans, books, patrons)
-        staging = stage_loans(books, patrons, loans, run_time, self._saltings)
+        keys = {}
+        if keyed:
+            keys["book_id"], keys["patron_id"] = run_together(
+                self.spark,
+                lambda: materialize(first_loans(loans, "book_id", "book_key")),
+                lambda: materialize(first_loans(loans, "patron_id", "patron_key")),
+            )
+        self._saltings = id_saltings(loans, books, patrons, *keys.values())
+        staging = stage_loans(books, patrons, loans, run_time, self._saltings, keys)
         return self._write_stamped(STAGING, staging, uuid.uuid4().hex)
 
     def require_staging(self) -> None:
@@ -110,7 +121,7 @@ class Mart(Warehouse):
 
     def store_dimensions(self, run_time: datetime) -> None:
         """Replace the three dimensions from stored staging."""
-        build, staging = self.require_one_build(STAGING), self.read(STAGING)
+        build, staging = self.require_one_build(STAGING), self._staging_with_keys()
         run_together(
             self.spark,
             lambda: self._write_stamped(DIM_DATE, calendar(staging, run_time), build),
@@ -120,9 +131,9 @@ class Mart(Warehouse):
 
     def store_fact(self, run_time: datetime) -> DataFrame:
         """Replace the fact from stored staging and dimensions."""
-        inputs = (STAGING, DIM_BOOK, DIM_PATRON)
-        build = self.require_one_build(*inputs)
-        facts = fact_table(*map(self.read, inputs), run_time, self._saltings)
+        dimensions = (DIM_BOOK, DIM_PATRON)
+        build = self.require_one_build(STAGING, *dimensions)
+        facts = fact_table(self._staging_with_keys(), *map(self.read, dimensions), run_time, self._saltings)
         return self._write_stamped(FACT, facts, build)
 
     def write_fact(self, facts: DataFrame) -> DataFrame:
@@ -179,8 +190,13 @@ class Mart(Warehouse):
         # A fact without rows has no file from which its schema could be read.
         if name == FACT:
             return self.spark.read.schema(_STORED_FACT_SCHEMA).parquet(self.path(name))
+        if name == STAGING:
+            return self._staging_with_keys().drop(*KEY_COLUMNS)
         return super()._scan(name)
 
+    def _staging_with_keys(self) -> DataFrame:
+        return super()._scan(STAGING)
+
     def _write_stamped(self, name: str, rows: DataFrame, build: str) -> DataFrame:
         stored = self.write_fact(rows) if name == FACT else self.write(name, rows)
         self.annotate(name, {"build": build})

@@ -16,6 +16,7 @@ from lendmart.plans.status import refresh_status
 from lendmart.sources.csv import Dialect
 from lendmart.sources.tables import read_sources, read_table
 from tests.compare import assert_same, rows_of, sorted_rows
+from tests.plans import written_plans
 from tests.small_library import BOOKS, LOANS, RUN_TIME, loan, write_small_library
 
 
@@ -230,3 +231,19 @@ def test_a_splittable_file_is_read_by_several_tasks_in_order(spark, tmp_path):
     assert read_table(session, source, "patrons").selectExpr("spark_partition_id()").distinct().count() > 3
     numbered = read_table(session, source, "landed_patrons").select("row_no", "patron_id")
     assert sorted_rows(numbered) == [(number, f"P{number}") for number in range(1, 1001)]
+
+
+def test_keyed_staging_gives_the_same_star_without_joining_the_loans_again(harsh, tmp_path):
+    loans = [*LOANS, LOANS[0], loan("L2", book=None, patron=None), loan(None, book="unknown")]
+    books = [*BOOKS, (BOOKS[0][0], "Another title", *BOOKS[0][2:]), (None, *BOOKS[0][1:])]
+    tables = read_sources(harsh, write_small_library(tmp_path, loans=loans, books=books))
+    keyed, plain = store.Mart(harsh), store.Mart(harsh)
+    keyed.build_star(tables, RUN_TIME)
+    plain.store_staging(tables, RUN_TIME)
+    plain.store_dimensions(RUN_TIME)
+    plain.store_fact(RUN_TIME)
+    for table in (store.STAGING, store.DIM_BOOK, store.DIM_PATRON, store.FACT):
+        assert_same(keyed.read(table), plain.read(table))
+    with written_plans() as plans:
+        keyed.store_fact(RUN_TIME)
+    assert len(plans) == 1 and "Join" not in plans[0]
