@@ -87,7 +87,7 @@ class DailyRefresh:
 
     def staging(self) -> None:
         """Replace staging from the landed files."""
-        self.mart.store_staging(read_landed(self.mart), self.run_time)
+        self.mart.store_staging(read_landed(self.mart), self.run_time, keyed=True)
 
     def dimensions(self) -> None:
         """Replace the three dimensions from stored staging."""

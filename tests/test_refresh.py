@@ -247,3 +247,10 @@ def test_keyed_staging_gives_the_same_star_without_joining_the_loans_again(harsh
     with written_plans() as plans:
         keyed.store_fact(RUN_TIME)
     assert len(plans) == 1 and "Join" not in plans[0]
+
+
+def test_a_fact_stage_run_alone_does_not_join_the_loans_again(spark, unbroken, target):
+    DailyRefresh(spark, unbroken[0].source, target, RUN_TIME).run(last="dimensions")
+    with written_plans() as plans:
+        DailyRefresh(spark, "unused", target, RUN_TIME).run("fact", "fact")
+    assert len(plans) == 1 and "Join" not in plans[0]
