@@ -10,6 +10,7 @@ from lendmart.clock import calendar_end
 from lendmart.functions.labels import first_label
 from lendmart.mart.facts import dated_loans, measure_loans
 from lendmart.operators.ordering import OrderedGroups
+from lendmart.operators.skew import tasks_for
 
 
 def audit_changes(loans: DataFrame, changes: DataFrame) -> DataFrame:
@@ -62,9 +63,11 @@ def restate_months(
     before: DataFrame, after: DataFrame, earlier_run: datetime, later_run: datetime
 ) -> DataFrame:
     """For each month: its figures from two states of the loans, and the loans that came and went."""
-    matched = _counted(before, earlier_run, "old").join(
-        _counted(after, later_run, "new"), "loan_id", "full"
-    )
+    # These rows compress so well that partitions chosen by their shuffled size would be costly to sort.
+    tasks = tasks_for(before, before.count() + after.count())
+    old = _counted(before, earlier_run, "old").repartition(tasks, "loan_id")
+    new = _counted(after, later_run, "new").repartition(tasks, "loan_id")
+    matched = old.join(new, "loan_id", "full")
     sides = matched.selectExpr("stack(2, false, old, new, true, new, old) AS (is_after, own, other)")
     figures = {
         "volume_before": "count_if(NOT is_after)",

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lendmart.operators.dedup import keep_last
+from lendmart.operators.key_filters import without_keys
 
 # The order in which changes happened.
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -34,5 +35,5 @@ def first_versions(snapshot: DataFrame) -> DataFrame:
 def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The snapshot as it stands after the changes."""
     latest = keep_last(as_versions(changes, snapshot.columns), [key], CHANGE_ORDER)
-    untouched = snapshot.join(latest, key, "left_anti")
+    untouched = without_keys(snapshot, changes.select(key).dropna())
     return untouched.unionByName(latest.where("NOT deleted").select(*snapshot.columns))

@@ -209,3 +209,11 @@ def test_unchanged_rows_are_not_shuffled_to_be_read(harsh, tmp_path, monkeypatch
         merged = jobs.merge_loan_changes(harsh, source)
     assert "Exchange" not in plans[0]
     assert 0 < shuffled_rows(merged) < 50 and merged.count() == 5000
+
+
+def test_a_restatement_takes_more_tasks_for_more_loans(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 10)
+    source = add_files(tmp_path, loans=[loan(f"L{n}") for n in range(100)], loan_changes=[])
+    months = jobs.kpi_restatement(spark, source)
+    assert len(re.findall(r"hashpartitioning\(loan_id#\d+, 20\)", explained(months))) == 2
+    assert rows_of(months.select("volume_before", "volume_after", "added")) == [(100, 100, 0)]
