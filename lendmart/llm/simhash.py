@@ -64,8 +64,10 @@ def near_duplicate_groups(
     groups = members.groupBy("root").agg(
         F.expr("min(first).id AS component_id"), F.expr("sum(documents) AS component_size")
     )
-    named = lookup(members, groups, "root").select("fingerprint", "component_id", "component_size")
-    return lookup(prints, named, "fingerprint").selectExpr(
+    named = lookup(members, groups, "root", shuffled=True).select(
+        "fingerprint", "component_id", "component_size"
+    )
+    return lookup(prints, named, "fingerprint", shuffled=True).selectExpr(
         "key.id AS doc_id", "fingerprint", "component_id", "component_size"
     )
 
@@ -82,7 +84,7 @@ def drop_near_duplicates(
     keepers = members.groupBy("root").agg(F.min("first").alias(key))
     keyed = documents.withColumn(key, identity("doc_id", "text"))
     once = top_per_group(keyed, [key], [key], 1, copy)
-    return once.join(keepers, key, "left_semi").drop(key, copy)
+    return once.join(keepers.hint("merge"), key, "left_semi").drop(key, copy)
 
 
 def link_fingerprints(
@@ -157,7 +159,8 @@ def _group_members(prints: DataFrame, max_distance: int) -> DataFrame:
     )
     with releasing_shuffles(prints.sparkSession):
         roots = connected_components(link_fingerprints(distinct, max_distance))
-    linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    roots = roots.withColumnRenamed("node", "fingerprint")
+    linked = distinct.join(roots.hint("merge"), "fingerprint", "left")
     return settle(linked.withColumn("root", F.coalesce("root", "fingerprint")))
 
 

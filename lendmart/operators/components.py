@@ -31,12 +31,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return lookup(edges, onward, "root").selectExpr("node", "coalesce(lowest, root) AS root")
+    moved = lookup(edges, onward, "root", shuffled=True)
+    return moved.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame, probe: DataFrame) -> DataFrame:
     """Hang each node and all of its lower neighbours on the lowest of them."""
-    hung = lookup(edges, _lowest_neighbours(edges), "node", "inner", probe=probe)
+    hung = lookup(edges, _lowest_neighbours(edges), "node", "inner", probe=probe, shuffled=True)
     return hung.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

@@ -50,9 +50,11 @@ class Salting:
         how: str = "inner",
         null_safe: bool = False,
         by: Sequence[str] = (),
+        strategy: str | None = None,
     ) -> DataFrame:
-        """Join the `spread` rows to the `copied` table."""
+        """Join the `spread` rows to the `copied` table, with the join hint ``strategy`` if given."""
         left, right, on = self.spread(rows, by), self.copied(table), self.join_keys
+        right = right.hint(strategy) if strategy else right
         joined = join_null_safe(left, right, on, how) if null_safe else left.join(right, on, how)
         return joined if self._hot is None else joined.drop(_SALT)
 
@@ -87,15 +89,21 @@ def lookup(
     null_safe: bool = False,
     probe: DataFrame | None = None,
     by: Sequence[str] = (),
+    shuffled: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` as ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
     A table within the broadcast threshold is left to Spark. Beyond it the hot keys are salted.
     Where ``rows`` is costly to compute, pass a cheaper frame with the same keys as ``probe``, and
     the hot keys are sought in that. For ``by``, see `Salting.spread`.
+
+    A table that grows in step with ``rows`` should be ``shuffled``, and is then never broadcast. The
+    threshold applies to compressed files, and their rows take several times as much memory.
     """
     keys = [keys] if isinstance(keys, str) else keys
     probe = rows if probe is None else probe
+    if shuffled:
+        return Salting(probe, keys).join(rows, table, how, null_safe, by, "merge")
     return Salting(None if is_small(table) else probe, keys).join(rows, table, how, null_safe, by)
 
 

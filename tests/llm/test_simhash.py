@@ -21,7 +21,7 @@ from lendmart.llm.simhash import (
 from lendmart.operators.frames import local_rows
 from tests.compare import rows_of, sorted_rows
 from tests.llm.corpus import numbered, odd_documents, prose, sample_rows, stored, table, with_clashes
-from tests.plans import written_plans
+from tests.plans import explained, written_plans
 
 
 def plain_fingerprint(text):
@@ -141,3 +141,11 @@ def test_dropping_duplicates_never_broadcasts_the_signature_index(spark):
 
 def test_grouping_never_broadcasts_the_signature_index(spark):
     assert joins_of_the_index(spark, near_duplicate_groups) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize("operator", [near_duplicate_groups, drop_near_duplicates])
+def test_no_table_of_documents_links_or_groups_is_broadcast(spark, tmp_path, operator):
+    source = stored(spark, tmp_path, "documents", near_copies())
+    with written_plans() as plans:
+        plans.append(explained(operator(jobs.read_corpus_table(spark, source, "documents"))))
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(plans))) <= {"signature"}
