@@ -51,15 +51,15 @@ def surrogate_keys(loans: DataFrame, id_column: str, key_column: str) -> DataFra
 
     Loans are ordered as the desk issues their ids: by length, then by text.
     """
-    return first_loans(loans, id_column, key_column).drop("first_loan")
+    return first_loans(loans, id_column, key_column).drop("first_loan", "loans")
 
 
 def first_loans(loans: DataFrame, id_column: str, key_column: str) -> DataFrame:
-    """The `surrogate_keys`, each with the id of its ``first_loan``."""
+    """The `surrogate_keys`, each with the id of its ``first_loan`` and its number of ``loans``."""
     issue_order = [F.length("loan_id"), F.col("loan_id")]
-    firsts = keep_first(loans.select(id_column, "loan_id"), [id_column], issue_order)
+    firsts = keep_first(loans.select(id_column, "loan_id"), [id_column], issue_order, loans=F.count("*"))
     numbered = number_rows(firsts, [*issue_order, id_column], key_column)
-    return numbered.select(key_column, id_column, F.col("loan_id").alias("first_loan"))
+    return numbered.select(key_column, id_column, F.col("loan_id").alias("first_loan"), "loans")
 
 
 def numbered_on(

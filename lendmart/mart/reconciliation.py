@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.operators.frames import union_all
+from lendmart.operators.joins import join_null_safe
+from lendmart.operators.key_filters import split_by_keys
+from lendmart.operators.key_sets import packed_keys, word_of
+from lendmart.sources.scratch import materialize
 
 
 def reconcile(
@@ -38,17 +42,23 @@ def reconcile(
 def audit_keys(facts: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
     """Per key column of the fact: the rows that a join to its dimension would drop or multiply.
 
-    ``members`` holds, for each such column, the one key column of its dimension. The fact is read
-    once and counted per key before the join, so a bestseller skews nothing.
+    ``members`` holds, for each such column, the one key column of its dimension. Keys are whole
+    numbers, and are compared 64 at a time. Only where one of these has not exactly one match are
+    the facts counted per key. Both counts come before their join, so a bestseller skews nothing.
     """
     foreign_keys = facts.unpivot([], list(members), "key_column", "key")
-    used = foreign_keys.groupBy("key_column", "key").count()
     offered = union_all(
         keys.toDF("key").withColumn("key_column", F.lit(name)) for name, keys in members.items()
     )
     matches = offered.groupBy("key_column", "key").agg(F.count("*").alias("matches"))
+    words = _judged_words(foreign_keys, matches.where("matches = 1"))
+    faulty = materialize(words.where("NOT sound").select("key_column", "word"))
+    doubtful, _ = split_by_keys(foreign_keys.select("*", word_of("key")), faulty)
+    used = join_null_safe(doubtful.groupBy(doubtful.columns).count(), faulty, faulty.columns, "left_semi")
+    sound = words.where("sound").selectExpr("key_column", "count", "1L AS matches")
     return (
         used.join(matches, ["key_column", "key"], "left")
+        .unionByName(sound, allowMissingColumns=True)
         .groupBy("key_column")
         .agg(
             F.expr("sum(count) AS fact_rows"),
@@ -59,3 +69,10 @@ def audit_keys(facts: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
         )
         .withColumn("passed", F.expr("dropped_rows + multiplied_rows = 0"))
     )
+
+
+def _judged_words(used: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Each word of the ``used`` keys with its ``count`` of rows; it is ``sound`` if all are allowed."""
+    masks = packed_keys(allowed, "key", "key_column").selectExpr("key_column", "word", "bits AS allowed")
+    compared = packed_keys(used, "key", "key_column").join(masks, ["key_column", "word"], "left")
+    return materialize(compared.selectExpr("key_column", "word", "count", "(bits & ~allowed) <=> 0 AS sound"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from lendmart.errors import InvalidTimestampError
 from lendmart.functions.dates import parse_timestamp
 from lendmart.functions.loans import duration_days, is_late
-from lendmart.operators.joins import Salting
+from lendmart.operators.frames import computed_once
+from lendmart.operators.joins import Salting, join_null_safe
 from lendmart.operators.skew import is_small
 from lendmart.schemas import LOANS, PATRONS
 from lendmart.sources.tables import typed
@@ -35,6 +36,9 @@ STAGING_COLUMNS = (
 FIRST_LOAN_FLAGS = {"book_id": "is_first_of_book", "patron_id": "is_first_of_patron"}
 KEY_COLUMNS = ("book_key", "patron_key", *FIRST_LOAN_FLAGS.values())
 
+# Of a large catalogue, up to so many books are broadcast. The number never alters a result.
+POPULAR_BOOKS = 150_000
+
 
 def book_details(books: DataFrame) -> DataFrame:
     """What the mart keeps of a book."""
@@ -92,8 +96,46 @@ def _join_keyed(
     loans: DataFrame, details: DataFrame, keys: DataFrame, member: str, salting: Salting
 ) -> DataFrame:
     """Add details, key and first-loan flag in one join. A null id has a key, but no details."""
-    table = keys.join(details, member, "left")
-    if is_small(keys) and is_small(details):
-        table = F.broadcast(table)
-    joined = salting.join(loans, table, "left", null_safe=True, by=["loan_id"])
+    small = is_small(keys) and is_small(details)
+    if member == "book_id" and not small:
+        joined = _join_books(loans, details, keys)
+    else:
+        # Either way the table is hashed, which spares the loans a sort.
+        table, strategy = _described(keys, details, member), "broadcast" if small else "shuffle_hash"
+        joined = salting.join(loans, table, "left", null_safe=True, by=["loan_id"], strategy=strategy)
     return joined.withColumn(FIRST_LOAN_FLAGS[member], F.expr("loan_id <=> first_loan")).drop("first_loan")
+
+
+def _join_books(loans: DataFrame, details: DataFrame, keys: DataFrame) -> DataFrame:
+    """Broadcast the most borrowed books, and shuffle only the loans of the rest, of which none is hot."""
+    is_popular = F.col("loans") > _most_loans_of_the_rest(keys)
+    popular_ids = keys.where(is_popular).selectExpr("book_id", "true AS popular")
+    popular_details = details.join(F.broadcast(popular_ids), "book_id", "left_semi")
+    popular = _described(keys.where(is_popular), popular_details, "book_id")
+
+    # The generator keeps the two filters above any earlier shuffle, so that both parts share it.
+    marked = join_null_safe(loans, F.broadcast(popular_ids), ["book_id"], "left")
+    marked = computed_once(marked, "popular", F.isnotnull("popular"))
+    in_place = join_null_safe(marked.where("popular"), F.broadcast(popular), ["book_id"], "left")
+    rest = _described(keys.where(~is_popular), details, "book_id")
+    shuffled = join_null_safe(marked.where("NOT popular"), rest.hint("merge"), ["book_id"], "left")
+    # A file that is sorted by book holds each title once.
+    return in_place.sortWithinPartitions("book_key").unionByName(shuffled).drop("popular")
+
+
+def _most_loans_of_the_rest(keys: DataFrame) -> int:
+    """A number of loans, at least one, that no more than `POPULAR_BOOKS` books exceed.
+
+    One row is collected per distinct number, and n loans make fewer than the square root of 2n.
+    """
+    books = 0
+    for loans, count in sorted(keys.groupBy("loans").count().collect(), reverse=True):
+        books += count
+        if books > POPULAR_BOOKS:
+            return loans
+    return 1
+
+
+def _described(keys: DataFrame, details: DataFrame, member: str) -> DataFrame:
+    # Joined as the loans will be, the table needs no second shuffle to meet them.
+    return join_null_safe(keys.drop("loans"), details.where(F.isnotnull(member)), [member], "left")

@@ -9,9 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The whole first row of each key. Null is a key, and sorts before any value."""
-    return _keep(rows, keys, order, F.min_by)
+def keep_first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column
+) -> DataFrame:
+    """The whole first row of each key. Null is a key, and sorts before any value.
+
+    ``totals`` are further aggregates over all rows of the key.
+    """
+    return _keep(rows, keys, order, F.min_by, **totals)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -34,7 +39,9 @@ def _keep(
     keys: Sequence[str],
     order: Sequence[Column | str],
     pick: Callable[[Column, Column], Column],
+    **totals: Column,
 ) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_row"))
-    return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+    named = (total.alias(name) for name, total in totals.items())
+    picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_row"), *named)
+    return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns), *totals)

@@ -32,6 +32,18 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return sifted.where(f"NOT {_SUSPECT}").unionByName(cleared).drop(_SUSPECT)
 
 
+def split_by_keys(rows: DataFrame, *key_tables: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match one of the key tables, and those that match none. Null equals null.
+
+    The first part holds every match and a few other rows. Each key has its type in ``rows``.
+    """
+    flags = [f"{_SUSPECT}_{number}" for number in range(len(key_tables))]
+    for flag, keys in zip(flags, key_tables):
+        rows = _sifted(rows, keys).withColumnRenamed(_SUSPECT, flag)
+    suspect = F.expr(" OR ".join(flags))
+    return rows.where(suspect).drop(*flags), rows.where(~suspect).drop(*flags)
+
+
 def _is_worth_sifting(rows: DataFrame, keys: DataFrame) -> bool:
     # Equal values of different types have different hashes.
     return set(keys.dtypes) <= set(rows.dtypes) and not is_small(rows) and not is_small(keys)
