@@ -137,10 +137,12 @@ class Mart(Warehouse):
         return self._write_stamped(FACT, facts, build)
 
     def write_fact(self, facts: DataFrame) -> DataFrame:
-        """Replace the fact, month by month and in date order, so that a query on a span skips most."""
+        """Replace the fact, month by month and in date order, so that a query on a span skips most.
+
+        Each task writes its own file of each month, so no fact is shuffled.
+        """
         by_month = facts.withColumn(LOAN_MONTH, F.expr("int(loan_date_key div 100)"))
-        gathered = by_month.hint("rebalance", LOAN_MONTH)
-        in_order = gathered.sortWithinPartitions(LOAN_MONTH, "loan_date_key")
+        in_order = by_month.sortWithinPartitions(LOAN_MONTH, "loan_date_key")
         return self.write(FACT, in_order, partition_by=LOAN_MONTH).drop(LOAN_MONTH)
 
     def store_aggregates(self) -> None:
