@@ -4,11 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lendmart.clock import calendar_end
 from lendmart.functions.dates import date_literal
 from lendmart.functions.loans import first_whole_day, is_overdue
 from lendmart.functions.numbers import ratio
+from lendmart.operators.key_sets import packed_keys
 
 _KPI_NAMES = {
     "total_loans": "monthly_loan_volume",
@@ -73,13 +75,20 @@ def fact_summary(
     facts: DataFrame, book: str = "book_key", patron: str = "patron_key"
 ) -> DataFrame:
     """One row: the number of loans, books and patrons, the mean days and the overdue total."""
-    return facts.selectExpr(
+    summary = facts.selectExpr(
         "count(*) AS total_records_fact",
         f"count(DISTINCT {book}) AS unique_books",
         f"count(DISTINCT {patron}) AS unique_patrons",
         "avg(days_loaned) AS avg_loan_duration",
         "coalesce(sum(is_overdue), 0) AS total_overdue",
     )
+    # Numbers are counted as bits instead, and Spark leaves out the count that this replaces.
+    for name, member in {"unique_books": book, "unique_patrons": patron}.items():
+        keys = facts.selectExpr(f"{member} AS key")
+        if isinstance(keys.schema["key"].dataType, IntegralType):
+            distinct = packed_keys(keys, "key").selectExpr("coalesce(sum(bit_count(bits)), 0)")
+            summary = summary.withColumn(name, distinct.scalar())
+    return summary
 
 
 def _monthly_measures(facts: DataFrame, *keys: str) -> DataFrame:

@@ -115,13 +115,17 @@ class Mart(Warehouse):
         staging = stage_loans(books, patrons, loans, run_time, self._saltings, keys)
         return self._write_stamped(STAGING, staging, uuid.uuid4().hex)
 
+    def staging_with_keys(self) -> DataFrame:
+        """Stored staging, with the `KEY_COLUMNS` if it is keyed."""
+        return super()._scan(STAGING)
+
     def require_staging(self) -> None:
         """Fail if staging is absent or empty."""
         require_rows(self.read(STAGING), STAGING)
 
     def store_dimensions(self, run_time: datetime) -> None:
         """Replace the three dimensions from stored staging."""
-        build, staging = self.require_one_build(STAGING), self._staging_with_keys()
+        build, staging = self.require_one_build(STAGING), self.staging_with_keys()
         run_together(
             self.spark,
             lambda: self._write_stamped(DIM_DATE, calendar(staging, run_time), build),
@@ -133,7 +137,7 @@ class Mart(Warehouse):
         """Replace the fact from stored staging and dimensions."""
         dimensions = (DIM_BOOK, DIM_PATRON)
         build = self.require_one_build(STAGING, *dimensions)
-        facts = fact_table(self._staging_with_keys(), *map(self.read, dimensions), run_time, self._saltings)
+        facts = fact_table(self.staging_with_keys(), *map(self.read, dimensions), run_time, self._saltings)
         return self._write_stamped(FACT, facts, build)
 
     def write_fact(self, facts: DataFrame) -> DataFrame:
@@ -193,12 +197,9 @@ class Mart(Warehouse):
         if name == FACT:
             return self.spark.read.schema(_STORED_FACT_SCHEMA).parquet(self.path(name))
         if name == STAGING:
-            return self._staging_with_keys().drop(*KEY_COLUMNS)
+            return self.staging_with_keys().drop(*KEY_COLUMNS)
         return super()._scan(name)
 
-    def _staging_with_keys(self) -> DataFrame:
-        return super()._scan(STAGING)
-
     def _write_stamped(self, name: str, rows: DataFrame, build: str) -> DataFrame:
         stored = self.write_fact(rows) if name == FACT else self.write(name, rows)
         self.annotate(name, {"build": build})

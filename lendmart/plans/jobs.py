@@ -111,12 +111,14 @@ def report_history(
     """
     mart = Mart(spark, target)
     mart.build_star(read_sources(spark, source), run_time)
+    # The keys stand for the ids, but a null id has a key too and is not to be counted.
+    members = [f"if({name}_id IS NULL, NULL, {name}_key)" for name in ("book", "patron")]
     for days in days_after:
         moment = run_time + timedelta(days=days)
-        facts = measure_loans(mart.read(store.STAGING), moment)
+        facts = measure_loans(mart.staging_with_keys(), moment)
         run_together(
             spark,
-            partial(mart.store_summary, moment, fact_summary(facts, "book_id", "patron_id")),
+            partial(mart.store_summary, moment, fact_summary(facts, *members)),
             partial(mart.store_validation, moment),
         )
     return mart.summaries().selectExpr("run_date", "* EXCEPT (run_date, execution_time_sec)")
