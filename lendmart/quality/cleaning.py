@@ -1,5 +1,8 @@
 """Cleaning of extracts: one row per id, typed dates, stripped text and no orphans."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,11 @@ from lendmart.functions.text import (
 )
 from lendmart.operators.dedup import first_positions, keep_first
 from lendmart.operators.joins import mark_known
+from lendmart.operators.key_filters import split_by_keys
+from lendmart.operators.skew import is_small
 from lendmart.schemas import BOOKS, LOANS, PATRONS, ROW_NO, Entity
+from lendmart.session import run_together
+from lendmart.sources.scratch import materialize
 from lendmart.sources.tables import typed
 
 # A loan without one of these is of no use. A missing status is not among them.
@@ -39,8 +46,8 @@ def screen_loans(books: DataFrame, patrons: DataFrame, loans: DataFrame) -> Data
     Repeats are judged first, so a complete repeat never stands in for an incomplete first row.
     Completeness is judged on the raw text, so an invalid date removes nothing.
     """
-    marked = mark_known(loans, {"book_id": books, "patron_id": patrons})
-    firsts = first_positions(loans, "loan_id", ROW_NO, "is_first")
+    mark = _mark_loans if is_small(loans) else _mark_many_loans
+    marked = mark(loans, {"book_id": books, "patron_id": patrons})
     reason = first_label(
         {
             "repeated_key": "is_first IS NULL",
@@ -50,7 +57,7 @@ def screen_loans(books: DataFrame, patrons: DataFrame, loans: DataFrame) -> Data
             "unknown_patron": "NOT known_patron_id",
         }
     )
-    return marked.join(firsts, ROW_NO, "left").select(*loans.columns, reason.alias("reason"))
+    return marked.select(*loans.columns, reason.alias("reason"))
 
 
 def kept_loans(screened: DataFrame) -> DataFrame:
@@ -79,6 +86,25 @@ def standard_catalogue(books: DataFrame) -> DataFrame:
     ).withColumn("isbn_valid", is_valid_isbn("isbn"))
 
 
+def _mark_loans(loans: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the flags of `mark_known`, and ``is_first``, which is null for a repeat."""
+    firsts = first_positions(loans, "loan_id", ROW_NO, "is_first")
+    return mark_known(loans, parents).join(firsts, ROW_NO, "left")
+
+
+def _mark_many_loans(loans: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The same, but unknown and repeated ids are found first, and only their rows are shuffled whole."""
+    unknown = [
+        loans.select(key).distinct().join(parent.select(key).distinct(), key, "left_anti")
+        for key, parent in parents.items()
+    ]
+    repeated = [loans.groupBy(key).count().where("count > 1").select(key) for key in ("loan_id", ROW_NO)]
+    faulty = run_together(loans.sparkSession, *(partial(materialize, keys) for keys in unknown + repeated))
+    doubtful, sound = split_by_keys(loans, *faulty)
+    flags = {f"known_{key}": F.lit(True) for key in parents} | {"is_first": F.when(F.isnotnull(ROW_NO), True)}
+    return sound.withColumns(flags).unionByName(_mark_loans(materialize(doubtful), parents))
+
+
 def _first_rows(rows: DataFrame, entity: Entity) -> DataFrame:
     firsts = keep_first(rows, [entity.key], [ROW_NO])
     return typed(firsts.select(*entity.schema.names), entity)
