fact_loans_incremental: share scans and joins between batches

Symptom: Every batch of the feed scanned the whole stored fact and extended, probed and joined both dimensions again; ageing and each final hot-key probe scanned the fact twice.
Evidence: 0.3 million loans took 5,089,207 rows read and 15 MB of shuffle. With 3 million loans the job was stopped part way, at 1,547 MB of driver memory, with 547 exchanges in its plans by then.
Fix: Admit ids, attach keys and fetch the touched stored rows once for all new batches, then merge batch by batch from those scratch tables, with keys given in the same order. Ageing and each probe take one scan.
Effect: at 1 GB of input CPU 5415 -> 6064 s, shuffle 7.97 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 9.64 -> 6.73 GB, longest task 25 -> 35 s, peak JVM execution memory of a task 436 -> 340 MB; at 6 GB of input CPU 18105 -> 17525 s, shuffle 59.09 -> 54.00 GB, spill 0.00 -> 0.00 GB, read 61.63 -> 41.70 GB, longest task 42 -> 50 s, peak JVM execution memory of a task 503 -> 520 MB; with hot keys, at 1 GB of input CPU 5152 -> 4411 s, shuffle 8.09 -> 7.81 GB, spill 0.00 -> 0.00 GB, read 9.65 -> 6.75 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 369 -> 340 MB.

@@ -34,14 +34,15 @@ class StoredDimension:
         key = f"{self.name}_key"
         return self.table.read().where(f"{key} IS NOT NULL").select(f"{self.name}_id", key)
 
-    def admit(self, loans: DataFrame) -> None:
+    def admit(self, loans: DataFrame, batch: str) -> None:
         """Give a row and a new key to each id of ``loans``, null included, that has none yet.
 
+        Keys are given in the order of an id's lowest value in the column ``batch``, then of the ids.
         A stored row that was waiting without a key keeps all that it holds beside the attributes.
         """
         member, key = f"{self.name}_id", f"{self.name}_key"
-        ids = loans.select(member).distinct()
-        added = materialize(numbered_on(self.keys(), ids, member, key, order=member))
+        ids = loans.groupBy(member).agg(F.struct(F.min(batch), member).alias("turn"))
+        added = materialize(numbered_on(self.keys(), ids, member, key, order="turn").drop("turn"))
         if added.isEmpty():
             return
         waiting = self.table.read(added).drop(key, *self.attributes.drop(member).columns)

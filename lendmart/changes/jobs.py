@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendmart.changes import erasure
 from lendmart.changes.audits import audit_changes, restate_months
 from lendmart.changes.books import LAST_LINE, revised_books, unrevised_books
-from lendmart.changes.current import CurrentTable, Summary
+from lendmart.changes.current import BATCH_START, CurrentTable, Summary
 from lendmart.changes.facts import StoredDimension, days_loaned_as_of, keyed_facts
 from lendmart.changes.feed import CHANGE_ORDER, IS_DELETE, apply_changes
 from lendmart.changes.patrons import (
@@ -96,8 +96,8 @@ def fact_loans_incremental(
 ) -> DataFrame:
     """Merge the loan feed into a stored fact, under the stable keys of the upserted dimensions.
 
-    The fact starts from the source's loans as of ``snapshot_time``. A batch's unknown books and
-    patrons get their dimension rows before it is merged. Last, open loans are aged to the run date.
+    The fact starts from the source's loans as of ``snapshot_time``. Unknown books and patrons get
+    their dimension rows before any batch is merged. Last, open loans are aged to the run date.
     """
     warehouse = Warehouse(spark, target)
     books, patrons, loans = read_tables(spark, source, "books", "patrons", "loans")
@@ -109,10 +109,10 @@ def fact_loans_incremental(
         StoredDimension("patron", patron_table, patron_details(patrons)),
     ]
 
-    def as_facts(batch: DataFrame) -> DataFrame:
+    def as_facts(changes: DataFrame) -> DataFrame:
         for dimension in dimensions:
-            dimension.admit(batch.where(f"NOT {IS_DELETE}"))
-        return keyed_facts(batch, dimensions, run_time, "change_type", *CHANGE_ORDER)
+            dimension.admit(changes.where(f"NOT {IS_DELETE}"), BATCH_START)
+        return keyed_facts(changes, dimensions, run_time, "change_type", *CHANGE_ORDER, BATCH_START)
 
     snapshot = keyed_facts(loans, dimensions, snapshot_time)
     facts = CurrentTable(
@@ -121,9 +121,9 @@ def fact_loans_incremental(
     facts.merge_in_batches(read_table(spark, source, "loan_changes"), period, as_facts)
     facts.revise("days_loaned", days_loaned_as_of(run_time))
 
-    rows = named = facts.rows()
+    named, probe = facts.rows(), facts.probe()
     for dimension in dimensions:
-        named = lookup(named, dimension.keys(), f"{dimension.name}_key", probe=rows, by=["loan_id"])
+        named = lookup(named, dimension.keys(), f"{dimension.name}_key", probe=probe, by=["loan_id"])
     return named.select(*FACT_COLUMNS[:3], "book_id", "patron_id", *FACT_COLUMNS[3:])
 
 
