@@ -75,20 +75,35 @@ def fact_summary(
     facts: DataFrame, book: str = "book_key", patron: str = "patron_key"
 ) -> DataFrame:
     """One row: the number of loans, books and patrons, the mean days and the overdue total."""
-    summary = facts.selectExpr(
+    loans = facts.selectExpr(f"{book} AS book", f"{patron} AS patron", "days_loaned", "is_overdue")
+    if all(isinstance(loans.schema[member].dataType, IntegralType) for member in ("book", "patron")):
+        return _summary_by_number(loans)
+    return loans.selectExpr(
         "count(*) AS total_records_fact",
-        f"count(DISTINCT {book}) AS unique_books",
-        f"count(DISTINCT {patron}) AS unique_patrons",
+        "count(DISTINCT book) AS unique_books",
+        "count(DISTINCT patron) AS unique_patrons",
         "avg(days_loaned) AS avg_loan_duration",
         "coalesce(sum(is_overdue), 0) AS total_overdue",
     )
-    # Numbers are counted as bits instead, and Spark leaves out the count that this replaces.
-    for name, member in {"unique_books": book, "unique_patrons": patron}.items():
-        keys = facts.selectExpr(f"{member} AS key")
-        if isinstance(keys.schema["key"].dataType, IntegralType):
-            distinct = packed_keys(keys, "key").selectExpr("coalesce(sum(bit_count(bits)), 0)")
-            summary = summary.withColumn(name, distinct.scalar())
-    return summary
+
+
+def _summary_by_number(loans: DataFrame) -> DataFrame:
+    """Count numbered books and patrons as bits, and add up the loans in the same scan."""
+    words = packed_keys(
+        loans.unpivot(["days_loaned", "is_overdue"], ["book", "patron"], "member", "key"),
+        "key",
+        "member",
+        days=F.expr("sum(days_loaned) FILTER (WHERE member = 'book')"),
+        dated=F.expr("count(days_loaned) FILTER (WHERE member = 'book')"),
+        overdue=F.expr("sum(is_overdue) FILTER (WHERE member = 'book')"),
+    )
+    return words.selectExpr(
+        "coalesce(sum(count) FILTER (WHERE member = 'book'), 0) AS total_records_fact",
+        "coalesce(sum(bit_count(bits)) FILTER (WHERE member = 'book'), 0) AS unique_books",
+        "coalesce(sum(bit_count(bits)) FILTER (WHERE member = 'patron'), 0) AS unique_patrons",
+        "try_divide(sum(days), sum(dated)) AS avg_loan_duration",
+        "coalesce(sum(overdue), 0) AS total_overdue",
+    )
 
 
 def _monthly_measures(facts: DataFrame, *keys: str) -> DataFrame:

@@ -13,18 +13,23 @@ from lendmart.sources.scratch import materialize
 
 
 def reconcile(
-    staging: DataFrame, dimensions: Mapping[str, DataFrame], facts: Mapping[str, DataFrame]
+    staging: DataFrame, dimensions: Mapping[str, DataFrame], facts: Mapping[str, DataFrame | int]
 ) -> DataFrame:
     """One row per named table with its row count, that of staging, a verdict and ``passed``.
 
     A fact's verdict only catches joins that multiplied loans. ``passed`` also catches lost ones.
+    A fact whose rows have just been counted may be given as that number, and is then not read.
     """
     staging_count = staging.agg(F.count("*")).scalar()
 
-    def counted(tables: Mapping[str, DataFrame], verdict: str, passed: str) -> DataFrame:
+    def size(table: DataFrame | int) -> DataFrame:
+        if isinstance(table, int):
+            return staging.sparkSession.sql(f"SELECT {table}L AS row_count")
+        return table.selectExpr("count(*) AS row_count")
+
+    def counted(tables: Mapping[str, DataFrame | int], verdict: str, passed: str) -> DataFrame:
         counts = union_all(
-            rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
-            for name, rows in tables.items()
+            size(table).selectExpr(f"'{name}' AS table_name", "row_count") for name, table in tables.items()
         )
         return counts.withColumn("staging_count", staging_count).selectExpr(
             "*", f"{verdict} AS verdict", f"{passed} AS passed"

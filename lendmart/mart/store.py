@@ -159,10 +159,14 @@ class Mart(Warehouse):
             lambda: self._write_stamped(KPIS, monthly_kpis(facts), build),
         )
 
-    def store_validation(self, run_time: datetime) -> DataFrame:
-        """Reconcile the stored tables and file the four verdicts under the run date."""
+    def store_validation(self, run_time: datetime, fact_rows: int | None = None) -> DataFrame:
+        """Reconcile the stored tables and file the four verdicts under the run date.
+
+        A caller that has just counted the stored fact passes ``fact_rows``, which spares a scan.
+        """
         dimensions = {name: self.read(name) for name in (DIM_BOOK, DIM_PATRON, DIM_DATE)}
-        verdicts = checkpoint(reconcile(self.read(STAGING), dimensions, {FACT: self.read(FACT)}))
+        facts = {FACT: self.read(FACT) if fact_rows is None else fact_rows}
+        verdicts = checkpoint(reconcile(self.read(STAGING), dimensions, facts))
         self.write_partition(VALIDATIONS, verdicts, RUN_DATE, run_time.date())
         return verdicts
 

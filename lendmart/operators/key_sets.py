@@ -12,8 +12,12 @@ def word_of(key: str) -> Column:
     return F.expr(f"shiftright(bigint({key}), 6) AS word")
 
 
-def packed_keys(rows: DataFrame, key: str, *groups: str) -> DataFrame:
-    """Per group and ``word``: the ``bits`` of the keys that occur, and the ``count`` of their rows."""
+def packed_keys(rows: DataFrame, key: str, *groups: str, **totals: Column) -> DataFrame:
+    """Per group and ``word``: the ``bits`` of the keys that occur, and the ``count`` of their rows.
+
+    ``totals`` are further aggregates over those rows.
+    """
+    named = (total.alias(name) for name, total in totals.items())
     return rows.groupBy(*groups, word_of(key)).agg(
-        F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS bits"), F.expr("count(*) AS count")
+        F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS bits"), F.expr("count(*) AS count"), *named
     )

@@ -104,13 +104,10 @@ class DailyRefresh:
         self.mart.store_aggregates()
 
     def reports(self) -> Record:
-        """File the day's validation summary and summary report."""
-        verdicts, summary = run_together(
-            self.spark,
-            lambda: self.mart.store_validation(self.run_time).collect(),
-            lambda: self.mart.store_summary(self.run_time).collect(),
-        )
-        return {"validation": [row.asDict() for row in verdicts], "summary": summary[0].asDict()}
+        """File the day's validation summary and summary report, from one scan of the stored fact."""
+        [summary] = self.mart.store_summary(self.run_time).collect()
+        verdicts = self.mart.store_validation(self.run_time, summary.total_records_fact).collect()
+        return {"validation": [row.asDict() for row in verdicts], "summary": summary.asDict()}
 
     def _run(self, run_log: RunLog, stages: Sequence[str]) -> None:
         # Whatever comes after the first stage to run is out of date from here on.
