@@ -38,6 +38,20 @@ def monthly_kpis(facts: DataFrame) -> DataFrame:
     return _monthly_measures(facts).withColumnsRenamed(_KPI_NAMES)
 
 
+def summed_facts(performance: DataFrame) -> DataFrame:
+    """`loan_performance` as facts that each stand for several loans, to be rolled up further.
+
+    Every loan with a month has a whole number of days, so a mean gives back its sum exactly.
+    """
+    return performance.selectExpr(
+        "year",
+        "month",
+        "total_loans AS loan_count",
+        "bigint(rint(avg_days_loaned * total_loans)) AS days_loaned",
+        "total_overdue AS is_overdue",
+    )
+
+
 def lasting_terms() -> dict[str, Column]:
     """What a dated loan adds to sums that hold on every run date, and so can be stored and added to.
 
@@ -107,11 +121,12 @@ def _summary_by_number(loans: DataFrame) -> DataFrame:
 
 
 def _monthly_measures(facts: DataFrame, *keys: str) -> DataFrame:
+    loans_with_days = F.sum(F.when(F.isnotnull("days_loaned"), F.col("loan_count")))
     return (
         facts.groupBy(*keys, "year", "month")
         .agg(
             F.sum("loan_count").alias("total_loans"),
-            F.avg("days_loaned").alias("avg_days_loaned"),
+            (F.sum("days_loaned") / loans_with_days).alias("avg_days_loaned"),
             F.sum("is_overdue").alias("total_overdue"),
         )
         .withColumn("monthly_overdue_rate", ratio("total_overdue", "total_loans"))

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lendmart.errors import MixedMartError
-from lendmart.mart.aggregates import fact_summary, loan_performance, monthly_kpis, with_loan_month
+from lendmart.mart.aggregates import (
+    fact_summary,
+    loan_performance,
+    monthly_kpis,
+    summed_facts,
+    with_loan_month,
+)
 from lendmart.mart.dimensions import book_dimension, calendar, first_loans, patron_dimension
 from lendmart.mart.facts import FACT_SCHEMA, fact_table
 from lendmart.mart.reconciliation import audit_keys, reconcile
@@ -150,14 +156,11 @@ class Mart(Warehouse):
         return self.write(FACT, in_order, partition_by=LOAN_MONTH).drop(LOAN_MONTH)
 
     def store_aggregates(self) -> None:
-        """Replace the performance mart and the KPIs from the stored fact and calendar."""
+        """Replace the performance mart from the stored fact and calendar, and roll it up into the KPIs."""
         build = self.require_one_build(FACT, DIM_DATE)
         facts = with_loan_month(self.read(FACT), self.read(DIM_DATE))
-        run_together(
-            self.spark,
-            lambda: self._write_stamped(PERFORMANCE, loan_performance(facts), build),
-            lambda: self._write_stamped(KPIS, monthly_kpis(facts), build),
-        )
+        performance = self._write_stamped(PERFORMANCE, loan_performance(facts), build)
+        self._write_stamped(KPIS, monthly_kpis(summed_facts(performance)), build)
 
     def store_validation(self, run_time: datetime, fact_rows: int | None = None) -> DataFrame:
         """Reconcile the stored tables and file the four verdicts under the run date.

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendmart.mart import store
+from lendmart.mart.aggregates import loan_performance, monthly_kpis, summed_facts, with_loan_month
 from lendmart.plans.daily import DailyRefresh
 from lendmart.sources.tables import read_sources
-from tests.compare import assert_same, rows_of
-from tests.plans import explained
+from tests.compare import assert_same, rows_of, sorted_rows
+from tests.plans import explained, written_plans
 from tests.small_library import LOANS, RUN_TIME, loan, write_small_library
 
 # Made-up loans with repeated, null and unknown ids, one without a date and one past the calendar.
@@ -26,6 +28,11 @@ def fact_scans(plans):
     return sum(len(re.findall(rf"FileScan parquet .*/{store.FACT}\]", plan)) for plan in plans)
 
 
+def plain_kpis(facts):
+    totals = F.count("*"), F.avg("days_loaned"), F.sum("is_overdue"), F.avg("is_overdue")
+    return sorted_rows(facts.groupBy("year", "month").agg(*totals))
+
+
 @pytest.fixture(scope="module", params=[ODD_LOANS, []], ids=["odd", "empty"])
 def refresh(spark, tmp_path_factory, request):
     source = write_small_library(tmp_path_factory.mktemp("scans"), loans=request.param)
@@ -52,3 +59,25 @@ def test_both_reports_come_from_one_scan_of_the_fact(refresh, monkeypatch):
     assert [tuple(summary.values())] == rows_of(expected)
     filed = mart.read_partitions(store.VALIDATIONS).drop(store.RUN_DATE).toArrow()
     assert_same(mart.store_validation(RUN_TIME), filed)
+
+
+def test_both_aggregates_come_from_one_scan_of_the_fact(refresh, monkeypatch):
+    monkeypatch.setattr(store, "run_together", lambda _, *tasks: [task() for task in tasks])
+    mart = refresh.mart
+    with written_plans() as plans:
+        refresh.aggregates()
+    assert fact_scans(plans) == 1
+    facts = with_loan_month(mart.read(store.FACT), mart.read(store.DIM_DATE))
+    assert sorted_rows(mart.read(store.KPIS)) == plain_kpis(facts)
+
+
+def test_rolled_up_means_equal_those_of_the_loans_to_the_last_bit(spark):
+    facts = spark.range(50_000).selectExpr(
+        "nullif(pmod(hash(id), 600), 0) AS book_key",
+        "2024 AS year",
+        "id % 12 + 1 AS month",
+        "1 AS loan_count",
+        "hash(id, 1) % 3000000 AS days_loaned",
+        "int(id % 7 = 0) AS is_overdue",
+    )
+    assert sorted_rows(monthly_kpis(summed_facts(loan_performance(facts)))) == plain_kpis(facts)
